@@ -1,0 +1 @@
+SELECT row_number() OVER (ORDER BY anchor_no) AS line_no, time_zone, lat, lon, known_zone FROM anchors
