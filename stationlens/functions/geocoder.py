@@ -17,7 +17,7 @@ def _country(document: str | None) -> str | None:
         root = ElementTree.fromstring(document or "")
     except ElementTree.ParseError:
         return None
-    name = root.find("geoname[1]/countryName") if root.tag == "geonames" else None
+    name = root.find("{*}geoname[1]/{*}countryName") if root.tag.rpartition("}")[2] == "geonames" else None
     return "" if name is None else "".join(name.itertext()).strip(" \t\r\n")
 
 

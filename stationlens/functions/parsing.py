@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_NUMBER = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:
@@ -19,9 +20,20 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_leading_utc(line: Column) -> Column:
+    """:func:`parse_utc` of a line's first comma-separated field, without splitting the line."""
+    ends_there = F.substring(line, _TIME_LENGTH + 1, 1).isin(",", "")
+    return F.when(ends_there, parse_utc(F.substring(line, 1, _TIME_LENGTH)))
+
+
 def parse_number(text: Column) -> Column:
     """Digits with optional sign, point, exponent and surrounding spaces. A bare cast would also take ``NaN``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
+
+
+def has_non_number(line: Column) -> Column:
+    """Whether a comma-separated field after the first is neither empty nor a number."""
+    return line.rlike(rf",(?!(?:{_NUMBER})?(?:,|\z))")
 
 
 def parse_coordinate(text: Column) -> Column:

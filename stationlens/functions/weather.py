@@ -32,9 +32,9 @@ def is_midday(rule: SeasonRule = SeasonRule()) -> Column:
     return F.hour("ts_local").between(*rule.hours)
 
 
-def season(rule: SeasonRule = SeasonRule()) -> Column:
-    """``winter``, ``summer`` or null, by the month of ``ts_local``."""
-    month = F.month("ts_local")
+def season(local: str, rule: SeasonRule = SeasonRule()) -> Column:
+    """``winter``, ``summer`` or null, by the month of a local date or time."""
+    month = F.month(local)
     return F.when(month.isin(*rule.winter_months), "winter").when(month.isin(*rule.summer_months), "summer")
 
 

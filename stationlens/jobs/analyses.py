@@ -29,8 +29,8 @@ def find_clear_sky_cities(
     """
     clock = LocalClock(geography.with_zone(geography.positions(attributes), anchors).select("city", "time_zone"))
     with Outputs(attributes.sparkSession, path) as outputs:
-        faults = descriptions.header_faults(clock.cities), descriptions.line_faults(), *other_faults
-        quarantine(outputs, *faults, strict=strict)
+        faults = descriptions.header_faults(clock.cities), descriptions.line_faults()
+        quarantine(outputs, *faults, *other_faults, strict=strict)
         days = clear_sky.clear_days(descriptions.descriptions(), clock, rule)
         store_clear_sky_report(outputs, clear_sky.qualifying_years(days, rule))
     return outputs
@@ -57,9 +57,8 @@ def rank_seasonal_differences(
     zoned = geography.with_zone(listed.join(geography.positions(attributes), "city"), anchors).drop("distance")
     clock = LocalClock(geography.with_nation(zoned, known_nations, gazetteer).select("city", "time_zone", "nation"))
     with Outputs(attributes.sparkSession, path) as outputs:
-        not_numbers = temperatures.temperature_faults().where(F.col("reason") == "not_number")
-        faults = temperatures.header_faults(clock.cities), temperatures.line_faults(), not_numbers, *other_faults
-        quarantine(outputs, *faults, strict=strict)
+        faults = temperatures.header_faults(clock.cities), temperatures.line_faults(), temperatures.number_faults()
+        quarantine(outputs, *faults, *other_faults, strict=strict)
         midday = seasons.midday_readings(temperatures.temperatures(rule.valid_range), clock, rule, rule.years)
         store_ranking_report(outputs, seasons.leaders(seasons.seasonal_totals(midday), rule), rule)
     return outputs

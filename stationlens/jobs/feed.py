@@ -50,7 +50,7 @@ def store_local_times(readings: DataFrame, clock: LocalClock, path: str, buckets
     rows = local.select("reading_id", "city", "observed_at", "time_zone", "ts_local").withColumns(unrestated)
     with Outputs(readings.sparkSession, path) as outputs:
         outputs.replace("local_times", rows, _city_bucket(buckets))
-        outputs.replace("zones", clock.cities.select("city", "time_zone"))
+        outputs.replace("zones", clock.cities.rows.select("city", "time_zone"))
     return outputs
 
 
@@ -68,10 +68,10 @@ def relocalize(new_zones: DataFrame, path: str, buckets: int = 1024) -> Outputs:
             former = F.col("time_zone").alias("old_zone"), F.col("ts_local").alias("old_local")
             moved = clock.localize(stored.select("reading_id", "city", "observed_at", *former))
             restated = moved.withColumn("restated", F.lit(True)).select(*stored.columns)
-            return restated.unionByName(clock.attach_city(stored, "left_anti"))
+            return restated.unionByName(clock.cities.attach(stored, "left_anti"))
 
-        outputs.merge("local_times", clock.cities, restate, _city_bucket(buckets))
-        outputs.upsert("zones", clock.cities.select(*zone), ["city"])
+        outputs.merge("local_times", clock.cities.rows, restate, _city_bucket(buckets))
+        outputs.upsert("zones", clock.cities.rows.select(*zone), ["city"])
     return outputs
 
 

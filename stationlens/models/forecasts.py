@@ -23,7 +23,7 @@ def forecast_midday_temperature(
     The model learns the change from yesterday: a pull back to the recent weeks, and the drift of the season.
     """
     midday = clock.localize(readings.where(has_valid_temperature(rule.valid_range))).where(is_midday(rule))
-    days = midday.groupBy("city", "lat", F.to_date("ts_local").alias("local_date"))
+    days = midday.groupBy("city", "lat", "local_date")
     history = {name: _mean_of_last(F.col("actual"), n) for name, n in (("previous", 1), ("week", 7), ("month", 28))}
     examples = checkpoint(days.agg(F.avg("temperature").alias("actual")).withColumns(history).dropna(subset="previous"))
 
@@ -51,7 +51,7 @@ def forecast_clear_days(
     """
     clear = is_clear(rule).cast("double")
     shares = {f"from_{hour}": F.avg(F.when(F.hour("ts_local") >= hour, clear)) for hour in _EVENING_STARTS}
-    days = clock.localize(descriptions).groupBy("city", F.to_date("ts_local").alias("local_date")).agg(
+    days = clock.localize(descriptions).groupBy("city", "local_date").agg(
         F.count("*").alias("n"),
         (F.sum(clear) >= rule.min_readings).alias("is_clear"),
         *[share.alias(name) for name, share in shares.items()],

@@ -13,6 +13,8 @@ from stationlens.sources.scratch import materialize
 
 # The answer for a station that has no other valid reading at all: the standard atmosphere at sea level.
 _DEFAULT_KELVIN = 288.15
+# Neighbours that differ by more than this cannot both be weather, and only the more ordinary one is believed.
+_IMPLAUSIBLE_KELVIN = 60
 # A learned bend is shrunk as if this many more readings had lain exactly on the line.
 _PRIOR_READINGS = 3
 
@@ -66,8 +68,8 @@ def _interpolated(readings: DataFrame, year: int) -> DataFrame:
         "station_id", time, F.when(has_valid_temperature(), F.col("temperature")).alias("measured")
     )
     start, end = before.observed_at, after.observed_at
-    rise = (after.measured - before.measured) * F.try_divide(seconds_between(start, time), seconds_between(start, end))
-    line = F.coalesce(before.measured + rise, before.measured, after.measured, F.lit(_DEFAULT_KELVIN))
+    share = F.try_divide(seconds_between(start, time), seconds_between(start, end))
+    line = _between(before.measured, after.measured, share)
     teaches = (F.year(end) < year) & (period_number(start, 7) == period_number(end, 7))
     return with_neighbours(series, F.when(measured.isNotNull(), F.struct(time, measured))).select(
         *series.columns,
@@ -76,3 +78,9 @@ def _interpolated(readings: DataFrame, year: int) -> DataFrame:
         line.alias("line"),
         F.when(teaches, measured - line).alias("miss"),
     )
+
+
+def _between(before: Column, after: Column, share: Column) -> Column:
+    ordinary = F.when(F.abs(before - _DEFAULT_KELVIN) <= F.abs(after - _DEFAULT_KELVIN), before).otherwise(after)
+    line = F.when(F.abs(after - before) > _IMPLAUSIBLE_KELVIN, ordinary).otherwise(before + (after - before) * share)
+    return F.coalesce(line, before, after, F.lit(_DEFAULT_KELVIN))

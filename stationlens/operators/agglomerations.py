@@ -1,12 +1,12 @@
 """Grouping cities that touch, directly or through a chain, without comparing all the cities of a crowded area."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.weather import comparable, planar_distance
+from stationlens.functions.weather import comparable
 from stationlens.operators.components import connected_components
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.nearest import nearest_sites
+from stationlens.operators.nearest import NearestSearch
 from stationlens.sources.scratch import checkpoint
 
 # The side of a grid cell, in link distances. Its diagonal stays below one, so a cell's cities are all linked.
@@ -44,9 +44,12 @@ def _touching_cells(cities: DataFrame, cells: DataFrame, link_degrees: float) ->
     probes = Lookup(adjacent, "row", "column").attach(points)
 
     # As two more axes with wide spacing, the cell confines each search to the one cell it is aimed at.
-    spacing = 10 * link_degrees
-    sites = points.select("lat", "lon", *[(F.col(axis) * spacing).alias(axis) for axis in ("row", "column")])
-    found = nearest_sites(probes, F.array("lat", "lon", F.col("to_row") * spacing, F.col("to_column") * spacing), sites)
-    distance = planar_distance(F.col("lat"), F.col("lon"), F.col("site")[0], F.col("site")[1])
+    def located(row: str, column: str) -> Column:
+        return F.array("lat", "lon", *[F.col(axis) * (10 * link_degrees) for axis in (row, column)]).alias("_at")
+
+    found = NearestSearch(["lat", "lon", "b"], dimensions=4).run(
+        probes.select("*", located("to_row", "to_column")),
+        points.select(F.xxhash64("lat", "lon").alias("_id"), located("row", "column")),
+    )
     block = F.xxhash64(*[F.rint(F.col(axis) / _CELLS_PER_BLOCK_SIDE) for axis in ("row", "column")])
-    return found.where(comparable(distance) <= link_degrees).select("a", "b", block.alias("block")).distinct()
+    return found.where(comparable("distance") <= link_degrees).select("a", "b", block.alias("block")).distinct()

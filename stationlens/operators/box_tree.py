@@ -12,7 +12,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF_SIZE = 8
 
-# Sites this much farther than the k-th nearest are kept too, because they may tie with it once rounded.
+# A box this much beyond reach is searched too, because its targets may tie once distances are rounded.
 _SLACK = 2e-9
 _POINTS_PER_PASS = 2048
 
@@ -20,73 +20,78 @@ _POINTS_PER_PASS = 2048
 class BoxTree(NamedTuple):
     """Bounding boxes in heap order: node 1 is the root, and node n has the children 2n and 2n + 1.
 
-    ``leaves`` holds the sites of each lowest box, padded with NaN. Every box but a lone root holds at least ``k``
-    sites, so its far corner limits how distant a point's k-th nearest site can be.
+    ``sites`` and ``ids`` hold the targets of each leaf, padded with NaN. Every box but a lone root holds at least
+    ``k`` targets, so its far corner limits how distant a point's k-th nearest target can be.
     """
 
     k: int
-    leaves: np.ndarray
+    sites: np.ndarray
+    ids: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
     @classmethod
-    def build(cls, sites: np.ndarray, k: int) -> "BoxTree":
-        """Halve the distinct sites again and again, each time along the longest side."""
-        sites = np.unique(sites + 0.0, axis=0) if len(sites) else np.full((1, sites.shape[1]), np.nan)
-        count = len(sites)
+    def build(cls, sites: np.ndarray, ids: np.ndarray, k: int) -> "BoxTree":
+        """Halve the targets again and again, each time along the longest side of their box."""
+        kept = _lowest_ids_per_site(sites, ids, k)
+        sites, ids = (sites[kept], ids[kept]) if len(kept) else (np.full((1, sites.shape[1]), np.nan), np.zeros(1))
+        count, place = len(sites), np.arange(len(sites))
         depth = max(count // max(LEAF_SIZE, k), 1).bit_length() - 1
         for level in range(depth + 1):
             starts = (np.arange(2**level) * count) >> level
             node = np.repeat(np.arange(2**level), np.diff(starts, append=count))
             low, high = np.minimum.reduceat(sites, starts), np.maximum.reduceat(sites, starts)
             if level < depth:
-                sites = sites[np.lexsort((sites[np.arange(count), (high - low).argmax(axis=1)[node]], node))]
-        leaves = np.full((2**depth, max(-(-count >> depth), k), sites.shape[1]), np.nan)
-        leaves[node, np.arange(count) - starts[node]] = sites
-        return cls(k, leaves, _heap(low, np.minimum), _heap(high, np.maximum))
+                axis, extent = (high - low).argmax(axis=1)[node], (high - low).max(axis=1)[node]
+                order = np.argsort(2 * node + (sites[place, axis] - low[node, axis]) / np.maximum(extent, 1e-300))
+                sites, ids = sites.take(order, axis=0), ids[order]
+        shape = (2**depth, max(-(-count >> depth), k))
+        leaf_sites, leaf_ids = np.full((*shape, sites.shape[1]), np.nan), np.zeros(shape, dtype=np.int64)
+        leaf_sites[node, place - starts[node]], leaf_ids[node, place - starts[node]] = sites, ids
+        return cls(k, leaf_sites, leaf_ids, _heap(low, np.minimum), _heap(high, np.maximum))
 
     def widened(self, leaf: np.ndarray, low: np.ndarray, high: np.ndarray) -> "BoxTree":
         """This tree with the given leaves stretched to cover the given boxes."""
-        lows, highs = self.low[len(self.leaves) :].copy(), self.high[len(self.leaves) :].copy()
+        lows, highs = self.low[len(self.sites) :].copy(), self.high[len(self.sites) :].copy()
         lows[leaf], highs[leaf] = np.fmin(lows[leaf], low), np.fmax(highs[leaf], high)
         return self._replace(low=_heap(lows, np.minimum), high=_heap(highs, np.maximum))
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always stepping to the nearer box."""
         node = np.ones(len(points), dtype=np.int64)
-        for _ in range(len(self.leaves).bit_length() - 1):
+        for _ in range(len(self.sites).bit_length() - 1):
             node = 2 * node + (self._gap(points, 2 * node + 1) < self._gap(points, 2 * node))
-        return node - len(self.leaves)
+        return node - len(self.sites)
 
     def reachable(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (point, leaf) pairs in which the leaf may hold one of the point's k nearest sites."""
-        nearby = np.sort(_length(self.leaves[self.home(points)] - points[:, None]), axis=1)
-        reach = nearby[:, self.k - 1]
+        """The (point, leaf) pairs in which the leaf may hold one of the point's k nearest targets."""
+        reach = np.sort(_length(self.sites[self.home(points)] - points[:, None]), axis=1)[:, self.k - 1]
         point, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(len(self.leaves).bit_length() - 1):
+        for _ in range(len(self.sites).bit_length() - 1):
             point, node = np.repeat(point, 2), (2 * node[:, None] + (0, 1)).ravel()
-            at = points[point]
-            np.minimum.at(reach, point, _length(np.maximum(at - self.low[node], self.high[node] - at)))
+            at = points.take(point, axis=0)
+            far_corner = np.maximum(at - self.low.take(node, axis=0), self.high.take(node, axis=0) - at)
+            np.minimum.at(reach, point, _length(far_corner))
             close = self._gap(at, node) <= reach[point] + _SLACK
             point, node = point[close], node[close]
-        return point, node - len(self.leaves)
+        return point, node - len(self.sites)
 
-    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's k nearest sites and any that tie with them, as point numbers and site coordinates."""
-        found = [(np.empty(0, dtype=np.int64), points[:0])]
-        for start in range(0, len(points), _POINTS_PER_PASS):
+    def nearest(self, points: np.ndarray, decimals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Point number, target id and distance of each point's k nearest targets, by distance and then id."""
+        found = []
+        for start in range(0, max(len(points), 1), _POINTS_PER_PASS):
             batch = points[start : start + _POINTS_PER_PASS]
             point, leaf = self.reachable(batch)
-            point, site = np.repeat(point, self.leaves.shape[1]), self.leaves[leaf].reshape(-1, batch.shape[1])
-            distance = _length(site - batch[point])
-            ascending = distance[np.lexsort((distance, point))]
-            kth = ascending[np.searchsorted(point, np.arange(len(batch))) + self.k - 1]
-            close = distance <= np.where(np.isnan(kth), np.inf, kth)[point] + _SLACK
-            found.append((point[close] + start, site[close]))
-        return np.concatenate([point for point, _ in found]), np.concatenate([site for _, site in found])
+            distances = _length(self.sites[leaf] - batch[point, None])
+            pair, slot = np.nonzero(~np.isnan(distances))
+            point, target, distance = point[pair] + start, self.ids[leaf[pair], slot], distances[pair, slot]
+            order = np.lexsort((target, distance if decimals is None else distance.round(decimals), point))
+            best = order[np.arange(len(order)) - np.searchsorted(point, point) < self.k]
+            found.append((point[best], target[best], distance[best]))
+        return tuple(np.concatenate(part) for part in zip(*found))
 
     def _gap(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return _length(points - np.clip(points, self.low[node], self.high[node]))
+        return _length(points - np.clip(points, self.low.take(node, axis=0), self.high.take(node, axis=0)))
 
 
 def to_matrix(locations: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -95,19 +100,19 @@ def to_matrix(locations: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndar
     return lists.flatten().to_numpy().reshape(-1, dimensions)
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as coordinate lists."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
 def per_location(locations: pa.Array, point: np.ndarray, values: pa.Array) -> pa.Array:
     """Gather ``values`` into a list per location. ``point`` ascends and counts the non-null locations."""
     row = np.flatnonzero(locations.is_valid().to_numpy(zero_copy_only=False))[point]
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(locations) + 1)).astype(np.int32), values)
 
 
+def _lowest_ids_per_site(sites: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    order = np.lexsort((ids, *sites.T))
+    return np.concatenate([order[:k], order[k:][(sites[order[k:]] != sites[order[:-k]]).any(axis=1)]])
+
+
 def _length(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("...i,...i->...", vectors, vectors))
+    return np.sqrt(sum(axis * axis for axis in np.moveaxis(vectors, -1, 0)))
 
 
 def _heap(leaves: np.ndarray, enclose: np.ufunc) -> np.ndarray:

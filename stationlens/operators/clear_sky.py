@@ -21,7 +21,7 @@ def condition_counts(
 ) -> DataFrame:
     """``n_clear`` per city and ``local_date`` on which the condition was seen, in the rule's months or all year."""
     local = clock.localize(readings.where(is_clear(rule)), () if all_year else rule.months)
-    return local.groupBy("city", _local_date()).agg(F.count("*").alias("n_clear"))
+    return local.groupBy("city", "local_date").agg(F.count("*").alias("n_clear"))
 
 
 def clear_days(
@@ -36,7 +36,7 @@ def observed_days(
 ) -> DataFrame:
     """``n_described`` and ``n_clear`` per city and ``local_date`` that has any description."""
     local = clock.localize(readings.where(has_description()), () if all_year else rule.months)
-    return local.groupBy("city", _local_date()).agg(
+    return local.groupBy("city", "local_date").agg(
         F.count("*").alias("n_described"), F.count_if(is_clear(rule)).alias("n_clear")
     )
 
@@ -70,9 +70,9 @@ def persistent_conditions(readings: DataFrame, clock: LocalClock, rule: ClearSky
     """For every description at once: the city-years in which it was seen on enough days of each month."""
     local = clock.localize(readings.where(has_description()), rule.months)
     # A bit for each day of the month counts distinct days without shuffling a row per day.
-    day = F.expr("shiftleft(1L, dayofmonth(ts_local))")
-    days = [F.bit_count(F.bit_or(F.when(F.month("ts_local") == month, day).otherwise(0))) for month in rule.months]
-    years = local.groupBy("description", F.year("ts_local").alias("year"), "city")
+    day = F.expr("shiftleft(1L, dayofmonth(local_date))")
+    days = [F.bit_count(F.bit_or(F.when(F.month("local_date") == month, day).otherwise(0))) for month in rule.months]
+    years = local.groupBy("description", F.year("local_date").alias("year"), "city")
     return years.agg(F.array_min(F.array(*days)).alias("min_days")).where(F.col("min_days") >= rule.min_days)
 
 
@@ -109,7 +109,3 @@ def _days_by_month(days: DataFrame, keys: Sequence[str], months: Sequence[int],
 
 def _count_days(condition: Column) -> Column:
     return F.count_if(condition).cast("int")
-
-
-def _local_date() -> Column:
-    return F.to_date("ts_local").alias("local_date")

@@ -41,7 +41,7 @@ def daily_summary(readings: DataFrame, clock: LocalClock) -> DataFrame:
     valid = F.when(has_valid_temperature(), F.col("temperature"))
     by_description = (
         clock.localize(readings)
-        .groupBy("city", F.to_date("ts_local").alias("local_date"), "description")
+        .groupBy("city", "local_date", "description")
         .agg(F.count("*").alias("n_rows"), *_partial_summary(valid))
     )
     most_frequent = F.when(has_description(), F.struct(-F.col("n_rows"), "description"))
@@ -59,7 +59,7 @@ def nation_rollup(readings: DataFrame, clock: LocalClock) -> DataFrame:
     """Temperature statistics per nation and local month, per nation and year, per nation, and overall."""
     local = _national_temperatures(readings, clock).withColumn("celsius", F.col("temperature") - FREEZING_KELVIN)
     # Rolling up the months' sums, rather than the readings, saves expanding every reading fourfold.
-    months = local.groupBy("nation", F.year("ts_local").alias("year"), F.month("ts_local").alias("month")).agg(
+    months = local.groupBy("nation", F.year("local_date").alias("year"), F.month("local_date").alias("month")).agg(
         *_partial_summary(F.col("temperature")),
         F.sum("celsius").alias("celsius"),
         F.sum(F.col("celsius") * F.col("celsius")).alias("squares"),
@@ -83,14 +83,14 @@ def yearly_extremes(readings: DataFrame, clock: LocalClock) -> DataFrame:
         return F.min_by(record, F.struct(order, "observed_at", "reading_id"))
 
     both = F.array(first_by("highest", -F.col("temperature")), first_by("lowest", F.col("temperature")))
-    years = _national_temperatures(readings, clock).groupBy("nation", F.year("ts_local").alias("year"))
+    years = _national_temperatures(readings, clock).groupBy("nation", F.year("local_date").alias("year"))
     return years.agg(both.alias("records")).select("nation", "year", F.inline("records"))
 
 
 def diurnal_profile(readings: DataFrame, clock: LocalClock, rule: SeasonRule = SeasonRule()) -> DataFrame:
     """Each city's mean temperature by season and local hour, with the warmest hour marked."""
     local = clock.localize(readings.where(has_valid_temperature(rule.valid_range)), rule.months)
-    profile = local.groupBy("city", season(rule).alias("season"), F.hour("ts_local").alias("hour")).agg(
+    profile = local.groupBy("city", season("local_date", rule).alias("season"), F.hour("ts_local").alias("hour")).agg(
         F.count("*").alias("n"), F.avg("temperature").alias("t_mean")
     )
     warmest_first = Window.partitionBy("city", "season").orderBy(comparable("t_mean").desc(), "hour")
@@ -100,7 +100,7 @@ def diurnal_profile(readings: DataFrame, clock: LocalClock, rule: SeasonRule = S
 def year_over_year(readings: DataFrame, clock: LocalClock, rule: SeasonRule = SeasonRule()) -> DataFrame:
     """Each city's monthly midday mean beside that of a year earlier and the unweighted mean of its nation."""
     midday = clock.localize(readings.where(has_valid_temperature(rule.valid_range))).where(is_midday(rule))
-    months = midday.groupBy("city", F.year("ts_local").alias("year"), F.month("ts_local").alias("month"), "nation")
+    months = midday.groupBy("city", F.year("local_date").alias("year"), F.month("local_date").alias("month"), "nation")
     means = checkpoint(months.agg(F.avg("temperature").alias("t_mean")))
     national = means.groupBy("nation", "year", "month").agg(F.avg("t_mean").alias("nation_mean"))
     year_before = Window.partitionBy("city", "month").orderBy("year").rangeBetween(-1, -1)
@@ -111,7 +111,7 @@ def year_over_year(readings: DataFrame, clock: LocalClock, rule: SeasonRule = Se
 def warm_spells(readings: DataFrame, clock: LocalClock, percentile: int = 90, min_days: int = 3) -> DataFrame:
     """Runs of local days whose high is above the given percentile of all the city's daily highs."""
     local = clock.localize(readings.where(has_valid_temperature()))
-    highs = local.groupBy("city", F.to_date("ts_local").alias("local_date")).agg(F.max("temperature").alias("high"))
+    highs = local.groupBy("city", "local_date").agg(F.max("temperature").alias("high"))
     coolest_first = Window.partitionBy("city").orderBy("high")
     whole = coolest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordinary = F.row_number().over(coolest_first) <= F.ceil(F.count("*").over(whole) * percentile / 100)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.functions.clock import hour_start, period_number
@@ -14,6 +14,8 @@ from stationlens.operators.lookup import Lookup
 # Offsets are tabulated for these years. Other times are converted just as exactly, only more slowly.
 TABULATED_YEARS = (2010, 2030)
 
+_OFFSET_TASKS = 4
+
 
 class LocalClock:
     """The clocks of a table of cities that has ``city``, ``time_zone`` and any columns to pass on to readings.
@@ -24,60 +26,45 @@ class LocalClock:
     """
 
     def __init__(self, cities: DataFrame, tabulated_years: tuple[int, int] = TABULATED_YEARS) -> None:
-        self._cities = Lookup(cities.withColumn("zone_no", zone_number(F.col("time_zone"))), "city")
-        self._offsets = _weekly_offsets(self._cities.rows.select("zone_no").distinct(), *tabulated_years)
-
-    @property
-    def cities(self) -> DataFrame:
-        return self._cities.rows
-
-    def attach_city(self, readings: DataFrame, how: str = "left") -> DataFrame:
-        """Join the readings to their city's row."""
-        return self._cities.attach(readings, how)
+        self.cities = Lookup(cities.withColumn("zone_no", zone_number(F.col("time_zone"))), "city")
+        self._offsets = _weekly_offsets(self.cities.rows.select("zone_no").distinct(), *tabulated_years)
 
     def annotate(self, readings: DataFrame) -> DataFrame:
         """Add the city's columns and ``ts_local`` to every reading; they are null where they cannot be known."""
-        return self._with_local_time(self.attach_city(readings))
+        return self._with_local_time(self.cities.attach(readings.withColumn("_day", F.to_date("observed_at")), "left"))
 
     def localize(self, readings: DataFrame, months: Sequence[int] = (), years: Sequence[int] = ()) -> DataFrame:
-        """Like :meth:`annotate`, but keep only readings with a local time, in ``months`` and ``years`` if given."""
-        candidates = readings.where(_may_fall_in(months, years))
-        local = self._with_local_time(self.attach_city(candidates, "inner").where(F.col("zone_no").isNotNull()))
+        """Like :meth:`annotate`, plus ``local_date``, for the readings that have one in ``months`` and ``years``."""
+        placed = self.cities.attach(_near(readings, months, years)).where(F.col("zone_no").isNotNull())
+        local = computed_once(self._with_local_time(placed), "local_date", F.to_date("ts_local"))
         if months:
-            local = local.where(F.month("ts_local").isin(*months))
-        return local.where(F.year("ts_local").isin(*years)) if years else local
+            local = local.where(F.month("local_date").isin(*months))
+        return local.where(F.year("local_date").isin(*years)) if years else local
 
     def _with_local_time(self, readings: DataFrame) -> DataFrame:
-        utc = F.col("observed_at")
         # About 600 zones exist, so the offsets stay below 32,000 rows per tabulated year whatever the data.
-        joined = readings.withColumn("_week", period_number(utc, 7)).join(
-            F.broadcast(self._offsets), ["zone_no", "_week"], "left"
-        )
+        offsets = F.broadcast(self._offsets)
+        joined = readings.withColumn("_week", period_number("_day", 7)).join(offsets, ["zone_no", "_week"], "left")
+        utc = F.col("observed_at")
         local = F.coalesce(utc + F.col("_offset"), to_local(utc, F.col("zone_no")))
-        return computed_once(joined, "ts_local", local).drop("_week", "_offset")
+        return computed_once(joined, "ts_local", local).drop("_day", "_week", "_offset")
 
 
 def _weekly_offsets(zones: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The offset from UTC of each zone in each week that begins and ends with the same one."""
-    days = [(day - date(1970, 1, 1)).days for day in (date(first_year, 1, 1), date(last_year, 12, 31))]
-    weeks = zones.withColumn("_week", F.explode(F.sequence(*[F.lit(day // 7) for day in days])))
-
-    def offset(week: Column) -> Column:
-        start = hour_start(week * 7 * 24)
-        return to_local(start, F.col("zone_no")) - start
-
-    opening = computed_once(weeks, "_offset", offset(F.col("_week")))
-    return opening.where(F.col("_offset").eqNullSafe(offset(F.col("_week") + 1)))
+    ends = [F.lit((day - date(1970, 1, 1)).days // 7) for day in (date(first_year, 1, 1), date(last_year + 1, 1, 7))]
+    weeks = zones.repartition(_OFFSET_TASKS, "zone_no").withColumn("_week", F.explode(F.sequence(*ends)))
+    start = hour_start(F.col("_week") * (7 * 24))
+    opening = weeks.withColumn("_offset", to_local(start, F.col("zone_no")) - start)
+    closing = F.lead("_offset").over(Window.partitionBy("zone_no").orderBy("_week"))
+    return opening.withColumn("_offset", F.when(F.col("_offset") == closing, F.col("_offset")))
 
 
-def _may_fall_in(months: Sequence[int], years: Sequence[int]) -> Column:
-    """A filter on UTC, a day wider than the local one, that applies before the join and reaches the scan."""
-    utc = F.col("observed_at")
-    possible = utc.isNotNull()
-    if months:
-        day = F.to_date(utc)
-        possible &= F.month(day - 1).isin(*months) | F.month(day + 1).isin(*months)
+def _near(readings: DataFrame, months: Sequence[int], years: Sequence[int]) -> DataFrame:
+    """Filter on the UTC ``_day``, a day more widely than on the local one. That precedes the join and prunes scans."""
+    timed = readings.where(F.col("observed_at").isNotNull())
     if years:
         ends = (date(min(years) - 1, 12, 31), date(max(years) + 1, 1, 2))
-        possible &= utc.between(*[F.lit(end.isoformat()).cast("timestamp_ntz") for end in ends])
-    return possible
+        timed = timed.where(F.col("observed_at").between(*[F.lit(str(end)).cast("timestamp_ntz") for end in ends]))
+    dated, day = computed_once(timed, "_day", F.to_date("observed_at")), F.col("_day")
+    return dated.where(F.month(day - 1).isin(*months) | F.month(day + 1).isin(*months)) if months else dated

@@ -1,19 +1,21 @@
 """An exact nearest-neighbour join on planar coordinates that never forms all pairs.
 
-The search works on *sites*, the distinct coordinates of the targets, and only proposes a few of them per point.
-Spark joins the targets that stand there, measures the distances and breaks the ties.
+Targets that are few enough are broadcast as bare ids and coordinates, and the points do not move. More targets are
+cut into tiles of equal weight, and each point is shuffled to the tiles that can hold its nearest ones.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from stationlens.functions.weather import comparable, planar_distance
-from stationlens.operators.box_tree import LEAF_SIZE, BoxTree, per_location, to_lists, to_matrix
-from stationlens.session import BROADCAST_SITES, GROUP_ROWS, limit
+from stationlens.operators.box_tree import LEAF_SIZE, BoxTree, per_location, to_matrix
+from stationlens.operators.numbering import number_rows
+from stationlens.rules import COMPARED_DECIMALS
+from stationlens.session import BROADCAST_TARGETS, GROUP_ROWS, limit
 from stationlens.sources.scratch import materialize
 
 
@@ -21,111 +23,128 @@ def nearest_join(
     points: DataFrame,
     targets: DataFrame,
     key: Sequence[str],
-    tie_break: str,
+    target_key: str,
     k: int = 1,
-    rounded: bool = False,
+    decimals: int | None = None,
     only: Column | None = None,
 ) -> DataFrame:
     """Left-join each point to its ``k`` nearest targets, adding ``distance`` and ``rank``.
 
-    Both sides have ``lat`` and ``lon``; the result keeps the point's. ``key`` identifies a point. The lowest
-    ``tie_break`` wins among equal distances, which are compared without floating-point noise if ``rounded``.
+    Both sides have ``lat`` and ``lon``; the result keeps the point's. ``key`` identifies a point and ``target_key``
+    a target. The lowest ``target_key`` wins among equal distances, which are compared at ``decimals`` if given.
     Points without coordinates, and those that fail ``only``, are kept but not searched for.
     """
+    if isinstance(targets.schema[target_key].dataType, IntegralType):
+        targets = targets.withColumn("_id", F.col(target_key).cast("long"))
+    else:
+        targets = number_rows(targets, [], [F.col(target_key)], "_id")
     searched = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    location = F.when(searched if only is None else searched & only, F.array("lat", "lon"))
-    proposed = nearest_sites(points, location, targets.select("lat", "lon"), k)
-
-    # However many targets share a site, only its first k can win. Spark applies this limit before the shuffle too.
-    place = F.row_number().over(Window.partitionBy("lat", "lon").orderBy(tie_break))
-    contenders = targets.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
-    pairs = proposed.withColumns({"_lat": F.col("site")[0], "_lon": F.col("site")[1]}).join(
-        contenders.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}), ["_lat", "_lon"], "left"
-    )
-    measured = pairs.withColumn("distance", planar_distance(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")))
-    closest_first = Window.partitionBy(*key).orderBy(comparable("distance") if rounded else "distance", tie_break)
-    ranked = measured.drop("site", "_lat", "_lon").withColumn("rank", F.row_number().over(closest_first))
-    return ranked.where(F.col("rank") <= k)
+    located = points.withColumn("_at", F.when(searched if only is None else searched & only, F.array("lat", "lon")))
+    found = NearestSearch(key, k, decimals).run(located, targets.select("_id", F.array("lat", "lon").alias("_at")))
+    return found.join(targets.drop("lat", "lon"), "_id", "left").drop("_id")
 
 
 def nearest_others(points: DataFrame, key: str, k: int) -> DataFrame:
     """Each point's ``k`` nearest other points: ``key``, ``rank``, ``neighbour`` and ``distance``."""
     points = points.select(key, "lat", "lon")
-    found = nearest_join(points, points.withColumnRenamed(key, "neighbour"), [key], "neighbour", k + 1, rounded=True)
+    found = nearest_join(points, points.toDF("neighbour", "lat", "lon"), [key], "neighbour", k + 1, COMPARED_DECIMALS)
     others = found.where(F.col("neighbour") != F.col(key))
     rank = F.row_number().over(Window.partitionBy(key).orderBy("rank"))
     return others.select(key, rank.alias("rank"), "neighbour", "distance").where(F.col("rank") <= k)
 
 
-def nearest_sites(points: DataFrame, location: Column, sites: DataFrame, k: int = 1) -> DataFrame:
-    """Repeat each point for a few sites that include its ``k`` nearest and their ties, as the array ``site``.
-
-    ``location`` is null or an array with a finite number for every column of ``sites``.
-    """
-    spark = points.sparkSession
-    most = limit(spark, BROADCAST_SITES)
-    some = _collect_matrix(sites.limit(most + 1))
-    if len(some) > most:
-        return _search_tiles(points, location, sites, k)
-    tree, dimensions = _share(spark, BoxTree.build(some, k)), len(sites.columns)
-
-    @F.arrow_udf("array<array<double>>")
-    def search(locations: pa.Array) -> pa.Array:
-        point, site = tree().nearest(to_matrix(locations, dimensions))
-        return per_location(locations, point, to_lists(site))
-
-    return points.withColumn("site", F.explode_outer(search(location)))
-
-
-def _search_tiles(points: DataFrame, location: Column, sites: DataFrame, k: int) -> DataFrame:
-    """Shuffle each point to the few tiles that can hold its nearest sites, and search there."""
-    spark, dimensions = points.sparkSession, len(sites.columns)
-    tiled, tiling = _cut_into_tiles(sites, k)
-    tree = _share(spark, tiling)
-
-    @F.arrow_udf("array<long>")
-    def tiles_in_reach(locations: pa.Array) -> pa.Array:
-        point, tile = tree().reachable(to_matrix(locations, dimensions))
-        return per_location(locations, point, pa.array(tile))
-
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        local = BoxTree.build(to_matrix(residents["site"], dimensions), k)
-        point, site = local.nearest(to_matrix(visitors["_location"], dimensions))
-        return visitors.drop_columns(["_location", "_tile", "_slice"]).take(point).append_column("site", to_lists(site))
-
-    located = points.withColumn("_location", location)
-    routed = materialize(located.withColumn("_tile", F.explode_outer(tiles_in_reach("_location"))))
-    unsearched = routed.where(F.col("_tile").isNull()).select(*points.columns, F.col("_location").alias("site"))
-
-    # A tile that draws many points is searched in several slices. There is one row per tile to broadcast.
-    n_slices = F.ceil(F.count("*") / limit(spark, GROUP_ROWS)).alias("_slices")
+@dataclass(frozen=True)
+class NearestSearch:
+    """The search behind :func:`nearest_join`, in any number of dimensions."""
+
+    key: Sequence[str]
+    k: int = 1
+    decimals: int | None = None
+    dimensions: int = 2
+
+    def run(self, points: DataFrame, targets: DataFrame) -> DataFrame:
+        """Replace each point's ``_at`` by the ``rank``, ``_id`` and ``distance`` of its nearest targets.
+
+        Targets consist of a long ``_id`` and ``_at``, an array of finite coordinates. A point's may be null.
+        """
+        most = limit(points.sparkSession, BROADCAST_TARGETS)
+        some = targets.limit(most + 1).toArrow()
+        return self._in_tiles(points, targets) if len(some) > most else self._in_place(points, self._tree(some))
+
+    def _tree(self, targets: pa.Table) -> BoxTree:
+        return BoxTree.build(to_matrix(targets["_at"], self.dimensions), targets["_id"].to_numpy(), self.k)
+
+    def _in_place(self, points: DataFrame, whole: BoxTree) -> DataFrame:
+        tree, dimensions, decimals = _share(points.sparkSession, whole), self.dimensions, self.decimals
+
+        @F.arrow_udf("array<struct<_id: long, distance: double>>")
+        def search(locations: pa.Array) -> pa.Array:
+            point, *hits = tree().nearest(to_matrix(locations, dimensions), decimals)
+            return per_location(locations, point, pa.StructArray.from_arrays(hits, ["_id", "distance"]))
+
+        found = points.select("*", F.posexplode_outer(search("_at")).alias("_index", "_hit"))
+        return found.selectExpr("* EXCEPT (_at, _index, _hit)", "_hit.*", "_index + 1 AS rank")
+
+    def _in_tiles(self, points: DataFrame, targets: DataFrame) -> DataFrame:
+        spark, k, dimensions, decimals = points.sparkSession, self.k, self.dimensions, self.decimals
+        tiled, tiling = self._cut_into_tiles(targets)
+        tree = _share(spark, tiling)
+
+        @F.arrow_udf("array<long>")
+        def tiles_in_reach(locations: pa.Array) -> pa.Array:
+            point, tile = tree().reachable(to_matrix(locations, dimensions))
+            return per_location(locations, point, pa.array(tile))
+
+        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            local = BoxTree.build(to_matrix(residents["_at"], dimensions), residents["_id"].to_numpy(), k)
+            point, target, distance = local.nearest(to_matrix(visitors["_at"], dimensions), decimals)
+            matched = visitors.drop_columns(["_at", "_tile", "_slice"]).take(point)
+            return matched.append_column("_id", [target]).append_column("distance", [distance])
+
+        routed = materialize(points.withColumn("_tile", F.explode_outer(tiles_in_reach("_at"))))
+        unsearched = routed.where("_tile IS NULL").selectExpr(
+            "* EXCEPT (_at, _tile)", "CAST(NULL AS long) AS _id", "CAST(NULL AS double) AS distance"
+        )
+        visits, copies = _in_slices(routed, tiled, self.key)
+        found = visits.cogroup(copies).applyInArrow(search, unsearched.schema)
+        distance = F.col("distance") if decimals is None else F.round("distance", decimals)
+        ranked = _first_rows(found, self.key, [distance, "_id"], k)
+        return ranked.unionByName(unsearched, allowMissingColumns=True)
+
+    def _cut_into_tiles(self, targets: DataFrame) -> tuple[DataFrame, BoxTree]:
+        """Give every target a ``_tile``. Tiles are the leaves of a tree over a sample, so they follow the density."""
+        spark, dimensions = targets.sparkSession, self.dimensions
+        # However many targets share a site, only the first k of them can win.
+        contenders = materialize(_first_rows(targets, ["_at"], ["_id"], self.k).drop("rank"))
+        wanted = max(LEAF_SIZE, self.k) / limit(spark, GROUP_ROWS)
+        share = min(wanted, limit(spark, BROADCAST_TARGETS) / contenders.count(), 1.0)
+        outline = self._tree(contenders.sample(share, seed=0).toArrow())
+        tree = _share(spark, outline)
+
+        @F.arrow_udf("long")
+        def home_tile(locations: pa.Array) -> pa.Array:
+            return pa.array(tree().home(to_matrix(locations, dimensions)))
+
+        tiled = materialize(contenders.withColumn("_tile", home_tile("_at")))
+        corners = [F.array(*[end(F.col("_at")[axis]) for axis in range(dimensions)]) for end in (F.min, F.max)]
+        tile, low, high = tiled.groupBy("_tile").agg(*corners).toArrow().columns
+        return tiled, outline.widened(tile.to_numpy(), to_matrix(low, dimensions), to_matrix(high, dimensions))
+
+
+def _in_slices(routed: DataFrame, tiled: DataFrame, key: Sequence[str]) -> list:
+    """Group both sides by tile, sharing the points of a crowded tile among several copies of it."""
+    n_slices = F.ceil(F.count("*") / limit(routed.sparkSession, GROUP_ROWS)).alias("_slices")
+    # There is one row per tile, and there are fewer tiles than targets that may be broadcast.
     slices = F.broadcast(materialize(routed.groupBy("_tile").agg(n_slices)))
-    visits = routed.join(slices, "_tile").withColumn("_slice", F.pmod(F.xxhash64(*points.columns), F.col("_slices")))
+    visits = routed.join(slices, "_tile").withColumn("_slice", F.pmod(F.xxhash64(*key), F.col("_slices")))
     copies = tiled.join(slices, "_tile").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    visits, copies = (side.drop("_slices").groupBy("_tile", "_slice") for side in (visits, copies))
-    return visits.cogroup(copies).applyInArrow(search, unsearched.schema).unionByName(unsearched)
-
-
-def _cut_into_tiles(sites: DataFrame, k: int) -> tuple[DataFrame, BoxTree]:
-    """Assign every site a ``_tile``. Tiles are the leaves of a tree over a sample, so they follow the density."""
-    spark, dimensions = sites.sparkSession, len(sites.columns)
-    distinct = materialize(sites.distinct())
-    share = min(max(LEAF_SIZE, k) / limit(spark, GROUP_ROWS), limit(spark, BROADCAST_SITES) / distinct.count(), 1.0)
-    outline = BoxTree.build(_collect_matrix(distinct.sample(share, seed=0)), k)
-    tree = _share(spark, outline)
-
-    @F.arrow_udf("long")
-    def home_tile(locations: pa.Array) -> pa.Array:
-        return pa.array(tree().home(to_matrix(locations, dimensions)))
-
-    tiled = distinct.select(F.array(*sites.columns).alias("site")).withColumn("_tile", home_tile("site"))
-    corners = [corner(F.col("site")[axis]) for corner in (F.min, F.max) for axis in range(dimensions)]
-    tile, low, high = np.split(_collect_matrix(tiled.groupBy("_tile").agg(*corners)), [1, 1 + dimensions], axis=1)
-    return tiled, outline.widened(tile.ravel().astype(np.int64), low, high)
+    return [side.drop("_slices").groupBy("_tile", "_slice") for side in (visits, copies)]
 
 
-def _collect_matrix(numbers: DataFrame) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in numbers.toArrow().columns])
+def _first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """Spark applies a limit on a rank before the shuffle as well, so a large group never reaches one task."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _share(spark: SparkSession, tree: BoxTree) -> Callable[[], BoxTree]:

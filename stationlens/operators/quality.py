@@ -112,11 +112,11 @@ def hour_coverage(readings: DataFrame, clock: LocalClock, full_day_hours: int =
     local = clock.localize(readings).withColumn("hour", hour_number("observed_at"))
     # A local day spans far fewer than 64 hours, so the bits of one long can stand for its distinct hours.
     bit = F.when(F.col("observed_at") == hour_start(F.col("hour")), F.expr("shiftleft(1L, pmod(hour, 64))"))
-    days = local.groupBy("city", "zone_no", F.to_date("ts_local").alias("date")).agg(
+    days = local.groupBy("city", "zone_no", "local_date").agg(
         F.count("*").alias("n_readings"), F.bit_count(F.bit_or(bit.otherwise(0))).alias("covered")
     )
     months = checkpoint(
-        days.groupBy("city", "zone_no", F.trunc("date", "month").alias("start")).agg(
+        days.groupBy("city", "zone_no", F.trunc("local_date", "month").alias("start")).agg(
             F.sum("n_readings").alias("n_readings"),
             F.sum("covered").cast("int").alias("covered_hours"),
             F.count_if(F.col("covered") >= full_day_hours).cast("int").alias("full_days"),

@@ -18,7 +18,7 @@ def midday_readings(
 ) -> DataFrame:
     """The valid midday temperatures of both seasons, with local ``year`` and ``season``; of all years by default."""
     local = clock.localize(readings.where(has_valid_temperature(rule.valid_range)), rule.months, years)
-    return local.where(is_midday(rule)).withColumns({"year": F.year("ts_local"), "season": season(rule)})
+    return local.where(is_midday(rule)).withColumns({"year": F.year("local_date"), "season": season("local_date", rule)})
 
 
 def seasonal_totals(midday: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def enrich_observations(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     clock = LocalClock(data.with_zone(data.known_cities()).select("city", "time_zone", "nation"))
     local = clock.annotate(data.feed()).select("reading_id", "city", "observed_at", "time_zone", "nation", "ts_local")
-    return local.withColumns({"season": weather.season(), "midday": weather.is_midday()})
+    return local.withColumns({"season": weather.season("ts_local"), "midday": weather.is_midday()})
 
 
 def nearest_cities(spark: SparkSession, folder: str) -> DataFrame:

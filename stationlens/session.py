@@ -5,12 +5,12 @@ from pyspark.sql import SparkSession
 
 # A lookup table up to this many bytes is broadcast; a larger one is joined by a salted shuffle.
 BROADCAST_BYTES = "spark.stationlens.broadcastBytes"
-# A nearest-neighbour search broadcasts up to this many coordinate pairs; more are cut into tiles.
-BROADCAST_SITES = "spark.stationlens.broadcastSites"
+# A nearest-neighbour search broadcasts up to this many targets, of some 40 bytes each; more are cut into tiles.
+BROADCAST_TARGETS = "spark.stationlens.broadcastTargets"
 # The number of values that one task is handed as a single in-memory group.
 GROUP_ROWS = "spark.stationlens.groupRows"
 
-_LIMITS = {BROADCAST_BYTES: 64 << 20, BROADCAST_SITES: 100_000, GROUP_ROWS: 50_000}
+_LIMITS = {BROADCAST_BYTES: 64 << 20, BROADCAST_TARGETS: 250_000, GROUP_ROWS: 50_000}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -43,7 +43,7 @@ class Outputs:
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         published = [name for name in self._list("_manifests") if name.endswith(".json")]
         self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
-        self._published = self._read_manifest() if self._version else json.dumps({"outputs": {}, "batches": []})
+        self._published = self._read_manifest() if self._version else json.dumps({"outputs": {}, "batches": {}})
         self._state = json.loads(self._published)
 
     def __enter__(self) -> "Outputs":
@@ -70,6 +70,12 @@ class Outputs:
         wanted = [partition for partition in stored if partitions is None or partition in partitions]
         return [f"{self._root}/{folder}" for partition in wanted for folder in stored[partition]]
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """What earlier versions and stopped jobs left of an output, for its owner to remove when nobody reads it."""
+        in_use = {folder.partition(f"/{_PARTITION}=")[0] for folder in self.folders(name)}
+        older = [child for child in sorted(self._list(name)) if child < f"v{self._version + 1:06d}"]
+        return [folder for child in older if (folder := f"{self._root}/{name}/{child}") not in in_use]
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, some of its partitions, or the lines of a report."""
         folders = self.folders(name, partitions)
@@ -79,11 +85,11 @@ class Outputs:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.load(folders, output["format"], schema, recursiveFileLookup=True)
 
-    def claim(self, batch: str) -> bool:
-        """Record that these changes apply ``batch``. False if published changes already did."""
-        if batch in self._state["batches"]:
+    def claim(self, source: str, number: int = 0) -> bool:
+        """Record that these changes apply a named batch, or a source's next numbered one. False if it was applied."""
+        if self._state["batches"].get(source, -1) >= number:
             return False
-        self._state["batches"].append(batch)
+        self._state["batches"][source] = number
         return True
 
     def create(self, name: str, schema: StructType) -> None:

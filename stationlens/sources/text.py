@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stationlens.operators.numbering import number_across_blocks
 from stationlens.sources.scratch import materialize
 
+_EMPTY_NAME = "~"
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or globs. Large files are split over tasks, and the order of their lines is kept."""
@@ -55,8 +57,8 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 def _to_folder_name(value: Column) -> Column:
     """ASCII for any file system: URL encoding, with ``~`` for the ``%`` that Spark would escape again."""
-    return F.translate(F.url_encode(value), "%", "~")
+    return F.when(value == "", _EMPTY_NAME).otherwise(F.translate(F.url_encode(value), "%", "~"))
 
 
 def _from_folder_name(name: Column) -> Column:
-    return F.try_url_decode(F.translate(name, "~", "%"))
+    return F.when(name == _EMPTY_NAME, "").otherwise(F.try_url_decode(F.translate(name, "~", "%")))

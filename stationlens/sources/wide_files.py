@@ -1,11 +1,11 @@
 """The archive's layout: comma-separated files with a line per UTC time and a column per city."""
 
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.parsing import computed_once, parse_number, parse_utc, split_fields
+from stationlens.functions.parsing import computed_once, has_non_number, parse_leading_utc, parse_number, split_fields
 from stationlens.functions.weather import has_valid_temperature
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.partitioning import spread
@@ -23,17 +23,25 @@ class WideFiles:
     """Any number of wide files of one measure, given as numbered lines.
 
     Every file follows its own header. City names are carried as data and never become column names, so they may
-    hold any text, repeat, and differ between files. ``only`` restricts the files to those that it has as keys.
+    hold any text, repeat, and differ between files.
     """
 
-    def __init__(self, lines: DataFrame, only: Lookup | None = None) -> None:
-        self.lines = lines
-        self._only = only
+    def __init__(self, lines: DataFrame) -> None:
+        headers = first_lines(lines).withColumn("cities", _after_first(split_fields(F.col("header"))))
+        self._headers = Lookup(headers, "file_name")
+        self._lines = spread(lines, "file_name", F.floor(F.col("line_no") / _LINES_PER_RUN))
 
-    @cached_property
-    def _headers(self) -> Lookup:
-        headers = first_lines(self.lines).withColumn("cities", _after_first(split_fields(F.col("header"))))
-        return Lookup(self._only.attach(headers, "left_semi") if self._only else headers, "file_name")
+    def only_files(self, names: DataFrame) -> "WideFiles":
+        """The files whose ``file_name`` is among ``names``."""
+        chosen = copy(self)
+        chosen._headers = Lookup(self._headers.rows.join(names, "file_name", "left_semi"), "file_name")
+        return chosen
+
+    def only_lines(self, condition: Column) -> "WideFiles":
+        """The same headers with fewer lines, which saves splitting lines that cannot matter."""
+        chosen = copy(self)
+        chosen._lines = self._lines.where(condition)
+        return chosen
 
     def columns(self) -> DataFrame:
         """Every header name, empty and repeated ones included, with its location."""
@@ -65,17 +73,15 @@ class WideFiles:
 
         ``observed_at`` is null where a line gives no readings. A short or long line still gives those it has.
         """
-        lines = spread(self.lines, "file_name", F.floor(F.col("line_no") / _LINES_PER_RUN))
         line, header = F.col("line"), F.col("header")
-        later = self._headers.attach(lines).where(F.col("line_no") > F.col("header_no"))
-        timed = computed_once(later, "observed_at", F.when(line != header, parse_utc(F.substring_index(line, ",", 1))))
-        n_cells = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        later = self._headers.attach(self._lines).where(F.col("line_no") > F.col("header_no"))
+        timed = computed_once(later, "observed_at", F.when(line != header, parse_leading_utc(line)))
+        surplus = F.size(split_fields(line)) - 1 - F.size("cities")
         fault = (
             F.when(line == header, "repeated_header")
             .when(line == "", "blank")
             .when(F.col("observed_at").isNull(), "bad_time")
-            .when(n_cells < F.size("cities"), "short_line")
-            .when(n_cells > F.size("cities"), "long_line")
+            .otherwise(F.lit(["short_line", None, "long_line"])[F.sign(surplus).cast("int") + 1])
         )
         return timed.select("file_name", "line_no", "line", "cities", "observed_at", fault.alias("fault"))
 
@@ -115,17 +121,21 @@ class WideFiles:
         """The readings that are numbers in the valid range."""
         return self.checked_temperatures(valid_range).where(has_valid_temperature(valid_range)).drop("raw", "reason")
 
-    def header_faults(self, positions: DataFrame) -> DataFrame:
-        """Header names that are empty or not among the cities of ``positions``."""
-        names = Lookup(positions.select("city", F.lit(True).alias("placed")), "city").attach(self.columns(), "left")
-        reason = F.when(F.col("city") == "", "empty_name").when(F.col("placed").isNull(), "no_position")
-        return only_faults(names.withColumns({"reason": reason, "raw": F.col("city")}))
+    def header_faults(self, placed: Lookup) -> DataFrame:
+        """Header names that are empty or not among the ``placed`` cities."""
+        names = self.columns().withColumns({"raw": F.col("city"), "city": F.nullif("city", F.lit(""))})
+        reason = F.when(F.col("raw") == "", "empty_name").otherwise("no_position")
+        return only_faults(placed.attach(names, "left_anti").withColumn("reason", reason))
 
     def line_faults(self) -> DataFrame:
         """Malformed lines, each with its first fault, at column 0."""
         renamed = self.body().withColumnsRenamed({"fault": "reason", "line": "raw"})
         return only_faults(renamed.withColumn("column_no", F.lit(0)))
 
+    def number_faults(self) -> DataFrame:
+        """Readings that are not numbers."""
+        return self.only_lines(has_non_number(F.col("line"))).temperature_faults().where("reason = 'not_number'")
+
     def temperature_faults(self, valid_range: tuple[float, float] = VALID_KELVIN) -> DataFrame:
         """Readings that are not numbers or lie outside the valid range."""
         return only_faults(self.checked_temperatures(valid_range))

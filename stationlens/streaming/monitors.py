@@ -33,7 +33,7 @@ def track_seasonal_ranking(
 
     def store(changed: DataFrame, outputs: Outputs) -> None:
         outputs.upsert("totals", checkpoint(changed), ["city", "year"])
-        nations = clock.cities.select("city", "nation")
+        nations = clock.cities.rows.select("city", "nation")
         outputs.replace("ranking", seasons.leaders(outputs.read("totals").join(nations, "city"), rule))
 
     # The nation stays out of the state, so that correcting it does not split a city's totals.

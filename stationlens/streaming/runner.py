@@ -38,7 +38,7 @@ def store_batches(
 
     def apply(batch: DataFrame, number: int) -> None:
         with Outputs(batch.sparkSession, path) as outputs:
-            if outputs.claim(str(number)):
+            if outputs.claim("stream", number):
                 store(batch, outputs)
             else:
                 # Spark commits a batch's state only while the batch is being read.

@@ -2,25 +2,106 @@
 
 import math
 import os
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from functools import cache
+from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from stationlens.operators.local_time import LocalClock
 from stationlens.plans.sql import with_terms
 from stationlens.sources.tables import SCHEMAS
 
+_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+_reading_ids = count(10**9)
+
+
+class Reading(NamedTuple):
+    reading_id: int
+    station_id: int
+    city: str | None
+    observed_at: datetime | None
+    temperature: float | None
+    description: str | None
+    received_at: datetime
+
+
+def at(text: str, **later: float) -> datetime:
+    return datetime.fromisoformat(text) + timedelta(**later)
+
+
+def reading(city, time, temperature=280.0, description="mist", station=1, delay_hours=0.1) -> Reading:
+    """A feed row with a fresh id."""
+    time = at(time) if isinstance(time, str) else time
+    received = (time or at("2017-01-01")) + timedelta(hours=delay_hours)
+    return Reading(next(_reading_ids), station, city, time, temperature, description, received)
+
+
+def numbered(files: dict[str, Sequence[str]]) -> list[tuple]:
+    """The rows of a table of lines."""
+    return [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+
+
+def arrow_table(schema: str, data: Sequence[tuple]) -> pa.Table:
+    """``schema`` is the name of an input table or a list of columns."""
+    columns = dict(column.split() for column in SCHEMAS.get(schema, schema).split(","))
+    fields = pa.schema({name: _TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in data], fields)
+
+
+def frame(spark: SparkSession, schema: str, data: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, data), SCHEMAS.get(schema, schema))
+
+
+def clock(spark: SparkSession, *cities: str, zone: str = "UTC", nation: str = "Avalon") -> LocalClock:
+    known = [(city, zone, nation, 45.0) for city in cities]
+    return LocalClock(frame(spark, "city string, time_zone string, nation string, lat double", known))
+
+
+def write_tables(folder: Path, base: str | None = None, **data: Sequence[tuple]) -> str:
+    """A folder with every input table: the rows of the folder ``base``, if given, and those in ``data``."""
+    for name in SCHEMAS:
+        table = arrow_table(name, data.get(name, []))
+        if base:
+            table = pa.concat_tables([pq.read_table(f"{base}/{name}.parquet").cast(table.schema), table])
+        # Statistics leave NaN out, and DuckDB would conclude from them that NaN lies in range.
+        pq.write_table(table, folder / f"{name}.parquet", write_statistics=False)
+    return str(folder)
+
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def at(text: str) -> datetime:
-    return datetime.fromisoformat(text)
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @cache
@@ -41,24 +122,27 @@ def select(folder: str, query: str) -> list[tuple]:
 
 
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, in a fixed order."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_order)
+    """All rows as tuples, sorted."""
+    table = _sorted(table.toArrow() if isinstance(table, DataFrame) else table)
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
-def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: list[tuple]) -> None:
-    """The same rows in any order, up to floating-point noise."""
-    actual = sorted(actual, key=_order) if isinstance(actual, list) else rows(actual)
-    expected = sorted(expected, key=_order)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or _close(got, wanted), f"got {got!r}, expected {wanted!r}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+def assert_rows(actual: DataFrame, expected: Sequence[tuple]) -> None:
+    """The same rows, in any order and up to floating-point noise."""
+    table = actual.toArrow()
+    columns = [pa.array([row[index] for row in expected], field.type) for index, field in enumerate(table.schema)]
+    assert all(len(row) == len(columns) for row in expected), f"the columns are {table.column_names}"
+    _assert_same_rows(table, pa.table(columns, table.column_names))
 
 
 def assert_table(actual: DataFrame, expected: pa.Table) -> None:
-    """The same column names, column types and rows, in any order and up to floating-point noise."""
+    """The same column names and types, and the same rows."""
     table = actual.toArrow()
     assert [(f.name, _kind(f.type)) for f in table.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
+    _assert_same_rows(table, expected)
+
+
+def _assert_same_rows(table: pa.Table, expected: pa.Table) -> None:
     assert table.num_rows == expected.num_rows, f"got {table.num_rows} rows, expected {expected.num_rows}"
     for name, got, wanted in zip(table.column_names, _sorted(table).columns, _sorted(expected).columns):
         if pa.types.is_floating(got.type):
@@ -70,7 +154,7 @@ def assert_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    keys = [field for field in table.schema if not pa.types.is_list(field.type)]
+    keys = [field for field in table.schema if not pa.types.is_nested(field.type)]
     return table.sort_by([(key.name, "ascending") for key in sorted(keys, key=lambda key: key.type == pa.float64())])
 
 
@@ -78,14 +162,9 @@ def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 
-def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    return exact, [f"{value:.6f}" for value in row if isinstance(value, float)]
-
-
 def _close(got, wanted) -> bool:
-    if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
+    if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_close, got, wanted))
-    if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-8) or math.isnan(got) and math.isnan(wanted)
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-8)
     return got == wanted
