@@ -1,6 +1,7 @@
 """The command line. Every path may be anything that Spark can read or write."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.jobs import analyses
+from stationlens.jobs import analyses, feed
 from stationlens.jobs.faults import InputError
 from stationlens.operators.lookup import Lookup
 from stationlens.plans import catalogue
@@ -64,6 +65,10 @@ def _check(options: argparse.Namespace) -> None:
         options.rule = options.rule_type(**{name: tuple(v) if isinstance(v, list) else v for name, v in values.items()})
     if options.command == "stream" and _STREAMS[options.job][2] and not options.tables:
         raise ValueError(f"the stream {options.job} needs --tables")
+    if options.command == "query":
+        options.extras = {name: getattr(options, name) for name in ("output", "strict") if getattr(options, name)}
+        for name in options.extras.keys() - inspect.signature(catalogue()[options.name]).parameters.keys():
+            raise ValueError(f"the query {options.name} does not take --{name}")
 
 
 def _clear_sky(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,13 +95,22 @@ def _seasonal_ranking(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = catalogue()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    result = catalogue()[options.name](spark, options.tables, **options.extras)
+    if options.save:
+        result.write.parquet(options.save)
     else:
         result.show(truncate=80)
 
 
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed.upsert_readings(read_table(spark, "readings", options.batch), options.output)
+
+
+def _add_totals(spark: SparkSession, options: argparse.Namespace) -> None:
+    batch, clock = read_table(spark, "readings", options.batch), Dataset(spark, options.tables).national_clock()
+    feed.refresh_seasonal_totals(batch, options.name, clock, options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job, watch, derive = _STREAMS[options.job]
     derived = [derive(Dataset(spark, options.tables))] if derive else []
@@ -144,16 +158,26 @@ def _parser() -> argparse.ArgumentParser:
 
     listing = "\n".join(f"  {name}\n      {query.__doc__}" for name, query in catalogue().items())
     layout = {"epilog": f"queries:\n{listing}", "formatter_class": argparse.RawDescriptionHelpFormatter}
-    query = command("query", _query, "run a named query on a folder of Parquet tables", **layout)
+    query = command("query", _query, "run a named query on a folder of tables", **layout)
     query.add_argument("name", choices=catalogue(), metavar="NAME")
-    query.add_argument("--tables", required=True, help="the folder that holds <table>.parquet")
-    query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    query.add_argument("--tables", required=True, help="the folder that holds the tables")
+    query.add_argument("--save", help="a new Parquet folder for the result; without it, the first rows are shown")
+    query.add_argument("--output", help="the output folder, if the query stores tables or reports")
+    query.add_argument("--strict", action="store_true", help="fail on bad input, if the query has a quarantine")
+
+    upsert = command("upsert", _upsert, "merge a batch of the feed into the stored current readings")
+    totals = command("add-totals", _add_totals, "add a batch of the feed to the stored seasonal totals")
+    for incremental in (upsert, totals):
+        incremental.add_argument("batch", help="feed rows, as .parquet or CSV")
+        incremental.add_argument("--output", required=True, help="the job's output folder")
+    totals.add_argument("--name", required=True, help="the batch's name; a name is only ever added once")
+    totals.add_argument("--tables", required=True, help="the folder of tables that place the cities")
 
     stream = command("stream", _stream, "run a streaming job on the files that arrive in a folder")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder to watch")
     stream.add_argument("--output", required=True, help="the job's output folder; it resumes from what is there")
-    stream.add_argument("--tables", help="the folder of Parquet tables that place the cities")
+    stream.add_argument("--tables", help="the folder of tables that place the cities")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up and stop")
 
     outputs = command("outputs", _outputs, "list where the current tables and reports of an output folder lie")
@@ -182,8 +206,8 @@ def _clear_sky_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _ranking_arguments(parser: argparse.ArgumentParser) -> None:
     _analysis_arguments(parser, "temperature", SeasonRule)
-    parser.add_argument("--nations", required=True, help="the lookup of city and nation, as Parquet or .csv")
-    parser.add_argument("--gazetteer", help="places that give the nation of other cities, as Parquet or .csv")
+    parser.add_argument("--nations", required=True, help="the lookup of city and nation, as .parquet or CSV")
+    parser.add_argument("--gazetteer", help="places that give the nation of other cities, as .parquet or CSV")
     parser.add_argument("--year", type=int, help="the year to rank (default: %(default)s)")
     parser.add_argument("--previous-year", type=int, help="the year to compare with (default: %(default)s)")
     parser.add_argument("--top", type=int, help="cities listed per nation (default: %(default)s)")

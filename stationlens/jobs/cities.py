@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlens.jobs.faults import InputError, quarantine
 from stationlens.operators import geography
-from stationlens.sources.coordinate_files import attribute_entries, parse_attributes, rejected_lines
+from stationlens.sources.coordinate_files import parse_attributes, rejected_lines
 from stationlens.sources.outputs import Outputs
 
 _NAMES_IN_MESSAGE = 20
@@ -51,7 +51,7 @@ def merge_positions(attributes: DataFrame, deliveries: DataFrame, path: str, str
         if "positions" not in outputs:
             outputs.replace("positions", geography.positions(attributes))
         stored = outputs.read("positions").select("city", point.alias("old"))
-        delivered = geography.positions(attribute_entries(parsed)).select("city", point.alias("new"))
+        delivered = geography.delivered_positions(parsed).select("city", point.alias("new"))
         merged = stored.join(delivered, "city", "full").withColumn("point", F.coalesce(new, old))
         outputs.replace("positions", merged.select("city", "point.*", change.alias("change")))
     return outputs

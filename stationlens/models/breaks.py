@@ -4,74 +4,49 @@ Comparing in pairs follows Menne and Williams (Journal of Climate, 2009): a shif
 its neighbours at once, whereas a shift of one neighbour shows in one pair only and is outvoted.
 """
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.functions.clock import day_number
 from stationlens.functions.weather import has_valid_temperature
-from stationlens.models.climate_types import DAYS_PER_YEAR
+from stationlens.models.step_search import STEP_COLUMNS, StepSearch
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.nearest import nearest_others
 from stationlens.operators.series import current_readings
 from stationlens.sources.scratch import checkpoint, materialize
 
-# Tasks receive this module's code with their function, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_BREAKS = pa.schema(
-    {"station_id": pa.int64(), "week": pa.int32(), "shift": pa.float64(), "score": pa.float64(), "n": pa.int32()}
-)
-
 
 def detect_breaks(
-    readings: DataFrame,
-    positions: DataFrame,
-    k: int = 8,
-    min_neighbours: int = 3,
-    min_weeks: int = 8,
-    min_score: float = 5.0,
-    min_kelvin: float = 1.0,
+    readings: DataFrame, positions: DataFrame, k: int = 8, search: StepSearch = StepSearch()
 ) -> DataFrame:
-    """One row per shift: the ``station_id`` and its ``city``, and the ``break_date`` that begins the first week.
+    """One row per shift of a station against its ``k`` nearest ones.
 
-    Each pair's weekly difference is fitted with a yearly wave, which absorbs unlike climates, and a step. ``shift``
-    and ``score`` are the medians of the step's height in kelvin and of its t statistic over the ``n_neighbours``
-    that share ``min_weeks`` weeks with the station on either side.
+    ``break_date`` begins the first week at the new level, ``shift`` is the change in kelvin, and ``score`` its
+    median t statistic over ``n_neighbours`` pairs. A yearly wave is fitted along with it, so that neighbours with
+    milder or harsher seasons raise no alarm.
     """
-    valid = current_readings(readings).where(has_valid_temperature())
-    series = materialize(valid.select("station_id", "city", "observed_at", "temperature"))
-    weeks = materialize(_weekly_anomalies(series))
-    lasting = weeks.groupBy("station_id").count().where(F.col("count") >= 2 * min_weeks)
-    stations = checkpoint(_home_cities(series, positions).join(lasting, "station_id", "left_semi"))
+    weeks = materialize(_weekly_anomalies(current_readings(readings).where(has_valid_temperature())))
+    lasting = weeks.groupBy("station_id").count().where(F.col("count") >= 2 * search.min_weeks)
+    stations = checkpoint(_home_cities(readings, positions).join(lasting, "station_id", "left_semi"))
+    differences = _weekly_differences(weeks, nearest_others(stations, "station_id", k))
 
-    pairs = Lookup(nearest_others(stations, "station_id", k).select("station_id", "neighbour"), "station_id")
-    beside = pairs.attach(weeks).join(weeks.toDF("neighbour", "week", "other_days"), ["neighbour", "week"])
-    gaps = [F.col("days")[day] - F.col("other_days")[day] for day in range(7)]
-    mean_gap = F.try_divide(sum(map(F.zeroifnull, gaps)), sum(gap.isNotNull().cast("int") for gap in gaps))
-    differences = beside.select("station_id", "neighbour", "week", mean_gap.alias("difference")).dropna()
+    # A station's group has at most k rows per calendar week.
+    steps = differences.groupBy("station_id").applyInArrow(lambda station: search.find(station), STEP_COLUMNS)
+    break_date = F.date_from_unix_date(F.col("week") * 7).alias("break_date")
+    return steps.join(stations, "station_id").select("station_id", "city", break_date, "shift", "score", "n_neighbours")
 
-    def scan(station: pa.Table) -> pa.Table:
-        return _find_steps(station, min_neighbours, min_weeks, min_score, min_kelvin)
 
-    # A group has at most k rows per calendar week.
-    found = differences.groupBy("station_id").applyInArrow(scan, "station_id long, week int, shift double, score double, n int")
-    return found.join(stations, "station_id").select(
-        "station_id",
-        "city",
-        F.date_from_unix_date(F.col("week") * 7).alias("break_date"),
-        "shift",
-        "score",
-        F.col("n").alias("n_neighbours"),
-    )
+def remove_breaks(readings: DataFrame, breaks: DataFrame) -> DataFrame:
+    """The valid readings, with those before a break moved to the level at which their station measures now."""
+    per_station = breaks.groupBy("station_id").agg(F.collect_list(F.struct("break_date", "shift")).alias("steps"))
+    later_steps = F.filter("steps", lambda step: step.break_date > F.to_date("observed_at"))
+    correction = F.zeroifnull(F.aggregate(later_steps, F.lit(0.0), lambda total, step: total + step.shift))
+    with_steps = Lookup(per_station, "station_id").attach(readings.where(has_valid_temperature()), "left")
+    return with_steps.withColumn("temperature", F.col("temperature") + correction).select(*readings.columns)
 
 
 def _weekly_anomalies(series: DataFrame) -> DataFrame:
-    """Per station and week, the seven ``days``' departures from the station's mean at the hours it reported."""
+    """Per station and week, how far each of the seven ``days`` lies from the station's mean for the same hours."""
     hourly = series.groupBy("station_id", day_number("observed_at").alias("day"), F.hour("observed_at").alias("hour"))
     usual = F.avg("mean").over(Window.partitionBy("station_id", "hour"))
     anomalies = hourly.agg(F.avg("temperature").alias("mean")).withColumn("anomaly", F.col("mean") - usual)
@@ -79,53 +54,17 @@ def _weekly_anomalies(series: DataFrame) -> DataFrame:
     return anomalies.groupBy("station_id", F.floor(F.col("day") / 7).alias("week")).agg(F.array(*days).alias("days"))
 
 
-def _home_cities(series: DataFrame, positions: DataFrame) -> DataFrame:
+def _home_cities(readings: DataFrame, positions: DataFrame) -> DataFrame:
     """The placed city that each station reports on most often."""
-    named = Lookup(positions, "city").attach(series.groupBy("station_id", "city").count())
+    named = Lookup(positions, "city").attach(readings.groupBy("station_id", "city").count())
     home = F.min_by(F.struct("city", "lat", "lon"), F.struct(-F.col("count"), "city"))
     return named.groupBy("station_id").agg(home.alias("home")).select("station_id", "home.*")
 
 
-def _find_steps(station: pa.Table, min_neighbours: int, min_weeks: int, min_score: float, min_kelvin: float) -> pa.Table:
-    """Add the best step to the fit while one stands out, then measure each with the others in place."""
-    weeks, column = np.unique(station["week"].to_numpy(), return_inverse=True)
-    neighbours, row = np.unique(station["neighbour"].to_numpy(), return_inverse=True)
-    differences = np.full((len(neighbours), len(weeks)), np.nan)
-    differences[row, column] = station["difference"].to_numpy()
-
-    def candidates(steps: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        heights, statistics = _step_fits(differences, weeks, steps, min_weeks)
-        support = np.isfinite(statistics).sum(axis=0)
-        shift, score = (np.nanmedian(np.where(support >= min_neighbours, x, 0), axis=0) for x in (heights, statistics))
-        return shift, np.where(np.abs(shift) >= min_kelvin, np.abs(score), 0), support
-
-    steps = []
-    while (score := candidates(steps)[1]).max() >= min_score:
-        steps.append(int(score.argmax()))
-    rows = []
-    for step in steps:
-        shift, score, support = (x[step] for x in candidates([other for other in steps if other != step]))
-        if score >= min_score:
-            rows.append(dict(zip(_BREAKS.names, (station["station_id"][0].as_py(), weeks[step], shift, score, support))))
-    return pa.Table.from_pylist(rows, _BREAKS)
-
-
-def _step_fits(differences: np.ndarray, weeks: np.ndarray, steps: list[int], min_weeks: int) -> tuple[np.ndarray, ...]:
-    """The height and t statistic of one more step, for every pair and week at once (Frisch-Waugh-Lovell)."""
-
-    def from_here_on(values: np.ndarray) -> np.ndarray:
-        return np.cumsum(values[:, ::-1], axis=1)[:, ::-1]
-
-    seen, angle = np.isfinite(differences), 2 * np.pi * 7 * weeks / DAYS_PER_YEAR
-    terms = [np.ones(len(weeks)), np.cos(angle), np.sin(angle), *[weeks >= weeks[step] for step in steps]]
-    design, values = np.column_stack(terms) * seen[..., None], np.nan_to_num(differences)[..., None]
-    inverse = np.linalg.pinv(design.swapaxes(1, 2) @ design, rcond=1e-10, hermitian=True)
-    residuals = (values - design @ (inverse @ (design.swapaxes(1, 2) @ values)))[..., 0]
-
-    n_after, overlap, excess = from_here_on(seen), from_here_on(design), from_here_on(residuals)
-    n = n_after[:, :1]
-    leverage = n_after - ((overlap @ inverse) * overlap).sum(axis=2)
-    room = np.minimum.reduce([n_after, n - n_after, *[np.abs(n_after - n_after[:, [step]]) for step in steps]])
-    leverage = np.where((room >= min_weeks) & (leverage > 1e-6), leverage, np.nan)
-    variance = ((residuals**2).sum(axis=1, keepdims=True) - excess**2 / leverage) / np.maximum(n - len(terms) - 1, 1)
-    return excess / leverage, excess / np.sqrt(leverage * np.maximum(variance, 1e-6))
+def _weekly_differences(weeks: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each station's mean ``difference`` from each neighbour, over the days of a week on which both reported."""
+    pairs = Lookup(neighbours.select("station_id", "neighbour"), "station_id").attach(weeks)
+    beside = pairs.join(weeks.toDF("neighbour", "week", "other_days"), ["neighbour", "week"])
+    gaps = [F.col("days")[day] - F.col("other_days")[day] for day in range(7)]
+    mean_gap = F.try_divide(sum(F.zeroifnull(gap) for gap in gaps), sum(gap.isNotNull().cast("int") for gap in gaps))
+    return beside.select("station_id", "neighbour", "week", mean_gap.alias("difference")).dropna()

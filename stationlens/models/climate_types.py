@@ -5,21 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlens.functions.clock import yearly_angle
 from stationlens.functions.weather import comparable
 from stationlens.operators.climate import city_temperatures, daily_means
 from stationlens.operators.numbering import number_rows
 from stationlens.sources.scratch import checkpoint
 
-DAYS_PER_YEAR = 365.25
-
 _MONTHS = [f"month_{month}" for month in range(1, 13)]
 
 
-def yearly_angle(date: Column | str) -> Column:
-    """A date as an angle that makes one full turn a year."""
-    return F.unix_date(date) * (2 * math.pi / DAYS_PER_YEAR)
-
-
 def fit_seasonal_curves(readings: DataFrame) -> DataFrame:
     """Fit ``level + a cos + b sin`` of the time of year to the daily means of each city seen in all twelve months.
 

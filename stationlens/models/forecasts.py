@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlens.functions.clock import yearly_angle
 from stationlens.functions.weather import has_valid_temperature, is_midday
-from stationlens.models.climate_types import yearly_angle
 from stationlens.models.training import FIRST_TEST_YEAR, fit_linear, fit_logistic
 from stationlens.operators.clear_sky import is_clear
 from stationlens.operators.local_time import LocalClock

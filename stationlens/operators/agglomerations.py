@@ -22,8 +22,8 @@ def agglomerations(positions: DataFrame, link_degrees: float = 0.02) -> DataFram
     The graph's nodes are grid cells rather than cities, so no node has more than 24 edges.
     """
     side = _CELL_SIDE * link_degrees
-    cell = ["row", "column"]
-    cities = checkpoint(positions.withColumns({"row": F.rint(F.col("lat") / side), "column": F.rint(F.col("lon") / side)}))
+    cell = {"row": F.rint(F.col("lat") / side), "column": F.rint(F.col("lon") / side)}
+    cities = checkpoint(positions.withColumns(cell))
     cells = checkpoint(cities.groupBy(*cell).agg(F.min("city").alias("node"), F.count("*").alias("n_cities")))
 
     roots = connected_components(_touching_cells(cities, cells, link_degrees))
@@ -38,7 +38,8 @@ def _touching_cells(cities: DataFrame, cells: DataFrame, link_degrees: float) ->
     steps = F.expr(f"inline(array({', '.join(f'({north}, {east})' for north, east in _STEPS)}))")
     around = cells.select("row", "column", F.col("node").alias("a"), steps.alias("north", "east"))
     aimed = around.withColumns({"to_row": F.col("row") + F.col("north"), "to_column": F.col("column") + F.col("east")})
-    adjacent = aimed.join(cells.select("row", "column", "node").toDF("to_row", "to_column", "b"), ["to_row", "to_column"])
+    occupied = cells.select("row", "column", "node").toDF("to_row", "to_column", "b")
+    adjacent = aimed.join(occupied, ["to_row", "to_column"])
 
     points = cities.select("row", "column", "lat", "lon").distinct()
     probes = Lookup(adjacent, "row", "column").attach(points)

@@ -115,12 +115,25 @@ def warm_spells(readings: DataFrame, clock: LocalClock, percentile: int = 90, mi
     coolest_first = Window.partitionBy("city").orderBy("high")
     whole = coolest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordinary = F.row_number().over(coolest_first) <= F.ceil(F.count("*").over(whole) * percentile / 100)
-    judged = highs.withColumn("ordinary_high", F.when(ordinary, F.col("high")))
-    hot = judged.withColumn("threshold", F.max("ordinary_high").over(whole)).where("high > threshold")
+    marked = highs.withColumn("ordinary_high", F.when(ordinary, F.col("high")))
+    hot = marked.withColumn("threshold", F.max("ordinary_high").over(whole)).where("high > threshold")
     runs = date_runs(hot, F.max("high").alias("peak"), F.max("threshold").alias("threshold"))
     return runs.where(F.col("n_days") >= min_days)
 
 
+def degree_days(readings: DataFrame, clock: LocalClock, base_kelvin: float = FREEZING_KELVIN + 18) -> DataFrame:
+    """Per city and local month: observed days, days with frost, and how far daily means lay below and above a base."""
+    local = clock.localize(readings.where(has_valid_temperature()))
+    days = local.groupBy("city", "local_date").agg(*temperature_summary())
+    excess = F.col("t_mean") - base_kelvin
+    return days.groupBy("city", F.year("local_date").alias("year"), F.month("local_date").alias("month")).agg(
+        F.count("*").alias("n_days"),
+        F.count_if(F.col("t_min") < FREEZING_KELVIN).alias("frost_days"),
+        F.sum(F.greatest(-excess, F.lit(0.0))).alias("heating"),
+        F.sum(F.greatest(excess, F.lit(0.0))).alias("cooling"),
+    )
+
+
 def trailing_day(readings: DataFrame) -> DataFrame:
     """Count, mean and range of a city's temperatures over the 24 hours up to each of its observation times.
 
@@ -133,7 +146,7 @@ def trailing_day(readings: DataFrame) -> DataFrame:
     doubled = moments.withColumn("carried", F.explode(F.lit([False, True])))
     shifted = doubled.withColumn("observed_at", F.when(carried, time + hours(24)).otherwise(time))
 
-    day = Window.partitionBy("city", "date")
+    day = Window.partitionBy("date", "city")
     so_far = day.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     # Own rows sort first, which leaves out the carried row that is exactly 24 hours old.
     to_come = day.orderBy(time.desc(), carried).rowsBetween(Window.unboundedPreceding, 0)

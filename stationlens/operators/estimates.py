@@ -32,8 +32,11 @@ def coverage_sketches(readings: DataFrame, log2_registers: int = 15) -> DataFram
 
 def coverage_rollup(sketches: DataFrame) -> DataFrame:
     """Monthly, yearly and overall distinct counts from the :func:`coverage_sketches` alone."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("cities", "city_hours")]
-    return sketches.rollup("year", "month").agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    return sketches.rollup("year", "month").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("approx_cities"),
+        F.hll_sketch_estimate(F.hll_union_agg("city_hours")).alias("approx_city_hours"),
+    )
 
 
 def frequent_conditions(readings: DataFrame, min_share: float = 0.003, error: float = 0.001) -> DataFrame:
@@ -71,8 +74,7 @@ def sampled_means(midday: DataFrame, size: int = 500, seed: int = 0) -> DataFram
     timed = copies.withColumn("finish", wait(F.col("copy")) + F.when(F.col("copy") > 1, earlier).otherwise(0.0))
     place = F.row_number().over(Window.partitionBy(*group).orderBy("finish", "reading_id"))
     drawn = timed.withColumn("place", place).where(F.col("place") <= size).select(*group, "temperature")
-    return (
-        drawn.unionByName(messages.select(*group, "copies"), allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(F.sum("copies").alias("n"), F.count("temperature").alias("n_sampled"), F.avg("temperature").alias("approx_mean"))
+    tallies = drawn.unionByName(messages.select(*group, "copies"), allowMissingColumns=True)
+    return tallies.groupBy(*group).agg(
+        F.sum("copies").alias("n"), F.count("temperature").alias("n_sampled"), F.avg("temperature").alias("approx_mean")
     )

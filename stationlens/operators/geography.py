@@ -9,13 +9,21 @@ from stationlens.functions.geocoder import country_name
 from stationlens.functions.parsing import computed_once, is_finite
 from stationlens.functions.weather import planar_distance
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.nearest import nearest_join
+from stationlens.operators.nearest import NearestSearch, nearest_join
+from stationlens.rules import COMPARED_DECIMALS
 
+EARTH_RADIUS_KM = 6371
 
-def positions(attributes: DataFrame) -> DataFrame:
+
+def positions(attributes: DataFrame, order: Column | str = "entry_no") -> DataFrame:
     """Each city's ``lat`` and ``lon``: those of its last entry that has two finite coordinates."""
     usable = attributes.where(F.col("city").isNotNull() & _has_coordinates())
-    return usable.groupBy("city").agg(*[F.max_by(axis, "entry_no").alias(axis) for axis in ("lat", "lon")])
+    return usable.groupBy("city").agg(*[F.max_by(axis, order).alias(axis) for axis in ("lat", "lon")])
+
+
+def delivered_positions(parsed_lines: DataFrame) -> DataFrame:
+    """The :func:`positions` in delivered coordinate files, whose names sort in order of delivery."""
+    return positions(parsed_lines, F.struct("file_name", "line_no"))
 
 
 def entry_distances(attributes: DataFrame) -> DataFrame:
@@ -31,6 +39,23 @@ def with_zone(cities: DataFrame, anchors: DataFrame) -> DataFrame:
     return nearest_join(cities, targets, ["city"], "anchor_no").drop("rank")
 
 
+def zones_on_the_globe(cities: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The cities whose ``time_zone`` is not the ``spherical_zone`` of the anchor nearest along the globe.
+
+    Planar degrees overstate east-west distances away from the equator and cannot cross the date line. A chord
+    through the globe grows with the way over it, so the same search in three dimensions finds that anchor.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    in_space = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("_at")
+    targets = anchors.select(F.col("anchor_no").alias("_id"), in_space, F.col("time_zone").alias("spherical_zone"))
+    found = NearestSearch(["city"], decimals=COMPARED_DECIMALS, dimensions=3).run(
+        with_zone(cities, anchors).select("city", "time_zone", in_space), targets.select("_id", "_at")
+    )
+    differing = found.join(targets, "_id").where(F.col("time_zone") != F.col("spherical_zone"))
+    kilometres = 2 * EARTH_RADIUS_KM * F.asin(F.col("distance") / 2)
+    return differing.select("city", "time_zone", "spherical_zone", kilometres.alias("kilometres"))
+
+
 def with_nearest_place(
     cities: DataFrame, gazetteer: DataFrame, key: Sequence[str] = ("city",), only: Column | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stationlens.session import BROADCAST_BYTES, limit
+from stationlens.session import BROADCAST_BYTES, limit, shuffle_tasks
 from stationlens.sources.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
@@ -18,7 +18,9 @@ class Lookup:
         size = Observation()
         self.rows = checkpoint(rows.observe(size, F.sum(row_bytes).alias("bytes")))
         self.keys = list(keys)
-        self.fits_broadcast = (size.get["bytes"] or 0) <= limit(rows.sparkSession, BROADCAST_BYTES)
+        n_bytes = size.get["bytes"] or 0
+        self.is_empty = n_bytes == 0
+        self.fits_broadcast = n_bytes <= limit(rows.sparkSession, BROADCAST_BYTES)
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join without moving ``facts`` if this table fits a broadcast, else by a shuffle that splits hot keys."""
@@ -30,7 +32,7 @@ class Lookup:
         return self._salted_join(facts, how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(facts.sparkSession)
         key = F.xxhash64(*self.keys)
         counts = checkpoint(facts.select(key.alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count())
         shares = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar()).cast("int")

@@ -1,10 +1,11 @@
 """Cutting a table into pieces of similar size."""
 
+from datetime import datetime, timedelta
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.clock import hour_number
-
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger inputs are not shuffled."""
@@ -12,16 +13,16 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def split_in_order(rows: DataFrame, order: Column, n_batches: int) -> list[DataFrame]:
-    """Cut all rows into consecutive batches of about equal size, by a number that is never null."""
-    if n_batches == 1:
-        return [rows]
-    shares = [index / n_batches for index in range(1, n_batches)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
-    middle = [(order > low) & (order <= high) for low, high in zip(cuts, cuts[1:])]
-    return [rows.where(condition) for condition in (order <= cuts[0], *middle, order > cuts[-1])]
-
-
 def split_by_arrival(readings: DataFrame, n_batches: int = 3) -> list[DataFrame]:
-    """Cut a stored feed into the deliveries in which it could have arrived."""
-    return split_in_order(readings, hour_number("received_at"), n_batches)
+    """Cut a stored feed into consecutive deliveries that each cover an equal span of ``received_at``."""
+    arrival = F.col("received_at")
+    first, last = (end[0].as_py() or datetime.min for end in readings.agg(F.min(arrival), F.max(arrival)).toArrow())
+    span = last - first + timedelta(microseconds=1)
+    cuts = [F.lit(str(first + span * index / n_batches)).cast("timestamp_ntz") for index in range(n_batches + 1)]
+    return [readings.where((arrival >= start) & (arrival < end)) for start, end in pairwise(cuts)]
+
+
+def split_by_file(lines: DataFrame, n_batches: int = 3) -> list[DataFrame]:
+    """Share all the files of a table of lines among deliveries, keeping each file whole."""
+    delivery = F.width_bucket(F.hash("file_name"), F.lit(-(2**31)), F.lit(2**31), n_batches)
+    return [lines.where(delivery == number) for number in range(1, n_batches + 1)]

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from stationlens.functions.clock import hour_number, hour_start, hours, seconds_between
 from stationlens.functions.weather import has_valid_temperature, is_later_than
 from stationlens.functions.zones import to_local
-from stationlens.operators.climate import city_temperatures, daily_means
+from stationlens.operators.climate import city_temperatures
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.nearest import nearest_others
 from stationlens.operators.series import constant_runs, current_readings, with_neighbours
 from stationlens.sources.scratch import checkpoint, materialize
 
@@ -55,7 +54,7 @@ def reporting_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
 def spikes(readings: DataFrame, min_kelvin: float = 8, within_hours: float = 3) -> DataFrame:
     """Valid readings that lie far above, or far below, both of their neighbours in time."""
     series = _temperature_series(readings).select("station_id", "observed_at", "reading_id", "temperature")
-    linked = with_neighbours(series, F.struct("observed_at", "temperature"))
+    linked = with_neighbours(series, F.struct("observed_at", "reading_id", "temperature"))
     before, after = F.col("previous"), F.col("next")
     close = [F.abs(side.observed_at - F.col("observed_at")) <= hours(within_hours) for side in (before, after)]
     jumps = [F.col("temperature") - side.temperature for side in (before, after)]
@@ -71,22 +70,6 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     return constant_runs(series, "temperature", min_readings).withColumnRenamed("n_rows", "n_readings")
 
 
-def neighbour_comparison(readings: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
-    """Each city's daily mean beside the median of those of its ``k`` nearest reporting cities."""
-    days = materialize(Lookup(positions.select("city"), "city").attach(daily_means(readings), "left_semi"))
-    neighbours = nearest_others(checkpoint(positions.join(days.select("city").distinct(), "city")), "city", k)
-    wanted = Lookup(neighbours.select("city", "rank", "neighbour"), "city").attach(days, "left")
-    found = wanted.join(days.toDF("neighbour", "utc_date", "other"), ["neighbour", "utc_date"], "left")
-
-    # A column per rank keeps this a plain hash aggregation.
-    others = F.array(*[F.max(F.when(F.col("rank") == rank, F.col("other"))) for rank in range(1, k + 1)])
-    gathered = found.groupBy(*days.columns).agg(
-        F.count("other").cast("int").alias("n_neighbours"), F.sort_array(others, asc=False).alias("others")
-    )
-    lower, upper = (F.get("others", ((F.col("n_neighbours") - step) / 2).cast("int")) for step in (0, 1))
-    return gathered.withColumn("neighbour_median", (lower + upper) / 2).drop("others")
-
-
 def reconcile(archive: DataFrame, feed: DataFrame) -> DataFrame:
     """Per city: the moments that both sources or only one of them has, and their largest disagreement."""
     sides = [

@@ -13,6 +13,15 @@ from stationlens.session import GROUP_ROWS, limit
 from stationlens.sources.scratch import checkpoint, materialize
 
 _MONTH = ["city", "year", "month"]
+_STATE = {
+    "low": "double",
+    "high": "double",
+    "mean": "double",
+    "kept": "long",
+    "removed": "long",
+    "steps": "int",
+    "done": "boolean",
+}
 
 
 def sigma_clipped_means(readings: DataFrame, sigmas: float = 3.0, margin: float = 0.001) -> DataFrame:
@@ -31,7 +40,7 @@ def sigma_clipped_means(readings: DataFrame, sigmas: float = 3.0, margin: float
     large = Lookup(sizes.where(F.col("n_values") > limit(readings.sparkSession, GROUP_ROWS)).select(*_MONTH), *_MONTH)
 
     clipping = _Clipping(sigmas, margin)
-    parts = [clipping.within_rows(large.attach(histogram, "left_anti")), *clipping.in_passes(histogram, large.rows)]
+    parts = [clipping.within_rows(large.attach(histogram, "left_anti")), *clipping.in_passes(histogram, large)]
     state = F.col("state")
     return reduce(DataFrame.unionByName, parts).select(
         *_MONTH,
@@ -63,15 +72,16 @@ class _Clipping:
 
         packed = histogram.groupBy(*_MONTH).agg(F.collect_list(F.struct("temperature", "count")).alias("bins"))
         # Every step but the first and the last removes at least one bin.
-        return packed.select(*_MONTH, F.aggregate(F.sequence(F.lit(0), F.size("bins")), self._start(), step).alias("state"))
+        enough_steps = F.sequence(F.lit(0), F.size("bins"))
+        return packed.select(*_MONTH, F.aggregate(enough_steps, self._start(), step).alias("state"))
 
-    def in_passes(self, histogram: DataFrame, months: DataFrame) -> list[DataFrame]:
-        if months.isEmpty():
+    def in_passes(self, histogram: DataFrame, months: Lookup) -> list[DataFrame]:
+        if months.is_empty:
             return []
         state = F.col("state")
-        bins = materialize(Lookup(months, *_MONTH).attach(histogram, "left_semi"))
+        bins = materialize(months.attach(histogram, "left_semi"))
         sums = [F.sum(term) for term in self._terms(state, F.col("temperature"), F.col("count"))]
-        finished, unfinished = [], months.withColumn("state", self._start())
+        finished, unfinished = [], months.rows.withColumn("state", self._start())
         while not unfinished.isEmpty():
             kept = Lookup(unfinished, *_MONTH).attach(bins).where(F.col("temperature").between(state.low, state.high))
             summed = kept.groupBy(*_MONTH, "state").agg(F.array(*sums).alias("sums"))
@@ -83,8 +93,8 @@ class _Clipping:
 
     @staticmethod
     def _start() -> Column:
-        low, high = (F.lit(bound) for bound in VALID_KELVIN)
-        return _state(low, high, F.lit(FREEZING_KELVIN), F.lit(0), F.lit(0), F.lit(0), F.lit(False))
+        low, high = VALID_KELVIN
+        return _state(low=low, high=high, mean=FREEZING_KELVIN, kept=0, removed=0, steps=0, done=False)
 
     @staticmethod
     def _terms(state: Column, temperature: Column, count: Column) -> list[Column]:
@@ -97,13 +107,19 @@ class _Clipping:
         variance = F.abs(squares - total * total / n) / F.greatest(n - 1, F.lit(1))
         reach = self._sigmas * F.sqrt(variance) + self._margin
         lost = F.greatest(state.kept - n, F.lit(0))
-        low, high = F.greatest(state.low, mean - reach), F.least(state.high, mean + reach)
-        return _state(low, high, mean, n, state.removed + lost, state.steps + F.sign(lost), n == state.kept)
+        return _state(
+            low=F.greatest(state.low, mean - reach),
+            high=F.least(state.high, mean + reach),
+            mean=mean,
+            kept=n,
+            removed=state.removed + lost,
+            steps=state.steps + F.sign(lost),
+            done=n == state.kept,
+        )
 
 
-def _state(low: Column, high: Column, mean: Column, kept: Column, removed: Column, steps: Column, done: Column) -> Column:
-    fields = "low: double, high: double, mean: double, kept: bigint, removed: bigint, steps: int, done: boolean"
-    return F.struct(low, high, mean, kept, removed, steps, done).cast(f"struct<{fields}>")
+def _state(**fields: Column | float | bool) -> Column:
+    return F.struct(*[F.lit(fields[name]).cast(kind).alias(name) for name, kind in _STATE.items()])
 
 
 def coverage_adjusted_means(readings: DataFrame, nations: DataFrame, sweeps: int = 10) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlens.functions.clock import period_number
 from stationlens.functions.weather import comparable, has_valid_temperature, is_midday, season
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.numbering import number_rows
@@ -18,7 +19,8 @@ def midday_readings(
 ) -> DataFrame:
     """The valid midday temperatures of both seasons, with local ``year`` and ``season``; of all years by default."""
     local = clock.localize(readings.where(has_valid_temperature(rule.valid_range)), rule.months, years)
-    return local.where(is_midday(rule)).withColumns({"year": F.year("local_date"), "season": season("local_date", rule)})
+    midday = local.where(is_midday(rule))
+    return midday.withColumns({"year": F.year("local_date"), "season": season("local_date", rule)})
 
 
 def seasonal_totals(midday: DataFrame) -> DataFrame:
@@ -48,14 +50,14 @@ def seasonal_differences(totals: DataFrame) -> DataFrame:
     return means.withColumn("difference", F.col("summer_mean") - F.col("winter_mean"))
 
 
-def rank_in_nation(differences: DataFrame) -> DataFrame:
+def rank_in_nation(differences: DataFrame, *keep: str) -> DataFrame:
     """Rank cities from 1 per nation and year, by descending difference, then name.
 
-    A city without a difference or a nation is not ranked.
+    A city without a difference or a nation is not ranked. Columns in ``keep`` are passed on.
     """
-    rankable = differences.select("nation", "year", "city", "difference").dropna()
+    rankable = differences.select("nation", "year", "city", "difference", *keep).dropna(subset=["nation", "difference"])
     ranked = number_rows(rankable, ["nation", "year"], [comparable("difference").desc(), F.col("city")], "rank")
-    return ranked.select("nation", "year", F.col("rank").cast("int"), "city", "difference")
+    return ranked.select("nation", "year", F.col("rank").cast("int"), "city", "difference", *keep)
 
 
 def rank_overall(differences: DataFrame) -> DataFrame:
@@ -82,6 +84,36 @@ def leaders(totals: DataFrame, rule: SeasonRule = SeasonRule()) -> DataFrame:
     return compared.where(F.col("rank") <= rule.top).select("nation", "rank", "city", "difference", "previous_rank")
 
 
+def ranking_confidence(midday: DataFrame, min_errors: float = 2) -> DataFrame:
+    """The ranking with each difference's ``standard_error`` and its ``margin`` over the next city.
+
+    Readings a few days apart share their weather, so the error treats weeks, not readings, as independent. It is
+    null if a season has one week only. A margin ``is_decisive`` beyond ``min_errors`` errors of the two together.
+    """
+    season_key = ["city", "year", "nation", "season"]
+    weeks = midday.groupBy(*season_key, period_number("local_date", 7)).agg(
+        F.sum("temperature").alias("total"), F.count("*").alias("n")
+    )
+    whole = Window.partitionBy(*season_key)
+    centred = weeks.withColumn("mean", F.sum("total").over(whole) / F.sum("n").over(whole))
+    variance = F.count("*") * F.var_samp(F.col("total") - F.col("n") * F.col("mean")) / F.sum("n") ** 2
+    means = centred.groupBy(*season_key).agg(F.first("mean").alias("mean"), variance.alias("variance"))
+
+    def of(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("season") == name, F.col(column)))
+
+    differences = means.groupBy("city", "year", "nation").agg(
+        (of("summer", "mean") - of("winter", "mean")).alias("difference"),
+        F.sqrt(of("summer", "variance") + of("winter", "variance")).alias("standard_error"),
+    )
+    ranked = rank_in_nation(differences, "standard_error")
+    behind = ranked.selectExpr("nation", "year", "rank - 1 AS rank", "struct(difference, standard_error) AS next")
+    margin = F.col("difference") - F.col("next.difference")
+    decisive = margin > min_errors * F.hypot("standard_error", "next.standard_error")
+    paired = ranked.join(behind, ["nation", "year", "rank"], "left")
+    return paired.select(*ranked.columns, margin.alias("margin"), decisive.alias("is_decisive"))
+
+
 def ranked_lists(ranked: DataFrame) -> DataFrame:
     """Fold each ranking into the two parallel lists in which it is published."""
     entries = F.sort_array(F.collect_list(F.struct("rank", "city", "difference")))

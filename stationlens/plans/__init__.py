@@ -1,7 +1,8 @@
-"""Named queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
+"""Named queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
-A query whose job stores something gives it a new output folder under ``spark.checkpoint.dir``. To choose the folder
-or any parameter, call the job or the operator directly.
+A query that stores something also takes an ``output`` folder, which is a new one under ``spark.checkpoint.dir`` by
+default. With ``strict``, it fails on input that it would otherwise quarantine. To choose any other parameter, call
+the job or the operator directly.
 """
 
 import inspect

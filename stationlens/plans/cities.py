@@ -43,6 +43,12 @@ def nearest_timezone(spark: SparkSession, folder: str) -> DataFrame:
     return data.with_zone(data.positions()).select("city", "anchor_no", "time_zone", "distance")
 
 
+def spherical_timezone_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The cities that would get another time zone if distance were measured along the globe."""
+    data = Dataset(spark, folder)
+    return geography.zones_on_the_globe(data.positions(), data.table("zone_anchors"))
+
+
 def reverse_geocode_nation(spark: SparkSession, folder: str) -> DataFrame:
     """The nation of the gazetteer place nearest to each listed city."""
     data = Dataset(spark, folder)
@@ -93,22 +99,29 @@ def city_agglomerations(spark: SparkSession, folder: str) -> DataFrame:
     return agglomerations(Dataset(spark, folder).positions())
 
 
-def city_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
+def city_dimension_build(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store position, time zone and nation of every city named in the feed or in a header of the archive."""
+    output = output or new_folder(spark, "cities")
     data = Dataset(spark, folder)
     headers = data.temperature_files().columns().unionByName(data.description_files().columns())
     names = data.feed().select("city").unionByName(headers.select("city"))
     places = data.tables("city_attributes", "zone_anchors", "known_nations", "gazetteer")
-    return cities.build_city_table(names, *places, new_folder(spark, "cities")).read("cities")
+    return cities.build_city_table(names, *places, output, strict=strict).read("cities")
 
 
-def city_attributes_merge(spark: SparkSession, folder: str) -> DataFrame:
+def city_attributes_merge(
+    spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Apply the delivered coordinate files to the stored positions, and tell which cities are new or moved."""
+    output = output or new_folder(spark, "positions")
     inputs = Dataset(spark, folder).tables("city_attributes", "attribute_lines")
-    return cities.merge_positions(*inputs, new_folder(spark, "positions")).read("positions")
+    return cities.merge_positions(*inputs, output, strict=strict).read("positions")
 
 
-def nation_lookup_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def nation_lookup_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Extend the stored nation lookup with the geocoder's answers, so that later runs geocode fewer cities."""
+    output = output or new_folder(spark, "lookup")
     inputs = Dataset(spark, folder).tables("known_nations", "geocoder_responses")
-    return cities.backfill_nation_lookup(*inputs, new_folder(spark, "lookup")).read("lookup")
+    return cities.backfill_nation_lookup(*inputs, output).read("lookup")

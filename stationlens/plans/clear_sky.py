@@ -9,18 +9,20 @@ from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
 
 
-def clear_sky_cities(spark: SparkSession, folder: str) -> DataFrame:
+def clear_sky_cities(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Each year's archive cities with 15 clear days in each of March, April and May; also writes the report."""
+    output = output or new_folder(spark, "clear-sky")
     data = Dataset(spark, folder)
     outputs = analyses.find_clear_sky_cities(
-        data.description_files(), *data.tables("city_attributes", "zone_anchors"), new_folder(spark, "clear-sky")
+        data.description_files(), *data.tables("city_attributes", "zone_anchors"), output, strict=strict
     )
     return clear_sky.cities_per_year(outputs.read("cities")).orderBy("year")
 
 
-def report_cities_by_year(spark: SparkSession, folder: str) -> DataFrame:
+def report_cities_by_year(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the clear-spring report for the station feed, and return its lines."""
-    with Outputs(spark, new_folder(spark, "clear-sky-report")) as outputs:
+    output = output or new_folder(spark, "clear-sky-report")
+    with Outputs(spark, output) as outputs:
         return analyses.store_clear_sky_report(outputs, qualifying_years(spark, folder))
 
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.operators import climate, estimates, robust, seasons
+from stationlens.operators import climate, estimates, neighbours, robust, seasons
 from stationlens.plans.dataset import Dataset
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
 
 
-def daily_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+def daily_city_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each city's temperature range, mean and prevailing condition per local day."""
+    output = output or new_folder(spark, "daily-weather")
     data = Dataset(spark, folder)
-    with Outputs(spark, new_folder(spark, "daily-weather")) as outputs:
-        outputs.replace("days", climate.daily_summary(data.feed(), data.clock()), F.year("local_date"))
+    with Outputs(spark, output) as outputs:
+        outputs.replace("days", climate.daily_summary(data.feed(), data.clock()), F.trunc("local_date", "month"))
     return outputs.read("days")
 
 
@@ -47,6 +48,18 @@ def warm_spells(spark: SparkSession, folder: str) -> DataFrame:
     return climate.warm_spells(data.feed(), data.clock())
 
 
+def monthly_degree_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's monthly heating and cooling degree days against 18 degrees Celsius, and its frost days."""
+    data = Dataset(spark, folder)
+    return climate.degree_days(data.feed(), data.clock())
+
+
+def stand_in_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly temperatures for the listed cities that have no station, interpolated from those nearby."""
+    data = Dataset(spark, folder)
+    return neighbours.stand_in_means(data.feed(), data.positions())
+
+
 def rolling_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's mean, minimum and maximum of the last 24 hours, at every time it was observed."""
     return climate.trailing_day(Dataset(spark, folder).feed())
@@ -85,9 +98,10 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.yearly_quantiles(Dataset(spark, folder).feed())
 
 
-def approx_city_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_city_hour_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a sketch per month, and estimate from those how many cities and city-hours each period covers."""
-    with Outputs(spark, new_folder(spark, "coverage")) as outputs:
+    output = output or new_folder(spark, "coverage")
+    with Outputs(spark, output) as outputs:
         outputs.replace("sketches", estimates.coverage_sketches(Dataset(spark, folder).feed()))
     return estimates.coverage_rollup(outputs.read("sketches"))
 

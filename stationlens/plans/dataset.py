@@ -1,24 +1,25 @@
-"""The folder of Parquet tables that the named queries read."""
-
-from dataclasses import dataclass
+"""The folder of tables that the named queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.operators import geography
 from stationlens.operators.local_time import LocalClock
+from stationlens.sources.files import Folder
 from stationlens.sources.tables import read_table
 from stationlens.sources.wide_files import WideFiles
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """The tables ``<folder>/<name>.parquet``, and what most queries first derive from them."""
+    """The input tables in one folder, and what most queries first derive from them."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, folder)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
+        """The table ``<name>.parquet``, or else the raw text files in the subfolder ``<name>``."""
+        is_raw = self._folder.has(name) and not self._folder.has(f"{name}.parquet")
+        return read_table(self._spark, name, self._folder / (name if is_raw else f"{name}.parquet"))
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]

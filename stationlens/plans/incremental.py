@@ -11,19 +11,20 @@ from stationlens.operators.partitioning import split_by_arrival
 from stationlens.plans.dataset import Dataset
 from stationlens.sources import coordinate_files
 from stationlens.sources.scratch import new_folder
+from stationlens.sources.text import with_stored_line_numbers
 from stationlens.streaming import landing, monitors
 from stationlens.streaming.runner import replay_feed, replay_files
 
 # A replay's few batches each span months and many cities, so it uses coarser partitions than a live job.
-REPLAY_PARTITION_DAYS = 91
+REPLAY_PARTITION_DAYS = 28
 REPLAY_CITY_BUCKETS = 16
 
 
-def readings_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def readings_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored table of current readings after merging the feed's redelivered, late and corrected rows."""
-    path = new_folder(spark, "current-readings")
+    output = output or new_folder(spark, "current-readings")
     for batch in split_by_arrival(Dataset(spark, folder).feed()):
-        outputs = feed.upsert_readings(batch, path, REPLAY_PARTITION_DAYS)
+        outputs = feed.upsert_readings(batch, output, REPLAY_PARTITION_DAYS)
     return outputs.read("readings").select(
         "station_id", "observed_at", "reading_id", "city", "temperature", "description", "received_at"
     )
@@ -38,12 +39,13 @@ def seasonal_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return outputs.read("totals")
 
 
-def relocalize_moved_cities(spark: SparkSession, folder: str) -> DataFrame:
+def relocalize_moved_cities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored readings whose local time had to be restated after the delivered coordinate files."""
-    data, path = Dataset(spark, folder), new_folder(spark, "local-times")
-    feed.store_local_times(data.feed(), data.clock(), path, REPLAY_CITY_BUCKETS)
-    delivered = coordinate_files.attribute_entries(coordinate_files.parse_attributes(data.table("attribute_lines")))
-    stored = feed.relocalize(data.with_zone(geography.positions(delivered)), path, REPLAY_CITY_BUCKETS)
+    output = output or new_folder(spark, "local-times")
+    data = Dataset(spark, folder)
+    feed.store_local_times(data.feed(), data.clock(), output, REPLAY_CITY_BUCKETS)
+    delivered = geography.delivered_positions(coordinate_files.parse_attributes(data.table("attribute_lines")))
+    stored = feed.relocalize(data.with_zone(delivered), output, REPLAY_CITY_BUCKETS)
     restated = stored.read("local_times").where("restated")
     return restated.selectExpr(
         "reading_id", "city", "old_zone", "time_zone AS new_zone", "old_local", "ts_local AS new_local"
@@ -53,7 +55,8 @@ def relocalize_moved_cities(spark: SparkSession, folder: str) -> DataFrame:
 def stream_wide_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The long table that results from watching the description files arrive in a folder."""
     lines = Dataset(spark, folder).table("description_lines")
-    return replay_files(lines, landing.ingest_description_files, new_folder(spark, "descriptions")).read("readings")
+    outputs = replay_files(lines, landing.ingest_description_files, new_folder(spark, "descriptions"))
+    return with_stored_line_numbers(outputs.read("readings"), lines)
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:

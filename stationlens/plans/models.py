@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.models import breaks, climate_types, forecasts, imputation, nations
 from stationlens.models.training import report_scores
-from stationlens.operators import geography
+from stationlens.operators import geography, seasons
 from stationlens.operators.local_time import LocalClock
 from stationlens.plans.dataset import Dataset
+from stationlens.rules import SeasonRule
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import checkpoint, new_folder
 
@@ -21,38 +22,42 @@ def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return climate_types.cluster_climates(Dataset(spark, folder).feed())
 
 
-def next_day_temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def next_day_temperature_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Midday temperatures of 2017, each forecast a day ahead by a model of the years before."""
+    output = output or new_folder(spark, "temperature-forecast")
     data = Dataset(spark, folder)
     clock = LocalClock(data.with_zone(data.positions()).select("city", "time_zone", "lat"))
     predicted = forecasts.forecast_midday_temperature(data.feed(), clock)
-    report_scores(forecasts.temperature_scores(predicted), new_folder(spark, "temperature-forecast"))
+    report_scores(forecasts.temperature_scores(predicted), output)
     return predicted
 
 
-def clear_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def clear_day_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The chance of a clear day for the archive's days of 2017, by a model of the years before."""
+    output = output or new_folder(spark, "clear-day-forecast")
     data = Dataset(spark, folder)
     predicted = forecasts.forecast_clear_days(data.description_files().descriptions(), data.clock())
-    report_scores(forecasts.clear_day_scores(predicted), new_folder(spark, "clear-day-forecast"))
+    report_scores(forecasts.clear_day_scores(predicted), output)
     return predicted.drop("base_rate")
 
 
-def nation_from_coordinates_model(spark: SparkSession, folder: str) -> DataFrame:
+def nation_from_coordinates_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The nations of the cities outside the lookup, learned from those inside it and checked against the gazetteer."""
+    output = output or new_folder(spark, "nation-model")
     data = Dataset(spark, folder)
     predicted = nations.predict_nations(data.positions(), data.table("known_nations"))
     checked = checkpoint(geography.with_nearest_place(predicted, data.table("gazetteer")))
-    report_scores(nations.agreement(checked), new_folder(spark, "nation-model"))
+    report_scores(nations.agreement(checked), output)
     return checked.select("city", "predicted_nation", "geocoded_nation")
 
 
-def impute_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+def impute_temperatures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """An estimate beside every station's measured temperatures; also stores the series with its gaps filled."""
-    estimates, path = imputation.estimate_temperatures(Dataset(spark, folder).feed()), new_folder(spark, "imputation")
-    with Outputs(spark, path) as outputs:
+    output = output or new_folder(spark, "imputation")
+    estimates = imputation.estimate_temperatures(Dataset(spark, folder).feed())
+    with Outputs(spark, output) as outputs:
         outputs.replace("series", imputation.filled_series(estimates))
-    report_scores(imputation.estimate_scores(estimates), path)
+    report_scores(imputation.estimate_scores(estimates), output)
     return estimates.drop("previous")
 
 
@@ -60,3 +65,11 @@ def station_break_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Lasting shifts of a station against its neighbours, as after a sensor was moved."""
     data = Dataset(spark, folder)
     return breaks.detect_breaks(data.feed(), data.positions())
+
+
+def homogenized_seasonal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Each nation's top three feed cities by seasonal difference, once the stations' level shifts are taken out."""
+    data = Dataset(spark, folder)
+    corrected = breaks.remove_breaks(data.feed(), station_break_detection(spark, folder))
+    midday = seasons.midday_readings(corrected, data.national_clock(), years=SeasonRule().years)
+    return seasons.leaders(seasons.seasonal_totals(midday))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.operators import quality
+from stationlens.operators import neighbours, quality, repairs
 from stationlens.plans.dataset import Dataset
 
 
@@ -12,7 +12,7 @@ def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Station outages, judged against each station's own rhythm."""
+    """Station outages, measured against each station's own rhythm."""
     return quality.reporting_gaps(Dataset(spark, folder).feed())
 
 
@@ -29,7 +29,7 @@ def stuck_sensor_runs(spark: SparkSession, folder: str) -> DataFrame:
 def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's daily mean beside its neighbours', which exposes faulty sensors and wrong coordinates."""
     data = Dataset(spark, folder)
-    return quality.neighbour_comparison(data.feed(), data.positions())
+    return neighbours.neighbour_comparison(data.feed(), data.positions())
 
 
 def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +42,8 @@ def archive_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What only the temperature archive or only the feed holds for each city, and how far they disagree."""
     data = Dataset(spark, folder)
     return quality.reconcile(data.temperature_files().temperatures(), data.feed())
+
+
+def recover_temperature_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected archive cells that make sense as Celsius, with their decimal point back, or without their unit."""
+    return repairs.propose_repairs(Dataset(spark, folder).temperature_files().checked_temperatures())

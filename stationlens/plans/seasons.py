@@ -14,17 +14,19 @@ from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
 
 
-def seasonal_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_ranking(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Each nation's three archive cities with the widest seasons in 2017, and their 2016 ranks; writes the report."""
+    output = output or new_folder(spark, "ranking")
     data = Dataset(spark, folder)
     places = data.tables("city_attributes", "zone_anchors", "known_nations", "gazetteer")
-    outputs = analyses.rank_seasonal_differences(data.temperature_files(), *places, new_folder(spark, "ranking"))
+    outputs = analyses.rank_seasonal_differences(data.temperature_files(), *places, output, strict=strict)
     return outputs.read("ranking")
 
 
-def report_nation_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def report_nation_ranking(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each nation's seasonal ranking for the station feed as a table of text, and return the lines."""
-    with Outputs(spark, new_folder(spark, "ranking-report")) as outputs:
+    output = output or new_folder(spark, "ranking-report")
+    with Outputs(spark, output) as outputs:
         return analyses.store_ranking_report(outputs, top_k_per_nation(spark, folder))
 
 
@@ -62,7 +64,15 @@ def ranked_lists(spark: SparkSession, folder: str) -> DataFrame:
 def previous_year_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How every feed city moved in its nation's ranking from 2016 to 2017, newcomers and dropouts included."""
     gained = (F.col("previous_rank") - F.col("rank")).alias("places_gained")
-    return seasons.compare_years(rank_in_nation(spark, folder)).select("city", "nation", "rank", "previous_rank", gained)
+    compared = seasons.compare_years(rank_in_nation(spark, folder))
+    return compared.select("city", "nation", "rank", "previous_rank", gained)
+
+
+def ranking_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which places in the feed's rankings are won by more than the luck of the weather."""
+    data = Dataset(spark, folder)
+    midday = seasons.midday_readings(data.feed(), data.national_clock(), years=SeasonRule().years)
+    return seasons.ranking_confidence(midday)
 
 
 def clear_spring_seasonal_contrast(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,3 @@
-SELECT file_name, place AS line_no, observed_at, cities, cells
-FROM (
-    SELECT *, 1 + row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place
-    FROM body_lines WHERE measure = 'temperature'
-) JOIN headers USING (measure, file_name)
-WHERE observed_at IS NOT NULL
+SELECT file_name, line_no, observed_at, cities, cells
+FROM body_lines JOIN headers USING (measure, file_name)
+WHERE measure = 'temperature' AND observed_at IS NOT NULL

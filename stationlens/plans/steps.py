@@ -78,4 +78,5 @@ def filter_local_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_season(spark: SparkSession, folder: str) -> DataFrame:
     """The season, if any, in which each feed row counts."""
-    return to_local_time(spark, folder).select("reading_id", "city", "ts_local", weather.season("ts_local").alias("season"))
+    season = weather.season("ts_local").alias("season")
+    return to_local_time(spark, folder).select("reading_id", "city", "ts_local", season)

@@ -29,6 +29,11 @@ def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_LIMITS[setting])))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def open_session(name: str) -> SparkSession:
     """A session with defaults that suit these jobs. Whatever ``spark-submit`` was told takes precedence."""
     conf = SparkConf().setAppName(name)

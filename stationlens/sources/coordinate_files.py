@@ -22,7 +22,7 @@ def parse_attributes(lines: DataFrame) -> DataFrame:
 
 def attribute_entries(parsed: DataFrame) -> DataFrame:
     """The accepted lines as a list of city attributes. Files follow one another in the order of their names."""
-    return parsed.where("accepted").select(F.struct("file_name", "line_no").alias("entry_no"), "city", "lat", "lon")
+    return _accepted_in_order(parsed, "entry_no").select("entry_no", "city", "lat", "lon")
 
 
 def parse_anchors(lines: DataFrame) -> DataFrame:
@@ -36,8 +36,7 @@ def parse_anchors(lines: DataFrame) -> DataFrame:
 
 def anchor_entries(parsed: DataFrame) -> DataFrame:
     """The accepted lines as a table of anchors."""
-    order = F.struct("file_name", "line_no")
-    return parsed.where("accepted").select(order.alias("anchor_no"), "time_zone", "lat", "lon")
+    return _accepted_in_order(parsed, "anchor_no").select("anchor_no", "time_zone", "lat", "lon")
 
 
 def format_anchors(anchors: DataFrame) -> DataFrame:
@@ -66,5 +65,9 @@ def _named_points(lines: DataFrame, separator: str, name: str) -> DataFrame:
     )
 
 
+def _accepted_in_order(parsed: DataFrame, number: str) -> DataFrame:
+    return number_rows(parsed.where("accepted").drop("line"), [], [F.col("file_name"), F.col("line_no")], number)
+
+
 def _is_complete(name: str) -> Column:
     return F.col(name).isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()

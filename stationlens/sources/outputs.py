@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlens.functions.clock import period_number
+from stationlens.sources.files import Folder
 from stationlens.sources.text import write_lines
 
 _PARTITION = "part"
 _WHOLE = ""
+_MANIFESTS = "_manifests"
+_NOTHING = json.dumps({"outputs": {}, "batches": {}})
 
 
 def by_date(time: str, days: int) -> Column:
@@ -38,12 +41,10 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._root = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        published = [name for name in self._list("_manifests") if name.endswith(".json")]
+        self._root = Folder(spark, path)
+        published = [name for name in self._root.children(_MANIFESTS) if name.endswith(".json")]
         self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
-        self._published = self._read_manifest() if self._version else json.dumps({"outputs": {}, "batches": {}})
+        self._published = self._root.read_text(_manifest(self._version)) if self._version else _NOTHING
         self._state = json.loads(self._published)
 
     def __enter__(self) -> "Outputs":
@@ -65,16 +66,16 @@ class Outputs:
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """Where the current files of an output lie."""
         if name not in self:
-            raise LookupError(f"{self._root} holds no output named {name!r}")
+            raise LookupError(f"{self._root.path} holds no output named {name!r}")
         stored = self._state["outputs"][name]["folders"]
         wanted = [partition for partition in stored if partitions is None or partition in partitions]
-        return [f"{self._root}/{folder}" for partition in wanted for folder in stored[partition]]
+        return [self._root / folder for partition in wanted for folder in stored[partition]]
 
     def superseded_folders(self, name: str) -> list[str]:
         """What earlier versions and stopped jobs left of an output, for its owner to remove when nobody reads it."""
         in_use = {folder.partition(f"/{_PARTITION}=")[0] for folder in self.folders(name)}
-        older = [child for child in sorted(self._list(name)) if child < f"v{self._version + 1:06d}"]
-        return [folder for child in older if (folder := f"{self._root}/{name}/{child}") not in in_use]
+        older = [child for child in self._root.children(name) if child < f"v{self._version + 1:08d}"]
+        return [folder for child in older if (folder := self._root / f"{name}/{child}") not in in_use]
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, some of its partitions, or the lines of a report."""
@@ -104,7 +105,7 @@ class Outputs:
     def replace_text(self, name: str, lines: DataFrame, per: Sequence[str] = ()) -> None:
         """Make ``lines`` the whole report: one text file, or one for each value of the columns ``per``."""
         folder = self._fresh_folder(name)
-        write_lines(lines, f"{self._root}/{folder}", per)
+        write_lines(lines, self._root / folder, per)
         self._define(name, "text", lines.select("line").schema, {_WHOLE: [folder]})
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
@@ -139,42 +140,25 @@ class Outputs:
         self._state["outputs"][name] = {"format": file_format, "schema": schema.jsonValue(), "folders": folders}
 
     def _fresh_folder(self, name: str) -> str:
-        return f"{name}/v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{name}/v{self._version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def _write(self, name: str, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
         folder = self._fresh_folder(name)
         if partition is None:
-            rows.write.parquet(f"{self._root}/{folder}")
+            rows.write.parquet(self._root / folder)
             return {_WHOLE: [folder]}
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(f"{self._root}/{folder}")
-        written = [child for child in self._list(folder) if child.startswith(f"{_PARTITION}=")]
+        balanced.write.partitionBy(_PARTITION).parquet(self._root / folder)
+        written = [child for child in self._root.children(folder) if child.startswith(f"{_PARTITION}=")]
         return {child.partition("=")[2]: [f"{folder}/{child}"] for child in written}
 
-    def _list(self, folder: str) -> list[str]:
-        path = self._path(f"{self._root}/{folder}")
-        return [child.getPath().getName() for child in self._files.listStatus(path)] if self._files.exists(path) else []
-
-    def _manifest(self, version: int):
-        return self._path(f"{self._root}/_manifests/{version:06d}.json")
-
-    def _read_manifest(self) -> str:
-        stream = self._files.open(self._manifest(self._version))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
     def _publish(self) -> None:
         text = json.dumps(self._state)
-        draft = self._path(f"{self._root}/_manifests/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        manifest = self._manifest(self._version + 1)
-        if self._files.exists(manifest) or not self._files.rename(draft, manifest):
-            raise RuntimeError(f"another job published to {self._root} in the meantime")
+        if not self._root.create_text(_manifest(self._version + 1), text):
+            raise RuntimeError(f"another job published to {self._root.path} in the meantime")
         self._version, self._published = self._version + 1, text
+
+
+def _manifest(version: int) -> str:
+    return f"{_MANIFESTS}/{version:08d}.json"

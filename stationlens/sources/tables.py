@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlens.sources.coordinate_files import anchor_entries, attribute_entries, parse_anchors, parse_attributes
+from stationlens.sources.text import read_lines
+
 _LINES = "file_name string, line_no bigint, line string"
 
 SCHEMAS = {
@@ -21,6 +24,18 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """One of the tables above, from Parquet or, if the path ends in ``.csv``, from CSV with a header."""
+    """One of the tables above: from Parquet if the path ends in ``.parquet``, else from the text files there.
+
+    The tables of lines stand for raw files, and the two coordinate lists have their own layouts. Any other table is
+    CSV with a header and the columns in the order above.
+    """
     reader = spark.read.schema(SCHEMAS[name])
-    return reader.csv(path, header=True, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
+    if path.rstrip("/").endswith(".parquet"):
+        return reader.parquet(path)
+    if SCHEMAS[name] == _LINES:
+        return read_lines(spark, path)
+    if name == "city_attributes":
+        return attribute_entries(parse_attributes(read_lines(spark, path)))
+    if name == "zone_anchors":
+        return anchor_entries(parse_anchors(read_lines(spark, path)))
+    return reader.csv(path, header=True, escape='"', mode="FAILFAST")

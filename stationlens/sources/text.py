@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.operators.numbering import number_across_blocks
+from stationlens.operators.lookup import Lookup
+from stationlens.operators.numbering import number_across_blocks, number_rows
+from stationlens.session import shuffle_tasks
 from stationlens.sources.scratch import materialize
 
 _EMPTY_NAME = "~"
@@ -40,11 +42,23 @@ def number_lines(text: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
     """Write ``line`` in the order of ``line_no`` to a new folder: one file, or one for each value of ``per``."""
     named = lines.select(*[_to_folder_name(F.col(key)).alias(key) for key in per], "line_no", "line")
-    files = named.repartition(*per) if per else named.repartition(1)
+    # Many small files take long to create, so the number of tasks is fixed rather than left to follow the bytes.
+    files = named.repartition(shuffle_tasks(lines.sparkSession), *per) if per else named.repartition(1)
     ordered = files.sortWithinPartitions(*per, "line_no").drop("line_no")
     ordered.write.partitionBy(*per).option("maxRecordsPerFile", 0).text(folder)
 
 
+def with_stored_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give ``rows`` that were read from a written copy of ``lines`` the table's numbers, where those have gaps."""
+    has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
+    irregular = Lookup(lines.groupBy("file_name").agg(has_gaps.alias("has_gaps")).where("has_gaps"), "file_name")
+    if irregular.is_empty:
+        return rows
+    stored = irregular.attach(lines.select("file_name", F.col("line_no").alias("stored_no")))
+    numbers = Lookup(number_rows(stored, ["file_name"], [F.col("stored_no")], "line_no"), "file_name", "line_no")
+    return numbers.attach(rows, "left").withColumn("line_no", F.coalesce("stored_no", "line_no")).select(*rows.columns)
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each file's line with the lowest number, as ``file_name``, ``header_no``, ``header``."""
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))

@@ -3,10 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stationlens.operators.partitioning import split_by_arrival, split_in_order
+from stationlens.operators.partitioning import split_by_arrival, split_by_file
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
 from stationlens.sources.tables import SCHEMAS
@@ -66,7 +65,7 @@ def replay_files(lines: DataFrame, job: StreamingJob, path: str, deliveries: int
     """Run stored lines through a streaming job as whole text files, resuming the stream for each delivery."""
     spark = lines.sparkSession
     inbox = new_folder(spark, "inbox")
-    for number, delivery in enumerate(split_in_order(lines, F.hash("file_name"), deliveries)):
+    for number, delivery in enumerate(split_by_file(lines, deliveries)):
         write_lines(delivery, f"{inbox}/{number}", per=["file_name"])
         catch_up(job(watch_text(spark, inbox), path))
     return Outputs(spark, path)

@@ -7,7 +7,7 @@ from tests.support import Reading, at, numbered, reading
 
 NAN = math.nan
 CLEAR = "sky is clear"
-CITIES = ("Tie Town", "𝔘nter/über 100%", " padded ", "a,b", "", "Far Away", "Chatham", "Nowhere Zone", "Twin A", "Twin B")
+CITIES = ("Tie Town", "𝔘nter/über 100%", " padded ", "a,b", "", "Far Away", "Chatham", "No Zone", "Twin A", "Twin B")
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -58,7 +58,7 @@ def _attributes() -> list[tuple]:
         ("", -85.0, 41.0),
         ("Far Away", 900.0, -900.0),
         ("Chatham", -85.0, 179.0),
-        ("Nowhere Zone", -85.0, 0.5),
+        ("No Zone", -85.0, 0.5),
         ("Twin A", 85.0, 12.0),
         ("Twin B", 85.0, 12.0),
         ("Off the chain", 80.0, 2.020001),
@@ -69,7 +69,8 @@ def _attributes() -> list[tuple]:
 
 def _temperature_lines() -> list[tuple]:
     header = "2017-07-01 12:00:00,Tie Town,,Twin A,Tie Town,Unplaced"
-    cells = ["173.15", "373.15", "173.14", " 280.5 ", "+281.", "2.8e2", ".28E3", "1e999", "NaN", "280d", "0x1p8", " ", "."]
+    cells = ["173.15", "373.15", "173.14", " 280.5 ", "+281.", "2.8e2", ".28E3"]
+    cells += ["1e999", "NaN", "280d", "0x1p8", " ", ".", "281.2K", "7.5", "0", "-9999", "28125", "35025"]
     bad_times = ["2017-02-30 00:00:00", "2017-2-3 1:00:00", "2017-01-01 24:00:00", "2017-01-01 00:00:00Z", "", "٢"]
     seasons = [
         f"{year}-{month:02d}-01 {hour:02d}:15:00" + f",{kelvin}" * 5
@@ -102,14 +103,16 @@ def _description_lines() -> list[tuple]:
         time = at("2017-02-27", hours=hour)
         half = CLEAR if time.hour < 9 and time.day <= 15 else "Sky is Clear"
         lines.append(f"{time},{CLEAR},{half},{half},{CLEAR},{CLEAR},{CLEAR if time < at('2017-05-15') else ' '}")
-    return numbered({"spring.csv": lines, "between.csv": ["t,Chatham", '2017-03-01 00:30:00,"haze"', "junk", "t,Chatham"]})
+    between = ["t,Chatham", '2017-03-01 00:30:00,"haze"', "junk", "t,Chatham"]
+    with_gaps = [("gaps", 7, "t,Twin B"), ("gaps", 10**12, "2017-03-01 00:00:00,fog")]
+    return numbered({"spring.csv": lines, "between.csv": between}) + with_gaps
 
 
 def _readings() -> list[Reading]:
     chance = random.Random(5)
     temperatures = [280.0] * 12 + [288.0, 272.0, 280.125, 173.15, 373.15, 373.16, NAN, None]
     descriptions = [CLEAR] * 4 + [CLEAR + " ", "fog", "", None]
-    steps = [0, 1e-6, 0.5, 600, 3600, 3600, 3600, 3 * 3600, 6 * 3600, 7 * 3600, 24 * 3600, 36 * 3600, 36 * 3600 + 1, 2e6]
+    steps = [0, 1e-6, 0.5, 600, *[3600 * hours for hours in (1, 1, 1, 3, 6, 7, 24, 36)], 36 * 3600 + 1, 2e6]
     feed = []
     for station, city in enumerate([*CITIES, "Unplaced", "Unheard of", None], -3):
         seconds = 0

@@ -5,7 +5,9 @@ from stationlens.rules import SeasonRule
 from tests.support import assert_rows, at, clock, frame, reading
 
 CLEAR = "sky is clear"
-TOTALS = "city string, year int, nation string, summer_sum double, summer_count int, winter_sum double, winter_count int"
+TOTALS = (
+    "city string, year int, nation string, summer_sum double, summer_count int, winter_sum double, winter_count int"
+)
 
 
 def spring(city, days=(15, 15, 15), per_day=18, description=CLEAR, year=2017):

@@ -59,27 +59,47 @@ def test_seasonal_ranking_takes_its_rule(spark, tmp_path, places):
     assert_rows(quarantine.drop("file_name"), [(4, 1, "not_number", "N/A")])
 
 
-def test_text_files_give_the_same_ranking_as_the_tables(spark, tmp_path):
-    tables = sample_folder("sf0.01")
-    for name, lines in select(tables, "SELECT file_name, list(line ORDER BY line_no) FROM temperature_lines GROUP BY 1"):
-        write(tmp_path / "archive" / name, *lines)
+@pytest.fixture(scope="module")
+def raw(tmp_path_factory) -> Path:
+    """Sample tables as the text files that they stand for."""
+    tables, folder = sample_folder("sf0.01"), tmp_path_factory.mktemp("raw")
+    for table in ("temperature_lines", "description_lines"):
+        for name, lines in select(tables, f"SELECT file_name, list(line ORDER BY line_no) FROM {table} GROUP BY 1"):
+            write(folder / table / name, *lines)
     cities = select(tables, "SELECT entry_no, concat(city, ',', lat, ',', lon) FROM city_attributes")
     zones = select(tables, "SELECT anchor_no, concat_ws(';', time_zone, lat, lon) FROM zone_anchors")
-    arguments = {
-        "--attributes": write(tmp_path / "cities.csv", "City,Lat,Lon", *[line for _, line in cities]),
-        "--anchors": write(tmp_path / "zones.csv", *[line for _, line in zones]),
-        "--nations": f"{tables}/known_nations.parquet",
-        "--gazetteer": f"{tables}/gazetteer.parquet",
-        "--output": str(tmp_path / "out"),
-    }
-    assert main(["seasonal-ranking", str(tmp_path / "archive"), *sum(arguments.items(), ())]) == 0
-    assert_table(Outputs(spark, arguments["--output"]).read("ranking"), run_sql(tables, statement("seasonal_ranking")))
-
-
-def test_a_named_query_is_written_to_parquet(spark, tmp_path):
-    tables, output = sample_folder("sf0.001"), str(tmp_path / "zones")
-    assert main(["query", "nearest_timezone", "--tables", tables, "--output", output]) == 0
-    assert_table(spark.read.parquet(output), run_sql(tables, statement("nearest_timezone")))
+    write(folder / "city_attributes" / "cities.csv", "City,Lat,Lon", *[line for _, line in cities])
+    write(folder / "zone_anchors" / "zones.csv", *[line for _, line in zones])
+    return folder
+
+
+def test_text_files_give_the_same_ranking_as_the_tables(spark, tmp_path, raw):
+    tables = sample_folder("sf0.01")
+    command = f"""
+        seasonal-ranking {raw}/temperature_lines/*.csv --attributes {raw}/city_attributes --anchors {raw}/zone_anchors
+        --nations {tables}/known_nations.parquet --gazetteer {tables}/gazetteer.parquet --output {tmp_path}
+    """
+    assert main(command.split()) == 0
+    assert_table(Outputs(spark, str(tmp_path)).read("ranking"), run_sql(tables, statement("seasonal_ranking")))
+
+
+def test_a_named_query_runs_on_raw_files(spark, tmp_path, raw):
+    assert main(f"query clear_sky_cities --tables {raw} --save {tmp_path}/result --output {tmp_path}/out".split()) == 0
+    expected = run_sql(sample_folder("sf0.01"), statement("clear_sky_cities"))
+    assert_table(spark.read.parquet(f"{tmp_path}/result"), expected)
+    (lines,) = report(spark, tmp_path / "out").values()
+    assert [line[:10] for line in lines] == ["Year: 2016", "Year: 2017"]
+
+
+def test_batches_are_applied_to_stored_tables(spark, tmp_path):
+    tables = sample_folder("sf0.001")
+    assert main(f"add-totals {tables}/readings.parquet --name all --tables {tables} --output {tmp_path}".split()) == 0
+    assert_table(Outputs(spark, str(tmp_path)).read("totals"), run_sql(tables, statement("seasonal_totals")))
+
+    row = reading("Alder", "2017-03-12 02:30:00")
+    batch = write(tmp_path / "batch.csv", ",".join(row._fields), ",".join(map(str, row)))
+    assert main(["upsert", batch, "--output", str(tmp_path)]) == 0
+    assert_rows(Outputs(spark, str(tmp_path)).read("readings"), [row])
 
 
 def test_a_stream_catches_up_and_its_tables_are_listed(spark, tmp_path, capsys):

@@ -19,7 +19,8 @@ def test_quantiles_are_within_their_rank_error(spark, awkward_tables):
         assert [city, year, n] == [*key, len(values)]
         for share, value in zip((0.05, 0.5, 0.95), quantiles):
             assert value in values
-            assert bisect_left(values, value) <= (share + 0.01) * n and bisect_right(values, value) >= (share - 0.01) * n
+            assert bisect_left(values, value) <= (share + 0.01) * n
+            assert bisect_right(values, value) >= (share - 0.01) * n
 
 
 def test_distinct_counts_are_within_five_percent(spark, awkward_tables):
@@ -39,13 +40,15 @@ def test_frequent_pairs_are_found_among_more_pairs_than_the_sketch_holds(spark):
     pairs = [pair for pair, n in counts.items() for _ in range(n)]
     ignored = [(None, "fog"), ("A", ""), ("A", None)] * 5000
     feed = frame(spark, "city string, description string", random.Random(1).sample(pairs, len(pairs)) + ignored)
-    found = {(city, description): n for city, description, n in rows(estimates.frequent_conditions(feed.repartition(3)))}
+    found = {(city, text): n for city, text, n in rows(estimates.frequent_conditions(feed.repartition(3)))}
     assert set(found) == {pair for pair, n in counts.items() if n >= 0.004 * len(pairs)}
     assert all(abs(n - counts[pair]) <= 0.002 * len(pairs) for pair, n in found.items())
 
 
 def test_sampled_means_are_close_and_exact_for_small_groups(spark, awkward_tables):
-    query = "SELECT nation, year, season, count(*), avg(temperature), stddev_pop(temperature) FROM feed_midday GROUP BY ALL"
+    query = """
+        SELECT nation, year, season, count(*), avg(temperature), stddev_pop(temperature) FROM feed_midday GROUP BY ALL
+    """
     found = rows(climate.sampled_seasonal_means(spark, awkward_tables))
     for (*key, n_sampled, mean), (*exact_key, exact, spread) in zip(found, select(awkward_tables, query), strict=True):
         assert key == exact_key and n_sampled == min(key[-1], 500)
@@ -82,4 +85,5 @@ def test_adjusted_means_follow_ten_alternating_sweeps(spark, awkward_tables):
         days["level"] = (days.value - days.effect).groupby([days.nation, days.station]).transform("mean")
         days["effect"] = (days.value - days.level).groupby([days.nation, days.day]).transform("mean")
     means = days.groupby(["nation", "station"]).agg(n=("day", "size"), raw=("value", "mean"), level=("level", "first"))
-    assert_rows(climate.coverage_adjusted_means(spark, awkward_tables), list(means.reset_index().itertuples(index=False)))
+    expected = list(means.reset_index().itertuples(index=False))
+    assert_rows(climate.coverage_adjusted_means(spark, awkward_tables), expected)

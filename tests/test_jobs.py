@@ -45,7 +45,8 @@ def test_ingest_accounts_for_every_reading_and_a_rerun_adds_nothing(spark, tmp_p
 
 
 def test_strict_validation_names_the_file_and_line(spark, tmp_path):
-    good, bad = (WideFiles(frame(spark, "temperature_lines", numbered({"f": ["t,A", line]}))) for line in (f"{NOON},280", ""))
+    good = WideFiles(frame(spark, "temperature_lines", numbered({"f": ["t,A", f"{NOON},280"]})))
+    bad = WideFiles(frame(spark, "description_lines", numbered({"f": ["t,A", ""]})))
     placed = frame(spark, "city string", [("A",)])
     archive.validate_archive(good, good, placed, str(tmp_path), strict=True)
     with pytest.raises(InputError, match="blank in f, line 2"):
@@ -144,7 +145,8 @@ def test_the_city_table_lists_unplaced_cities_or_fails_on_them(spark, tmp_path):
         frame(spark, "gazetteer", []),
     )
     outputs = cities.build_city_table(*inputs, str(tmp_path))
-    assert_rows(outputs.read("cities"), [("A", 1.0, 2.0, "UTC", None, None), ("Cedar", None, None, None, "X", "lookup")])
+    expected = [("A", 1.0, 2.0, "UTC", None, None), ("Cedar", None, None, None, "X", "lookup")]
+    assert_rows(outputs.read("cities"), expected)
     assert_rows(outputs.read("unplaced"), [("Cedar",)])
     with pytest.raises(InputError, match="Cedar"):
         cities.build_city_table(*inputs, str(tmp_path), strict=True)
@@ -190,5 +192,6 @@ def test_the_backfill_takes_the_latest_answer_and_never_overwrites(spark, tmp_pa
         (5, "B", at(NOON), answer()),
     ]
     for extra in ([], [(6, "A", at(NOON, days=2), answer(country("Too late")))]):
-        outputs = cities.backfill_nation_lookup(known, frame(spark, "geocoder_responses", responses + extra), str(tmp_path))
+        stored = frame(spark, "geocoder_responses", responses + extra)
+        outputs = cities.backfill_nation_lookup(known, stored, str(tmp_path))
         assert_rows(outputs.read("lookup"), [("Known", "Old", "lookup", None), ("A", "Winner", "geocoder", 3)])

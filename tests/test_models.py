@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from stationlens.models import breaks, forecasts, imputation, nations
-from stationlens.plans import models
-from tests.support import assert_rows, at, clock, frame, reading, rows, sample_folder, select
+from stationlens.plans import models, seasons
+from tests.support import assert_rows, at, clock, frame, reading, rows, sample_folder, select, write_tables
 
 POSITIONS = "city string, lat double, lon double"
 
@@ -163,7 +163,8 @@ def test_an_estimate_ignores_the_value_it_stands_in_for(spark):
 
 
 def test_filling_keeps_measured_values_and_marks_the_others(spark):
-    feed = [reading("A", at("2017-01-01", hours=hour), kelvin) for hour, kelvin in ((0, 280.0), (1, -9999.0), (4, 284.0))]
+    series = {0: 280.0, 1: -9999.0, 4: 284.0}
+    feed = [reading("A", at("2017-01-01", hours=hour), kelvin) for hour, kelvin in series.items()]
     filled = imputation.filled_series(imputation.estimate_temperatures(frame(spark, "readings", feed)))
     assert_rows(filled.select("temperature", "estimated"), [(280.0, False), (281.0, True), (284.0, False)])
 
@@ -180,5 +181,28 @@ def test_planted_shifts_are_found_and_blamed_on_the_right_station(spark):
             feed.append(reading(f"C{station}", time, kelvin if chance.random() > 0.05 else None, station=station))
     positions = frame(spark, POSITIONS, [(f"C{station}", station / 10, 0.0) for station in range(10)])
 
-    found = rows(breaks.detect_breaks(frame(spark, "readings", feed), positions).select("station_id", "break_date", "shift"))
-    assert found == [(station, since, pytest.approx(step, abs=0.4)) for station, since, step in planted]
+    found = breaks.detect_breaks(frame(spark, "readings", feed), positions).select("station_id", "break_date", "shift")
+    assert rows(found) == [(station, since, pytest.approx(step, abs=0.4)) for station, since, step in planted]
+
+
+def test_a_moved_sensor_does_not_win_the_homogenized_ranking(spark, tmp_path):
+    def tables(name: str, shift: float) -> str:
+        chance = random.Random(6)
+        feed = [reading("C0", "2017-01-15 12:30", kelvin, station=0) for kelvin in (None, 170.0, math.nan)]
+        for station in range(6):
+            for day in range(730):
+                kelvin = 280 - (10 + station / 2) * math.cos(day / 58.13) + chance.gauss(0, 0.3)
+                kelvin += shift if station == 0 and day >= 503 else 0
+                feed.append(reading(f"C{station}", at("2016-01-01 12:00", days=day), kelvin, station=station))
+        (tmp_path / name).mkdir()
+        return write_tables(
+            tmp_path / name,
+            readings=feed,
+            city_attributes=[(station, f"C{station}", station / 10, 0.0) for station in range(6)],
+            zone_anchors=[(1, "UTC", 0.0, 0.0)],
+            gazetteer=[(1, "Middle", "Avalon", 0.0, 0.0)],
+        )
+
+    true, distorted = rows(seasons.top_k_per_nation(spark, tables("true", 0))), tables("distorted", 6)
+    assert rows(seasons.top_k_per_nation(spark, distorted))[0][2] == "C0" != true[0][2]
+    assert rows(models.homogenized_seasonal_ranking(spark, distorted)) == [pytest.approx(row) for row in true]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import number_rows
-from stationlens.operators.partitioning import split_in_order
+from stationlens.operators.partitioning import split_by_arrival, split_by_file
 from stationlens.plans import catalogue
+from stationlens.plans.dataset import Dataset
 from tests.support import assert_rows, rows, sample_folder, settings
 
 
@@ -54,9 +55,11 @@ def test_rows_are_numbered_across_tasks(spark, groups):
 
 
 @pytest.mark.parametrize("n_batches", [1, 2, 7])
-def test_batches_hold_every_row_once(skewed, n_batches):
-    batches = split_in_order(skewed, F.zeroifnull("key"), n_batches)
-    assert len(batches) == n_batches and sum(batch.count() for batch in batches) == 120_000
+@pytest.mark.parametrize(("split", "name"), [(split_by_arrival, "readings"), (split_by_file, "temperature_lines")])
+def test_batches_hold_every_row_once(spark, awkward_tables, split, name, n_batches):
+    table = Dataset(spark, awkward_tables).table(name)
+    batches = split(table, n_batches)
+    assert len(batches) == n_batches and sum(batch.count() for batch in batches) == table.count()
 
 
 @pytest.mark.parametrize(
@@ -77,3 +80,9 @@ def test_the_feed_is_scanned_once_narrowly_and_not_shuffled_for_a_join(spark, na
 def test_copies_of_a_reading_shrink_before_the_shuffle(spark):
     text = plan(catalogue()["stuck_sensor_runs"](spark, sample_folder("sf0.001")))
     assert re.search(r"WindowGroupLimit .*, 1, Partial", text)
+
+
+def test_a_series_and_the_edges_of_its_blocks_share_one_shuffle(spark):
+    spikes = catalogue()["temperature_spikes"](spark, sample_folder("sf0.001"))
+    spikes.collect()
+    assert "ReusedExchange" in plan(spikes)

@@ -4,7 +4,7 @@ import pytest
 
 from stationlens.plans import catalogue
 from stationlens.plans.sql import stated_queries, statement
-from tests.support import assert_table, run_sql
+from tests.support import assert_table, run_sql, write_tables
 
 
 @pytest.mark.parametrize("name", stated_queries())
@@ -17,3 +17,9 @@ def test_query_matches_its_statement(spark, awkward_tables, name):
 @pytest.mark.parametrize("name", ["clear_sky_cities", "seasonal_ranking", "enrich_observations"])
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_tables, beyond_limits, name):
     assert_table(catalogue()[name](spark, awkward_tables), run_sql(awkward_tables, statement(name)))
+
+
+@pytest.mark.parametrize("name", ["seasonal_ranking", "city_agglomerations", "stream_wide_file_ingest"])
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    tables = write_tables(tmp_path)
+    assert_table(catalogue()[name](spark, tables), run_sql(tables, statement(name)))

@@ -55,6 +55,7 @@ def test_anchor_lines_are_validated(spark):
     # The malformed lines are made up for the test.
     lines = ["US/Eastern;1;2", "ROC;1.5;-2;extra", "Nope/Zone;0;0", "PST;0;0", "", "UTC;north;2", "UTC;1"]
     parsed = coordinate_files.parse_anchors(frame(spark, "attribute_lines", numbered({"anchors": lines})))
-    verdicts = [(1, True, True), (2, True, True), (3, False, True), (4, False, True), (6, True, False), (7, True, False)]
-    assert_rows(parsed.select("line_no", "known_zone", "accepted"), verdicts)
+    verdicts = [(1, True), (2, True), (3, False), (4, False)]
+    assert_rows(parsed.where("accepted").select("line_no", "known_zone"), verdicts)
+    assert_rows(parsed.where("NOT accepted").select("line_no", "known_zone"), [(6, True), (7, True)])
     assert_rows(coordinate_files.rejected_lines(parsed).select("raw"), [("UTC;north;2",), ("UTC;1",)])
