@@ -1,13 +1,25 @@
 """Arithmetic on timestamps without zone. None of it depends on the session's time zone."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365.25
 
+_EPOCH = date(1970, 1, 1)
+
+
+def moment(time: date) -> Column:
+    """A constant date or time. A plain literal would be read in the time zone of the Python process."""
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
+def second_number(time: Column) -> Column:
+    """Whole seconds since 1970-01-01. Counting from the year 1 makes earlier times round down too."""
+    return seconds_between(moment(date.min), time) - int((_EPOCH - date.min).total_seconds())
+
 
 def day_number(time: Column | str) -> Column:
     """Whole days since 1970-01-01."""
@@ -26,7 +38,7 @@ def hour_number(time: Column | str) -> Column:
 
 def hour_start(number: Column) -> Column:
     """The time at which the hour with this :func:`hour_number` begins."""
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), number)
+    return moment(_EPOCH) + number.cast("interval hour")
 
 
 def hours(count: float) -> Column:
@@ -39,11 +51,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
-def calendar_parts(time: Column | str) -> dict[str, Column]:
-    """Year, month (1-12), day and hour (0-23), ready for ``withColumns``."""
-    return {"year": F.year(time), "month": F.month(time), "day": F.dayofmonth(time), "hour": F.hour(time)}
-
-
 def yearly_angle(date: Column | str) -> Column:
     """A date as an angle that makes one full turn a year."""
     return F.unix_date(date) * (2 * math.pi / DAYS_PER_YEAR)

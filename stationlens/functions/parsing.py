@@ -15,6 +15,11 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     return F.split(line, re.escape(separator), -1)
 
 
+def count_fields(line: Column) -> Column:
+    """The number of comma-separated fields, without building them: the place of an added field that no line has."""
+    return F.find_in_set(F.lit("\n"), F.concat(line, F.lit(",\n"))) - 1
+
+
 def parse_utc(text: Column) -> Column:
     """A real date and time written exactly ``yyyy-MM-dd HH:mm:ss``, as a timestamp without zone."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
@@ -22,8 +27,9 @@ def parse_utc(text: Column) -> Column:
 
 def parse_leading_utc(line: Column) -> Column:
     """:func:`parse_utc` of a line's first comma-separated field, without splitting the line."""
-    ends_there = F.substring(line, _TIME_LENGTH + 1, 1).isin(",", "")
-    return F.when(ends_there, parse_utc(F.substring(line, 1, _TIME_LENGTH)))
+    # A valid time is ASCII, and cutting bytes saves counting the characters of the whole line.
+    start = F.substring(line.cast("binary"), 1, _TIME_LENGTH + 1).cast("string")
+    return parse_utc(F.substring_index(start, ",", 1))
 
 
 def parse_number(text: Column) -> Column:

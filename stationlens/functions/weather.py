@@ -27,14 +27,20 @@ def is_later_than(allowed_hours: float) -> Column:
     return F.col("received_at") - F.col("observed_at") > hours(allowed_hours)
 
 
+def calendar_parts() -> dict[str, Column]:
+    """The local year, month (1-12), day and hour (0-23), ready for ``withColumns``."""
+    day = F.col("local_date")
+    return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day), "hour": F.col("local_hour")}
+
+
 def is_midday(rule: SeasonRule = SeasonRule()) -> Column:
-    """The hour of ``ts_local`` lies in the rule's slot."""
-    return F.hour("ts_local").between(*rule.hours)
+    """The ``local_hour`` lies in the rule's slot."""
+    return F.col("local_hour").between(*rule.hours)
 
 
-def season(local: str, rule: SeasonRule = SeasonRule()) -> Column:
-    """``winter``, ``summer`` or null, by the month of a local date or time."""
-    month = F.month(local)
+def season(rule: SeasonRule = SeasonRule()) -> Column:
+    """``winter``, ``summer`` or null, by the month of the ``local_date``."""
+    month = F.month("local_date")
     return F.when(month.isin(*rule.winter_months), "winter").when(month.isin(*rule.summer_months), "summer")
 
 

@@ -24,14 +24,9 @@ def zone_ids() -> tuple[str, ...]:
     return tuple(sorted(zone for zone in listed if not zone.startswith("SystemV/")))
 
 
-def _zone_array() -> Column:
-    return F.split(F.lit(",".join(zone_ids())), ",")
-
-
 def zone_number(zone: Column) -> Column:
-    """A zone's place in :func:`zone_ids` from 1, or 0 if it is unknown. It is cheaper to carry than the id."""
-    aliases = F.str_to_map(F.lit(",".join(f"{alias}:{target}" for alias, target in _ALIASES.items())))
-    return F.array_position(_zone_array(), F.coalesce(aliases[zone], zone)).cast("int")
+    """A zone's place in :func:`zone_ids` from 1, or 0 if it is unknown. It is a cheaper join key than the id."""
+    return F.array_position(F.split(F.lit(",".join(zone_ids())), ","), _without_alias(zone)).cast("int")
 
 
 def is_known_zone(zone: Column) -> Column:
@@ -39,7 +34,16 @@ def is_known_zone(zone: Column) -> Column:
     return zone_number(zone) > 0
 
 
-def to_local(utc: Column, zone_no: Column) -> Column:
-    """The clock time, with daylight saving, in the zone with this :func:`zone_number`."""
-    zone = F.when(zone_no == 0, "UTC").otherwise(F.get(_zone_array(), zone_no - 1))
+def clock_zone(zone: Column) -> Column:
+    """The id that :func:`to_local` accepts for a zone as written."""
+    return F.when(~is_known_zone(zone), "UTC").otherwise(_without_alias(zone))
+
+
+def to_local(utc: Column, zone: Column) -> Column:
+    """The clock time, with daylight saving, in a :func:`clock_zone`."""
     return F.convert_timezone(F.lit("UTC"), zone, utc)
+
+
+def _without_alias(zone: Column) -> Column:
+    aliases = F.str_to_map(F.lit(",".join(f"{alias}:{target}" for alias, target in _ALIASES.items())))
+    return F.coalesce(aliases[zone], zone)

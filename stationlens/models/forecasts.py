@@ -50,7 +50,7 @@ def forecast_clear_days(
     training.
     """
     clear = is_clear(rule).cast("double")
-    shares = {f"from_{hour}": F.avg(F.when(F.hour("ts_local") >= hour, clear)) for hour in _EVENING_STARTS}
+    shares = {f"from_{hour}": F.avg(F.when(F.col("local_hour") >= hour, clear)) for hour in _EVENING_STARTS}
     days = clock.localize(descriptions).groupBy("city", "local_date").agg(
         F.count("*").alias("n"),
         (F.sum(clear) >= rule.min_readings).alias("is_clear"),

@@ -90,7 +90,7 @@ def yearly_extremes(readings: DataFrame, clock: LocalClock) -> DataFrame:
 def diurnal_profile(readings: DataFrame, clock: LocalClock, rule: SeasonRule = SeasonRule()) -> DataFrame:
     """Each city's mean temperature by season and local hour, with the warmest hour marked."""
     local = clock.localize(readings.where(has_valid_temperature(rule.valid_range)), rule.months)
-    profile = local.groupBy("city", season("local_date", rule).alias("season"), F.hour("ts_local").alias("hour")).agg(
+    profile = local.groupBy("city", season(rule).alias("season"), F.col("local_hour").alias("hour")).agg(
         F.count("*").alias("n"), F.avg("temperature").alias("t_mean")
     )
     warmest_first = Window.partitionBy("city", "season").orderBy(comparable("t_mean").desc(), "hour")

@@ -1,19 +1,20 @@
 """Putting readings on the clock of their city."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlens.functions.clock import hour_start, period_number
+from stationlens.functions.clock import hour_start, moment, second_number, seconds_between
 from stationlens.functions.parsing import computed_once
-from stationlens.functions.zones import to_local, zone_number
+from stationlens.functions.zones import clock_zone, to_local, zone_number
 from stationlens.operators.lookup import Lookup
 
 # Offsets are tabulated for these years. Other times are converted just as exactly, only more slowly.
 TABULATED_YEARS = (2010, 2030)
 
+_HOUR, _DAY, _WEEK = 3600, 24 * 3600, 7 * 24 * 3600
 _OFFSET_TASKS = 4
 
 
@@ -26,45 +27,67 @@ class LocalClock:
     """
 
     def __init__(self, cities: DataFrame, tabulated_years: tuple[int, int] = TABULATED_YEARS) -> None:
-        self.cities = Lookup(cities.withColumn("zone_no", zone_number(F.col("time_zone"))), "city")
-        self._offsets = _weekly_offsets(self.cities.rows.select("zone_no").distinct(), *tabulated_years)
+        zone = F.col("time_zone")
+        self.cities = Lookup(cities.withColumns({"clock_zone": clock_zone(zone), "_zone": zone_number(zone)}), "city")
+        self._offsets = _weekly_offsets(self.cities.rows.select("_zone", "clock_zone").distinct(), *tabulated_years)
 
     def annotate(self, readings: DataFrame) -> DataFrame:
-        """Add the city's columns and ``ts_local`` to every reading; they are null where they cannot be known."""
-        return self._with_local_time(self.cities.attach(readings.withColumn("_day", F.to_date("observed_at")), "left"))
+        """Add the city's columns, ``ts_local``, ``local_date`` and ``local_hour``; null where they are unknown."""
+        return self._with_local_time(self.cities.attach(readings, "left"))
 
     def localize(self, readings: DataFrame, months: Sequence[int] = (), years: Sequence[int] = ()) -> DataFrame:
-        """Like :meth:`annotate`, plus ``local_date``, for the readings that have one in ``months`` and ``years``."""
-        placed = self.cities.attach(_near(readings, months, years)).where(F.col("zone_no").isNotNull())
-        local = computed_once(self._with_local_time(placed), "local_date", F.to_date("ts_local"))
+        """Like :meth:`annotate`, but keep only readings with a local time, in ``months`` and ``years`` if given."""
+        placed = self.cities.attach(readings.where(_may_fall_in(months, years))).where(F.col("_zone").isNotNull())
+        local = self._with_local_time(placed)
         if months:
             local = local.where(F.month("local_date").isin(*months))
         return local.where(F.year("local_date").isin(*years)) if years else local
 
     def _with_local_time(self, readings: DataFrame) -> DataFrame:
+        utc, second = F.col("observed_at"), F.col("_second")
+        weekly = computed_once(readings, "_second", second_number(utc)).withColumn("_week", _whole(second, _WEEK))
         # About 600 zones exist, so the offsets stay below 32,000 rows per tabulated year whatever the data.
-        offsets = F.broadcast(self._offsets)
-        joined = readings.withColumn("_week", period_number("_day", 7)).join(offsets, ["zone_no", "_week"], "left")
-        utc = F.col("observed_at")
-        local = F.coalesce(utc + F.col("_offset"), to_local(utc, F.col("zone_no")))
-        return computed_once(joined, "ts_local", local).drop("_day", "_week", "_offset")
+        joined = weekly.join(F.broadcast(self._offsets), ["_zone", "_week"], "left")
+        shifted = computed_once(joined, "_shift", F.coalesce("_offset", _offset_at(utc)))
+        local = second + F.col("_shift")
+        return shifted.withColumns(
+            {
+                "ts_local": utc + F.col("_shift").cast("interval second"),
+                "local_date": F.date_from_unix_date(_whole(local, _DAY)),
+                "local_hour": F.pmod(_whole(local, _HOUR), F.lit(24)),
+            }
+        ).drop("_zone", "_second", "_week", "_offset", "_shift")
 
 
 def _weekly_offsets(zones: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """The offset from UTC of each zone in each week that begins and ends with the same one."""
+    """The offset of each zone in each week that begins and ends with the same one."""
     ends = [F.lit((day - date(1970, 1, 1)).days // 7) for day in (date(first_year, 1, 1), date(last_year + 1, 1, 7))]
-    weeks = zones.repartition(_OFFSET_TASKS, "zone_no").withColumn("_week", F.explode(F.sequence(*ends)))
-    start = hour_start(F.col("_week") * (7 * 24))
-    opening = weeks.withColumn("_offset", to_local(start, F.col("zone_no")) - start)
-    closing = F.lead("_offset").over(Window.partitionBy("zone_no").orderBy("_week"))
+    weeks = zones.repartition(_OFFSET_TASKS, "_zone").withColumn("_week", F.explode(F.sequence(*ends)))
+    opening = weeks.select("_zone", "_week", _offset_at(hour_start(F.col("_week") * (7 * 24))).alias("_offset"))
+    closing = F.lead("_offset").over(Window.partitionBy("_zone").orderBy("_week"))
     return opening.withColumn("_offset", F.when(F.col("_offset") == closing, F.col("_offset")))
 
 
-def _near(readings: DataFrame, months: Sequence[int], years: Sequence[int]) -> DataFrame:
-    """Filter on the UTC ``_day``, a day more widely than on the local one. That precedes the join and prunes scans."""
-    timed = readings.where(F.col("observed_at").isNotNull())
+def _offset_at(utc: Column) -> Column:
+    return seconds_between(utc, to_local(utc, F.col("clock_zone")))
+
+
+def _whole(seconds: Column, unit: int) -> Column:
+    return F.floor(seconds / unit).cast("int")
+
+
+def _may_fall_in(months: Sequence[int], years: Sequence[int]) -> Column:
+    """A filter on UTC, a day wider than the local one. It prunes scans and skips lines before they are split."""
+    utc = F.col("observed_at")
+    possible = utc.isNotNull()
     if years:
-        ends = (date(min(years) - 1, 12, 31), date(max(years) + 1, 1, 2))
-        timed = timed.where(F.col("observed_at").between(*[F.lit(str(end)).cast("timestamp_ntz") for end in ends]))
-    dated, day = computed_once(timed, "_day", F.to_date("observed_at")), F.col("_day")
-    return dated.where(F.month(day - 1).isin(*months) | F.month(day + 1).isin(*months)) if months else dated
+        possible &= utc.between(moment(date(min(years) - 1, 12, 31)), moment(date(max(years) + 1, 1, 2)))
+    if months:
+        leap_and_common_year = [date(2016, 1, 1) + timedelta(days) for days in range(366 + 365)]
+        near = {
+            day.timetuple().tm_yday
+            for day in leap_and_common_year
+            if (day - timedelta(1)).month in months or (day + timedelta(1)).month in months
+        }
+        possible &= F.expr(f"dayofyear(observed_at) IN {tuple(sorted(near))}")
+    return possible

@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlens.functions.clock import moment
+
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger inputs are not shuffled."""
@@ -18,7 +20,7 @@ def split_by_arrival(readings: DataFrame, n_batches: int = 3) -> list[DataFrame]
     arrival = F.col("received_at")
     first, last = (end[0].as_py() or datetime.min for end in readings.agg(F.min(arrival), F.max(arrival)).toArrow())
     span = last - first + timedelta(microseconds=1)
-    cuts = [F.lit(str(first + span * index / n_batches)).cast("timestamp_ntz") for index in range(n_batches + 1)]
+    cuts = [moment(first + span * index / n_batches) for index in range(n_batches + 1)]
     return [readings.where((arrival >= start) & (arrival < end)) for start, end in pairwise(cuts)]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.clock import hour_number, hour_start, hours, seconds_between
+from stationlens.functions.clock import hour_start, hours, second_number, seconds_between
 from stationlens.functions.weather import has_valid_temperature, is_later_than
 from stationlens.functions.zones import to_local
 from stationlens.operators.climate import city_temperatures
@@ -92,23 +92,23 @@ def reconcile(archive: DataFrame, feed: DataFrame) -> DataFrame:
 
 def hour_coverage(readings: DataFrame, clock: LocalClock, full_day_hours: int = 18) -> DataFrame:
     """Per city and local month: the whole UTC hours that have a reading, out of all that fall into the month."""
-    local = clock.localize(readings).withColumn("hour", hour_number("observed_at"))
+    local = clock.localize(readings).withColumn("second", second_number(F.col("observed_at")))
     # A local day spans far fewer than 64 hours, so the bits of one long can stand for its distinct hours.
-    bit = F.when(F.col("observed_at") == hour_start(F.col("hour")), F.expr("shiftleft(1L, pmod(hour, 64))"))
-    days = local.groupBy("city", "zone_no", "local_date").agg(
+    bit = F.when(F.col("second") % 3600 == 0, F.expr("shiftleft(1L, pmod(second div 3600, 64))"))
+    days = local.groupBy("city", "clock_zone", "local_date").agg(
         F.count("*").alias("n_readings"), F.bit_count(F.bit_or(bit.otherwise(0))).alias("covered")
     )
     months = checkpoint(
-        days.groupBy("city", "zone_no", F.trunc("local_date", "month").alias("start")).agg(
+        days.groupBy("city", "clock_zone", F.trunc("local_date", "month").alias("start")).agg(
             F.sum("n_readings").alias("n_readings"),
             F.sum("covered").cast("int").alias("covered_hours"),
             F.count_if(F.col("covered") >= full_day_hours).cast("int").alias("full_days"),
         )
     )
     expected = _hours_before(F.add_months("start", 1)) - _hours_before(F.col("start"))
-    lengths = months.select("zone_no", "start").distinct().withColumn("expected_hours", expected)
+    lengths = months.select("clock_zone", "start").distinct().withColumn("expected_hours", expected)
     return (
-        Lookup(lengths, "zone_no", "start")
+        Lookup(lengths, "clock_zone", "start")
         .attach(months)
         .withColumns({"year": F.year("start"), "month": F.month("start")})
         .select("city", "year", "month", "n_readings", "covered_hours", "expected_hours", "full_days")
@@ -119,7 +119,7 @@ def _hours_before(local_date: Column) -> Column:
     """How many whole UTC hours since 1970 precede a local date. Only those within a day of it are in doubt."""
     certain = (F.unix_date(local_date) - 1) * 24
     doubtful = F.sequence(certain, certain + 47)
-    earlier = F.filter(doubtful, lambda hour: F.to_date(to_local(hour_start(hour), F.col("zone_no"))) < local_date)
+    earlier = F.filter(doubtful, lambda hour: F.to_date(to_local(hour_start(hour), F.col("clock_zone"))) < local_date)
     return certain + F.size(earlier)
 
 

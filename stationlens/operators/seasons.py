@@ -20,7 +20,7 @@ def midday_readings(
     """The valid midday temperatures of both seasons, with local ``year`` and ``season``; of all years by default."""
     local = clock.localize(readings.where(has_valid_temperature(rule.valid_range)), rule.months, years)
     midday = local.where(is_midday(rule))
-    return midday.withColumns({"year": F.year("local_date"), "season": season("local_date", rule)})
+    return midday.withColumns({"year": F.year("local_date"), "season": season(rule)})
 
 
 def seasonal_totals(midday: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def enrich_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed row with its time zone, nation, local time, season and midday mark."""
     data = Dataset(spark, folder)
     clock = LocalClock(data.with_zone(data.known_cities()).select("city", "time_zone", "nation"))
-    local = clock.annotate(data.feed()).select("reading_id", "city", "observed_at", "time_zone", "nation", "ts_local")
-    return local.withColumns({"season": weather.season("ts_local"), "midday": weather.is_midday()})
+    marked = clock.annotate(data.feed()).withColumns({"season": weather.season(), "midday": weather.is_midday()})
+    return marked.select("reading_id", "city", "observed_at", "time_zone", "nation", "ts_local", "season", "midday")
 
 
 def nearest_cities(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.functions import clock, parsing, weather
+from stationlens.functions import parsing, weather
 from stationlens.operators.clear_sky import is_clear
 from stationlens.plans.dataset import Dataset
 from stationlens.rules import SeasonRule
@@ -55,14 +55,13 @@ def filter_condition(spark: SparkSession, folder: str) -> DataFrame:
 
 def to_local_time(spark: SparkSession, folder: str) -> DataFrame:
     """The feed rows that can be put on a local clock, with both times."""
-    data = Dataset(spark, folder)
-    return data.clock().localize(data.feed()).select("reading_id", "city", "observed_at", "time_zone", "ts_local")
+    return _local_feed(spark, folder).select("reading_id", "city", "observed_at", "time_zone", "ts_local")
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The local year, month, day and hour of the feed rows."""
-    parts = clock.calendar_parts("ts_local")
-    return to_local_time(spark, folder).withColumns(parts).select("reading_id", "city", *parts)
+    parts = weather.calendar_parts()
+    return _local_feed(spark, folder).withColumns(parts).select("reading_id", "city", *parts)
 
 
 def filter_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +72,14 @@ def filter_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_local_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The feed rows taken from 12:00:00 to 15:59:59 local time."""
-    return to_local_time(spark, folder).where(weather.is_midday()).select("reading_id", "city", "ts_local")
+    return _local_feed(spark, folder).where(weather.is_midday()).select("reading_id", "city", "ts_local")
 
 
 def label_season(spark: SparkSession, folder: str) -> DataFrame:
     """The season, if any, in which each feed row counts."""
-    season = weather.season("ts_local").alias("season")
-    return to_local_time(spark, folder).select("reading_id", "city", "ts_local", season)
+    return _local_feed(spark, folder).select("reading_id", "city", "ts_local", weather.season().alias("season"))
+
+
+def _local_feed(spark: SparkSession, folder: str) -> DataFrame:
+    data = Dataset(spark, folder)
+    return data.clock().localize(data.feed())

@@ -5,7 +5,14 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.parsing import computed_once, has_non_number, parse_leading_utc, parse_number, split_fields
+from stationlens.functions.parsing import (
+    computed_once,
+    count_fields,
+    has_non_number,
+    parse_leading_utc,
+    parse_number,
+    split_fields,
+)
 from stationlens.functions.weather import has_valid_temperature
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.partitioning import spread
@@ -57,11 +64,16 @@ class WideFiles:
         in such a file: ``use_lookup`` is false.
         """
         names = F.col("names")
-        headers = self._headers.rows.withColumn("names", F.sort_array(F.array_remove("cities", "")))
+        headers = computed_once(self._headers.rows, "names", F.sort_array(F.array_remove("cities", "")))
         repeated = F.array_distinct(F.filter(names, lambda name, index: name == F.get(names, index + 1)))
+        n_distinct = F.size(F.array_distinct(names))
         return headers.select(
-            "file_name", "cities", F.size(F.array_distinct(names)).alias("n_distinct"), repeated.alias("repeated")
-        ).withColumn("use_lookup", F.size("repeated") == 0)
+            "file_name",
+            "cities",
+            n_distinct.alias("n_distinct"),
+            repeated.alias("repeated"),
+            (n_distinct == F.size(names)).alias("use_lookup"),
+        )
 
     def cities(self) -> DataFrame:
         """Each file's distinct non-empty names, with the file's ``use_lookup``."""
@@ -76,12 +88,12 @@ class WideFiles:
         line, header = F.col("line"), F.col("header")
         later = self._headers.attach(self._lines).where(F.col("line_no") > F.col("header_no"))
         timed = computed_once(later, "observed_at", F.when(line != header, parse_leading_utc(line)))
-        surplus = F.size(split_fields(line)) - 1 - F.size("cities")
+        surplus = count_fields(line) - 1 - F.size("cities")
         fault = (
             F.when(line == header, "repeated_header")
             .when(line == "", "blank")
             .when(F.col("observed_at").isNull(), "bad_time")
-            .otherwise(F.lit(["short_line", None, "long_line"])[F.sign(surplus).cast("int") + 1])
+            .when(surplus != 0, F.when(surplus < 0, "short_line").otherwise("long_line"))
         )
         return timed.select("file_name", "line_no", "line", "cities", "observed_at", fault.alias("fault"))
 

@@ -33,7 +33,7 @@ def test_a_line_is_screened_by_the_same_rule_as_its_cells(spark):
 
 def test_times_must_be_real_and_exactly_formatted(spark):
     good = ["2016-02-29 23:59:59", "2017-03-12 02:30:00"]
-    expected = {text: at(text) for text in good} | dict.fromkeys(BAD_TIMES)
+    expected = {text: at(text) for text in good} | dict.fromkeys([*BAD_TIMES, "2017-01-01 00:00:00é"])
     assert apply(spark, parsing.parse_utc, expected) == expected
     lines = expected | {f"{text},280": time for text, time in expected.items()}
     assert apply(spark, parsing.parse_leading_utc, lines) == lines
@@ -41,6 +41,7 @@ def test_times_must_be_real_and_exactly_formatted(spark):
 
 def test_splitting_keeps_quotes_spaces_and_trailing_fields(spark):
     assert apply(spark, parsing.split_fields, ['"a, b",,', ""]) == {'"a, b",,': ['"a', ' b"', "", ""], "": [""]}
+    assert apply(spark, parsing.count_fields, ['"é, b",,', ""]) == {'"é, b",,': 4, "": 1}
 
 
 @pytest.mark.parametrize(
