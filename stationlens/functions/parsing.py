@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _NUMBER = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *"
 
 
@@ -27,9 +26,7 @@ def parse_utc(text: Column) -> Column:
 
 def parse_leading_utc(line: Column) -> Column:
     """:func:`parse_utc` of a line's first comma-separated field, without splitting the line."""
-    # A valid time is ASCII, and cutting bytes saves counting the characters of the whole line.
-    start = F.substring(line.cast("binary"), 1, _TIME_LENGTH + 1).cast("string")
-    return parse_utc(F.substring_index(start, ",", 1))
+    return parse_utc(F.substring_index(line, ",", 1))
 
 
 def parse_number(text: Column) -> Column:

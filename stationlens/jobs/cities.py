@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlens.jobs.faults import InputError, quarantine
 from stationlens.operators import geography
+from stationlens.operators.lookup import Lookup
 from stationlens.sources.coordinate_files import parse_attributes, rejected_lines
 from stationlens.sources.outputs import Outputs
 
@@ -66,7 +67,7 @@ def backfill_nation_lookup(known_nations: DataFrame, responses: DataFrame, path:
         if "lookup" not in outputs:
             origin = {"origin": F.lit("lookup"), "response_id": F.lit(None).cast("long")}
             outputs.replace("lookup", known_nations.select("city", "nation").withColumns(origin))
-        unanswered = responses.join(outputs.read("lookup"), "city", "left_anti")
+        unanswered = Lookup(outputs.read("lookup").select("city"), "city").attach(responses, "left_anti")
         answers = geography.with_country(unanswered).dropna(subset="country")
         latest = answers.groupBy("city").agg(F.max(F.struct("fetched_at", "response_id", "country")).alias("latest"))
         entry = F.col("latest.country").alias("nation"), F.lit("geocoder").alias("origin"), "latest.response_id"

@@ -7,7 +7,7 @@ from stationlens.operators import seasons
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.series import current_readings
 from stationlens.rules import SeasonRule
-from stationlens.sources.outputs import Outputs, by_date
+from stationlens.sources.outputs import Outputs, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
 
 
@@ -63,14 +63,14 @@ def relocalize(new_zones: DataFrame, path: str, buckets: int = 1024) -> Outputs:
     with Outputs(new_zones.sparkSession, path) as outputs:
         zone = ["city", "time_zone"]
         clock = LocalClock(new_zones.select(*zone).join(outputs.read("zones"), zone, "left_anti"))
-
-        def restate(stored: DataFrame, _: DataFrame) -> DataFrame:
-            former = F.col("time_zone").alias("old_zone"), F.col("ts_local").alias("old_local")
-            moved = clock.localize(stored.select("reading_id", "city", "observed_at", *former))
-            restated = moved.withColumn("restated", F.lit(True)).select(*stored.columns)
-            return restated.unionByName(clock.cities.attach(stored, "left_anti"))
-
-        outputs.merge("local_times", clock.cities.rows, restate, _city_bucket(buckets))
+        touched = partition_names(clock.cities.rows, _city_bucket(buckets))
+        stored = outputs.read("local_times", touched)
+
+        former = F.col("time_zone").alias("old_zone"), F.col("ts_local").alias("old_local")
+        moved = clock.localize(stored.select("reading_id", "city", "observed_at", *former))
+        restated = moved.withColumn("restated", F.lit(True)).select(*stored.columns)
+        others = clock.cities.attach(stored, "left_anti")
+        outputs.rewrite("local_times", touched, restated.unionByName(others), _city_bucket(buckets))
         outputs.upsert("zones", clock.cities.rows.select(*zone), ["city"])
     return outputs
 

@@ -64,7 +64,7 @@ def _home_cities(readings: DataFrame, positions: DataFrame) -> DataFrame:
 def _weekly_differences(weeks: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each station's mean ``difference`` from each neighbour, over the days of a week on which both reported."""
     pairs = Lookup(neighbours.select("station_id", "neighbour"), "station_id").attach(weeks)
-    beside = pairs.join(weeks.toDF("neighbour", "week", "other_days"), ["neighbour", "week"])
+    beside = Lookup(weeks.toDF("neighbour", "week", "other_days"), "neighbour", "week").attach(pairs)
     gaps = [F.col("days")[day] - F.col("other_days")[day] for day in range(7)]
     mean_gap = F.try_divide(sum(F.zeroifnull(gap) for gap in gaps), sum(gap.isNotNull().cast("int") for gap in gaps))
     return beside.select("station_id", "neighbour", "week", mean_gap.alias("difference")).dropna()

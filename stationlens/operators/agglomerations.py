@@ -48,7 +48,7 @@ def _touching_cells(cities: DataFrame, cells: DataFrame, link_degrees: float) ->
     def located(row: str, column: str) -> Column:
         return F.array("lat", "lon", *[F.col(axis) * (10 * link_degrees) for axis in (row, column)]).alias("_at")
 
-    found = NearestSearch(["lat", "lon", "b"], dimensions=4).run(
+    found = NearestSearch(["lat", "lon", "b"], dimensions=4).join(
         probes.select("*", located("to_row", "to_column")),
         points.select(F.xxhash64("lat", "lon").alias("_id"), located("row", "column")),
     )

@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlens.operators.lookup import Lookup
 from stationlens.sources.scratch import materialize
 
 # Tasks receive this module's code with their function, so executors need not have the package installed.
@@ -48,13 +49,13 @@ def _smallest_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every link skips ahead to the smallest node that its root points to."""
-    ahead = links.join(_smallest_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    ahead = Lookup(_smallest_roots(links).withColumnRenamed("node", "root"), "root").attach(links, "left")
     return ahead.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """A node keeps only its smallest root, and its other roots point there too."""
-    joined = links.join(_smallest_roots(links), "node")
+    joined = Lookup(_smallest_roots(links), "node").attach(links)
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("smallest").alias("root")).distinct()
 

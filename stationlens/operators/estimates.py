@@ -8,6 +8,9 @@ from stationlens.functions.weather import has_city_and_time, has_description
 from stationlens.operators.climate import city_temperatures
 from stationlens.sources.scratch import materialize
 
+# The sketches of all tasks are merged in two levels, so that no task has to merge them all.
+_MERGE_BRANCHES = 512
+
 
 def yearly_quantiles(readings: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """The 5th, 50th and 95th percentile of each city's temperatures per UTC year, within ``rank_error``."""
@@ -45,8 +48,13 @@ def frequent_conditions(readings: DataFrame, min_share: float = 0.003, error: fl
     # The sketch takes one string, and the length of the name tells where to cut it again.
     pairs = described.select(F.concat(F.length("city"), F.lit(":"), "city", "description").alias("pair"))
     # A frequent-items sketch with m counters is off by at most 3.5 / m of all rows.
-    sketch = F.expr(f"approx_top_k(pair, {int(1 / (min_share - error)) + 1}, {int(4 / error)})")
-    top = pairs.agg(sketch.alias("top"), F.count("*").alias("n")).select("n", F.inline("top"))
+    counters, most_pairs = int(4 / error), int(1 / (min_share - error)) + 1
+    branches = pairs.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES).groupBy("branch")
+    sketches = branches.agg(F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"), F.count("*").alias("n"))
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_pairs})")
+    # Spark cannot combine zero sketches. A constant group, unlike a global aggregate, is never asked to.
+    whole = sketches.groupBy(F.lit(True)).agg(merged.alias("top"), F.sum("n").alias("n"))
+    top = whole.select("n", F.inline("top"))
     length, text = (F.split("item", ":", 2)[part] for part in (0, 1))
     return top.where(F.col("count") >= min_share * F.col("n")).select(
         F.left(text, length.cast("int")).alias("city"),

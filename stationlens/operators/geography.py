@@ -48,10 +48,9 @@ def zones_on_the_globe(cities: DataFrame, anchors: DataFrame) -> DataFrame:
     lat, lon = F.radians("lat"), F.radians("lon")
     in_space = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("_at")
     targets = anchors.select(F.col("anchor_no").alias("_id"), in_space, F.col("time_zone").alias("spherical_zone"))
-    found = NearestSearch(["city"], decimals=COMPARED_DECIMALS, dimensions=3).run(
-        with_zone(cities, anchors).select("city", "time_zone", in_space), targets.select("_id", "_at")
-    )
-    differing = found.join(targets, "_id").where(F.col("time_zone") != F.col("spherical_zone"))
+    points = with_zone(cities, anchors).select("city", "time_zone", in_space)
+    found = NearestSearch(["city"], decimals=COMPARED_DECIMALS, dimensions=3).join(points, targets)
+    differing = found.where(F.col("time_zone") != F.col("spherical_zone"))
     kilometres = 2 * EARTH_RADIUS_KM * F.asin(F.col("distance") / 2)
     return differing.select("city", "time_zone", "spherical_zone", kilometres.alias("kilometres"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stationlens.operators.box_tree import LEAF_SIZE, BoxTree, per_location, to_matrix
+from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import number_rows
 from stationlens.rules import COMPARED_DECIMALS
 from stationlens.session import BROADCAST_TARGETS, GROUP_ROWS, limit
@@ -40,8 +41,8 @@ def nearest_join(
         targets = number_rows(targets, [], [F.col(target_key)], "_id")
     searched = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     located = points.withColumn("_at", F.when(searched if only is None else searched & only, F.array("lat", "lon")))
-    found = NearestSearch(key, k, decimals).run(located, targets.select("_id", F.array("lat", "lon").alias("_at")))
-    return found.join(targets.drop("lat", "lon"), "_id", "left").drop("_id")
+    sites = targets.withColumn("_at", F.array("lat", "lon")).drop("lat", "lon")
+    return NearestSearch(key, k, decimals).join(located, sites)
 
 
 def nearest_others(points: DataFrame, key: str, k: int) -> DataFrame:
@@ -62,14 +63,20 @@ class NearestSearch:
     decimals: int | None = None
     dimensions: int = 2
 
-    def run(self, points: DataFrame, targets: DataFrame) -> DataFrame:
-        """Replace each point's ``_at`` by the ``rank``, ``_id`` and ``distance`` of its nearest targets.
+    def join(self, points: DataFrame, targets: DataFrame) -> DataFrame:
+        """Give each point the ``distance``, ``rank`` and other columns of its nearest targets.
 
-        Targets consist of a long ``_id`` and ``_at``, an array of finite coordinates. A point's may be null.
+        Both sides have ``_at``, an array of finite coordinates; a point's may be null. Targets also have a long
+        ``_id``, which breaks ties and must be unique if they have other columns.
         """
+        sites, details = targets.select("_id", "_at"), targets.drop("_at")
         most = limit(points.sparkSession, BROADCAST_TARGETS)
-        some = targets.limit(most + 1).toArrow()
-        return self._in_tiles(points, targets) if len(some) > most else self._in_place(points, self._tree(some))
+        some = sites.limit(most + 1).toArrow()
+        few = len(some) <= most
+        found = self._in_place(points, self._tree(some)) if few else self._in_tiles(points, sites)
+        if details.columns != ["_id"]:
+            found = found.join(details, "_id", "left") if few else Lookup(details, "_id").attach(found, "left")
+        return found.drop("_id")
 
     def _tree(self, targets: pa.Table) -> BoxTree:
         return BoxTree.build(to_matrix(targets["_at"], self.dimensions), targets["_id"].to_numpy(), self.k)
@@ -109,7 +116,7 @@ class NearestSearch:
         found = visits.cogroup(copies).applyInArrow(search, unsearched.schema)
         distance = F.col("distance") if decimals is None else F.round("distance", decimals)
         ranked = _first_rows(found, self.key, [distance, "_id"], k)
-        return ranked.unionByName(unsearched, allowMissingColumns=True)
+        return materialize(ranked.unionByName(unsearched, allowMissingColumns=True))
 
     def _cut_into_tiles(self, targets: DataFrame) -> tuple[DataFrame, BoxTree]:
         """Give every target a ``_tile``. Tiles are the leaves of a tree over a sample, so they follow the density."""

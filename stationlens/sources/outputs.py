@@ -12,13 +12,15 @@ from stationlens.functions.clock import period_number
 from stationlens.sources.files import Folder
 from stationlens.sources.text import write_lines
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _PARTITION = "part"
 _WHOLE = ""
 _MANIFESTS = "_manifests"
 _NOTHING = json.dumps({"outputs": {}, "batches": {}})
 
 
-def by_date(time: str, days: int) -> Column:
+def by_date(time: Column | str, days: int) -> Column:
     """Partitions that each hold ``days`` days and are named for the first."""
     return F.date_from_unix_date(period_number(time, days) * days)
 
@@ -63,13 +65,14 @@ class Outputs:
     def names(self) -> list[str]:
         return sorted(self._state["outputs"])
 
+    def partitions(self, name: str) -> list[str]:
+        """The names of a table's partitions."""
+        return sorted(self._stored(name))
+
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
-        """Where the current files of an output lie."""
-        if name not in self:
-            raise LookupError(f"{self._root.path} holds no output named {name!r}")
-        stored = self._state["outputs"][name]["folders"]
-        wanted = [partition for partition in stored if partitions is None or partition in partitions]
-        return [self._root / folder for partition in wanted for folder in stored[partition]]
+        """Where the current files of an output, or of some of its partitions, lie."""
+        wanted = self.partitions(name) if partitions is None else partitions
+        return [self._root / folder for key in wanted for folder in self._stored(name).get(key, [])]
 
     def superseded_folders(self, name: str) -> list[str]:
         """What earlier versions and stopped jobs left of an output, for its owner to remove when nobody reads it."""
@@ -111,23 +114,21 @@ class Outputs:
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Add ``rows`` to the table."""
         self.create(name, rows.schema)
-        stored = self._state["outputs"][name]["folders"]
         for key, folders in self._write(name, rows, partition).items():
-            stored.setdefault(key, []).extend(folders)
-
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        partition: Column | None = None,
-    ) -> list[str]:
+            self._stored(name).setdefault(key, []).extend(folders)
+
+    def rewrite(self, name: str, partitions: Collection[str], rows: DataFrame, partition: Column | None) -> None:
+        """Take ``partitions`` out of the table and add ``rows``."""
+        for key in partitions:
+            self._stored(name).pop(key, None)
+        self.append(name, rows, partition)
+
+    def merge(self, name: str, rows: DataFrame, combine: Combine, partition: Column | None = None) -> list[str]:
         """Replace the partitions that ``rows`` touch by ``combine(stored rows, rows)``, and return their names."""
         self.create(name, rows.schema)
         touched = [_WHOLE] if partition is None else partition_names(rows, partition)
         if touched:
-            written = self._write(name, combine(self.read(name, touched), rows), partition)
-            self._state["outputs"][name]["folders"].update({key: written.get(key, []) for key in touched})
+            self.rewrite(name, touched, combine(self.read(name, touched), rows), partition)
         return touched
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition: Column | None = None) -> list[str]:
@@ -136,6 +137,11 @@ class Outputs:
             name, rows, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")), partition
         )
 
+    def _stored(self, name: str) -> dict[str, list[str]]:
+        if name not in self:
+            raise LookupError(f"{self._root.path} holds no output named {name!r}")
+        return self._state["outputs"][name]["folders"]
+
     def _define(self, name: str, file_format: str, schema: StructType, folders: dict[str, list[str]]) -> None:
         self._state["outputs"][name] = {"format": file_format, "schema": schema.jsonValue(), "folders": folders}
 

@@ -1,6 +1,6 @@
 """Text files as tables of numbered lines: ``file_name``, ``line_no`` from 1, ``line``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of :func:`with_origin`, which must not have been shuffled."""
-    landed = materialize(text.withColumn("_row", F.monotonically_increasing_id()))
+def number_lines(text: DataFrame, land: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Number the unshuffled lines of :func:`with_origin`. They are read once, and stored by ``land``."""
+    landed = land(text.withColumn("_row", F.monotonically_increasing_id()))
     return number_across_blocks(landed, ["file_name"], "line_no").select("file_name", "line_no", "line")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from stationlens.functions.weather import has_city_and_time, is_later_than
 from stationlens.sources.outputs import Outputs, by_date, partition_names
+from stationlens.sources.scratch import checkpoint
 from stationlens.sources.text import number_lines
 from stationlens.sources.wide_files import WideFiles
 from stationlens.streaming.runner import store_batches
@@ -20,7 +21,7 @@ def ingest_description_files(text: DataFrame, path: str) -> DataStreamWriter:
     """Append the ``readings`` of wide description files as they arrive, and ``quarantine`` their malformed lines."""
 
     def store(batch: DataFrame, outputs: Outputs) -> None:
-        files = WideFiles(number_lines(batch))
+        files = WideFiles(number_lines(batch, land=checkpoint))
         outputs.append("readings", files.descriptions().withColumnRenamed("observed_at", "ts_utc"))
         outputs.append("quarantine", files.line_faults())
 

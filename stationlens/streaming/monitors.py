@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stationlens.functions.clock import hours
 from stationlens.functions.weather import has_city_and_time, has_description, has_valid_temperature, is_later_than
 from stationlens.operators import clear_sky, climate, seasons, series
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
 from stationlens.rules import ClearSkyRule, SeasonRule
-from stationlens.sources.outputs import Outputs
+from stationlens.sources.outputs import Outputs, by_date
 from stationlens.sources.scratch import checkpoint
 from stationlens.streaming.runner import store_batches
 
@@ -77,16 +78,23 @@ def track_latest_conditions(feed: DataFrame, path: str) -> DataStreamWriter:
     return store_batches(conditions, path, store, "update")
 
 
-def track_station_sessions(feed: DataFrame, path: str, gap_hours: float = 36) -> DataStreamWriter:
+def track_station_sessions(
+    feed: DataFrame, path: str, gap_hours: float = 36, partition_days: int = 28
+) -> DataStreamWriter:
     """Keep each station's ``sessions``, open ones included. A backlog that closes a gap joins two into one.
 
-    Spark's session windows emit a session only once a watermark has closed it, so the stored table is the state.
+    Spark's session windows emit a session only once a watermark has closed it, so the stored table is the state. It
+    is partitioned by the sessions' ends, and a batch leaves alone those that ended too early to be continued by it.
     """
-
-    def join(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return series.join_sessions(stored.unionByName(new), gap_hours)
+    partition = by_date("last_observed", partition_days)
 
     def store(batch: DataFrame, outputs: Outputs) -> None:
-        outputs.merge("sessions", series.sessions(batch, gap_hours), join)
+        new = checkpoint(series.sessions(batch, gap_hours))
+        outputs.create("sessions", new.schema)
+        (reach,) = new.agg(by_date(F.min("first_observed") - hours(gap_hours), partition_days).cast("string")).first()
+        if reach is not None:
+            recent = [name for name in outputs.partitions("sessions") if name >= reach]
+            joined = series.join_sessions(outputs.read("sessions", recent).unionByName(new), gap_hours)
+            outputs.rewrite("sessions", recent, joined, partition)
 
     return store_batches(feed, path, store)

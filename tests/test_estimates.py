@@ -45,6 +45,10 @@ def test_frequent_pairs_are_found_among_more_pairs_than_the_sketch_holds(spark):
     assert all(abs(n - counts[pair]) <= 0.002 * len(pairs) for pair, n in found.items())
 
 
+def test_an_empty_feed_has_no_frequent_pairs(spark):
+    assert_rows(estimates.frequent_conditions(frame(spark, "readings", [reading(None, None)]).repartition(3)), [])
+
+
 def test_sampled_means_are_close_and_exact_for_small_groups(spark, awkward_tables):
     query = """
         SELECT nation, year, season, count(*), avg(temperature), stddev_pop(temperature) FROM feed_midday GROUP BY ALL

@@ -46,15 +46,15 @@ def test_runs_continue_across_blocks(spark, stations, block_days):
     assert_rows(series.constant_runs(frame(spark, SERIES, sum(stations, [])), "temperature", 4, block_days), expected)
 
 
-@pytest.mark.parametrize("block_days", [1, 30])
-def test_sessions_continue_across_blocks(spark, stations, block_days):
+@pytest.mark.parametrize("gap_hours", [1, 4.5, 36])
+def test_a_session_ends_only_after_more_than_the_gap(spark, stations, gap_hours):
     expected = []
     for station, time, _ in sum(stations, []):
-        if expected and expected[-1][0] == station and (time - expected[-1][2]).total_seconds() <= 36 * 3600:
+        if expected and expected[-1][0] == station and (time - expected[-1][2]).total_seconds() <= gap_hours * 3600:
             expected[-1] = (station, expected[-1][1], time, expected[-1][3] + 2)
         else:
             expected.append((station, time, time, 2))
-    assert_rows(series.sessions(frame(spark, SERIES, sum(stations, []) * 2), 36, block_days), expected)
+    assert_rows(series.sessions(frame(spark, SERIES, sum(stations, []) * 2), gap_hours), expected)
 
 
 def test_the_trailing_day_leaves_out_what_is_exactly_24_hours_old(spark):

@@ -86,10 +86,14 @@ def test_a_late_arrival_does_not_displace_a_newer_observation(deliver):
 
 
 def test_a_backlog_joins_two_sessions(deliver):
-    start, middle, end = (reading("A", at(NOON, hours=hours)) for hours in (0, 36, 72))
-    assert deliver(monitors.track_station_sessions, start, end).read("sessions").count() == 2
-    sessions = deliver(monitors.track_station_sessions, middle, middle).read("sessions")
-    assert_rows(sessions, [(1, start.observed_at, end.observed_at, 4)])
+    job = partial(monitors.track_station_sessions, partition_days=1)
+    old, start, middle, end = (reading("A", at(NOON, hours=hours)) for hours in (-99, 0, 36, 72))
+    before = deliver(job, old, start, end)
+    assert before.read("sessions").count() == 3
+    after = deliver(job, middle, middle)
+    expected = [(1, old.observed_at, old.observed_at, 1), (1, start.observed_at, end.observed_at, 4)]
+    assert_rows(after.read("sessions"), expected)
+    assert after.folders("sessions")[0] == before.folders("sessions")[0]
 
 
 def test_each_arriving_file_is_taken_once_with_its_own_header(spark, tmp_path):
