@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.jobs import analyses, feed
 from stationlens.jobs.faults import InputError
+from stationlens.operators import reports
+from stationlens.operators.clear_sky import cities_per_year
 from stationlens.operators.lookup import Lookup
 from stationlens.plans import catalogue
 from stationlens.plans.dataset import Dataset
@@ -77,7 +79,9 @@ def _clear_sky(spark: SparkSession, options: argparse.Namespace) -> None:
     outputs = analyses.find_clear_sky_cities(
         files, attributes, anchors, options.output, options.rule, options.strict, faults
     )
-    _summarise(outputs, options.print)
+    if options.print:
+        _print_lines(reports.year_lines(cities_per_year(outputs.read("cities"))).orderBy("line_no"))
+    _summarise(outputs)
 
 
 def _seasonal_ranking(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +95,9 @@ def _seasonal_ranking(spark: SparkSession, options: argparse.Namespace) -> None:
     outputs = analyses.rank_seasonal_differences(
         files, attributes, anchors, known_nations, gazetteer, options.output, options.rule, options.strict, faults
     )
-    _summarise(outputs, options.print)
+    if options.print:
+        _print_lines(reports.ranking_lines(outputs.read("ranking"), options.rule).orderBy("nation", "line_no"))
+    _summarise(outputs)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -135,10 +141,12 @@ def _coordinates(spark: SparkSession, options: argparse.Namespace) -> tuple[Data
     return coordinate_files.attribute_entries(attributes), coordinate_files.anchor_entries(anchors), faults
 
 
-def _summarise(outputs: Outputs, print_report: bool) -> None:
-    if print_report:
-        for row in outputs.read("report").toLocalIterator():
-            print(row.line)
+def _print_lines(lines: DataFrame) -> None:
+    for row in lines.toLocalIterator():
+        print(row.line)
+
+
+def _summarise(outputs: Outputs) -> None:
     for row in outputs.read("quarantine").groupBy("reason").count().orderBy("reason").collect():
         print(f"quarantined as {row.reason}: {row['count']}", file=sys.stderr)
     print(f"report: {outputs.folders('report')[0]}", file=sys.stderr)

@@ -5,9 +5,10 @@ from functools import cache
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Old IANA aliases that Java leaves out of its list, and the zones they stand for.
+# IANA ids that Java leaves out of its list, and the zones they stand for.
 _ALIASES = {
     "EST": "America/Panama",
+    "Factory": "Etc/UTC",
     "GMT+0": "Etc/GMT",
     "GMT-0": "Etc/GMT",
     "HST": "Pacific/Honolulu",

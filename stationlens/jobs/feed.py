@@ -15,10 +15,11 @@ def upsert_readings(batch: DataFrame, path: str, partition_days: int = 1) -> Out
     """Merge feed rows into ``readings``, which keeps the current row of each station and time.
 
     The newest row wins wherever it stands, so batches may come in any order and any number of times. Rows without a
-    time go to ``quarantine``. ``partition_days`` must be the same in every run.
+    time go to ``quarantine``.
     """
     timed = F.col("observed_at").isNotNull()
     with Outputs(batch.sparkSession, path) as outputs:
+        outputs.pin(partition_days=partition_days)
         outputs.merge(
             "readings",
             batch.where(timed),
@@ -37,6 +38,7 @@ def refresh_seasonal_totals(
 ) -> Outputs:
     """Add a batch to the stored ``totals``, unless one of this name has been added. No earlier batch is read."""
     with Outputs(batch.sparkSession, path) as outputs:
+        outputs.pin(rule=rule)
         if outputs.claim(batch_name):
             totals = checkpoint(seasons.seasonal_totals(seasons.midday_readings(batch, clock, rule)))
             outputs.merge("totals", totals, seasons.add_totals, F.col("year"))
@@ -49,6 +51,7 @@ def store_local_times(readings: DataFrame, clock: LocalClock, path: str, buckets
     unrestated = {"restated": F.lit(False), "old_zone": _null("string"), "old_local": _null("timestamp_ntz")}
     rows = local.select("reading_id", "city", "observed_at", "time_zone", "ts_local").withColumns(unrestated)
     with Outputs(readings.sparkSession, path) as outputs:
+        outputs.pin(buckets=buckets)
         outputs.replace("local_times", rows, _city_bucket(buckets))
         outputs.replace("zones", clock.cities.rows.select("city", "time_zone"))
     return outputs
@@ -58,9 +61,10 @@ def relocalize(new_zones: DataFrame, path: str, buckets: int = 1024) -> Outputs:
     """Restate the stored local times of the cities to which ``new_zones`` gives another zone, or their first.
 
     Such rows are marked ``restated`` and keep their ``old_zone`` and ``old_local``. Only the buckets that hold
-    those cities are read; ``buckets`` must be the number that :func:`store_local_times` was given.
+    those cities are read.
     """
     with Outputs(new_zones.sparkSession, path) as outputs:
+        outputs.pin(buckets=buckets)
         zone = ["city", "time_zone"]
         clock = LocalClock(new_zones.select(*zone).join(outputs.read("zones"), zone, "left_anti"))
         touched = partition_names(clock.cities.rows, _city_bucket(buckets))

@@ -1,5 +1,7 @@
 """Joining a long table to a keyed one of unknown size, when a single key may hold much of the long table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stationlens.sources.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
 _HOT_KEY_SAMPLE = 0.01
+_STREAM_SALTS = 16
 
 
 class Lookup:
@@ -26,24 +29,26 @@ class Lookup:
         """Join without moving ``facts`` if this table fits a broadcast, else by a shuffle that splits hot keys."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        if facts.isStreaming:
-            # A stream cannot be sampled; its size limit per trigger bounds what one key can bring.
-            return facts.join(self.rows.hint("merge"), self.keys, how)
-        return self._salted_join(facts, how)
+        with_salts = _salt_every_key if facts.isStreaming else self._hot_key_salts(facts)
+        # The partition id parts even identical rows, and a retried task gives every row the same salt again.
+        left = with_salts(facts).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+        right = with_salts(self.rows).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return left.join(right.drop("_salts").hint("merge"), [*self.keys, "_salt"], how).drop("_salts", "_salt")
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        tasks = shuffle_tasks(facts.sparkSession)
+    def _hot_key_salts(self, facts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Give a key a salt for every task that its facts could fill. The sample affects balance, never results."""
         key = F.xxhash64(*self.keys)
         counts = checkpoint(facts.select(key.alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count())
-        shares = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar()).cast("int")
-        # Fewer than `tasks` keys can each hold more than one task's share, which bounds this broadcast.
-        hot = F.broadcast(checkpoint(counts.select("_key", shares.alias("_salts")).where("_salts > 1")))
+        tasks = F.col("count") * shuffle_tasks(facts.sparkSession) / counts.agg(F.sum("count")).scalar()
+        hot = checkpoint(counts.select("_key", F.ceil(tasks).cast("int").alias("_salts")).where("_salts > 1"))
 
         def with_salts(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_key", key).join(hot, "_key", "left").fillna({"_salts": 1})
+            # There are fewer keys with more than one task's share than there are tasks, which bounds this broadcast.
+            return rows.withColumn("_key", key).join(F.broadcast(hot), "_key", "left").fillna(1, "_salts").drop("_key")
 
-        # The partition id parts even identical rows, and a retried task gives every row the same salt again.
-        left = with_salts(facts).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-        right = with_salts(self.rows).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        joined = left.join(right.drop("_key", "_salts").hint("merge"), [*self.keys, "_salt"], how)
-        return joined.drop("_key", "_salts", "_salt")
+        return with_salts
+
+
+def _salt_every_key(rows: DataFrame) -> DataFrame:
+    """A stream cannot be sampled in advance, so any of its keys may be hot."""
+    return rows.withColumn("_salts", F.lit(_STREAM_SALTS))

@@ -16,6 +16,8 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column],
     """
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     placed = ordered.withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    if not groups:
+        placed, groups = placed.withColumn("_all", F.lit(True)), ["_all"]
     return number_across_blocks(checkpoint(placed), groups, name).select(*rows.columns, name)
 
 

@@ -1,6 +1,6 @@
 """The fixed text layouts of the two reports, as numbered lines."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.rules import COMPARED_DECIMALS, SeasonRule
@@ -18,8 +18,8 @@ TABLE_WIDTHS = (4, 15, 10, 10)
 def year_lines(cities_per_year: DataFrame) -> DataFrame:
     """One line per year that lists its cities, years ascending."""
     line = F.format_string(YEAR_LINE, "year", F.array_join("cities", CITY_SEPARATOR))
-    line_no = F.row_number().over(Window.orderBy("year"))
-    return cities_per_year.select(line_no.alias("line_no"), "year", line.alias("line"))
+    line_no = F.array_position(cities_per_year.agg(F.sort_array(F.collect_list("year"))).scalar(), F.col("year"))
+    return cities_per_year.select(line_no.cast("int").alias("line_no"), "year", line.alias("line"))
 
 
 def ranking_lines(leaders: DataFrame, rule: SeasonRule = SeasonRule()) -> DataFrame:

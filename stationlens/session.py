@@ -1,6 +1,8 @@
 """The Spark session of the command line, and the settings that the library reads from any session."""
 
-from pyspark import SparkConf
+import os
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # A lookup table up to this many bytes is broadcast; a larger one is joined by a salted shuffle.
@@ -38,7 +40,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def open_session(name: str) -> SparkSession:
     """A session with defaults that suit these jobs. Whatever ``spark-submit`` was told takes precedence."""
+    # A SparkConf sees the submitted settings only once Python has connected to the JVM.
+    SparkContext._ensure_initialized()
     conf = SparkConf().setAppName(name)
     for key, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(key, value)
+    if conf.get("spark.master", "local").startswith("local"):
+        conf.setIfMissing("spark.sql.shuffle.partitions", str(os.cpu_count()))
     return SparkSession.builder.config(conf=conf).getOrCreate()

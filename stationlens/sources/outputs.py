@@ -17,7 +17,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _PARTITION = "part"
 _WHOLE = ""
 _MANIFESTS = "_manifests"
-_NOTHING = json.dumps({"outputs": {}, "batches": {}})
+_NOTHING = json.dumps({"outputs": {}, "batches": {}, "settings": {}})
 
 
 def by_date(time: Column | str, days: int) -> Column:
@@ -96,6 +96,12 @@ class Outputs:
         self._state["batches"][source] = number
         return True
 
+    def pin(self, **settings: object) -> None:
+        """Record settings that shape the stored tables, and refuse to continue them with other values."""
+        for name, value in settings.items():
+            if (stored := self._state["settings"].setdefault(name, str(value))) != str(value):
+                raise ValueError(f"{self._root.path} was built with {name}={stored}, not {value}")
+
     def create(self, name: str, schema: StructType) -> None:
         """Start an empty table unless it exists."""
         if name not in self:

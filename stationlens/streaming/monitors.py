@@ -24,7 +24,7 @@ def track_clear_sky_cities(
         years = outputs.upsert("clear_days", checkpoint(changed), ["city", "local_date"], F.year("local_date"))
         outputs.upsert("cities", clear_sky.qualifying_years(outputs.read("clear_days", years), rule), ["year", "city"])
 
-    return store_batches(clear_sky.clear_days(feed, clock, rule), path, store, "update")
+    return store_batches(clear_sky.clear_days(feed, clock, rule), path, store, "update", rule=rule)
 
 
 def track_seasonal_ranking(
@@ -39,7 +39,7 @@ def track_seasonal_ranking(
 
     # The nation stays out of the state, so that correcting it does not split a city's totals.
     midday = seasons.midday_readings(feed, clock, rule, rule.years).drop("nation")
-    return store_batches(seasons.seasonal_totals(midday), path, store, "update")
+    return store_batches(seasons.seasonal_totals(midday), path, store, "update", rule=rule)
 
 
 def track_nation_windows(
@@ -60,7 +60,7 @@ def track_nation_windows(
     def store(changed: DataFrame, outputs: Outputs) -> None:
         outputs.upsert("windows", checkpoint(changed), ["nation", "window_start"], F.year("window_start"))
 
-    return store_batches(windows, path, store, "update")
+    return store_batches(windows, path, store, "update", length=length, slide=slide)
 
 
 def track_latest_conditions(feed: DataFrame, path: str) -> DataStreamWriter:
@@ -97,4 +97,4 @@ def track_station_sessions(
             joined = series.join_sessions(outputs.read("sessions", recent).unionByName(new), gap_hours)
             outputs.rewrite("sessions", recent, joined, partition)
 
-    return store_batches(feed, path, store)
+    return store_batches(feed, path, store, gap_hours=gap_hours, partition_days=partition_days)

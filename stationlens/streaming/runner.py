@@ -28,15 +28,17 @@ def watch_text(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PE
 
 
 def store_batches(
-    stream: DataFrame, path: str, store: Callable[[DataFrame, Outputs], object], mode: str = "append"
+    stream: DataFrame, path: str, store: Callable[[DataFrame, Outputs], None], mode: str = "append", **settings: object
 ) -> DataStreamWriter:
     """Hand every batch to ``store`` and publish its changes exactly once.
 
     The batch's number is published with its changes, so a batch that Spark offers again after a stop is skipped.
+    A stream can only be resumed with the ``settings`` that it began with.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         with Outputs(batch.sparkSession, path) as outputs:
+            outputs.pin(**settings)
             if outputs.claim("stream", number):
                 store(batch, outputs)
             else:

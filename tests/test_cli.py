@@ -73,13 +73,15 @@ def raw(tmp_path_factory) -> Path:
     return folder
 
 
-def test_text_files_give_the_same_ranking_as_the_tables(spark, tmp_path, raw):
+def test_text_files_give_the_same_ranking_as_the_tables(spark, tmp_path, raw, capsys):
     tables = sample_folder("sf0.01")
     command = f"""
         seasonal-ranking {raw}/temperature_lines/*.csv --attributes {raw}/city_attributes --anchors {raw}/zone_anchors
-        --nations {tables}/known_nations.parquet --gazetteer {tables}/gazetteer.parquet --output {tmp_path}
+        --nations {tables}/known_nations.parquet --gazetteer {tables}/gazetteer.parquet --output {tmp_path} --print
     """
     assert main(command.split()) == 0
+    nations = [line.split("   Ranking")[0] for line in capsys.readouterr().out.splitlines() if "Ranking Year" in line]
+    assert len(nations) > 10 and nations == sorted(nations)
     assert_table(Outputs(spark, str(tmp_path)).read("ranking"), run_sql(tables, statement("seasonal_ranking")))
 
 

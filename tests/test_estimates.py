@@ -45,6 +45,15 @@ def test_frequent_pairs_are_found_among_more_pairs_than_the_sketch_holds(spark):
     assert all(abs(n - counts[pair]) <= 0.002 * len(pairs) for pair, n in found.items())
 
 
+def test_frequent_pairs_of_the_feed_are_within_their_error(spark, awkward_tables):
+    query = "SELECT city, description, count(*) FROM readings WHERE city IS NOT NULL AND description <> '' GROUP BY ALL"
+    counts = {row[:2]: row[2] for row in select(awkward_tables, query)}
+    found = {row[:2]: row[2] for row in rows(climate.approx_frequent_conditions(spark, awkward_tables))}
+    error = 0.002 * sum(counts.values())
+    assert {pair for pair, n in counts.items() if n >= 2 * error} <= set(found)
+    assert all(counts[pair] >= error and abs(n - counts[pair]) <= error for pair, n in found.items())
+
+
 def test_an_empty_feed_has_no_frequent_pairs(spark):
     assert_rows(estimates.frequent_conditions(frame(spark, "readings", [reading(None, None)]).repartition(3)), [])
 

@@ -101,6 +101,8 @@ def test_upserts_survive_any_order_replays_and_a_stop(spark, tmp_path):
     outputs = upsert(first, tied, later)
     assert_rows(outputs.read("readings"), [correction, later])
     assert_rows(outputs.read("quarantine"), [untimed])
+    with pytest.raises(ValueError, match="partition_days=1, not 7"):
+        feed.upsert_readings(frame(spark, "readings", [first]), str(tmp_path), partition_days=7)
 
 
 def test_a_retried_batch_adds_to_the_totals_once(spark, tmp_path):

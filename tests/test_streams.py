@@ -61,7 +61,7 @@ def test_a_copy_is_dropped_however_late_it_comes(deliver):
         assert_rows(outputs.read(route), expected)
 
 
-def test_a_late_row_can_complete_a_clear_spring(spark, deliver):
+def test_a_late_row_can_complete_a_clear_spring(spark, either_size, deliver):
     rule = ClearSkyRule("mist", min_readings=2, min_days=1, months=(3, 4))
     job = partial(monitors.track_clear_sky_cities, clock=clock(spark, "A"), rule=rule)
     march, april = reading("A", "2016-03-01"), reading("A", "2016-04-01")
