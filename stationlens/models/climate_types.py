@@ -11,8 +11,6 @@ from stationlens.operators.climate import city_temperatures, daily_means
 from stationlens.operators.numbering import number_rows
 from stationlens.sources.scratch import checkpoint
 
-_MONTHS = [f"month_{month}" for month in range(1, 13)]
-
 
 def fit_seasonal_curves(readings: DataFrame) -> DataFrame:
     """Fit ``level + a cos + b sin`` of the time of year to the daily means of each city seen in all twelve months.
@@ -42,32 +40,31 @@ def cluster_climates(readings: DataFrame, k: int = 4, max_steps: int = 50, toler
     that split. The steps end once one lowers the cost by less than the share ``tolerance``.
     """
     profiles = checkpoint(_monthly_profiles(readings))
+    months = [F.col("profile")[month] for month in range(12)]
+    n_cities, squares = profiles.agg(F.count("*"), F.sum(_squared_distance(F.lit([0.0] * 12)))).first()
     ordered = number_rows(profiles, [], [comparable("annual_mean"), F.col("city")], "place")
-    clustered = ordered.withColumn("cluster", ((F.col("place") - 1) * k / max(profiles.count(), 1)).cast("int"))
-    scatter = F.count("*") * sum(F.var_pop(month) for month in _MONTHS)
-    centre = F.array(*[comparable(F.avg(month)) for month in _MONTHS])
+    clustered = ordered.withColumn("cluster", ((F.col("place") - 1) * k / max(n_cities, 1)).cast("int"))
+
+    size, centre = F.count("*").alias("size"), F.array(*[comparable(F.avg(month)) for month in months]).alias("centre")
     cost = math.inf
-    for _ in range(max_steps):
-        clusters = clustered.groupBy("cluster").agg(scatter.alias("cost"), centre.alias("centre")).collect()
-        previous, cost = cost, sum(cluster.cost for cluster in clusters)
-        if not clusters or cost >= previous * (1 - tolerance):
+    for _ in range(max_steps if n_cities > k else 0):
+        clusters = sorted(clustered.groupBy("cluster").agg(size, centre).collect())
+        previous, cost = cost, squares - sum(cluster.size * math.hypot(*cluster.centre) ** 2 for cluster in clusters)
+        if previous - cost <= tolerance * abs(cost):
             break
-        clustered = profiles.withColumn("cluster", _nearest({row.cluster: row.centre for row in clusters}))
+        distances = F.transform(F.lit([cluster.centre for cluster in clusters]), _squared_distance)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        clustered = profiles.withColumn("cluster", nearest.cast("int"))
     return clustered.select("city", "annual_mean", "cluster")
 
 
 def _monthly_profiles(readings: DataFrame) -> DataFrame:
-    by_month = city_temperatures(readings).withColumn("month", F.month("observed_at")).groupBy("city")
-    profiles = by_month.pivot("month", list(range(1, 13))).avg("temperature").toDF("city", *_MONTHS).dropna()
-    return profiles.withColumn("annual_mean", sum(F.col(month) for month in _MONTHS) / len(_MONTHS))
-
+    months = city_temperatures(readings).groupBy("city", F.month("observed_at").alias("month"))
+    cities = months.agg(F.avg("temperature").alias("mean")).groupBy("city")
+    profile = F.sort_array(F.collect_list(F.struct("month", "mean"))).getField("mean")
+    return cities.agg(profile.alias("profile"), F.avg("mean").alias("annual_mean")).where(F.size("profile") == 12)
 
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    def squared_distance(centre: list[float]) -> Column:
-        return F.expr(" + ".join(f"pow({month} - {value!r}D, 2)" for month, value in zip(_MONTHS, centre)))
 
-    choices = [
-        F.struct(squared_distance(centre).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in centres.items()
-    ]
-    return F.array_min(F.array(*choices)).cluster
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

@@ -1,11 +1,12 @@
 """Approximate answers from summaries whose size does not grow with the readings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.functions.clock import hour_number
 from stationlens.functions.weather import has_city_and_time, has_description
 from stationlens.operators.climate import city_temperatures
+from stationlens.operators.numbering import first_rows
 from stationlens.sources.scratch import materialize
 
 # The sketches of all tasks are merged in two levels, so that no task has to merge them all.
@@ -80,8 +81,7 @@ def sampled_means(midday: DataFrame, size: int = 500, seed: int = 0) -> DataFram
     copies = messages.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
     earlier = F.aggregate(F.sequence(F.lit(1), F.col("copy") - 1), F.lit(0.0), lambda time, copy: time + wait(copy))
     timed = copies.withColumn("finish", wait(F.col("copy")) + F.when(F.col("copy") > 1, earlier).otherwise(0.0))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("finish", "reading_id"))
-    drawn = timed.withColumn("place", place).where(F.col("place") <= size).select(*group, "temperature")
+    drawn = first_rows(timed, group, ["finish", "reading_id"], size).select(*group, "temperature")
     tallies = drawn.unionByName(messages.select(*group, "copies"), allowMissingColumns=True)
     return tallies.groupBy(*group).agg(
         F.sum("copies").alias("n"), F.count("temperature").alias("n_sampled"), F.avg("temperature").alias("approx_mean")

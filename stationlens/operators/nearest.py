@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stationlens.operators.box_tree import LEAF_SIZE, BoxTree, per_location, to_matrix
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.numbering import number_rows
+from stationlens.operators.numbering import first_rows, number_rows
 from stationlens.rules import COMPARED_DECIMALS
 from stationlens.session import BROADCAST_TARGETS, GROUP_ROWS, limit
 from stationlens.sources.scratch import materialize
@@ -50,8 +50,7 @@ def nearest_others(points: DataFrame, key: str, k: int) -> DataFrame:
     points = points.select(key, "lat", "lon")
     found = nearest_join(points, points.toDF("neighbour", "lat", "lon"), [key], "neighbour", k + 1, COMPARED_DECIMALS)
     others = found.where(F.col("neighbour") != F.col(key))
-    rank = F.row_number().over(Window.partitionBy(key).orderBy("rank"))
-    return others.select(key, rank.alias("rank"), "neighbour", "distance").where(F.col("rank") <= k)
+    return first_rows(others, [key], ["rank"], k).select(key, "rank", "neighbour", "distance")
 
 
 @dataclass(frozen=True)
@@ -115,14 +114,14 @@ class NearestSearch:
         visits, copies = _in_slices(routed, tiled, self.key)
         found = visits.cogroup(copies).applyInArrow(search, unsearched.schema)
         distance = F.col("distance") if decimals is None else F.round("distance", decimals)
-        ranked = _first_rows(found, self.key, [distance, "_id"], k)
+        ranked = first_rows(found, self.key, [distance, "_id"], k)
         return materialize(ranked.unionByName(unsearched, allowMissingColumns=True))
 
     def _cut_into_tiles(self, targets: DataFrame) -> tuple[DataFrame, BoxTree]:
         """Give every target a ``_tile``. Tiles are the leaves of a tree over a sample, so they follow the density."""
         spark, dimensions = targets.sparkSession, self.dimensions
         # However many targets share a site, only the first k of them can win.
-        contenders = materialize(_first_rows(targets, ["_at"], ["_id"], self.k).drop("rank"))
+        contenders = materialize(first_rows(targets, ["_at"], ["_id"], self.k).drop("rank"))
         wanted = max(LEAF_SIZE, self.k) / limit(spark, GROUP_ROWS)
         share = min(wanted, limit(spark, BROADCAST_TARGETS) / contenders.count(), 1.0)
         outline = self._tree(contenders.sample(share, seed=0).toArrow())
@@ -138,7 +137,7 @@ class NearestSearch:
         return tiled, outline.widened(tile.to_numpy(), to_matrix(low, dimensions), to_matrix(high, dimensions))
 
 
-def _in_slices(routed: DataFrame, tiled: DataFrame, key: Sequence[str]) -> list:
+def _in_slices(routed: DataFrame, tiled: DataFrame, key: Sequence[str]) -> list[GroupedData]:
     """Group both sides by tile, sharing the points of a crowded tile among several copies of it."""
     n_slices = F.ceil(F.count("*") / limit(routed.sparkSession, GROUP_ROWS)).alias("_slices")
     # There is one row per tile, and there are fewer tiles than targets that may be broadcast.
@@ -148,12 +147,6 @@ def _in_slices(routed: DataFrame, tiled: DataFrame, key: Sequence[str]) -> list:
     return [side.drop("_slices").groupBy("_tile", "_slice") for side in (visits, copies)]
 
 
-def _first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """Spark applies a limit on a rank before the shuffle as well, so a large group never reaches one task."""
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
 def _share(spark: SparkSession, tree: BoxTree) -> Callable[[], BoxTree]:
     fields = spark.sparkContext.broadcast(tuple(tree))
     return lambda: BoxTree(*fields.value)

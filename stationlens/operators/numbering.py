@@ -9,6 +9,12 @@ from stationlens.operators.lookup import Lookup
 from stationlens.sources.scratch import checkpoint
 
 
+def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int = 1) -> DataFrame:
+    """Each group's first ``k`` rows, with their ``rank``. Spark applies the limit before the shuffle as well."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add ``row_number() OVER (PARTITION BY groups ORDER BY order)`` as a long. Group values must not be null.
 
