@@ -21,7 +21,7 @@ class SparseRows(NamedTuple):
 
 
 def fit_cumulative_link(
-    features: SparseRows, grades: np.ndarray, penalties: np.ndarray, ridge: float = 0.01
+    features: SparseRows, grades: np.ndarray, penalties: np.ndarray, ridge: float = 0.1
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights that all thresholds share, and the ascending thresholds between grades 0, 1, ...
 

@@ -66,9 +66,9 @@ def fit_severity(
     terms, purity = vocabulary["term"].to_numpy(), vocabulary["purity"].to_numpy()
     features, grades = _collect_features(sample, terms)
     if grades.max() == 1:
-        grades = _grade_flags(grades, features.times(purity >= 0.9))
+        grades = _grade_flags(grades, features.times(purity >= 0.5))
     # A term that clean documents use too has to prove itself against a higher penalty.
-    weights, thresholds = fit_cumulative_link(features, grades, penalties=0.1 + 4 * (1 - purity))
+    weights, thresholds = fit_cumulative_link(features, grades, penalties=1.1 - purity)
     return SeverityModel(terms[weights > 0], weights[weights > 0], tuple(thresholds.tolist()))
 
 
