@@ -41,7 +41,8 @@ class Bags:
 
     def elements(self) -> np.ndarray:
         """Each bag as a set, text after text: a shingle's second occurrence is another element than its first."""
-        return chain(np.repeat(self.shingles, self.counts), ranges(np.ones_like(self.counts), self.counts).view(np.uint64))
+        occurrences = ranges(np.ones_like(self.counts), self.counts)
+        return chain(np.repeat(self.shingles, self.counts), occurrences.view(np.uint64))
 
     def digests(self) -> np.ndarray:
         """128 bits per text, as two numbers, that are equal for equal bags."""

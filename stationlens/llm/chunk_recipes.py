@@ -53,8 +53,8 @@ def recipes(documents: DataFrame, sentences_per_chunk: int = 16, digest_bits: in
     """
     digest = F.shiftrightunsigned(F.xxhash64("chunk"), 64 - digest_bits).alias("digest")
     pieces = chunks(documents, sentences_per_chunk)
-    clashes = pieces.select("chunk").distinct().groupBy(digest).agg(F.count("*").alias("variants")).where("variants > 1")
-    checked = Lookup(clashes, "digest").attach(pieces.select("*", digest), "left")
+    digests = pieces.select("chunk").distinct().groupBy(digest).agg(F.count("*").alias("variants"))
+    checked = Lookup(digests.where("variants > 1"), "digest").attach(pieces.select("*", digest), "left")
     identifier = F.struct("place", "digest", F.when(F.col("variants") > 1, F.col("chunk")).alias("spelling"))
     return checked.groupBy("key", "text_sha256").agg(
         F.sort_array(F.collect_set(identifier)).alias("recipe"), F.count_if(F.col("place") == 0).alias("copies")

@@ -48,8 +48,8 @@ def train_language_model(documents: DataFrame, merges: int = 4, hash_bits: int =
     """
     spark = documents.sparkSession
     texts = documents.select(utf8_text())
-    counts = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = materialize(counts)
+    counts = texts.mapInArrow(_count_words, "word binary, count long")
+    counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     symbols = Symbols(_commonest(counts, N_COMMON_WORDS)["word"].to_pylist())
     tokens, distinct = _symbol_counts(counts, symbols)
     tokens[END] = n_texts = documents.count()
@@ -76,7 +76,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, broadcast_words:
     """
     head = _commonest(model.counts, broadcast_words).combine_chunks()
     shared = documents.sparkSession.sparkContext.broadcast((head, model.weights))
-    symbols, masses, n_texts = model.symbols, model.masses, model.n_texts
+    symbols, masses, end_log = model.symbols, model.masses, math.log10(model.n_texts + SMOOTHING)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, weights = shared.value
@@ -91,7 +91,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, broadcast_words:
             yield pa.record_batch({
                 "doc_id": block["doc_id"],
                 "n_words": words.counts,
-                "log_counts": np.bincount(words.owners, head_logs[places], len(block)) + math.log10(n_texts + SMOOTHING),
+                "log_counts": np.bincount(words.owners, head_logs[places], len(block)) + end_log,
                 "log_shares": network.log_shares(words) / math.log(10),
                 "rare": list_array(strings.take(rare), np.searchsorted(rare, words.bounds)),
             })
@@ -109,7 +109,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, broadcast_words:
     return joined.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        (F.col("n_head") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
+        (F.col("n_head") + F.coalesce("n_rare", F.lit(0)) + int(model.n_texts > 0)).alias("n_known"),
         (log_counts - n_tokens * math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))).alias("base_score"),
         (log_counts + F.col("log_shares")).alias("score"),
     )
@@ -153,8 +153,8 @@ def _averaged_steps(texts: DataFrame, symbols: Symbols, masses: np.ndarray, weig
         network = MaxEnt(symbols, masses, own)
         n_tokens = sum(network.learn(Words(block["text"].to_pylist(), LOWER_CASE)) for block in text_blocks(batches))
         if n_tokens:
-            slices = [part.tobytes() for part in np.array_split(own.ravel(), _WEIGHT_SLICES)]
-            yield pa.record_batch({"slice": range(len(slices)), "n_tokens": [n_tokens] * len(slices), "weights": slices})
+            for number, part in enumerate(np.array_split(own.ravel(), _WEIGHT_SLICES)):
+                yield pa.record_batch({"slice": [number], "n_tokens": [n_tokens], "weights": [part.tobytes()]})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n_tokens = 0.0, 0
@@ -166,4 +166,5 @@ def _averaged_steps(texts: DataFrame, symbols: Symbols, masses: np.ndarray, weig
     learned = texts.mapInArrow(learn, "slice long, n_tokens long, weights binary")
     slices = sorted(learned.groupBy("slice").applyInArrow(average, "slice long, weights binary").collect())
     shared.destroy()
-    return np.frombuffer(b"".join(row.weights for row in slices), np.float32).reshape(weights.shape) if slices else weights
+    averaged = np.frombuffer(b"".join(row.weights for row in slices), np.float32)
+    return averaged.reshape(weights.shape) if slices else weights

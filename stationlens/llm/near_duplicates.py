@@ -107,8 +107,8 @@ def near_duplicate_classes(
 
     rooted = bags.join(links, "node", "left").select("bag", "first", "copies", F.coalesce("root", "node").alias("root"))
     rooted = materialize(rooted)
-    classes = materialize(rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size")))
-    return signed.join(rooted.select("bag", "root").join(classes, "root"), "bag").select(
+    classes = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
+    return signed.join(rooted.select("bag", "root").join(materialize(classes), "root"), "bag").select(
         "doc_id",
         F.col("keeper.key.doc_id").alias("class_id"),
         "class_size",
@@ -130,7 +130,7 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with the ``root`` of its component."""
-    edges = materialize(links.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")).distinct())
+    edges = materialize(links.where("node <> root").selectExpr("node AS a", "root AS b").distinct())
     n_blocks = max(math.ceil(edges.count() / _EDGES_PER_TASK), 1)
     trees = connected_components(edges.withColumn("block", F.pmod(F.xxhash64("a"), F.lit(n_blocks))))
     return trees.union(trees.select(F.col("root").alias("node"), "root").distinct())

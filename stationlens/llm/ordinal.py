@@ -52,7 +52,8 @@ def loss_gradient(
     scores = features.times(weights)
     below, above = _sigmoid(edges[grades] - scores), _sigmoid(scores - edges[grades + 1])
     narrowness = (1 / np.expm1(np.diff(edges)))[grades]
-    by_edge = np.bincount(grades, below + narrowness, len(edges)) - np.bincount(grades + 1, above + narrowness, len(edges))
+    by_edge = np.bincount(grades, below + narrowness, len(edges))
+    by_edge -= np.bincount(grades + 1, above + narrowness, len(edges))
     return np.bincount(features.column, features.value * (above - below)[features.row], len(weights)), by_edge[1:-1]
 
 

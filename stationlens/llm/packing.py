@@ -76,9 +76,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """A row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
-    parts = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("p"))
-    ids = F.aggregate("p.ids", F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
-    return parts.select("sequence_id", ids, F.col("p.doc_id").alias("doc_ids"), F.col("p.offset").alias("offsets"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(in_order.ids, F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
+    return pieces.groupBy("sequence_id").agg(ids, in_order.doc_id.alias("doc_ids"), in_order.offset.alias("offsets"))
 
 
 def _pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity: int) -> DataFrame:

@@ -41,8 +41,8 @@ def lm_scoring(spark: SparkSession, tables: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
     model = train_language_model(documents.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = score_documents(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(documents, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def source_mixing(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,10 +51,13 @@ def source_mixing(spark: SparkSession, tables: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def token_output(spark: SparkSession, tables: str, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_output(
+    spark: SparkSession, tables: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and return each document's place and checksum as read back from them."""
     output = output or new_folder(spark, "tokens")
-    write_token_files(read_table(spark, tables, "documents"), output, _tokenizer("byte_bpe_50k", tokenizer_dir), end_id=2)
+    documents = read_table(spark, tables, "documents")
+    write_token_files(documents, output, _tokenizer("byte_bpe_50k", tokenizer_dir), end_id=2)
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -23,6 +23,8 @@ _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # First bytes of UTF-8 characters that are surely not spacing. Unicode's spaces begin with C2, E1, E2 or E3.
 _VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _STOPS = b".,;:!?"
+# Settings with which a special token looks at the text around it.
+_CONTEXT_RULES = ("lstrip", "rstrip", "single_word")
 _PROBE = f"It's  two\tWords, 3.50 or 12; \n\n isn't it?! (e\u0301 \u0301x)\u00a0 \u4e16\u754c\r\nend. {_LETTERS} a\nb "
 
 
@@ -65,7 +67,7 @@ class Encoder:
         self._visible = _byte_set(_VISIBLE.translate(None, bytes(token[0] for token in added)))
         self.cuts_texts = (
             "ByteLevel" in json.dumps(settings["pre_tokenizer"])
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+            and not any(token[rule] for token in settings["added_tokens"] for rule in _CONTEXT_RULES)
             and not set(b"".join(added)) & set(_STOPS + string.whitespace.encode())
         )
         if self.cuts_texts:
@@ -81,7 +83,8 @@ class Encoder:
         pieces = binary_array(joined, cuts).dictionary_encode()
         ids = self._recall(pieces.dictionary).take(pieces.indices)
         _, piece_starts, data = ids.buffers()
-        bounds = np.frombuffer(piece_starts, np.int32, len(cuts))[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
+        first_pieces = np.searchsorted(cuts, text_starts)
+        bounds = np.frombuffer(piece_starts, np.int32, len(cuts))[first_pieces] // ID_TYPE.itemsize
         return np.frombuffer(data or b"", ID_TYPE, bounds[-1]), bounds.astype(np.int64)
 
     def _cuts(self, joined: bytes, text_starts: np.ndarray) -> np.ndarray:
@@ -126,8 +129,8 @@ class Encoder:
     def _spell(self, letter: str) -> str:
         """A letter as the tokenizer's model sees it."""
         normalizer = self._tokenizer.normalizer
-        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
-        return "".join(part for part, _ in parts)
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
 
 def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

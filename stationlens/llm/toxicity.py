@@ -38,7 +38,8 @@ class SeverityModel:
         @F.arrow_udf("double")
         def weigh(texts: pa.Array) -> pa.Array:
             blocks = text_blocks([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([[], *(_features(block, self.terms).times(self.weights) for block in blocks)]))
+            scores = [_features(block, self.terms).times(self.weights) for block in blocks]
+            return pa.array(np.concatenate([[], *scores]))
 
         return weigh(utf8_text())
 
@@ -56,7 +57,8 @@ def fit_severity(
     examples the model finds everything clean.
     """
     graded = labels.select(doc_id(), F.col("grade").cast("int")).where("doc_id IS NOT NULL AND grade >= 0")
-    chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    chosen = highest.orderBy(F.xxhash64("doc_id")).limit(sample_size)
     sample = documents.select(doc_id(), utf8_text()).join(F.broadcast(chosen), "doc_id")
     n_clean, n_toxic = sample.agg(F.count_if(F.col("grade") == 0), F.count_if(F.col("grade") > 0)).first()
     if not n_clean or not n_toxic:
@@ -97,10 +99,12 @@ def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
 def _term_counts(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct term of each text, the text's number and how often it has the term, in order of terms."""
     texts = (text.decode(errors="replace").lower() for text in block["text"].to_pylist())
-    words = Words([(text if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text)).encode() for text in texts], NO_PUNCTUATION)
+    texts = (text if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text) for text in texts)
+    words = Words([text.encode() for text in texts], NO_PUNCTUATION)
     long = np.flatnonzero(words.lengths >= _STEM_BYTES)
     hashes = np.concatenate([words.hashes(), mix(words.packed(words.starts[long], _STEM_BYTES))]).view(np.int64)
-    uses, counts = np.unique(hashes & ~_ROW_MASK | np.concatenate([words.owners, words.owners[long]]), return_counts=True)
+    rows = np.concatenate([words.owners, words.owners[long]])
+    uses, counts = np.unique(hashes & ~_ROW_MASK | rows, return_counts=True)
     return uses & ~_ROW_MASK, uses & _ROW_MASK, counts
 
 

@@ -77,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], vocabulary: UrlVocabu
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_extract(url, _HOST_AND_PATH, 2)
-    matched = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"), url.alias("url")).mapInArrow(
+    parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"), url.alias("url"))
+    matched = parts.mapInArrow(
         match,
         "page_id long, host string, path string, rule string, verdict string, "
         "strict_hits long, soft_hits long, soft_weight double",

@@ -122,7 +122,8 @@ def _best(query_ids: np.ndarray, queries: _Vertical, ids: np.ndarray, vectors: _
         end = start + min(max(start, _FIRST_STRIP), _WIDEST_STRIP)
         rows, columns, scores = _survivors(queries, vectors[start:end], to_beat)
         others = query_ids[rows] != ids[start + columns]
-        rows, columns, scores = (np.concatenate([old, new[others]]) for old, new in zip(best, (rows, start + columns, scores)))
+        challengers = rows[others], start + columns[others], scores[others]
+        rows, columns, scores = map(np.concatenate, zip(best, challengers))
         order = np.argsort(-scores, kind="stable")
         order = order[np.argsort(rows[order], kind="stable")]
         counts = np.bincount(rows, minlength=len(query_ids))
@@ -132,7 +133,7 @@ def _best(query_ids: np.ndarray, queries: _Vertical, ids: np.ndarray, vectors: _
     return best
 
 
-def _survivors(queries: _Vertical, vectors: _Vertical, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _survivors(queries: _Vertical, vectors: _Vertical, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
     """Query, candidate and exact score of the pairs that score more than their query's ``to_beat``."""
     steps = zip(queries.blocks, vectors.blocks, queries.rest, vectors.rest)
     columns, scores = np.arange(vectors.rest.shape[1]), 0

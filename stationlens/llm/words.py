@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 import xxhash
 
 _SPACING = b"\t\n\v\f\r"
-_UPPER, _LOWER, _PUNCTUATION = (s.encode() for s in (string.ascii_uppercase, string.ascii_lowercase, string.punctuation))
+_CAPITALS = string.ascii_uppercase.encode()
+_PUNCTUATION = string.punctuation.encode()
 
 # Ways to spell the words, as byte translations that turn every separator into a space.
 UNCHANGED = bytes.maketrans(_SPACING, b" " * len(_SPACING))
-LOWER_CASE = UNCHANGED.translate(bytes.maketrans(_UPPER, _LOWER))
+LOWER_CASE = UNCHANGED.translate(bytes.maketrans(_CAPITALS, _CAPITALS.lower()))
 NO_PUNCTUATION = UNCHANGED.translate(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)))
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

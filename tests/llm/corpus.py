@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, sample_folder
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "size", "count", "order", "start", "length", "score", "copies", "group", "node", "_range", "a.b")
+CLASHING = "key row size count order start length score copies group node _range a.b".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
@@ -28,8 +28,9 @@ def odd_rows(first_id: int = 10**12) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, repeated rows, one id with two texts, and rows without an id."""
     texts = [None, "", " \t\r\n", "Größe\u00a0世界 \x1c 😀\vÉtÉ\x00", "x" * 70_000, prose(-1, 30_000), "tie", "tie"]
     repeated = (first_id - 1, prose(-2, 70))
-    others = [(first_id - 2, prose(-3, 60)), (first_id - 2, prose(-4, 60)), (None, prose(-5, 55)), (None, None), (-7, "tie")]
-    return [*enumerate(texts, first_id), repeated, repeated, *others]
+    namesakes = [(first_id - 2, prose(-3, 60)), (first_id - 2, prose(-4, 60))]
+    nameless = [(None, prose(-5, 55)), (None, None)]
+    return [*enumerate(texts, first_id), repeated, repeated, *namesakes, *nameless, (-7, "tie")]
 
 
 def documents(spark: SparkSession, data: Sequence[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:

@@ -67,11 +67,13 @@ def test_the_factored_softmax_sums_to_one():
     weights = chance.normal(size=untrained(8).shape).astype(np.float32)
     network = MaxEnt(None, chance.uniform(1, 100, N_SYMBOLS), weights)
     sequence = np.column_stack([np.tile([7, 300, 999], (N_SYMBOLS, 1)), np.arange(N_SYMBOLS)]).ravel()
-    assert np.exp(network.log_probabilities(sequence, np.arange(3, len(sequence), 4))).sum() == pytest.approx(1, abs=1e-5)
+    logs = network.log_probabilities(sequence, np.arange(3, len(sequence), 4))
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_words_split_at_ascii_spacing_only():
-    texts = [(text or "").encode() for _, text in odd_rows()] + [b"abcdefgh" * n + end for n in range(6) for end in (b"", b"!")]
+    texts = [(text or "").encode() for _, text in odd_rows()]
+    texts += [b"abcdefgh" * n + end for n in range(6) for end in (b"", b"!")]
     words, expected = Words(texts), [word for text in texts for word in text.split()]
     assert words.strings().to_pylist() == expected and list(words.counts) == [len(text.split()) for text in texts]
     assert len(set(zip(expected, words.hashes()))) == len(set(expected)) == len(set(words.hashes()))

@@ -47,7 +47,12 @@ def edited(text, n_edits, chance):
 
 @pytest.mark.parametrize(
     "first, second",
-    [("a b c d", "c d e"), ("a " * 3, "a " * 7), ("a " * 100 + "b", "a " * 37 + "b " * 5), (prose(1, 900, 40), prose(2, 500, 40))],
+    [
+        ("a b c d", "c d e"),
+        ("a " * 3, "a " * 7),
+        ("a " * 100 + "b", "a " * 37 + "b " * 5),
+        (prose(1, 900, 40), prose(2, 500, 40)),
+    ],
     ids=["sets", "one word", "heavy word", "many counts"],
 )
 def test_signatures_estimate_weighted_jaccard_without_bias(first, second):

@@ -52,7 +52,8 @@ def test_pieces_restore_the_documents_and_fill_sequences_without_gaps(spark):
     for row in result:
         assert 4 * row.offset == len(sequences[row.sequence_id])
         sequences[row.sequence_id] += row.ids
-    assert sorted(len(ids) // 4 for ids in sequences.values()) == best_fit_one_by_one([r.length for r in result], capacity)
+    fills = sorted(len(ids) // 4 for ids in sequences.values())
+    assert fills == best_fit_one_by_one([row.length for row in result], capacity)
     assert {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()} == sequences
 
 

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, tables):
         after[name] = Counter(row[:3] for row in docs.collect())
 
     assert after["toxicity"] == Counter(DATA) - Counter(TOXIC)
-    assert sorted(text or "" for _, text, _ in after["exact_dedup"].elements()) == sorted({t or "" for _, t, _ in after["toxicity"]})
+    distinct_texts = sorted({text or "" for _, text, _ in after["toxicity"]})
+    assert sorted(text or "" for _, text, _ in after["exact_dedup"].elements()) == distinct_texts
     assert COPIES[0] in after["exact_dedup"] and CLEAN[0] not in after["exact_dedup"]
     blank = [row for row in DATA if row[1] and row[1].isspace()]
     assert after["near_dedup"] == after["exact_dedup"] - Counter(COPIES[1:] + blank)

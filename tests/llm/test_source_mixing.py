@@ -38,7 +38,8 @@ def test_sources_come_within_a_document_of_their_targets(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = training_mix(documents(spark, data, SCHEMA)).collect()
 
-    assert Counter((r.doc_id, r.size, r.source) for r in result) == Counter((n, len(words_of(t)), s) for n, t, s in data)
+    expected = Counter((doc_id, len(words_of(text)), source) for doc_id, text, source in data)
+    assert Counter((row.doc_id, row.size, row.source) for row in result) == expected
     by_source = defaultdict(list)
     for row in result:
         by_source[row.source].append(row)

@@ -16,7 +16,8 @@ from stationlens.llm.tokenizing import Encoder
 from tests import support
 from tests.llm.corpus import documents, odd_rows, prose, sample, tokenizer_file
 
-FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,!?;:'-<1aZéßÉ×İΣ\u0301世😀", "'s", "'LL", "word", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,!?;:'-<1aZéßÉ×İΣ\u0301世😀"]
+FRAGMENTS += ["'s", "'LL", "word", "<|endoftext|>"]
 
 
 @cache
@@ -62,7 +63,8 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
     (tmp_path / "part-000000-lost.tokens").write_bytes(b"cut off" * 9)
     result = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
 
-    assert [row[:3] for row in result] == list(zip([n for n, _ in ordered], accumulate(map(len, ids), initial=0), map(len, ids)))
+    starts = accumulate(map(len, ids), initial=0)
+    assert [row[:3] for row in result] == list(zip([doc_id for doc_id, _ in ordered], starts, map(len, ids)))
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in result] == ids
     assert TokenFile(pa.memory_map(str(first)))[100].tolist() == ids[100]
     with pytest.raises(ValueError, match="not a complete"):

@@ -20,22 +20,27 @@ def test_the_regression_recovers_known_weights_and_thresholds():
     matrix, weights, thresholds = chance.random((20_000, 4)) < 0.3, np.array([0, 0.5, 1.5, 3]), np.array([0.5, 2, 4])
     grades = np.searchsorted(thresholds, matrix @ weights + chance.logistic(size=len(matrix)))
     features = SparseRows(len(matrix), *np.nonzero(matrix), np.ones(matrix.sum()))
-    assert np.concatenate(fit_cumulative_link(features, grades, np.zeros(4))) == pytest.approx([*weights, *thresholds], abs=0.1)
+    fitted = np.concatenate(fit_cumulative_link(features, grades, np.zeros(4)))
+    assert fitted == pytest.approx([*weights, *thresholds], abs=0.1)
 
 
 def test_grades_follow_severity_anywhere_in_a_text(spark):
     grades = random.Random(0).choices(range(4), (7, 1, 1, 1), k=600)
     training = [(n, f"{prose(n, 30)} {INSULTS[grade]}") for n, grade in enumerate(grades)] + odd_rows()
-    labels = frame(spark, LABELS, [*enumerate(grades), (None, 3), (0, None), (1, 0), (10**12, 0), (10**12 - 1, 0), (-99, 1)])
-    data = [(grade, f"{prose(-grade, 20_000)} “{insult.upper()}!”") for grade, insult in enumerate(INSULTS)] + odd_rows()
+    odd_labels = [(None, 3), (0, None), (1, 0), (10**12, 0), (10**12 - 1, 0), (-99, 1)]
+    labels = frame(spark, LABELS, [*enumerate(grades), *odd_labels])
+    data = [(grade, f"{prose(-grade, 20_000)} “{insult.upper()}!”") for grade, insult in enumerate(INSULTS)]
+    data += odd_rows()
     model, table = fit_severity(documents(spark, training), labels), documents(spark, data)
 
     result = grade_documents(table, model).collect()
 
-    assert Counter((row.doc_id, row.grade) for row in result) == Counter((n, n if n in range(4) else 0) for n, _ in data)
+    expected = Counter((doc_id, doc_id if doc_id in range(4) else 0) for doc_id, _ in data)
+    assert Counter((row.doc_id, row.grade) for row in result) == expected
     assert all(abs(row.expected_severity - row.grade) < 0.3 and row.toxic == (row.grade > 0) for row in result)
     kept = without_toxic(table, model)
-    assert kept.columns == table.columns and Counter(row[:2] for row in kept.collect()) == Counter(data[:1] + odd_rows())
+    assert kept.columns == table.columns
+    assert Counter(row[:2] for row in kept.collect()) == Counter(data[:1] + odd_rows())
 
 
 def test_held_out_accuracy_from_flags(spark):

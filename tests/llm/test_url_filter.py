@@ -43,7 +43,8 @@ def test_own_and_empty_vocabularies(spark):
 
 def test_every_sample_page_is_judged(spark):
     result = url_filter(spark, sample_folder("sf0.01")).collect()
-    assert {row.page_id: row.host for row in result} == {p["page_id"]: p["url"].split("/")[2] for p in sample("pages", "sf0.01")}
+    hosts = {page["page_id"]: page["url"].split("/")[2] for page in sample("pages", "sf0.01")}
+    assert {row.page_id: row.host for row in result} == hosts
 
 
 def test_empty_table(spark):

@@ -7,7 +7,8 @@ from stationlens.llm.vector_search import quantize, top_inner_products
 
 
 def table(spark, vectors):
-    return spark.createDataFrame([(*row, "other", "other") for row in vectors], "vec_id long, vector array<long>, row string, score string")
+    columns = "vec_id long, vector array<long>, row string, score string"
+    return spark.createDataFrame([(*row, "other", "other") for row in vectors], columns)
 
 
 def brute_force(queries, candidates, k):
