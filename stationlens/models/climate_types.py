@@ -33,7 +33,7 @@ def fit_seasonal_curves(readings: DataFrame) -> DataFrame:
     return curves.where("n_months = 12").drop("n_months")
 
 
-def cluster_climates(readings: DataFrame, k: int = 4, max_steps: int = 50, tolerance: float = 1e-3) -> DataFrame:
+def cluster_climates(readings: DataFrame, k: int = 4, tolerance: float = 1e-3) -> DataFrame:
     """Group the cities seen in all twelve months by k-means on their monthly means.
 
     The start is ``k`` equal groups from coldest to warmest, so the result needs no seed and can only improve on
@@ -47,7 +47,7 @@ def cluster_climates(readings: DataFrame, k: int = 4, max_steps: int = 50, toler
 
     size, centre = F.count("*").alias("size"), F.array(*[comparable(F.avg(month)) for month in months]).alias("centre")
     cost = math.inf
-    for _ in range(max_steps if n_cities > k else 0):
+    while n_cities > k:
         clusters = sorted(clustered.groupBy("cluster").agg(size, centre).collect())
         previous, cost = cost, squares - sum(cluster.size * math.hypot(*cluster.centre) ** 2 for cluster in clusters)
         if previous - cost <= tolerance * abs(cost):

@@ -85,7 +85,7 @@ class BoxTree(NamedTuple):
             distances = _length(self.sites[leaf] - batch[point, None])
             pair, slot = np.nonzero(~np.isnan(distances))
             point, target, distance = point[pair] + start, self.ids[leaf[pair], slot], distances[pair, slot]
-            order = np.lexsort((target, distance if decimals is None else distance.round(decimals), point))
+            order = np.lexsort((target, compared(distance, decimals), point))
             best = order[np.arange(len(order)) - np.searchsorted(point, point) < self.k]
             found.append((point[best], target[best], distance[best]))
         return tuple(np.concatenate(part) for part in zip(*found))
@@ -94,6 +94,11 @@ class BoxTree(NamedTuple):
         return _length(points - np.clip(points, self.low.take(node, axis=0), self.high.take(node, axis=0)))
 
 
+def compared(distances: np.ndarray, decimals: int | None) -> np.ndarray:
+    """What distances are ordered by: themselves, or their units of the last decimal, rounded half up."""
+    return distances if decimals is None else np.floor(distances * 10.0**decimals + 0.5)
+
+
 def to_matrix(locations: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The non-null coordinate lists as the rows of a matrix."""
     lists = locations.combine_chunks() if isinstance(locations, pa.ChunkedArray) else locations

@@ -1,8 +1,6 @@
 """Joining a long table to a keyed one of unknown size, when a single key may hold much of the long table."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationlens.session import BROADCAST_BYTES, limit, shuffle_tasks
@@ -10,7 +8,8 @@ from stationlens.sources.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
 _HOT_KEY_SAMPLE = 0.01
-_STREAM_SALTS = 16
+# Up to this much of the keyed table per task is hashed. Beyond it, both sides are sorted, which can spill.
+_HASHED_BYTES_PER_TASK = 128 << 20
 
 
 class Lookup:
@@ -21,34 +20,34 @@ class Lookup:
         size = Observation()
         self.rows = checkpoint(rows.observe(size, F.sum(row_bytes).alias("bytes")))
         self.keys = list(keys)
-        n_bytes = size.get["bytes"] or 0
-        self.is_empty = n_bytes == 0
-        self.fits_broadcast = n_bytes <= limit(rows.sparkSession, BROADCAST_BYTES)
+        self._n_bytes = size.get["bytes"] or 0
+        self.is_empty = self._n_bytes == 0
+        self.fits_broadcast = self._n_bytes <= limit(rows.sparkSession, BROADCAST_BYTES)
+
+    def attach(self, facts: DataFrame, how: str = "inner", n_facts: Column | None = None) -> DataFrame:
+        """Join without moving ``facts`` if this table fits a broadcast, else by a shuffle that splits hot keys.
 
-    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join without moving ``facts`` if this table fits a broadcast, else by a shuffle that splits hot keys."""
+        Hot keys are found in a sample of the facts' keys, unless ``n_facts`` tells from this table's own columns how
+        many facts each key has. Either affects only the balance of the tasks.
+        """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        with_salts = _salt_every_key if facts.isStreaming else self._hot_key_salts(facts)
-        # The partition id parts even identical rows, and a retried task gives every row the same salt again.
-        left = with_salts(facts).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
-        right = with_salts(self.rows).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        return left.join(right.drop("_salts").hint("merge"), [*self.keys, "_salt"], how).drop("_salts", "_salt")
-
-    def _hot_key_salts(self, facts: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """Give a key a salt for every task that its facts could fill. The sample affects balance, never results."""
-        key = F.xxhash64(*self.keys)
-        counts = checkpoint(facts.select(key.alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count())
-        tasks = F.col("count") * shuffle_tasks(facts.sparkSession) / counts.agg(F.sum("count")).scalar()
-        hot = checkpoint(counts.select("_key", F.ceil(tasks).cast("int").alias("_salts")).where("_salts > 1"))
-
-        def with_salts(rows: DataFrame) -> DataFrame:
-            # There are fewer keys with more than one task's share than there are tasks, which bounds this broadcast.
-            return rows.withColumn("_key", key).join(F.broadcast(hot), "_key", "left").fillna(1, "_salts").drop("_key")
-
-        return with_salts
-
-
-def _salt_every_key(rows: DataFrame) -> DataFrame:
-    """A stream cannot be sampled in advance, so any of its keys may be hot."""
-    return rows.withColumn("_salts", F.lit(_STREAM_SALTS))
+        # Equal values of different types hash differently, so both sides take the type in which they are compared.
+        common = facts.select(*self.keys).union(self.rows.select(*self.keys)).schema
+        key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common]).alias("_key")
+        if n_facts is None:
+            counts = checkpoint(facts.select(key).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("_key").count())
+        else:
+            counts = self.rows.groupBy(key).agg(F.sum(n_facts).alias("count"))
+        n_tasks = shuffle_tasks(facts.sparkSession)
+        salts = F.ceil(F.col("count") * n_tasks / counts.agg(F.sum("count")).scalar()).cast("int").alias("_salts")
+        # There are fewer keys with more than one task's share than there are tasks, which bounds this broadcast.
+        hot = F.broadcast(checkpoint(counts.select("_key", salts).where("_salts > 1")))
+        sides = facts, self.rows
+        left, right = (side.select("*", key).join(hot, "_key", "left").fillna(1, "_salts") for side in sides)
+
+        # The partition id parts even identical rows, and every salt of a key finds the same rows on the other side.
+        left = left.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_key", "_salts")
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_key", "_salts")
+        strategy = "shuffle_hash" if self._n_bytes <= n_tasks * _HASHED_BYTES_PER_TASK else "merge"
+        return left.join(right.hint(strategy), [*self.keys, "_salt"], how).drop("_salt")

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from stationlens.operators.box_tree import LEAF_SIZE, BoxTree, per_location, to_matrix
+from stationlens.operators.box_tree import LEAF_SIZE, BoxTree, compared, per_location, to_matrix
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import first_rows, number_rows
 from stationlens.rules import COMPARED_DECIMALS
 from stationlens.session import BROADCAST_TARGETS, GROUP_ROWS, limit
 from stationlens.sources.scratch import materialize
 
+_CELL = ("_tile", "_slice", "_part")
+
 
 def nearest_join(
     points: DataFrame,
@@ -73,9 +75,11 @@ class NearestSearch:
         some = sites.limit(most + 1).toArrow()
         few = len(some) <= most
         found = self._in_place(points, self._tree(some)) if few else self._in_tiles(points, sites)
-        if details.columns != ["_id"]:
-            found = found.join(details, "_id", "left") if few else Lookup(details, "_id").attach(found, "left")
-        return found.drop("_id")
+        if details.columns == ["_id"]:
+            return found.drop("_id")
+        if few:
+            return found.join(F.broadcast(details), "_id", "left").drop("_id")
+        return Lookup(details, "_id").attach(found, "left").drop("_id")
 
     def _tree(self, targets: pa.Table) -> BoxTree:
         return BoxTree.build(to_matrix(targets["_at"], self.dimensions), targets["_id"].to_numpy(), self.k)
@@ -104,18 +108,17 @@ class NearestSearch:
         def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             local = BoxTree.build(to_matrix(residents["_at"], dimensions), residents["_id"].to_numpy(), k)
             point, target, distance = local.nearest(to_matrix(visitors["_at"], dimensions), decimals)
-            matched = visitors.drop_columns(["_at", "_tile", "_slice"]).take(point)
-            return matched.append_column("_id", [target]).append_column("distance", [distance])
+            matched = visitors.drop_columns(["_at", *_CELL]).take(point).append_column("_id", [target])
+            return matched.append_column("distance", [distance]).append_column("_order", [compared(distance, decimals)])
 
         routed = materialize(points.withColumn("_tile", F.explode_outer(tiles_in_reach("_at"))))
         unsearched = routed.where("_tile IS NULL").selectExpr(
-            "* EXCEPT (_at, _tile)", "CAST(NULL AS long) AS _id", "CAST(NULL AS double) AS distance"
+            "* EXCEPT (_at, _tile)", "bigint(NULL) AS _id", "double(NULL) AS distance", "double(NULL) AS _order"
         )
-        visits, copies = _in_slices(routed, tiled, self.key)
+        visits, copies = _in_cells(routed, tiled, self.key)
         found = visits.cogroup(copies).applyInArrow(search, unsearched.schema)
-        distance = F.col("distance") if decimals is None else F.round("distance", decimals)
-        ranked = first_rows(found, self.key, [distance, "_id"], k)
-        return materialize(ranked.unionByName(unsearched, allowMissingColumns=True))
+        ranked = first_rows(found, self.key, ["_order", "_id"], k)
+        return materialize(ranked.unionByName(unsearched, allowMissingColumns=True).drop("_order"))
 
     def _cut_into_tiles(self, targets: DataFrame) -> tuple[DataFrame, BoxTree]:
         """Give every target a ``_tile``. Tiles are the leaves of a tree over a sample, so they follow the density."""
@@ -137,14 +140,19 @@ class NearestSearch:
         return tiled, outline.widened(tile.to_numpy(), to_matrix(low, dimensions), to_matrix(high, dimensions))
 
 
-def _in_slices(routed: DataFrame, tiled: DataFrame, key: Sequence[str]) -> list[GroupedData]:
-    """Group both sides by tile, sharing the points of a crowded tile among several copies of it."""
-    n_slices = F.ceil(F.count("*") / limit(routed.sparkSession, GROUP_ROWS)).alias("_slices")
+def _in_cells(routed: DataFrame, tiled: DataFrame, key: Sequence[str]) -> list[GroupedData]:
+    """Group both sides by tile. Too many points in one are cut into slices, and too many targets into parts."""
+    group_rows = limit(routed.sparkSession, GROUP_ROWS)
+    slices = routed.groupBy("_tile").agg(F.ceil(F.count("*") / group_rows).alias("_slice"))
+    parts = tiled.groupBy("_tile").agg(F.ceil(F.count("*") / (2 * group_rows)).alias("_part"))
     # There is one row per tile, and there are fewer tiles than targets that may be broadcast.
-    slices = F.broadcast(materialize(routed.groupBy("_tile").agg(n_slices)))
-    visits = routed.join(slices, "_tile").withColumn("_slice", F.pmod(F.xxhash64(*key), F.col("_slices")))
-    copies = tiled.join(slices, "_tile").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return [side.drop("_slices").groupBy("_tile", "_slice") for side in (visits, copies)]
+    counts = F.broadcast(materialize(slices.join(parts, "_tile")))
+
+    def deal(side: DataFrame, by: Sequence[str], one_of: str, all_of: str) -> GroupedData:
+        dealt = side.join(counts, "_tile").withColumn(one_of, F.pmod(F.xxhash64(*by), F.col(one_of)))
+        return dealt.withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1))).groupBy(*_CELL)
+
+    return [deal(routed, key, "_slice", "_part"), deal(tiled, ["_id"], "_part", "_slice")]
 
 
 def _share(spark: SparkSession, tree: BoxTree) -> Callable[[], BoxTree]:

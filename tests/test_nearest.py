@@ -12,6 +12,8 @@ from stationlens.operators.agglomerations import agglomerations
 from stationlens.operators.box_tree import BoxTree
 from stationlens.operators.components import connected_components
 from stationlens.operators.nearest import nearest_join, nearest_others
+from stationlens.session import BROADCAST_TARGETS
+from tests import support
 from tests.support import assert_rows, frame
 
 CITIES = "city string, lat double, lon double"
@@ -70,6 +72,14 @@ def test_distance_does_not_wrap_and_the_first_target_wins_a_tie(spark):
     assert_rows(nearest_join(cities, targets, ["city"], "id").select("city", "id"), [("west", 2), ("middle", 3)])
 
 
+@pytest.mark.parametrize("targets", [2, 100])
+def test_distances_are_rounded_half_up_whatever_the_size(spark, targets):
+    cities = frame(spark, CITIES, [("P", 0.0, 0.0), ("A", 0.0, 0.000976563), ("B", 0.0009765625, 0.0)])
+    with support.settings(spark, {BROADCAST_TARGETS: targets}):
+        found = nearest_others(cities, "city", 2)
+    assert_rows(found.where("city = 'P'").select("rank", "neighbour"), [(1, "A"), (2, "B")])
+
+
 def test_a_point_is_not_its_own_neighbour(spark, beyond_limits):
     cities = {f"c{number}": point for number, point in enumerate(uneven_points(3, 300))}
     expected = [

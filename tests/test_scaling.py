@@ -1,6 +1,7 @@
 """What keeps the jobs efficient on large and skewed tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from stationlens.operators.numbering import number_rows
 from stationlens.operators.partitioning import split_by_arrival, split_by_file
 from stationlens.plans import catalogue
 from stationlens.plans.dataset import Dataset
+from stationlens.session import BROADCAST_BYTES
 from tests.support import assert_rows, rows, sample_folder, settings
 
 
@@ -32,6 +34,12 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(spark, either_size, skewed, how
     assert_rows(Lookup(labels, "key").attach(skewed, how), rows(skewed.join(labels, "key", how)))
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int")])
+def test_a_lookup_loses_no_rows_to_keys_of_different_types(spark, either_size, skewed, types):
+    facts, labels = (rows.select(F.col("key").cast(kind)) for rows, kind in zip((skewed, skewed.distinct()), types))
+    assert Lookup(labels, "key").attach(facts).count() == 100_000
+
+
 def test_a_lookup_too_large_to_broadcast_splits_hot_keys(spark, beyond_limits, skewed):
     lookup = Lookup(spark.range(1000).toDF("key"), "key")
     assert not lookup.fits_broadcast
@@ -77,6 +85,16 @@ def test_the_feed_is_scanned_once_narrowly_and_not_shuffled_for_a_join(spark, na
     assert not re.search("SortMergeJoin|ShuffledHashJoin|NestedLoop|Cartesian|EvalPython", text)
 
 
+@pytest.mark.parametrize("name", ["enrich_observations", "seasonal_totals"])
+def test_a_large_city_table_costs_one_sample_of_keys_and_no_sort(spark, name):
+    frames = type(spark.range(0))
+    watched = patch.object(frames, "sample", autospec=True, side_effect=frames.sample)
+    with settings(spark, {BROADCAST_BYTES: 0}), watched as sample:
+        text = plan(catalogue()[name](spark, sample_folder("sf0.001")))
+    assert [call.args[0].columns for call in sample.call_args_list] == [["_key"]]
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_copies_of_a_reading_shrink_before_the_shuffle(spark):
     text = plan(catalogue()["stuck_sensor_runs"](spark, sample_folder("sf0.001")))
     assert re.search(r"WindowGroupLimit .*, 1, Partial", text)
