@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlens.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -31,8 +33,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint` but as Parquet: compact for long tables, and with true size statistics for loops."""
+    """Like :func:`checkpoint` but as Parquet: compact for long tables, and with true size statistics for loops.
+
+    The table lasts as long as the application.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
+    Folder(spark, folder).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
