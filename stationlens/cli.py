@@ -10,7 +10,7 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.jobs import analyses, feed
+from stationlens.jobs import analyses, archive, cities, feed
 from stationlens.jobs.faults import InputError
 from stationlens.operators import reports
 from stationlens.operators.clear_sky import cities_per_year
@@ -108,6 +108,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=80)
 
 
+def _import_zones(spark: SparkSession, options: argparse.Namespace) -> None:
+    outputs = cities.import_zone_table(read_lines(spark, options.table), options.output, options.strict)
+    _summarise(outputs, "anchor_file")
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive.load_new_text_files(spark, options.files, options.output)
+
+
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     feed.upsert_readings(read_table(spark, "readings", options.batch), options.output)
 
@@ -146,10 +155,10 @@ def _print_lines(lines: DataFrame) -> None:
         print(row.line)
 
 
-def _summarise(outputs: Outputs) -> None:
+def _summarise(outputs: Outputs, result: str = "report") -> None:
     for row in outputs.read("quarantine").groupBy("reason").count().orderBy("reason").collect():
         print(f"quarantined as {row.reason}: {row['count']}", file=sys.stderr)
-    print(f"report: {outputs.folders('report')[0]}", file=sys.stderr)
+    print(f"{result}: {outputs.folders(result)[0]}", file=sys.stderr)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -173,6 +182,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="the output folder, if the query stores tables or reports")
     query.add_argument("--strict", action="store_true", help="fail on bad input, if the query has a quarantine")
 
+    zones = command("import-zones", _import_zones, "make the anchor file from a time zone table")
+    zones.add_argument("table", help="a file in the layout of zone.tab, such as /usr/share/zoneinfo/zone.tab")
+    zones.add_argument("--output", required=True, help="the job's output folder")
+    zones.add_argument("--strict", action="store_true", help="fail on a bad line instead of quarantining it")
+
+    load = command("load", _load, "add the wide temperature files that are not loaded yet to a long table")
+    load.add_argument("files", nargs="+", metavar="FILE", help="wide temperature files, folders or globs")
+    load.add_argument("--output", required=True, help="the job's output folder")
+
     upsert = command("upsert", _upsert, "merge a batch of the feed into the stored current readings")
     totals = command("add-totals", _add_totals, "add a batch of the feed to the stored seasonal totals")
     for incremental in (upsert, totals):

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.jobs.faults import quarantine
+from stationlens.functions.parsing import has_non_number
+from stationlens.functions.weather import has_valid_temperature, is_midday, season
+from stationlens.jobs.faults import InputError, quarantine, sum_up_entries
 from stationlens.operators import clear_sky, geography, reports, seasons
-from stationlens.operators.local_time import LocalClock
+from stationlens.operators.local_time import LocalClock, falls_in, may_fall_in
 from stationlens.rules import ClearSkyRule, SeasonRule
 from stationlens.sources.outputs import Outputs
-from stationlens.sources.wide_files import WideFiles
+from stationlens.sources.scratch import checkpoint
+from stationlens.sources.wide_files import WideFiles, with_temperatures
 
 
 def find_clear_sky_cities(
@@ -28,10 +31,11 @@ def find_clear_sky_cities(
     lines, cities without a position and ``other_faults``. If ``strict``, any of those fails the job instead.
     """
     clock = LocalClock(geography.with_zone(geography.positions(attributes), anchors).select("city", "time_zone"))
+    entries = clock.annotate(descriptions.placed_by(clock.cities).entries(only=may_fall_in(rule.months)))
+    clear = (F.col("raw") == rule.condition) & falls_in(rule.months)
+    days, faults = sum_up_entries(entries, clear, ["city", "local_date"], [F.count("*").alias("n_clear")])
     with Outputs(attributes.sparkSession, path) as outputs:
-        faults = descriptions.header_faults(clock.cities), descriptions.line_faults()
-        quarantine(outputs, *faults, *other_faults, strict=strict)
-        days = clear_sky.clear_days(descriptions.descriptions(), clock, rule)
+        quarantine(outputs, descriptions.header_faults(clock.cities), faults, *other_faults, strict=strict)
         store_clear_sky_report(outputs, clear_sky.qualifying_years(days, rule))
     return outputs
 
@@ -51,16 +55,52 @@ def rank_seasonal_differences(
 
     A city in any header that repeats a name is geocoded rather than looked up. Stores the table ``ranking``, a text
     ``report`` per nation, and a ``quarantine`` of malformed lines, cells that are not numbers, cities without a
-    position and ``other_faults``. If ``strict``, any of those fails the job instead.
+    position or a nation, and ``other_faults``. If ``strict``, any of those fails the job instead.
     """
-    listed = temperatures.cities().groupBy("city").agg(F.bool_and("use_lookup").alias("use_lookup"))
+    listed = temperatures.distinct_cities()
     zoned = geography.with_zone(listed.join(geography.positions(attributes), "city"), anchors).drop("distance")
     clock = LocalClock(geography.with_nation(zoned, known_nations, gazetteer).select("city", "time_zone", "nation"))
+    telling = may_fall_in(rule.months, rule.years) | has_non_number(F.col("line"))
+    entries = with_temperatures(temperatures.placed_by(clock.cities).entries(only=telling), rule.valid_range)
+    # A number outside the valid range is left out, but it is no fault of the file's.
+    labels = {"reason": F.nullif("reason", F.lit("out_of_range")), "year": F.year("local_date"), "season": season(rule)}
+    midday = has_valid_temperature(rule.valid_range) & is_midday(rule) & falls_in(rule.months, rule.years)
+    entries = clock.annotate(entries).withColumns(labels)
+    totals, faults = sum_up_entries(entries, midday, ["city", "year", "nation"], seasons.season_sums())
     with Outputs(attributes.sparkSession, path) as outputs:
-        faults = temperatures.header_faults(clock.cities), temperatures.line_faults(), temperatures.number_faults()
-        quarantine(outputs, *faults, *other_faults, strict=strict)
-        midday = seasons.midday_readings(temperatures.temperatures(rule.valid_range), clock, rule, rule.years)
-        store_ranking_report(outputs, seasons.leaders(seasons.seasonal_totals(midday), rule), rule)
+        unranked = temperatures.header_faults(clock.cities, need_nation=True)
+        quarantine(outputs, unranked, faults, *other_faults, strict=strict)
+        store_ranking_report(outputs, seasons.leaders(totals, rule), rule)
+    return outputs
+
+
+def explain_exclusions(
+    temperatures: WideFiles,
+    attributes: DataFrame,
+    anchors: DataFrame,
+    known_nations: DataFrame,
+    gazetteer: DataFrame,
+    path: str,
+    rule: SeasonRule = SeasonRule(),
+    strict: bool = False,
+) -> Outputs:
+    """Account for every city of the files in :func:`rank_seasonal_differences`.
+
+    Stores all ``cities`` by year, those ``left_out`` with their reasons, and the ``lookup_misses``: the cities whose
+    nation did not come from the lookup. If ``strict``, a city without a nation fails the job instead.
+    """
+    listed = temperatures.distinct_cities().join(geography.positions(attributes), "city", "left")
+    cities = checkpoint(geography.with_nation(listed, known_nations, gazetteer))
+    if strict and (stateless := cities.where(F.col("nation").isNull()).orderBy("city").first()):
+        raise InputError(f"no_nation: {stateless.city!r}")
+    clock = LocalClock(geography.with_zone(cities, anchors).select("city", "time_zone"))
+    readings = temperatures.placed_by(clock.cities).temperatures(rule.valid_range)
+    totals = seasons.seasonal_totals(seasons.midday_readings(readings, clock, rule, rule.years))
+    with Outputs(attributes.sparkSession, path) as outputs:
+        outputs.replace("cities", seasons.exclusions(cities, totals, rule))
+        outputs.replace("left_out", outputs.read("cities").where(F.size("reasons") > 0))
+        misses = cities.where(~F.col("nation_source").eqNullSafe("lookup"))
+        outputs.replace("lookup_misses", misses.select("city", "use_lookup", "nation"))
     return outputs
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stationlens.jobs.faults import InputError, quarantine
 from stationlens.operators import geography
 from stationlens.operators.lookup import Lookup
-from stationlens.sources.coordinate_files import parse_attributes, rejected_lines
+from stationlens.sources.coordinate_files import anchor_entries, format_anchors, parse_attributes, rejected_lines
 from stationlens.sources.outputs import Outputs
+from stationlens.sources.zone_table import parse_zone_table
 
 _NAMES_IN_MESSAGE = 20
 
@@ -73,3 +74,16 @@ def backfill_nation_lookup(known_nations: DataFrame, responses: DataFrame, path:
         entry = F.col("latest.country").alias("nation"), F.lit("geocoder").alias("origin"), "latest.response_id"
         outputs.append("lookup", latest.select("city", *entry))
     return outputs
+
+
+def import_zone_table(lines: DataFrame, path: str, strict: bool = False) -> Outputs:
+    """Turn the lines of a ``zone.tab`` file into the table ``anchors`` and the ``anchor_file`` that the analyses take.
+
+    Lines without coordinates or a zone go to ``quarantine``. If ``strict``, they fail the job instead.
+    """
+    parsed = parse_zone_table(lines)
+    with Outputs(lines.sparkSession, path) as outputs:
+        quarantine(outputs, rejected_lines(parsed), strict=strict)
+        outputs.replace("anchors", anchor_entries(parsed))
+        outputs.replace_text("anchor_file", format_anchors(outputs.read("anchors")))
+    return outputs

@@ -1,11 +1,14 @@
 """What a job does with input that it cannot use."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stationlens.sources.outputs import Outputs
-from stationlens.sources.wide_files import LOCATION
+from stationlens.sources.scratch import checkpoint
+from stationlens.sources.wide_files import FAULT_COLUMNS, LOCATION, only_faults
 
 
 class InputError(ValueError):
@@ -15,6 +18,29 @@ class InputError(ValueError):
 def quarantine(outputs: Outputs, *faults: DataFrame, strict: bool = False) -> None:
     """Store the faults of text files as the table ``quarantine``. If ``strict``, fail on the first of them."""
     outputs.replace("quarantine", reduce(DataFrame.unionByName, faults))
-    if strict and (first := outputs.read("quarantine").orderBy(*LOCATION).first()):
+    if strict:
+        _fail_on_first(outputs)
+
+
+def store_entries(outputs: Outputs, entries: DataFrame, columns: Sequence[str], strict: bool = False) -> None:
+    """In one pass, store the entries with a ``reason`` as ``quarantine``, and the others as ``readings``."""
+    table = F.when(F.col("reason").isNull(), "readings").otherwise("quarantine")
+    outputs.replace_several(entries, table, {"readings": columns, "quarantine": FAULT_COLUMNS})
+    if strict:
+        _fail_on_first(outputs)
+
+
+def sum_up_entries(
+    entries: DataFrame, counted: Column, keys: Sequence[str], aggregates: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """In one pass, aggregate the ``counted`` readings and pick out the faults, each as a group of its own."""
+    faulty = F.col("reason").isNotNull()
+    fault = [F.when(faulty, F.col(name)).alias(name) for name in FAULT_COLUMNS]
+    groups = checkpoint(entries.where(faulty | counted).groupBy(*keys, *fault).agg(*aggregates))
+    return groups.where(~faulty).drop(*FAULT_COLUMNS), only_faults(groups)
+
+
+def _fail_on_first(outputs: Outputs) -> None:
+    if first := outputs.read("quarantine").orderBy(*LOCATION).first():
         place = f"{first.file_name}, line {first.line_no}" + (f", column {first.column_no}" if first.column_no else "")
         raise InputError(f"{first.reason} in {place}: {first.raw!r}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.weather import has_description
 from stationlens.operators.local_time import LocalClock
+from stationlens.operators.numbering import number_rows
 from stationlens.rules import ClearSkyRule
 
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
@@ -56,6 +57,13 @@ def yearly_tally(days: DataFrame, rule: ClearSkyRule = ClearSkyRule()) -> DataFr
     return years.withColumn("qualifies", F.col("fewest_days") >= rule.min_days).drop("fewest_days")
 
 
+def add_tallies(tallies: DataFrame, more: DataFrame, rule: ClearSkyRule = ClearSkyRule()) -> DataFrame:
+    """The :func:`yearly_tally` of two sets of different days together."""
+    months = [name for name in tallies.columns if name.endswith("_days")]
+    sums = tallies.unionByName(more).groupBy("year", "city").agg(*[F.sum(m).cast("int").alias(m) for m in months])
+    return sums.withColumn("qualifies", F.array_min(F.array(*months)) >= rule.min_days)
+
+
 def qualifying_years(days: DataFrame, rule: ClearSkyRule = ClearSkyRule()) -> DataFrame:
     """The city-years of :func:`yearly_tally` that qualify."""
     return yearly_tally(days, rule).where("qualifies").drop("qualifies")
@@ -66,6 +74,19 @@ def cities_per_year(years: DataFrame) -> DataFrame:
     return years.groupBy("year").agg(F.sort_array(F.collect_list("city")).alias("cities"))
 
 
+def city_lists(years: DataFrame, part_size: int = 10_000) -> DataFrame:
+    """Like :func:`cities_per_year` for any number of cities: each year's list in parts, with ``part_no`` from 1."""
+    numbered = number_rows(years.select("year", "city"), ["year"], [F.col("city")], "place")
+    parts = numbered.groupBy("year", F.ceil(F.col("place") / part_size).cast("int").alias("part_no"))
+    return parts.agg(F.sort_array(F.collect_list("city")).alias("cities"))
+
+
+def in_report_order(years: DataFrame) -> DataFrame:
+    """The city-years sorted by year and then by name, with their ``position`` from 1."""
+    numbered = number_rows(years.select("year", "city"), [], [F.col("year"), F.col("city")], "position")
+    return numbered.select("position", "year", "city").orderBy("position")
+
+
 def persistent_conditions(readings: DataFrame, clock: LocalClock, rule: ClearSkyRule = ClearSkyRule()) -> DataFrame:
     """For every description at once: the city-years in which it was seen on enough days of each month."""
     local = clock.localize(readings.where(has_description()), rule.months)

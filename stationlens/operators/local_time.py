@@ -24,6 +24,8 @@ class LocalClock:
     Spark parses the zone id anew for every value it converts, which costs several times as much as the rest of a
     typical job. So each zone's offset is worked out once per week, and only the readings of a week in which the
     offset changes are converted one by one.
+
+    Readings that already have the columns of ``cities``, as the cells of placed wide files do, are not joined again.
     """
 
     def __init__(self, cities: DataFrame, tabulated_years: tuple[int, int] = TABULATED_YEARS) -> None:
@@ -33,15 +35,15 @@ class LocalClock:
 
     def annotate(self, readings: DataFrame) -> DataFrame:
         """Add the city's columns, ``ts_local``, ``local_date`` and ``local_hour``; null where they are unknown."""
-        return self._with_local_time(self.cities.attach(readings, "left"))
+        return self._with_local_time(self._placed(readings, "left"))
 
     def localize(self, readings: DataFrame, months: Sequence[int] = (), years: Sequence[int] = ()) -> DataFrame:
         """Like :meth:`annotate`, but keep only readings with a local time, in ``months`` and ``years`` if given."""
-        placed = self.cities.attach(readings.where(_may_fall_in(months, years))).where(F.col("_zone").isNotNull())
-        local = self._with_local_time(placed)
-        if months:
-            local = local.where(F.month("local_date").isin(*months))
-        return local.where(F.year("local_date").isin(*years)) if years else local
+        placed = self._placed(readings.where(may_fall_in(months, years)), "inner").where(F.col("_zone").isNotNull())
+        return self._with_local_time(placed).where(falls_in(months, years))
+
+    def _placed(self, readings: DataFrame, how: str) -> DataFrame:
+        return readings if "_zone" in readings.columns else self.cities.attach(readings, how)
 
     def _with_local_time(self, readings: DataFrame) -> DataFrame:
         utc, second = F.col("observed_at"), F.col("_second")
@@ -76,7 +78,13 @@ def _whole(seconds: Column, unit: int) -> Column:
     return F.floor(seconds / unit).cast("int")
 
 
-def _may_fall_in(months: Sequence[int], years: Sequence[int]) -> Column:
+def falls_in(months: Sequence[int], years: Sequence[int] = ()) -> Column:
+    """The ``local_date`` lies in one of the months and one of the years. An empty list allows any."""
+    inside = F.month("local_date").isin(*months) if months else F.lit(True)
+    return inside & F.year("local_date").isin(*years) if years else inside
+
+
+def may_fall_in(months: Sequence[int], years: Sequence[int] = ()) -> Column:
     """A filter on UTC, a day wider than the local one. It prunes scans and skips lines before they are split."""
     utc = F.col("observed_at")
     possible = utc.isNotNull()

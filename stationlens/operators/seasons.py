@@ -25,12 +25,17 @@ def midday_readings(
 
 def seasonal_totals(midday: DataFrame) -> DataFrame:
     """Both seasons' sums and counts per city and year, keeping ``nation`` if there is one. Totals can be added."""
+    return midday.groupBy(*_city_year(midday)).agg(*season_sums())
+
+
+def season_sums() -> list[Column]:
+    """The aggregates of :func:`seasonal_totals`."""
     totals = []
     for name in ("summer", "winter"):
         inside = F.col("season") == name
         totals.append(F.sum(F.when(inside, F.col("temperature")).otherwise(0.0)).alias(f"{name}_sum"))
         totals.append(F.count_if(inside).alias(f"{name}_count"))
-    return midday.groupBy(*_city_year(midday)).agg(*totals)
+    return totals
 
 
 def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
@@ -84,6 +89,22 @@ def leaders(totals: DataFrame, rule: SeasonRule = SeasonRule()) -> DataFrame:
     return compared.where(F.col("rank") <= rule.top).select("nation", "rank", "city", "difference", "previous_rank")
 
 
+def exclusions(cities: DataFrame, totals: DataFrame, rule: SeasonRule = SeasonRule()) -> DataFrame:
+    """Each city in each of the rule's years, with its readings per season and all ``reasons`` why it has no rank."""
+    years = cities.withColumn("year", F.explode(F.lit(sorted(rule.years)))).join(totals, ["city", "year"], "left")
+    placed = F.col("lat").isNotNull()
+    counts = {name: F.when(placed, F.zeroifnull(f"{name}_count")) for name in ("summer", "winter")}
+    lacks = {"position": ~placed, "nation": F.col("nation").isNull()} | {name: n == 0 for name, n in counts.items()}
+    return years.select(
+        "city",
+        "year",
+        "nation",
+        F.coalesce("nation_source", F.lit("unresolved")).alias("nation_source"),
+        *[count.alias(f"{name}_count") for name, count in counts.items()],
+        F.array_compact(F.array(*[F.when(lacking, f"no_{name}") for name, lacking in lacks.items()])).alias("reasons"),
+    )
+
+
 def ranking_confidence(midday: DataFrame, min_errors: float = 2) -> DataFrame:
     """The ranking with each difference's ``standard_error`` and its ``margin`` over the next city.
 

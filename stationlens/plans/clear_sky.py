@@ -45,13 +45,13 @@ def qualifying_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cities_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's clear-spring cities as one sorted list per year."""
-    return clear_sky.cities_per_year(qualifying_years(spark, folder))
+    """The feed's clear-spring cities as a sorted list per year, in parts of at most 10,000."""
+    return clear_sky.city_lists(qualifying_years(spark, folder))
 
 
 def sort_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed's clear-spring cities in the order of the report: by year, then by name."""
-    return qualifying_years(spark, folder).select("year", "city").orderBy("year", "city")
+    """The feed's clear-spring cities with their position in the report: by year, then by name."""
+    return clear_sky.in_report_order(qualifying_years(spark, folder))
 
 
 def qualifying_years_by_condition(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,9 @@ def qualifying_years_by_condition(spark: SparkSession, folder: str) -> DataFrame
 def clear_sky_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many archive cities have a clear spring under stricter and looser thresholds."""
     data = Dataset(spark, folder)
-    return clear_sky.threshold_sweep(clear_sky.condition_counts(data.description_files().descriptions(), data.clock()))
+    clock = data.clock()
+    descriptions = data.description_files().placed_by(clock.cities).descriptions()
+    return clear_sky.threshold_sweep(clear_sky.condition_counts(descriptions, clock))
 
 
 def clear_day_streaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,14 @@ def seasonal_ranking(spark: SparkSession, folder: str, output: str | None = None
     return outputs.read("ranking")
 
 
+def ranking_exclusions(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Every archive city in 2016 and 2017, with the source of its nation and any reasons why it has no rank."""
+    output = output or new_folder(spark, "exclusions")
+    data = Dataset(spark, folder)
+    places = data.tables("city_attributes", "zone_anchors", "known_nations", "gazetteer")
+    return analyses.explain_exclusions(data.temperature_files(), *places, output, strict=strict).read("cities")
+
+
 def report_nation_ranking(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each nation's seasonal ranking for the station feed as a table of text, and return the lines."""
     output = output or new_folder(spark, "ranking-report")
@@ -79,14 +87,18 @@ def clear_spring_seasonal_contrast(spark: SparkSession, folder: str) -> DataFram
     """Whether the archive's cities with a clear spring have wider seasons than the others."""
     data = Dataset(spark, folder)
     clock = data.clock()
-    springs = clear_sky.yearly_tally(clear_sky.observed_days(data.description_files().descriptions(), clock))
+    descriptions = data.description_files().placed_by(clock.cities).descriptions()
+    springs = clear_sky.yearly_tally(clear_sky.observed_days(descriptions, clock))
     return seasons.contrast_by_spring(_archive_differences(data, clock), springs)
 
 
 def _feed_totals(data: Dataset, years: Sequence[int] = SeasonRule().years) -> DataFrame:
-    return seasons.seasonal_totals(seasons.midday_readings(data.feed(), data.national_clock(), years=years))
+    """The readings meet only their zones. The nation joins once they are summed up per city."""
+    clock = data.national_clock()
+    totals = seasons.seasonal_totals(seasons.midday_readings(data.feed(), clock, years=years).drop("nation"))
+    return clock.cities.attach(totals, n_facts=F.lit(1)).select("city", "year", "nation", *seasons.TOTALS)
 
 
 def _archive_differences(data: Dataset, clock: LocalClock) -> DataFrame:
-    midday = seasons.midday_readings(data.temperature_files().temperatures(), clock)
+    midday = seasons.midday_readings(data.temperature_files().placed_by(clock.cities).temperatures(), clock)
     return seasons.seasonal_differences(seasons.seasonal_totals(midday))

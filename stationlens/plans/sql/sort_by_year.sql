@@ -1 +1 @@
-SELECT year, city FROM feed_clear_springs ORDER BY year, city
+SELECT row_number() OVER (ORDER BY year, city) AS position, year, city FROM feed_clear_springs

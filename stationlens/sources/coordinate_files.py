@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.parsing import parse_coordinate, split_fields
 from stationlens.functions.zones import is_known_zone
-from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import number_rows
-from stationlens.sources.text import first_lines
+from stationlens.sources.text import headers
 
 
 def parse_attributes(lines: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def parse_attributes(lines: DataFrame) -> DataFrame:
 
     A line is ``accepted`` if all three fields are usable. Further fields are ignored.
     """
-    headed = Lookup(first_lines(lines), "file_name").attach(lines)
+    headed = headers(lines).attach(lines, n_facts=F.col("n_lines"))
     body = headed.where((F.col("line") != "") & (F.col("line") != F.col("header")))
     return _named_points(body, ",", "city").withColumn("accepted", _is_complete("city"))
 

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def by_date(time: Column | str, days: int) -> Column:
     return F.date_from_unix_date(period_number(time, days) * days)
 
 
+def by_city(buckets: int) -> Column:
+    """Partitions that each hold a share of the cities."""
+    return F.pmod(F.xxhash64("city"), F.lit(buckets))
+
+
 def partition_names(rows: DataFrame, partition: Column) -> list[str]:
     """The partitions that the rows fall into."""
     return [row[0] for row in rows.select(partition.alias("name")).distinct().selectExpr("string(name)").collect()]
@@ -76,7 +81,7 @@ class Outputs:
 
     def superseded_folders(self, name: str) -> list[str]:
         """What earlier versions and stopped jobs left of an output, for its owner to remove when nobody reads it."""
-        in_use = {folder.partition(f"/{_PARTITION}=")[0] for folder in self.folders(name)}
+        in_use = {folder.partition(f"/{_PARTITION}=")[0] for output in self.names for folder in self.folders(output)}
         older = [child for child in self._root.children(name) if child < f"v{self._version + 1:08d}"]
         return [folder for child in older if (folder := self._root / f"{name}/{child}") not in in_use]
 
@@ -111,6 +116,19 @@ class Outputs:
         """Make ``rows`` the whole table."""
         self._define(name, "parquet", rows.schema, self._write(name, rows, partition))
 
+    def replace_several(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass: each row goes to the ``table`` it names, with that table's ``columns``.
+
+        The files of all lie under the first table's name.
+        """
+        wanted = {column: [name for name in columns if column in columns[name]] for column in rows.columns}
+        kept = [F.when(table.isin(names), F.col(column)).alias(column) for column, names in wanted.items() if names]
+        folder = self._fresh_folder(next(iter(columns)))
+        rows.select(*kept, table.alias(_PARTITION)).write.partitionBy(_PARTITION).parquet(self._root / folder)
+        written = self._partitions_in(folder)
+        for name, chosen in columns.items():
+            self._define(name, "parquet", rows.select(*chosen).schema, {_WHOLE: written.get(name, [])})
+
     def replace_text(self, name: str, lines: DataFrame, per: Sequence[str] = ()) -> None:
         """Make ``lines`` the whole report: one text file, or one for each value of the columns ``per``."""
         folder = self._fresh_folder(name)
@@ -125,6 +143,7 @@ class Outputs:
 
     def rewrite(self, name: str, partitions: Collection[str], rows: DataFrame, partition: Column | None) -> None:
         """Take ``partitions`` out of the table and add ``rows``."""
+        self.create(name, rows.schema)
         for key in partitions:
             self._stored(name).pop(key, None)
         self.append(name, rows, partition)
@@ -162,6 +181,9 @@ class Outputs:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         balanced.write.partitionBy(_PARTITION).parquet(self._root / folder)
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, folder: str) -> dict[str, list[str]]:
         written = [child for child in self._root.children(folder) if child.startswith(f"{_PARTITION}=")]
         return {child.partition("=")[2]: [f"{folder}/{child}"] for child in written}
 

@@ -8,15 +8,31 @@ from pyspark.sql import functions as F
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import number_across_blocks, number_rows
 from stationlens.session import shuffle_tasks
+from stationlens.sources.files import Folder
 from stationlens.sources.scratch import materialize
 
+# The Parquet table, in a folder of written files, of the values that were too long to name a subfolder.
+LONG_NAMES = "_names"
+
 _EMPTY_NAME = "~"
+_DIGEST_MARK = "~~"
+_LONGEST_NAME = 200
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or globs. Large files are split over tasks, and the order of their lines is kept."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return number_lines(with_origin(spark.read.text(paths, recursiveFileLookup=True)))
+    lines = number_lines(with_origin(spark.read.text(paths, recursiveFileLookup=True)))
+    if len(paths) == 1 and (folder := Folder(spark, paths[0])).has(LONG_NAMES):
+        return _with_full_names(lines, spark.read.parquet(folder / f"{LONG_NAMES}/*"))
+    return lines
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``file_name`` of each file that :func:`read_lines` would read, and a ``glob`` for it. None is opened."""
+    files = spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select(_file_name(), F.regexp_replace(_file_path(), r"[*?\[\]{}\\]", r"\\$0").alias("glob"))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -24,13 +40,11 @@ def with_origin(text: DataFrame) -> DataFrame:
 
     A file goes by its path, unless :func:`write_lines` filed it under a ``file_name``.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    filed_under = F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1), F.lit(""))
-    return text.select(
-        F.coalesce(_from_folder_name(filed_under), path).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value").alias("line"),
-    )
+    line = F.col("value")
+    # The reader takes the byte order mark off line 1 only, but files that were joined have it before every header.
+    is_marked = line.startswith(_BYTE_ORDER_MARK) & ~line.rlike(r"\A.\d")
+    unmarked = F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line)
+    return text.select(_file_name(), F.col("_metadata.file_block_start").alias("_block"), unmarked.alias("line"))
 
 
 def number_lines(text: DataFrame, land: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -40,16 +54,22 @@ def number_lines(text: DataFrame, land: Callable[[DataFrame], DataFrame] = mater
 
 
 def write_lines(lines: DataFrame, folder: str, per: Sequence[str] = ()) -> None:
-    """Write ``line`` in the order of ``line_no`` to a new folder: one file, or one for each value of ``per``."""
+    """Write ``line`` in the order of ``line_no`` to a new folder: one file, or one for each value of ``per``.
+
+    A value that is too long to name a subfolder goes by its digest there, and is listed in :data:`LONG_NAMES`.
+    """
     named = lines.select(*[_to_folder_name(F.col(key)).alias(key) for key in per], "line_no", "line")
     # Many small files take long to create, so the number of tasks is fixed rather than left to follow the bytes.
     files = named.repartition(shuffle_tasks(lines.sparkSession), *per) if per else named.repartition(1)
     ordered = files.sortWithinPartitions(*per, "line_no").drop("line_no")
     ordered.write.partitionBy(*per).option("maxRecordsPerFile", 0).text(folder)
+    if per and not (long_names := _long_names(lines, per)).isEmpty():
+        long_names.write.parquet(f"{folder}/{LONG_NAMES}")
 
 
-def with_stored_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give ``rows`` that were read from a written copy of ``lines`` the table's numbers, where those have gaps."""
+def with_stored_locations(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give ``rows`` that were read from a written copy of ``lines`` the table's long names, and its gaps in numbers."""
+    rows = _with_full_names(rows, _long_names(lines, ["file_name"]))
     has_gaps = (F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))
     irregular = Lookup(lines.groupBy("file_name").agg(has_gaps.alias("has_gaps")).where("has_gaps"), "file_name")
     if irregular.is_empty:
@@ -59,20 +79,52 @@ def with_stored_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return numbers.attach(rows, "left").withColumn("line_no", F.coalesce("stored_no", "line_no")).select(*rows.columns)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's line with the lowest number, as ``file_name``, ``header_no``, ``header``."""
-    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
-    # The bound is pushed into the scan, so the text of the other lines is not read.
-    early = lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
-    return early.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
-    )
+def headers(lines: DataFrame, **derived: Column) -> Lookup:
+    """Each file's line with the lowest number, as ``file_name``, ``header_no``, ``header``, and its ``n_lines``.
+
+    ``derived`` are columns to add. One pass finds all this; a second is needed only for files that lack a line 1.
+    """
+    number = F.col("line_no")
+    parts = lines.groupBy("file_name", F.when(number == 1, F.col("line")).alias("header"))
+    files = parts.agg(F.min(number).alias("line_no"), F.count("*").alias("n")).groupBy("file_name")
+    columns = F.min(number).alias("header_no"), F.min_by("header", number).alias("header"), F.sum("n").alias("n_lines")
+    found = Lookup(files.agg(*columns).withColumns(derived), "file_name")
+    others = found.rows.where("header IS NULL").withColumn("line_no", F.col("header_no"))
+    if others.isEmpty():
+        return found
+    others = Lookup(others, "file_name", "line_no").attach(lines).withColumn("header", F.col("line"))
+    others = others.withColumns(derived).select(*found.rows.columns)
+    return Lookup(found.rows.where("header IS NOT NULL").union(others), "file_name")
+
+
+def _file_path() -> Column:
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _file_name() -> Column:
+    filed_under = F.nullif(F.regexp_extract(_file_path(), r"/file_name=([^/]+)/[^/]+\z", 1), F.lit(""))
+    return F.coalesce(_from_folder_name(filed_under), _file_path()).alias("file_name")
+
+
+def _long_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``name`` in the columns that does not fit its ``folder``."""
+    names = rows.select(*columns).distinct().select(F.explode(F.array(*[F.col(c).cast("string") for c in columns])))
+    named = names.select(_to_folder_name(F.col("col")).alias("folder"), F.col("col").alias("name"))
+    return named.where(F.col("folder").startswith(_DIGEST_MARK)).distinct()
+
+
+def _with_full_names(rows: DataFrame, long_names: DataFrame) -> DataFrame:
+    names = Lookup(long_names.toDF("file_name", "_name"), "file_name")
+    return names.attach(rows, "left").withColumn("file_name", F.coalesce("_name", "file_name")).select(*rows.columns)
 
 
 def _to_folder_name(value: Column) -> Column:
-    """ASCII for any file system: URL encoding, with ``~`` for the ``%`` that Spark would escape again."""
-    return F.when(value == "", _EMPTY_NAME).otherwise(F.translate(F.url_encode(value), "%", "~"))
+    """Short ASCII for any file system: URL encoding, with ``~`` for the ``%`` that Spark would escape again."""
+    encoded = F.translate(F.url_encode(value), "%", "~")
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(value, 256))
+    return F.when(F.octet_length(encoded) > _LONGEST_NAME, digest).when(value == "", _EMPTY_NAME).otherwise(encoded)
 
 
 def _from_folder_name(name: Column) -> Column:
-    return F.when(name == _EMPTY_NAME, "").otherwise(F.try_url_decode(F.translate(name, "~", "%")))
+    decoded = F.try_url_decode(F.translate(name, "~", "%"))
+    return F.when(name == _EMPTY_NAME, "").when(name.startswith(_DIGEST_MARK), name).otherwise(decoded)

@@ -5,19 +5,12 @@ from copy import copy
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.parsing import (
-    computed_once,
-    count_fields,
-    has_non_number,
-    parse_leading_utc,
-    parse_number,
-    split_fields,
-)
+from stationlens.functions.parsing import computed_once, count_fields, parse_leading_utc, parse_number, split_fields
 from stationlens.functions.weather import has_valid_temperature
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.partitioning import spread
 from stationlens.rules import VALID_KELVIN
-from stationlens.sources.text import first_lines
+from stationlens.sources.text import headers
 
 LOCATION = ("file_name", "line_no", "column_no")
 FAULT_COLUMNS = (*LOCATION, "reason", "raw")
@@ -34,21 +27,26 @@ class WideFiles:
     """
 
     def __init__(self, lines: DataFrame) -> None:
-        headers = first_lines(lines).withColumn("cities", _after_first(split_fields(F.col("header"))))
-        self._headers = Lookup(headers, "file_name")
+        self._headers = headers(lines, cities=_after_first(split_fields(F.col("header"))))
+        self._cities: Lookup | None = None
+        self._carried: list[str] = []
         self._lines = spread(lines, "file_name", F.floor(F.col("line_no") / _LINES_PER_RUN))
 
-    def only_files(self, names: DataFrame) -> "WideFiles":
-        """The files whose ``file_name`` is among ``names``."""
-        chosen = copy(self)
-        chosen._headers = Lookup(self._headers.rows.join(names, "file_name", "left_semi"), "file_name")
-        return chosen
+    def placed_by(self, cities: Lookup) -> "WideFiles":
+        """These files, with the columns of each city on its cells; they are null for a city that is not listed.
 
-    def only_lines(self, condition: Column) -> "WideFiles":
-        """The same headers with fewer lines, which saves splitting lines that cannot matter."""
-        chosen = copy(self)
-        chosen._lines = self._lines.where(condition)
-        return chosen
+        Cells are never shuffled for this. A table that is too large to broadcast is joined to the header names, and
+        each header then carries its columns as arrays.
+        """
+        placed = copy(self)
+        placed._cities = cities
+        if not cities.fits_broadcast:
+            placed._carried = [name for name in cities.rows.columns if name != "city"]
+            places = F.sort_array(F.collect_list(F.struct("column_no", *placed._carried))).alias("places")
+            files = self.columns().join(cities.rows, "city", "left").groupBy("file_name").agg(places)
+            arrays = files.select("file_name", *[f"places.{name}" for name in placed._carried])
+            placed._headers = Lookup(self._headers.rows.join(arrays, "file_name", "left"), "file_name")
+        return placed
 
     def columns(self) -> DataFrame:
         """Every header name, empty and repeated ones included, with its location."""
@@ -75,6 +73,10 @@ class WideFiles:
             (n_distinct == F.size(names)).alias("use_lookup"),
         )
 
+    def distinct_cities(self) -> DataFrame:
+        """The non-empty names of all files. ``use_lookup`` is false for a name in any header that repeats one."""
+        return self.cities().groupBy("city").agg(F.bool_and("use_lookup").alias("use_lookup"))
+
     def cities(self) -> DataFrame:
         """Each file's distinct non-empty names, with the file's ``use_lookup``."""
         names = F.array_distinct(F.array_remove("cities", ""))
@@ -86,7 +88,7 @@ class WideFiles:
         ``observed_at`` is null where a line gives no readings. A short or long line still gives those it has.
         """
         line, header = F.col("line"), F.col("header")
-        later = self._headers.attach(self._lines).where(F.col("line_no") > F.col("header_no"))
+        later = self._headers.attach(self._lines, n_facts=F.col("n_lines")).where(F.col("line_no") > F.col("header_no"))
         timed = computed_once(later, "observed_at", F.when(line != header, parse_leading_utc(line)))
         surplus = count_fields(line) - 1 - F.size("cities")
         fault = (
@@ -95,7 +97,8 @@ class WideFiles:
             .when(F.col("observed_at").isNull(), "bad_time")
             .when(surplus != 0, F.when(surplus < 0, "short_line").otherwise("long_line"))
         )
-        return timed.select("file_name", "line_no", "line", "cities", "observed_at", fault.alias("fault"))
+        of_header = "cities", *self._carried
+        return timed.select("file_name", "line_no", "line", *of_header, "observed_at", fault.alias("fault"))
 
     def rows(self) -> DataFrame:
         """The lines that have a time, split into ``cells``."""
@@ -105,15 +108,28 @@ class WideFiles:
 
     def cells(self) -> DataFrame:
         """One row for every ``raw`` cell that stands under a header field, even if either is empty."""
-        paired = self.rows().select("*", F.posexplode(F.arrays_zip("cities", "cells")).alias("index", "pair"))
-        return paired.select(
-            "file_name",
-            "line_no",
-            (F.col("index") + 1).alias("column_no"),
-            F.col("pair.cities").alias("city"),
-            "observed_at",
-            F.col("pair.cells").alias("raw"),
-        ).where(F.col("city").isNotNull() & F.col("raw").isNotNull())
+        timed = self.body().where(F.col("observed_at").isNotNull())
+        cells = self._unpivot(timed, _after_first(split_fields(F.col("line"))))
+        return cells.where(F.col("city").isNotNull() & F.col("raw").isNotNull()).drop("fault")
+
+    def entries(self, only: Column | None = None) -> DataFrame:
+        """The readings and the malformed lines in one pass. The latter stand at column 0 and have a ``reason``.
+
+        A well-formed line that fails the condition ``only`` is passed over without being split.
+        """
+        line, fault, width = F.col("line"), F.col("fault"), F.size("cities")
+        lines = computed_once(self.body(), "fault", fault)
+        cells = F.when(F.col("observed_at").isNotNull(), _after_first(split_fields(line))).otherwise(F.array())
+        # A malformed line follows its own cells as one more, for which the header has no name.
+        cells = F.when(fault.isNull(), cells).otherwise(F.array_insert(F.slice(cells, 1, width), width + 1, line))
+        is_line = F.col("city").isNull()
+        return (
+            self._unpivot(lines if only is None else lines.where(fault.isNotNull() | only), cells)
+            .where(is_line | (F.col("city") != "") & (F.col("raw") != ""))
+            .withColumn("column_no", F.when(is_line, 0).otherwise(F.col("column_no")))
+            .withColumn("reason", F.when(is_line, fault))
+            .drop("fault")
+        )
 
     def readings(self) -> DataFrame:
         """The non-empty cells under non-empty names. Repeated lines, columns and files all count."""
@@ -125,33 +141,53 @@ class WideFiles:
 
     def checked_temperatures(self, valid_range: tuple[float, float] = VALID_KELVIN) -> DataFrame:
         """The readings as numbers, with a ``reason`` for each that cannot be used."""
-        numbers = computed_once(self.readings(), "temperature", parse_number(F.col("raw")))
-        reason = F.when(F.col("temperature").isNull(), "not_number")
-        return numbers.withColumn("reason", reason.when(~has_valid_temperature(valid_range), "out_of_range"))
+        return with_temperatures(self.readings(), valid_range)
 
     def temperatures(self, valid_range: tuple[float, float] = VALID_KELVIN) -> DataFrame:
         """The readings that are numbers in the valid range."""
         return self.checked_temperatures(valid_range).where(has_valid_temperature(valid_range)).drop("raw", "reason")
 
-    def header_faults(self, placed: Lookup) -> DataFrame:
-        """Header names that are empty or not among the ``placed`` cities."""
+    def header_faults(self, placed: Lookup, need_nation: bool = False) -> DataFrame:
+        """Header names that are empty, not among the ``placed`` cities, or without the ``nation`` that they need."""
         names = self.columns().withColumns({"raw": F.col("city"), "city": F.nullif("city", F.lit(""))})
         reason = F.when(F.col("raw") == "", "empty_name").otherwise("no_position")
-        return only_faults(placed.attach(names, "left_anti").withColumn("reason", reason))
+        faults = only_faults(placed.attach(names, "left_anti").withColumn("reason", reason))
+        if not need_nation:
+            return faults
+        stateless = placed.attach(names).withColumn("reason", F.when(F.col("nation").isNull(), "no_nation"))
+        return faults.union(only_faults(stateless))
 
     def line_faults(self) -> DataFrame:
         """Malformed lines, each with its first fault, at column 0."""
         renamed = self.body().withColumnsRenamed({"fault": "reason", "line": "raw"})
         return only_faults(renamed.withColumn("column_no", F.lit(0)))
 
-    def number_faults(self) -> DataFrame:
-        """Readings that are not numbers."""
-        return self.only_lines(has_non_number(F.col("line"))).temperature_faults().where("reason = 'not_number'")
-
     def temperature_faults(self, valid_range: tuple[float, float] = VALID_KELVIN) -> DataFrame:
         """Readings that are not numbers or lie outside the valid range."""
         return only_faults(self.checked_temperatures(valid_range))
 
+    def _unpivot(self, lines: DataFrame, cells: Column) -> DataFrame:
+        zipped = F.arrays_zip("cities", cells.alias("cells"), *self._carried)
+        paired = lines.select("*", F.posexplode(zipped).alias("index", "pair")).select(
+            "file_name",
+            "line_no",
+            (F.col("index") + 1).alias("column_no"),
+            F.col("pair.cities").alias("city"),
+            "observed_at",
+            F.col("pair.cells").alias("raw"),
+            "fault",
+            *[f"pair.{name}" for name in self._carried],
+        )
+        return self._cities.attach(paired, "left") if self._cities and self._cities.fits_broadcast else paired
+
+
+def with_temperatures(cells: DataFrame, valid_range: tuple[float, float] = VALID_KELVIN) -> DataFrame:
+    """Add each ``raw`` cell's ``temperature``, and a ``reason`` if it cannot be used and has none yet."""
+    numbers = computed_once(cells, "temperature", parse_number(F.col("raw")))
+    reason = F.when(F.col("temperature").isNull(), "not_number")
+    reason = reason.when(~has_valid_temperature(valid_range), "out_of_range")
+    return numbers.withColumn("reason", F.coalesce("reason", reason) if "reason" in cells.columns else reason)
+
 
 def only_faults(checked: DataFrame) -> DataFrame:
     """The rows that have a ``reason``, in the layout of a quarantine table."""

@@ -42,6 +42,13 @@ def test_a_clear_spring_needs_both_thresholds_in_every_month(spark):
     assert_rows(clear_sky.cities_per_year(years), [(2017, ["just enough"])])
 
 
+def test_city_years_get_positions_and_bounded_lists(spark):
+    years = frame(spark, "year int, city string", [(2017, "a"), (2017, "B"), (2016, "Z"), (2017, "A")]).repartition(3)
+    ordered = [(1, 2016, "Z"), (2, 2017, "A"), (3, 2017, "B"), (4, 2017, "a")]
+    assert [tuple(row) for row in clear_sky.in_report_order(years).collect()] == ordered
+    assert_rows(clear_sky.city_lists(years, part_size=2), [(2016, 1, ["Z"]), (2017, 1, ["A", "B"]), (2017, 2, ["a"])])
+
+
 def test_seasonal_means_pool_readings_and_keep_their_sign(spark):
     readings = [reading("A", "2017-06-01 12:00", 300.0)] * 3 + [
         reading("A", "2017-07-01 12:00", 304.0),

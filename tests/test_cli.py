@@ -59,6 +59,29 @@ def test_seasonal_ranking_takes_its_rule(spark, tmp_path, places):
     assert_rows(quarantine.drop("file_name"), [(4, 1, "not_number", "N/A")])
 
 
+def test_cities_without_a_nation_are_reported(spark, tmp_path, places, capsys):
+    nations = write(tmp_path / "nations.csv", "city,nation", "Alder,Avalon")
+    weather = write(tmp_path / "kelvin.csv", "t,Alder,St. Birch", "2017-07-01 03:00:00,300,300")
+    command = ["seasonal-ranking", weather, *places, "--nations", nations]
+
+    assert main(command) == 0
+    quarantine = Outputs(spark, str(tmp_path / "out")).read("quarantine")
+    assert_rows(quarantine.drop("file_name"), [(1, 2, "no_nation", "St. Birch")])
+    assert main([*command, "--strict"]) == 1
+    assert "kelvin.csv, line 1, column 2: 'St. Birch'" in capsys.readouterr().err
+
+
+def test_a_zone_table_becomes_an_anchor_file(spark, tmp_path):
+    good = ["# zones", "", "AA\t+4230+00145\tEurope/Andorra\ta remark", "BB\t-003036-1791500\tNope/Zone"]
+    bad = ["CC\t?\tUTC", "DD\t+4230+0014500\tUTC", "EE\t+4230+00145\t", "FF"]
+    assert main(["import-zones", write(tmp_path / "zone.tab", *good, *bad), "--output", str(tmp_path / "out")]) == 0
+
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    (file,) = Path(outputs.folders("anchor_file")[0]).glob("*.txt")
+    assert file.read_text() == "Europe/Andorra;42.5;1.75\nNope/Zone;-0.51;-179.25\n"
+    assert_rows(outputs.read("quarantine").select("raw"), [(line,) for line in bad])
+
+
 @pytest.fixture(scope="module")
 def raw(tmp_path_factory) -> Path:
     """Sample tables as the text files that they stand for."""

@@ -2,10 +2,15 @@
 
 import gzip
 
+import pytest
+
+from stationlens.plans import catalogue
 from stationlens.sources import coordinate_files
 from stationlens.sources.text import read_lines, write_lines
 from stationlens.sources.wide_files import WideFiles
-from tests.support import assert_rows, at, frame, numbered, settings
+from tests.support import assert_rows, at, frame, numbered, reading, settings, write_tables
+
+LONG_NAMES = ["Ж" * 299 + last for last in "юя"]
 
 
 def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_path):
@@ -24,13 +29,44 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
 
 
 def test_written_files_read_back_under_their_names(spark, tmp_path):
-    names = ["plain.csv", "Éa", "éa", "a/b=c %2F~+", "_hidden", "..", ""]
+    names = ["plain.csv", "Éa", "éa", "a/b=c %2F~+", "_hidden", "..", "", *LONG_NAMES]
     lines = numbered({name: [f" {name} {number} " for number in range(40, 0, -1)] + [""] for name in names})
     write_lines(frame(spark, "temperature_lines", lines[::-1]).repartition(5), str(tmp_path / "out"), ["file_name"])
     assert len(list(tmp_path.glob("out/*/*.txt"))) == len(names)
     assert_rows(read_lines(spark, str(tmp_path / "out")), lines)
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        ("seasonal_ranking", "nation"),
+        ("report_nation_ranking", "nation"),
+        ("export_wide_files", "nation"),
+        ("stream_wide_file_ingest", "file_name"),
+        ("scan_wide_csv", "file_name"),
+    ],
+)
+def test_very_long_names_come_back_unchanged(spark, tmp_path, query, column):
+    times = ["2017-01-01 12:00:00", "2017-07-01 12:00:00"]
+    lines = numbered({name: [f"t,{city}", *[f"{time},280" for time in times]] for city, name in zip("AB", LONG_NAMES)})
+    tables = write_tables(
+        tmp_path,
+        temperature_lines=lines,
+        description_lines=lines,
+        readings=[reading(city, time) for city in "AB" for time in times],
+        city_attributes=[(1, "A", 0.0, 0.0), (2, "B", 0.0, 0.0)],
+        zone_anchors=[(1, "UTC", 0.0, 0.0)],
+        known_nations=list(zip("AB", LONG_NAMES)),
+    )
+    assert_rows(catalogue()[query](spark, tables).select(column).distinct(), [(name,) for name in LONG_NAMES])
+
+
+def test_a_repeated_header_is_recognised_with_its_byte_order_mark(spark, tmp_path):
+    (tmp_path / "joined.csv").write_text("\ufefft,A\n2017-01-01 00:00:00,fog\n" * 2, encoding="utf-8")
+    faults = WideFiles(read_lines(spark, str(tmp_path))).line_faults()
+    assert_rows(faults.select("line_no", "reason"), [(3, "repeated_header")])
+
+
 def test_each_wide_file_follows_its_own_header(spark):
     # The malformed lines are made up for the test.
     one, two = "2017-01-01 01:00:00", "2017-01-01 02:00:00"
