@@ -1,13 +1,14 @@
 """Stored tables that follow the station feed batch by batch, rewriting only the partitions a batch touches."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.operators import seasons
 from stationlens.operators.local_time import LocalClock
+from stationlens.operators.lookup import Lookup
 from stationlens.operators.series import current_readings
 from stationlens.rules import SeasonRule
-from stationlens.sources.outputs import Outputs, by_date, partition_names
+from stationlens.sources.outputs import Outputs, by_city, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
 
 
@@ -46,13 +47,14 @@ def refresh_seasonal_totals(
 
 
 def store_local_times(readings: DataFrame, clock: LocalClock, path: str, buckets: int = 1024) -> Outputs:
-    """Replace ``local_times`` by every timed reading on its city's clock, and ``zones`` by the zones it used."""
+    """Store every timed reading on its city's clock, for :func:`local_times`, and the ``zones`` that were used."""
     local = clock.annotate(readings.dropna(subset="observed_at"))
     unrestated = {"restated": F.lit(False), "old_zone": _null("string"), "old_local": _null("timestamp_ntz")}
     rows = local.select("reading_id", "city", "observed_at", "time_zone", "ts_local").withColumns(unrestated)
     with Outputs(readings.sparkSession, path) as outputs:
         outputs.pin(buckets=buckets)
-        outputs.replace("local_times", rows, _city_bucket(buckets))
+        outputs.replace("base", rows, by_city(buckets))
+        outputs.replace("overlay", rows.limit(0), by_city(buckets))
         outputs.replace("zones", clock.cities.rows.select("city", "time_zone"))
     return outputs
 
@@ -60,27 +62,39 @@ def store_local_times(readings: DataFrame, clock: LocalClock, path: str, buckets
 def relocalize(new_zones: DataFrame, path: str, buckets: int = 1024) -> Outputs:
     """Restate the stored local times of the cities to which ``new_zones`` gives another zone, or their first.
 
-    Such rows are marked ``restated`` and keep their ``old_zone`` and ``old_local``. Only the buckets that hold
-    those cities are read.
+    Such rows are marked ``restated`` and keep their ``old_zone`` and ``old_local``. They are written to an
+    ``overlay`` of moved cities, so the ``base`` table stays as it is, and only the buckets that hold them are read.
     """
     with Outputs(new_zones.sparkSession, path) as outputs:
         outputs.pin(buckets=buckets)
         zone = ["city", "time_zone"]
         clock = LocalClock(new_zones.select(*zone).join(outputs.read("zones"), zone, "left_anti"))
-        touched = partition_names(clock.cities.rows, _city_bucket(buckets))
-        stored = outputs.read("local_times", touched)
-
-        former = F.col("time_zone").alias("old_zone"), F.col("ts_local").alias("old_local")
-        moved = clock.localize(stored.select("reading_id", "city", "observed_at", *former))
-        restated = moved.withColumn("restated", F.lit(True)).select(*stored.columns)
-        others = clock.cities.attach(stored, "left_anti")
-        outputs.rewrite("local_times", touched, restated.unionByName(others), _city_bucket(buckets))
-        outputs.upsert("zones", clock.cities.rows.select(*zone), ["city"])
+        if touched := partition_names(clock.cities.rows, by_city(buckets)):
+            stored = local_times(outputs, touched)
+            former = F.col("time_zone").alias("old_zone"), F.col("ts_local").alias("old_local")
+            moved = clock.localize(stored.select("reading_id", "city", "observed_at", *former))
+            restated = moved.withColumn("restated", F.lit(True)).select(*stored.columns)
+            moved_earlier = clock.cities.attach(outputs.read("overlay", touched), "left_anti")
+            outputs.rewrite("overlay", touched, restated.unionByName(moved_earlier), by_city(buckets))
+            outputs.upsert("zones", clock.cities.rows.select(*zone), ["city"])
     return outputs
 
 
-def _city_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("city"), F.lit(buckets))
+def local_times(outputs: Outputs, buckets: list[str] | None = None) -> DataFrame:
+    """The current rows: those of the overlay, and those of the base table for all other cities."""
+    overlay = outputs.read("overlay", buckets)
+    moved = Lookup(overlay.select("city").distinct(), "city")
+    return overlay.unionByName(moved.attach(outputs.read("base", buckets), "left_anti"))
+
+
+def compact_local_times(spark: SparkSession, path: str, buckets: int = 1024) -> Outputs:
+    """Fold the overlay into the base table, once it has grown enough to be worth rewriting its buckets."""
+    with Outputs(spark, path) as outputs:
+        outputs.pin(buckets=buckets)
+        touched = outputs.partitions("overlay")
+        outputs.rewrite("base", touched, local_times(outputs, touched), by_city(buckets))
+        outputs.replace("overlay", outputs.read("overlay").limit(0), by_city(buckets))
+    return outputs
 
 
 def _null(kind: str) -> Column:

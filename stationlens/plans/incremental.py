@@ -11,7 +11,7 @@ from stationlens.operators.partitioning import split_by_arrival
 from stationlens.plans.dataset import Dataset
 from stationlens.sources import coordinate_files
 from stationlens.sources.scratch import new_folder
-from stationlens.sources.text import with_stored_line_numbers
+from stationlens.sources.text import with_stored_locations
 from stationlens.streaming import landing, monitors
 from stationlens.streaming.runner import replay_feed, replay_files
 
@@ -46,8 +46,7 @@ def relocalize_moved_cities(spark: SparkSession, folder: str, output: str | None
     feed.store_local_times(data.feed(), data.clock(), output, REPLAY_CITY_BUCKETS)
     delivered = geography.delivered_positions(coordinate_files.parse_attributes(data.table("attribute_lines")))
     stored = feed.relocalize(data.with_zone(delivered), output, REPLAY_CITY_BUCKETS)
-    restated = stored.read("local_times").where("restated")
-    return restated.selectExpr(
+    return stored.read("overlay").selectExpr(
         "reading_id", "city", "old_zone", "time_zone AS new_zone", "old_local", "ts_local AS new_local"
     ).distinct()
 
@@ -56,7 +55,7 @@ def stream_wide_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The long table that results from watching the description files arrive in a folder."""
     lines = Dataset(spark, folder).table("description_lines")
     outputs = replay_files(lines, landing.ingest_description_files, new_folder(spark, "descriptions"))
-    return with_stored_line_numbers(outputs.read("readings"), lines)
+    return with_stored_locations(outputs.read("readings"), lines)
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,28 +68,30 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_clear_sky_cities(spark: SparkSession, folder: str) -> DataFrame:
     """The clear-spring cities as kept current over the streamed feed."""
     data = Dataset(spark, folder)
-    job = partial(monitors.track_clear_sky_cities, clock=data.clock())
+    sizes = {"partition_days": REPLAY_PARTITION_DAYS, "buckets": REPLAY_CITY_BUCKETS}
+    job = partial(monitors.track_clear_sky_cities, clock=data.clock(), **sizes)
     return replay_feed(data.feed(), job, new_folder(spark, "clear-sky")).read("cities")
 
 
 def stream_seasonal_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each nation's top three cities by seasonal difference as kept current over the streamed feed."""
     data = Dataset(spark, folder)
-    job = partial(monitors.track_seasonal_ranking, clock=data.national_clock())
+    job = partial(monitors.track_seasonal_ranking, clock=data.national_clock(), buckets=REPLAY_CITY_BUCKETS)
     return replay_feed(data.feed(), job, new_folder(spark, "ranking")).read("ranking")
 
 
 def stream_nation_temperature_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each nation's temperature in six-hour windows, starting every three hours, over the streamed feed."""
     data = Dataset(spark, folder)
-    job = partial(monitors.track_nation_windows, nations=Lookup(data.nations(), "city"))
+    nations = Lookup(data.nations(), "city")
+    job = partial(monitors.track_nation_windows, nations=nations, partition_days=REPLAY_PARTITION_DAYS)
     return replay_feed(data.feed(), job, new_folder(spark, "windows")).read("windows")
 
 
 def stream_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The current weather of every city after the streamed feed."""
-    readings = Dataset(spark, folder).feed()
-    return replay_feed(readings, monitors.track_latest_conditions, new_folder(spark, "conditions")).read("conditions")
+    job = partial(monitors.track_latest_conditions, buckets=REPLAY_CITY_BUCKETS)
+    return replay_feed(Dataset(spark, folder).feed(), job, new_folder(spark, "conditions")).read("conditions")
 
 
 def stream_station_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Streaming jobs. Each returns a configured writer; the caller picks a trigger and starts it.
 
-No job sets a watermark, because a backlog may arrive weeks late and must still count. State is therefore kept per
-city, day or window, never per reading.
+No job sets a watermark, because a backlog may arrive weeks late and must still count. So that nothing piles up in
+Spark's state store, the jobs keep none there: their stored tables are their state.
 """

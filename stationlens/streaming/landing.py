@@ -51,7 +51,7 @@ def land_feed(feed: DataFrame, path: str, late_hours: float = 48, partition_days
         finally:
             new.unpersist()
 
-    return store_batches(feed, path, store, partition_days=partition_days)
+    return store_batches(feed, path, store, late_hours=float(late_hours), partition_days=partition_days)
 
 
 def landed_messages(outputs: Outputs, partitions: list[str] | None = None) -> DataFrame:

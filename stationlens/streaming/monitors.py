@@ -1,4 +1,7 @@
-"""Streams that keep an answer current while feed rows arrive, however late."""
+"""Streams that keep an answer current while feed rows arrive, however late.
+
+Each sums up its batch and merges that summary into the stored partitions that it touches: dates, or buckets of cities.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,72 +13,116 @@ from stationlens.operators import clear_sky, climate, seasons, series
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
 from stationlens.rules import ClearSkyRule, SeasonRule
-from stationlens.sources.outputs import Outputs, by_date
+from stationlens.sources.outputs import Outputs, by_city, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
 from stationlens.streaming.runner import store_batches
 
+_MEASURES = ("temperature", "description")
+
 
 def track_clear_sky_cities(
-    feed: DataFrame, path: str, clock: LocalClock, rule: ClearSkyRule = ClearSkyRule()
+    feed: DataFrame,
+    path: str,
+    clock: LocalClock,
+    rule: ClearSkyRule = ClearSkyRule(),
+    partition_days: int = 1,
+    buckets: int = 256,
 ) -> DataStreamWriter:
-    """Keep ``clear_days`` and the qualifying ``cities``. Counts only grow, so neither ever loses a row."""
+    """Keep the clear readings of all ``days``, the yearly ``tallies`` of clear days, and the qualifying ``cities``.
+
+    Counts only grow, so a day joins its city's tally once, in the batch that takes it to the threshold.
+    """
+    by_day, by_year_and_city = by_date("local_date", partition_days), F.concat_ws("-", "year", by_city(buckets))
+    n_clear = F.col("n_clear")
+
+    def store(batch: DataFrame, outputs: Outputs) -> None:
+        new = checkpoint(clear_sky.condition_counts(batch, clock, rule))
+        outputs.create("days", new.schema)
+        dates = partition_names(new, by_day)
+        both = outputs.read("days", dates).withColumn("before", n_clear).unionByName(new.withColumn("before", F.lit(0)))
+        sums = [F.sum(name).alias(name) for name in ("n_clear", "before")]
+        days = checkpoint(both.groupBy("city", "local_date").agg(*sums))
+        outputs.rewrite("days", dates, days.drop("before"), by_day)
 
-    def store(changed: DataFrame, outputs: Outputs) -> None:
-        years = outputs.upsert("clear_days", checkpoint(changed), ["city", "local_date"], F.year("local_date"))
-        outputs.upsert("cities", clear_sky.qualifying_years(outputs.read("clear_days", years), rule), ["year", "city"])
+        turned_clear = days.where((F.col("before") < rule.min_readings) & (n_clear >= rule.min_readings))
+        gained = clear_sky.yearly_tally(turned_clear, rule)
+        touched = outputs.merge("tallies", gained, lambda a, b: clear_sky.add_tallies(a, b, rule), by_year_and_city)
+        qualifying = outputs.read("tallies", touched).where("qualifies").drop("qualifies")
+        outputs.rewrite("cities", touched, qualifying, by_year_and_city)
 
-    return store_batches(clear_sky.clear_days(feed, clock, rule), path, store, "update", rule=rule)
+    return store_batches(feed, path, store, rule=rule, partition_days=partition_days, buckets=buckets)
 
 
 def track_seasonal_ranking(
-    feed: DataFrame, path: str, clock: LocalClock, rule: SeasonRule = SeasonRule()
+    feed: DataFrame, path: str, clock: LocalClock, rule: SeasonRule = SeasonRule(), buckets: int = 256
 ) -> DataStreamWriter:
-    """Keep every city's seasonal ``totals`` and, worked out anew from them after each batch, the ``ranking``."""
+    """Keep every city's seasonal ``totals`` of the two years, and work out the ``ranking`` anew when they change."""
 
-    def store(changed: DataFrame, outputs: Outputs) -> None:
-        outputs.upsert("totals", checkpoint(changed), ["city", "year"])
-        nations = clock.cities.rows.select("city", "nation")
-        outputs.replace("ranking", seasons.leaders(outputs.read("totals").join(nations, "city"), rule))
+    def store(batch: DataFrame, outputs: Outputs) -> None:
+        # The nation is not stored with the totals, so that correcting it does not split those of a city.
+        midday = seasons.midday_readings(batch, clock, rule, rule.years).drop("nation")
+        new = checkpoint(seasons.seasonal_totals(midday))
+        changed = outputs.merge("totals", new, seasons.add_totals, by_city(buckets))
+        if changed or "ranking" not in outputs:
+            nations = clock.cities.rows.select("city", "nation")
+            outputs.replace("ranking", seasons.leaders(outputs.read("totals").join(nations, "city"), rule))
 
-    # The nation stays out of the state, so that correcting it does not split a city's totals.
-    midday = seasons.midday_readings(feed, clock, rule, rule.years).drop("nation")
-    return store_batches(seasons.seasonal_totals(midday), path, store, "update", rule=rule)
+    return store_batches(feed, path, store, rule=rule, buckets=buckets)
 
 
 def track_nation_windows(
-    feed: DataFrame, path: str, nations: Lookup, length: str = "6 hours", slide: str = "3 hours", late_hours: float = 48
+    feed: DataFrame,
+    path: str,
+    nations: Lookup,
+    length: str = "6 hours",
+    slide: str = "3 hours",
+    late_hours: float = 48,
+    partition_days: int = 1,
 ) -> DataStreamWriter:
     """Keep each nation's temperature in sliding ``windows``.
 
     Whether a row is too late follows from its own two times, so the result does not depend on the order of arrival.
     """
-    timely = climate.city_temperatures(feed).where(~is_later_than(late_hours))
-    windows = (
-        nations.attach(timely)
-        .dropna(subset="nation")
-        .groupBy("nation", F.window("observed_at", length, slide).start.alias("window_start"))
-        .agg(F.count("*").alias("n"), *climate.temperature_summary())
-    )
 
-    def store(changed: DataFrame, outputs: Outputs) -> None:
-        outputs.upsert("windows", checkpoint(changed), ["nation", "window_start"], F.year("window_start"))
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        mean = (F.sum(F.col("n") * F.col("t_mean")) / F.sum("n")).alias("t_mean")
+        windows = stored.unionByName(new).groupBy("nation", "window_start")
+        return windows.agg(F.sum("n").alias("n"), mean, F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"))
+
+    def store(batch: DataFrame, outputs: Outputs) -> None:
+        windows = (
+            nations.attach(climate.city_temperatures(batch).where(~is_later_than(late_hours)))
+            .dropna(subset="nation")
+            .groupBy("nation", F.window("observed_at", length, slide).start.alias("window_start"))
+            .agg(F.count("*").alias("n"), *climate.temperature_summary())
+        )
+        outputs.merge("windows", checkpoint(windows), combine, by_date("window_start", partition_days))
+
+    settings = {"length": length, "slide": slide, "late_hours": float(late_hours), "partition_days": partition_days}
+    return store_batches(feed, path, store, **settings)
 
-    return store_batches(windows, path, store, "update", length=length, slide=slide)
 
+def track_latest_conditions(feed: DataFrame, path: str, buckets: int = 256) -> DataStreamWriter:
+    """Keep ``conditions``: each city's last observed valid temperature and description, with their times.
 
-def track_latest_conditions(feed: DataFrame, path: str) -> DataStreamWriter:
-    """Keep ``conditions``: each city's last observed valid temperature and description, with their times."""
+    ``records`` holds the messages behind them, which later ones have to beat.
+    """
 
-    def latest(measure: str, usable: Column) -> list[Column]:
-        record = F.max(F.when(usable, F.struct("observed_at", "received_at", "reading_id", measure)))
-        return [record[measure].alias(measure), record.observed_at.alias(f"{measure}_at")]
+    def record(measure: str, usable: Column) -> Column:
+        return F.when(usable, F.struct("observed_at", "received_at", "reading_id", measure)).alias(measure)
 
-    def store(changed: DataFrame, outputs: Outputs) -> None:
-        outputs.upsert("conditions", checkpoint(changed), ["city"])
+    def latest(records: DataFrame) -> DataFrame:
+        return records.groupBy("city").agg(*[F.max(measure).alias(measure) for measure in _MEASURES])
 
-    cities = feed.where(has_city_and_time()).groupBy("city")
-    conditions = cities.agg(*latest("temperature", has_valid_temperature()), *latest("description", has_description()))
-    return store_batches(conditions, path, store, "update")
+    def store(batch: DataFrame, outputs: Outputs) -> None:
+        records = map(record, _MEASURES, (has_valid_temperature(), has_description()))
+        new = checkpoint(latest(batch.where(has_city_and_time()).select("city", *records)))
+        touched = outputs.merge("records", new, lambda a, b: latest(a.unionByName(b)), by_city(buckets))
+        columns = [part for name in _MEASURES for part in (f"{name}.{name}", f"{name}.observed_at AS {name}_at")]
+        conditions = outputs.read("records", touched).selectExpr("city", *columns)
+        outputs.rewrite("conditions", touched, conditions, by_city(buckets))
+
+    return store_batches(feed, path, store, buckets=buckets)
 
 
 def track_station_sessions(

@@ -28,7 +28,7 @@ def watch_text(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PE
 
 
 def store_batches(
-    stream: DataFrame, path: str, store: Callable[[DataFrame, Outputs], None], mode: str = "append", **settings: object
+    stream: DataFrame, path: str, store: Callable[[DataFrame, Outputs], None], **settings: object
 ) -> DataStreamWriter:
     """Hand every batch to ``store`` and publish its changes exactly once.
 
@@ -41,11 +41,8 @@ def store_batches(
             outputs.pin(**settings)
             if outputs.claim("stream", number):
                 store(batch, outputs)
-            else:
-                # Spark commits a batch's state only while the batch is being read.
-                batch.write.format("noop").mode("append").save()
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{path}/_stream").foreachBatch(apply)
+    return stream.writeStream.option("checkpointLocation", f"{path}/_stream").foreachBatch(apply)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,12 +1,13 @@
 """Reruns, stops and quarantines of the batch jobs. The corrupted lines and documents are made up for the tests."""
 
+import gzip
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from stationlens.jobs import archive, cities, feed
+from stationlens.jobs import analyses, archive, cities, feed
 from stationlens.jobs.faults import InputError
 from stationlens.operators.geography import with_country
 from stationlens.sources.outputs import Outputs
@@ -38,6 +39,7 @@ def test_ingest_accounts_for_every_reading_and_a_rerun_adds_nothing(spark, tmp_p
     outputs = archive.ingest_temperatures(files, tokyo, str(tmp_path))
 
     assert_rows(outputs.read("readings"), [("f", 2, 1, "A", "Avalon", "Japan", at(NOON), at(NOON, hours=9), 280.0)])
+    assert len(outputs.superseded_folders("readings")) == 1
     assert_rows(
         outputs.read("quarantine").select("line_no", "column_no", "reason"),
         [(2, 2, "no_position"), (3, 1, "not_number"), (4, 1, "out_of_range"), (5, 0, "bad_time")],
@@ -66,6 +68,18 @@ def test_a_file_counts_once_wherever_a_load_stops(spark, tmp_path):
     assert_rows(loaded, [("a", 2, 281.0), ("b", 1, 290.0), ("empty", 0, None)])
 
 
+def test_a_loaded_text_file_is_not_opened_again(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    (inbox / "old.csv.gz").write_bytes(gzip.compress(f"t,A\n{NOON},280\n".encode()))
+    archive.load_new_text_files(spark, [str(inbox)], output)
+    (inbox / "old.csv.gz").write_bytes(b"reading this would fail")
+    (inbox / "new [1] 5%.csv").write_text(f"t,B\n{NOON},281\n")
+    for _ in range(2):
+        loaded = archive.load_new_text_files(spark, [str(inbox)], output).read("readings")
+        assert_rows(loaded.select("city", "temperature"), [("A", 280.0), ("B", 281.0)])
+
+
 def test_exported_files_can_be_read_as_an_archive(spark, tmp_path):
     readings = [
         reading("B", "2017-07-01 12:40", 299.0),
@@ -119,23 +133,47 @@ def test_a_retried_batch_adds_to_the_totals_once(spark, tmp_path):
     assert_rows(totals, [("A", 2017, "Avalon", 601.0, 2, 0.0, 0), ("A", 2016, "Avalon", 0.0, 0, 270.0, 1)])
 
 
-def test_relocalizing_leaves_other_cities_untouched(spark, tmp_path):
-    readings = frame(spark, "readings", [reading(city, NOON) for city in ("Moved", "New", "Same", None)])
-    before = feed.store_local_times(readings, clock(spark, "Moved", "Same"), str(tmp_path)).folders("local_times")
-    zones = frame(spark, "city string, time_zone string", [("Moved", "Japan"), ("New", "Japan"), ("Same", "UTC")])
-    feed.relocalize(zones, str(tmp_path))
-    outputs = feed.relocalize(zones, str(tmp_path))
+@pytest.mark.parametrize("buckets", [1, 1024])
+def test_relocalizing_writes_only_the_moved_cities(spark, tmp_path, buckets):
+    def move(**zones: str) -> Outputs:
+        return feed.relocalize(frame(spark, "city string, time_zone string", list(zones.items())), path, buckets)
 
-    assert len(set(before) & set(outputs.folders("local_times"))) == 2
-    assert_rows(
-        outputs.read("local_times").select("city", "restated", "old_local", "ts_local"),
-        [
-            ("Moved", True, at(NOON), at(NOON, hours=9)),
-            ("New", True, None, at(NOON, hours=9)),
-            ("Same", False, None, at(NOON)),
-            (None, False, None, None),
-        ],
+    path, columns = str(tmp_path), ["city", "restated", "old_local", "ts_local"]
+    readings = frame(spark, "readings", [reading(city, NOON) for city in ("Moved", "New", "Same", "Twice", None)])
+    before = feed.store_local_times(readings, clock(spark, "Moved", "Same"), path, buckets).folders("base")
+    move(Moved="Japan", New="Japan", Same="UTC", Twice="Japan")
+    outputs = move(Moved="Japan", Twice="Asia/Dubai")
+
+    expected = [
+        ("Moved", True, at(NOON), at(NOON, hours=9)),
+        ("New", True, None, at(NOON, hours=9)),
+        ("Twice", True, at(NOON, hours=9), at(NOON, hours=4)),
+        ("Same", False, None, at(NOON)),
+        (None, False, None, None),
+    ]
+    assert outputs.folders("base") == before
+    assert_rows(outputs.read("overlay").select(*columns), expected[:3])
+    assert_rows(feed.local_times(outputs).select(*columns), expected)
+    compacted = feed.compact_local_times(spark, path, buckets)
+    assert compacted.folders("overlay") == []
+    assert_rows(feed.local_times(compacted).select(*columns), expected)
+
+
+def test_cities_left_out_of_the_ranking_are_explained(spark, tmp_path):
+    lines = ["t,Known,Stateless,Unplaced", f"{NOON},300,300,300", "2017-01-01 12:00:00,270,,270"]
+    inputs = (
+        WideFiles(frame(spark, "temperature_lines", numbered({"f": lines}))),
+        frame(spark, "city_attributes", [(1, "Known", 0.0, 0.0), (2, "Stateless", 0.0, 0.0)]),
+        frame(spark, "zone_anchors", [(1, "UTC", 0.0, 0.0)]),
+        frame(spark, "known_nations", [("Known", "X"), ("Unplaced", "X")]),
+        frame(spark, "gazetteer", []),
     )
+    outputs = analyses.explain_exclusions(*inputs, str(tmp_path))
+    left_out = outputs.read("left_out").where("year = 2017").select("city", "summer_count", "reasons")
+    assert_rows(left_out, [("Stateless", 1, ["no_nation", "no_winter"]), ("Unplaced", None, ["no_position"])])
+    assert_rows(outputs.read("lookup_misses"), [("Stateless", True, None)])
+    with pytest.raises(InputError, match="Stateless"):
+        analyses.explain_exclusions(*inputs, str(tmp_path), strict=True)
 
 
 def test_the_city_table_lists_unplaced_cities_or_fails_on_them(spark, tmp_path):

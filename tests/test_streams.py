@@ -85,6 +85,29 @@ def test_a_late_arrival_does_not_displace_a_newer_observation(deliver):
     assert_rows(conditions, [("A", 290.0, at(NOON), "fog", at("2017-06-01"))])
 
 
+@pytest.mark.parametrize("name", ["clear sky", "ranking", "windows", "conditions"])
+def test_a_small_batch_rewrites_only_its_own_partition(spark, tmp_path, deliver, name):
+    cities = clock(spark, "A", "B", "C")
+    every_day = ClearSkyRule("mist", min_readings=1, min_days=1, months=(7,))
+    job, tables = {
+        "clear sky": (partial(monitors.track_clear_sky_cities, clock=cities, rule=every_day), ["days", "cities"]),
+        "ranking": (partial(monitors.track_seasonal_ranking, clock=cities), ["totals"]),
+        "windows": (partial(monitors.track_nation_windows, nations=cities.cities), ["windows"]),
+        "conditions": (monitors.track_latest_conditions, ["records", "conditions"]),
+    }[name]
+    before = deliver(job, *[reading(city, at(NOON, days=day)) for day, city in enumerate("ABC")])
+    after = deliver(job, reading("A", at(NOON, days=1)))
+    for table in tables:
+        assert len(after.folders(table)) == 3 and len(set(after.folders(table)) - set(before.folders(table))) == 1
+    assert (tmp_path / "out/_stream/commits").exists() and not (tmp_path / "out/_stream/state").exists()
+
+
+def test_a_stream_is_not_resumed_with_another_idea_of_late(spark, deliver):
+    deliver(landing.land_feed, reading("A", NOON))
+    with pytest.raises(StreamingQueryException, match="late_hours=48.0, not 1.0"):
+        deliver(partial(landing.land_feed, late_hours=1), reading("A", NOON))
+
+
 def test_a_backlog_joins_two_sessions(deliver):
     job = partial(monitors.track_station_sessions, partition_days=1)
     old, start, middle, end = (reading("A", at(NOON, hours=hours)) for hours in (-99, 0, 36, 72))
