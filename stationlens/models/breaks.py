@@ -4,6 +4,8 @@ Comparing in pairs follows Menne and Williams (Journal of Climate, 2009): a shif
 its neighbours at once, whereas a shift of one neighbour shows in one pair only and is outvoted.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,24 +18,38 @@ from stationlens.operators.series import current_readings
 from stationlens.sources.scratch import checkpoint, materialize
 
 
-def detect_breaks(
-    readings: DataFrame, positions: DataFrame, k: int = 8, search: StepSearch = StepSearch()
-) -> DataFrame:
-    """One row per shift of a station against its ``k`` nearest ones.
+class Findings(NamedTuple):
+    """A station that is in neither table was examined and has no break."""
+
+    breaks: DataFrame
+    unexamined: DataFrame
+
+
+def detect_breaks(readings: DataFrame, positions: DataFrame, k: int = 8, search: StepSearch = StepSearch()) -> Findings:
+    """One row per shift of a station against its ``k`` nearest ones, and one per station that cannot be examined.
 
     ``break_date`` begins the first week at the new level, ``shift`` is the change in kelvin, and ``score`` its
     median t statistic over ``n_neighbours`` pairs. A yearly wave is fitted along with it, so that neighbours with
-    milder or harsher seasons raise no alarm.
+    milder or harsher seasons raise no alarm. An unexamined station's ``reason`` is ``no_position``, ``too_short``, or
+    ``few_neighbours`` if too few of the nearest ran at the same time.
     """
     weeks = materialize(_weekly_anomalies(current_readings(readings).where(has_valid_temperature())))
-    lasting = weeks.groupBy("station_id").count().where(F.col("count") >= 2 * search.min_weeks)
-    stations = checkpoint(_home_cities(readings, positions).join(lasting, "station_id", "left_semi"))
-    differences = _weekly_differences(weeks, nearest_others(stations, "station_id", k))
+    known = readings.select("station_id").distinct().join(_home_cities(readings, positions), "station_id", "left")
+    known = checkpoint(known.join(weeks.groupBy("station_id").count(), "station_id", "left"))
+    placed, lasting = F.col("lat").isNotNull(), F.zeroifnull("count") >= 2 * search.min_weeks
+    stations = known.where(placed & lasting)
+    differences = materialize(_weekly_differences(weeks, nearest_others(stations, "station_id", k)))
 
     # A station's group has at most k rows per calendar week.
     steps = differences.groupBy("station_id").applyInArrow(lambda station: search.find(station), STEP_COLUMNS)
     break_date = F.date_from_unix_date(F.col("week") * 7).alias("break_date")
-    return steps.join(stations, "station_id").select("station_id", "city", break_date, "shift", "score", "n_neighbours")
+    named = steps.join(stations, "station_id")
+    breaks = named.select("station_id", "city", break_date, "shift", "score", "n_neighbours")
+
+    pairs = differences.groupBy("station_id", "neighbour").count().where(lasting)
+    examined = pairs.groupBy("station_id").count().where(F.col("count") >= search.min_neighbours)
+    reason = F.when(~placed, "no_position").when(~lasting, "too_short").otherwise("few_neighbours").alias("reason")
+    return Findings(breaks, known.join(examined, "station_id", "left_anti").select("station_id", "city", reason))
 
 
 def remove_breaks(readings: DataFrame, breaks: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.climate import daily_means
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.nearest import nearest_join, nearest_others
+from stationlens.operators.nearest import NearestSearch, nearest_join, nearest_others
+from stationlens.operators.numbering import number_rows
 from stationlens.rules import COMPARED_DECIMALS
 from stationlens.sources.scratch import checkpoint, materialize
 
 # A source nearer than this many degrees weighs as much as one at this distance.
 _SAME_PLACE_DEGREES = 0.01
+# Further than any two places are apart.
+_DEGREES_PER_MONTH = 1e9
 
 
 def neighbour_comparison(readings: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
@@ -32,22 +35,35 @@ def neighbour_comparison(readings: DataFrame, positions: DataFrame, k: int = 5)
 def stand_in_means(readings: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
     """Monthly means for the placed cities that report no temperature, from their ``k`` nearest that do.
 
-    A source's month is the mean of its daily means, and weighs by the inverse square of its distance.
+    A source's month is the mean of its daily means, and weighs by the inverse square of its distance. A month that
+    none of the ``k`` has comes from the ``k`` nearest that have it, so every city gets every month that any source has.
     """
-    months = daily_means(readings).groupBy("city", F.year("utc_date").alias("year"), F.month("utc_date").alias("month"))
-    means = Lookup(months.agg(F.avg("t_mean").alias("t_mean")).withColumnRenamed("city", "source"), "source")
-    reporting = means.rows.select("source", F.col("source").alias("city")).distinct()
-    cities = checkpoint(positions.join(reporting, "city", "left"))
-
-    silent, sources = cities.where("source IS NULL").drop("source"), cities.where("source IS NOT NULL").drop("city")
+    months = daily_means(readings).groupBy("city", F.trunc("utc_date", "month").alias("start"))
+    means = months.agg(F.avg("t_mean").alias("t_mean")).join(positions, "city").withColumnRenamed("city", "source")
+    means = checkpoint(means)
+    sources = means.select("source", "lat", "lon").distinct()
+    silent = checkpoint(positions.join(sources.select(F.col("source").alias("city")), "city", "left_anti"))
     nearest = nearest_join(silent, sources, ["city"], "source", k, COMPARED_DECIMALS)
+    covered = materialize(_interpolated(Lookup(means.drop("lat", "lon"), "source").attach(nearest)))
+
+    calendar = [row.start for row in means.select("start").distinct().collect()]
+    every_month = silent.withColumn("start", F.explode(F.lit(calendar).cast("array<date>")))
+    missing = every_month.join(covered, ["city", "start"], "left_anti")
+    # With the month as a third axis, one search finds the nearest sources of all months at once.
+    month = F.year("start") * 12 + F.month("start")
+    in_time = F.array("lat", "lon", month * _DEGREES_PER_MONTH).alias("_at")
+    targets = number_rows(means, [], [F.col("source"), F.col("start")], "_id").select("_id", in_time, "t_mean")
+    search = NearestSearch(["city", "start"], k, COMPARED_DECIMALS, dimensions=3)
+    found = search.join(missing.select("city", "start", in_time), targets).where(F.col("distance") < _DEGREES_PER_MONTH)
+    return covered.union(_interpolated(found)).select(
+        "city", F.year("start").alias("year"), F.month("start").alias("month"), "t_mean", "n_sources", "distance"
+    )
+
+
+def _interpolated(sources: DataFrame) -> DataFrame:
     weight = F.greatest("distance", F.lit(_SAME_PLACE_DEGREES)) ** -2
-    return (
-        means.attach(nearest)
-        .groupBy("city", "year", "month")
-        .agg(
-            (F.sum(weight * F.col("t_mean")) / F.sum(weight)).alias("t_mean"),
-            F.count("*").alias("n_sources"),
-            F.min("distance").alias("distance"),
-        )
+    return sources.groupBy("city", "start").agg(
+        (F.sum(weight * F.col("t_mean")) / F.sum(weight)).alias("t_mean"),
+        F.count("*").alias("n_sources"),
+        F.min("distance").alias("distance"),
     )

@@ -9,13 +9,15 @@ from stationlens.operators.climate import daily_means
 from stationlens.operators.lookup import Lookup
 from stationlens.rules import FREEZING_KELVIN
 from stationlens.sources.scratch import materialize
+from stationlens.sources.wide_files import LOCATION
 
 
-def propose_repairs(cells: DataFrame, tolerance_kelvin: float = 15) -> DataFrame:
+def propose_repairs(cells: DataFrame, tolerance_kelvin: float = 15, context_days: int = 3) -> DataFrame:
     """Read rejected cells again without a ``unit_suffix``, as ``celsius``, or as having a ``lost_point``.
 
-    ``cells`` are checked temperature cells. A proposal stands only if it lies within the tolerance of the mean of
-    the city's valid cells on that UTC date. The analyses never apply it themselves.
+    ``cells`` are checked temperature cells. Every proposal that is a valid temperature is returned, and its ``status``
+    compares it with the city's daily means up to ``context_days`` before and after: ``confirmed`` within the tolerance
+    of their mean, ``contradicted`` beyond it, and ``unconfirmed`` if there are none. The analyses never apply one.
     """
     number = F.col("temperature")
     three_digits = F.try_divide(number, F.pow(10, F.floor(F.log10(number)) - 2))
@@ -26,11 +28,14 @@ def propose_repairs(cells: DataFrame, tolerance_kelvin: float = 15) -> DataFrame
         .otherwise(three_digits)
     )
     rejected = cells.where(F.col("reason").isNotNull()).withColumn("utc_date", F.to_date("observed_at"))
-    proposals = materialize(rejected.withColumns({"repair": repair, "temperature": value}))
+    reread = rejected.withColumns({"repair": repair, "temperature": value})
+    proposals = materialize(reread.where(has_valid_temperature()))
 
     day = ["city", "utc_date"]
-    dated = cells.withColumn("utc_date", F.to_date("observed_at"))
-    context = daily_means(Lookup(proposals.select(*day).distinct(), *day).attach(dated, "left_semi"))
-    fits = comparable(F.abs(F.col("temperature") - F.col("t_mean"))) <= tolerance_kelvin
-    confirmed = Lookup(context, *day).attach(proposals).where(has_valid_temperature() & fits)
-    return confirmed.select("file_name", "line_no", "column_no", "city", "observed_at", "raw", "repair", "temperature")
+    around = F.explode(F.sequence(F.date_sub("utc_date", context_days), F.date_add("utc_date", context_days)))
+    wanted = proposals.select(*day).distinct().select("*", around).toDF("city", "centre", "utc_date")
+    nearby = daily_means(cells).join(wanted, day).groupBy("city", F.col("centre").alias("utc_date"))
+    fits = comparable(F.abs(F.col("temperature") - F.col("usual"))) <= tolerance_kelvin
+    status = F.when(fits, "confirmed").when(~fits, "contradicted").otherwise("unconfirmed").alias("status")
+    judged = Lookup(nearby.agg(F.avg("t_mean").alias("usual")), *day).attach(proposals, "left")
+    return judged.select(*LOCATION, "city", "observed_at", "raw", "repair", "temperature", status)

@@ -36,7 +36,8 @@ def clear_day_forecast(spark: SparkSession, folder: str, output: str | None = No
     """The chance of a clear day for the archive's days of 2017, by a model of the years before."""
     output = output or new_folder(spark, "clear-day-forecast")
     data = Dataset(spark, folder)
-    predicted = forecasts.forecast_clear_days(data.description_files().descriptions(), data.clock())
+    clock = data.clock()
+    predicted = forecasts.forecast_clear_days(data.description_files().placed_by(clock.cities).descriptions(), clock)
     report_scores(forecasts.clear_day_scores(predicted), output)
     return predicted.drop("base_rate")
 
@@ -61,15 +62,19 @@ def impute_temperatures(spark: SparkSession, folder: str, output: str | None = N
     return estimates.drop("previous")
 
 
-def station_break_detection(spark: SparkSession, folder: str) -> DataFrame:
-    """Lasting shifts of a station against its neighbours, as after a sensor was moved."""
+def station_break_detection(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Lasting shifts of a station against its neighbours; also stores the stations that could not be examined."""
     data = Dataset(spark, folder)
-    return breaks.detect_breaks(data.feed(), data.positions())
+    found = breaks.detect_breaks(data.feed(), data.positions())
+    with Outputs(spark, output or new_folder(spark, "breaks")) as outputs:
+        outputs.replace("breaks", found.breaks)
+        outputs.replace("unexamined", found.unexamined)
+    return outputs.read("breaks")
 
 
 def homogenized_seasonal_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each nation's top three feed cities by seasonal difference, once the stations' level shifts are taken out."""
     data = Dataset(spark, folder)
-    corrected = breaks.remove_breaks(data.feed(), station_break_detection(spark, folder))
+    corrected = breaks.remove_breaks(data.feed(), breaks.detect_breaks(data.feed(), data.positions()).breaks)
     midday = seasons.midday_readings(corrected, data.national_clock(), years=SeasonRule().years)
     return seasons.leaders(seasons.seasonal_totals(midday))

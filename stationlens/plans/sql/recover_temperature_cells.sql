@@ -8,6 +8,8 @@ WITH proposals AS (
     FROM archive_numbers WHERE temperature >= 1000
 ),
 days AS (SELECT city, observed_at::DATE AS day, avg(temperature) AS mean FROM archive_temperatures GROUP BY ALL)
-SELECT file_name, line_no, column_no, days.city, observed_at, raw, repair, kelvin AS temperature
-FROM proposals JOIN days ON days.city = proposals.city AND day = observed_at::DATE
-WHERE kelvin BETWEEN 173.15 AND 373.15 AND round(abs(kelvin - mean), 9) <= 15
+SELECT file_name, line_no, column_no, p.city, observed_at, raw, repair, kelvin AS temperature,
+       CASE round(abs(kelvin - avg(mean)), 9) <= 15
+           WHEN true THEN 'confirmed' WHEN false THEN 'contradicted' ELSE 'unconfirmed' END AS status
+FROM proposals p LEFT JOIN days ON days.city = p.city AND abs(day - observed_at::DATE) <= 3
+WHERE kelvin BETWEEN 173.15 AND 373.15 GROUP BY 1, 2, 3, 4, 5, 6, 7, 8

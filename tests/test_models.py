@@ -9,6 +9,7 @@ import pytest
 
 from stationlens.models import breaks, forecasts, imputation, nations
 from stationlens.plans import models, seasons
+from stationlens.sources.outputs import Outputs
 from tests.support import assert_rows, at, clock, frame, reading, rows, sample_folder, select, write_tables
 
 POSITIONS = "city string, lat double, lon double"
@@ -19,6 +20,10 @@ def tables() -> str:
     return sample_folder("sf0.01")
 
 
+def assert_stored_scores(spark, folder, *expected) -> None:
+    assert_rows(Outputs(spark, str(folder)).read("scores"), [expected])
+
+
 def test_curves_are_least_squares_fits(spark, awkward_tables):
     query = """
         SELECT city, list(day - DATE '1970-01-01' ORDER BY day), list(kelvin ORDER BY day)
@@ -52,7 +57,7 @@ def test_clusters_beat_the_split_by_annual_mean_and_repeat(spark, tables):
     assert_rows(models.climate_clusters(spark, tables), found)
 
 
-def test_the_temperature_forecast_beats_yesterday(spark, tables):
+def test_the_temperature_forecast_beats_yesterday(spark, tables, tmp_path):
     query = """
         WITH days AS (
             SELECT city, ts_local::DATE AS day, avg(temperature) AS kelvin
@@ -61,26 +66,28 @@ def test_the_temperature_forecast_beats_yesterday(spark, tables):
         SELECT a.city, a.day, b.kelvin AS previous, a.kelvin
         FROM days a JOIN days b ON a.city = b.city AND a.day = b.day + 1 WHERE year(a.day) = 2017
     """
-    predicted = models.next_day_temperature_forecast(spark, tables)
+    predicted = models.next_day_temperature_forecast(spark, tables, str(tmp_path))
     assert_rows(predicted.drop("predicted"), select(tables, query))
     previous, actual, guess = np.array([row[2:] for row in rows(predicted)]).T
     errors = [np.sqrt(np.mean((answer - actual) ** 2)) for answer in (guess, previous)]
     assert errors[0] < errors[1]
-    assert_rows(forecasts.temperature_scores(predicted), [(len(actual), *errors)])
+    assert_stored_scores(spark, tmp_path, len(actual), *errors)
 
 
-def test_the_clear_day_forecast_beats_the_base_rate(spark, tables):
+def test_the_clear_day_forecast_beats_the_base_rate(spark, tables, tmp_path):
     query = """
         SELECT a.city, a.local_date, a.n_clear >= 18 FROM archive_days a
         JOIN archive_days b ON a.city = b.city AND a.local_date = b.local_date + 1 WHERE least(a.n, b.n) >= 18
     """
     examples = select(tables, query)
-    predicted = models.clear_day_forecast(spark, tables)
+    predicted = models.clear_day_forecast(spark, tables, str(tmp_path))
     assert_rows(predicted.drop("probability"), [row for row in examples if row[1].year == 2017])
     outcome, probability = np.array([row[2:] for row in rows(predicted)]).T
     base_rate = np.mean([clear for _, day, clear in examples if day.year < 2017])
     assert 0 <= probability.min() and probability.max() <= 1
-    assert np.mean((probability - outcome) ** 2) <= 0.85 * np.mean((base_rate - outcome) ** 2)
+    model, baseline = (np.mean((answer - outcome) ** 2) for answer in (probability, base_rate))
+    assert model <= 0.85 * baseline
+    assert_stored_scores(spark, tmp_path, len(outcome), model, baseline)
 
 
 @pytest.mark.parametrize(
@@ -110,16 +117,17 @@ def test_forecasts_cope_with_no_training_and_with_uniform_training(spark, start,
     assert_rows(forecasts.forecast_midday_temperature(feed, utc).select("predicted").distinct(), [(280.0,)])
 
 
-def test_the_nation_model_keeps_up_with_the_nearest_known_city(spark, tables):
+def test_the_nation_model_keeps_up_with_the_nearest_known_city(spark, tables, tmp_path):
     query = """
         SELECT p.city, g.nation, arg_min(k.nation, ((p.lat - t.lat) ** 2 + (p.lon - t.lon) ** 2, t.city))
         FROM (positions p ANTI JOIN known_nations USING (city) JOIN nearest_places g USING (city)),
              (positions t JOIN known_nations k USING (city))
         GROUP BY ALL
     """
-    baseline, found = select(tables, query), rows(models.nation_from_coordinates_model(spark, tables))
+    baseline, found = select(tables, query), rows(models.nation_from_coordinates_model(spark, tables, str(tmp_path)))
     assert [(city, truth) for city, _, truth in found] == [row[:2] for row in baseline]
     assert sum(row[1] == row[2] for row in found) >= 0.95 * sum(row[1] == row[2] for row in baseline)
+    assert_stored_scores(spark, tmp_path, len(found), np.mean([row[1] == row[2] for row in found]))
 
 
 def test_one_wrong_label_is_outvoted_and_no_labels_give_no_answer(spark):
@@ -129,14 +137,15 @@ def test_one_wrong_label_is_outvoted_and_no_labels_give_no_answer(spark):
     assert_rows(nations.predict_nations(cities, known.limit(0)).select("predicted_nation"), [(None,)] * 4)
 
 
-def test_estimates_beat_repeating_the_previous_value(spark, awkward_tables):
+def test_estimates_beat_repeating_the_previous_value(spark, awkward_tables, tmp_path):
     query = """
         SELECT *, lag(measured IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY observed_at)
         FROM (SELECT station_id, observed_at,
                      CASE WHEN temperature BETWEEN 173.15 AND 373.15 THEN temperature END AS measured
               FROM current_readings)
     """
-    expected, found = select(awkward_tables, query), rows(models.impute_temperatures(spark, awkward_tables))
+    expected = select(awkward_tables, query)
+    found = rows(models.impute_temperatures(spark, awkward_tables, str(tmp_path)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert all(173.15 <= estimate <= 373.15 for *_, estimate in found)
     errors = [
@@ -146,6 +155,7 @@ def test_estimates_beat_repeating_the_previous_value(spark, awkward_tables):
     ]
     model, baseline = np.mean(errors, axis=0)
     assert model <= 0.8 * baseline
+    assert_stored_scores(spark, tmp_path, len(errors), model, baseline)
 
 
 def test_an_estimate_ignores_the_value_it_stands_in_for(spark):
@@ -180,9 +190,12 @@ def test_planted_shifts_are_found_and_blamed_on_the_right_station(spark):
             kelvin = 280 + station + (5 + station) * math.cos(day / 58.13) + region + shift + chance.gauss(0, 1)
             feed.append(reading(f"C{station}", time, kelvin if chance.random() > 0.05 else None, station=station))
     positions = frame(spark, POSITIONS, [(f"C{station}", station / 10, 0.0) for station in range(10)])
+    feed += [reading("C9", at("2010-01-01", weeks=week), station=92) for week in range(20)]
 
-    found = breaks.detect_breaks(frame(spark, "readings", feed), positions).select("station_id", "break_date", "shift")
-    assert rows(found) == [(station, since, pytest.approx(step, abs=0.4)) for station, since, step in planted]
+    found = breaks.detect_breaks(frame(spark, "readings", feed), positions)
+    shifts = rows(found.breaks.select("station_id", "break_date", "shift"))
+    assert shifts == [(station, since, pytest.approx(step, abs=0.4)) for station, since, step in planted]
+    assert_rows(found.unexamined, [(90, None, "no_position"), (91, "C0", "too_short"), (92, "C9", "few_neighbours")])
 
 
 def test_a_moved_sensor_does_not_win_the_homogenized_ranking(spark, tmp_path):
