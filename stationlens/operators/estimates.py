@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stationlens.functions.clock import hour_number
 from stationlens.functions.weather import has_city_and_time, has_description
 from stationlens.operators.climate import city_temperatures
+from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import first_rows
-from stationlens.sources.scratch import materialize
+from stationlens.sources.scratch import checkpoint
 
 # The sketches of all tasks are merged in two levels, so that no task has to merge them all.
 _MERGE_BRANCHES = 512
@@ -64,25 +65,22 @@ def frequent_conditions(readings: DataFrame, min_share: float = 0.003, error: fl
     )
 
 
-def sampled_means(midday: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
+def sampled_means(midday: DataFrame, size: int = 500, seed: int = 0, margin: float = 1.4) -> DataFrame:
     """Per nation, year and season: the mean of ``size`` readings drawn uniformly without replacement.
 
-    Every row waits an exponential time that follows from its id, and the first to finish are drawn, so the sample
-    does not depend on how the rows are partitioned. Copies of a row wait independently: their shortest waits are
-    generated in order (Renyi's representation), and never more of them than the sample could hold.
+    Each row's ``row_id``, which tells even copies apart, gives it a random number, and the lowest are drawn. The size
+    of a group says how low those will be, so only about ``margin`` times the sample is shuffled. Should a group fall
+    short, the margin doubles; neither that nor the partitioning changes the sample.
     """
-    group = ["nation", "year", "season"]
-    messages = materialize(midday.groupBy(*group, "reading_id", "temperature").agg(F.count("*").alias("copies")))
-
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("reading_id", copy, F.lit(seed)), 11) + 1) / 2.0**53
-        return -F.ln(uniform) / (F.col("copies") - copy + 1)
-
-    copies = messages.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-    earlier = F.aggregate(F.sequence(F.lit(1), F.col("copy") - 1), F.lit(0.0), lambda time, copy: time + wait(copy))
-    timed = copies.withColumn("finish", wait(F.col("copy")) + F.when(F.col("copy") > 1, earlier).otherwise(0.0))
-    drawn = first_rows(timed, group, ["finish", "reading_id"], size).select(*group, "temperature")
-    tallies = drawn.unionByName(messages.select(*group, "copies"), allowMissingColumns=True)
-    return tallies.groupBy(*group).agg(
-        F.sum("copies").alias("n"), F.count("temperature").alias("n_sampled"), F.avg("temperature").alias("approx_mean")
-    )
+    group = F.struct("nation", "year", "season").alias("group")
+    chance = (F.shiftrightunsigned(F.xxhash64("row_id", F.lit(seed)), 11) / 2.0**53).alias("chance")
+    sizes = Lookup(midday.groupBy(group).agg(F.count("*").alias("n")), "group")
+    rows = sizes.attach(midday.select(group, chance, "temperature"), n_facts=F.col("n"))
+    while True:
+        candidates = rows.where(F.col("chance") * F.col("n") < margin * size)
+        drawn = first_rows(candidates, ["group"], ["chance", "temperature"], size).groupBy("group")
+        means = drawn.agg(F.count("*").alias("n_sampled"), F.avg("temperature").alias("approx_mean"))
+        means = checkpoint(sizes.rows.join(means, "group", "left"))
+        if means.where(F.zeroifnull("n_sampled") < F.least("n", F.lit(size))).isEmpty():
+            return means.select("group.*", "n", "n_sampled", "approx_mean")
+        margin *= 2

@@ -7,6 +7,7 @@ from stationlens.operators import climate, estimates, neighbours, robust, season
 from stationlens.plans.dataset import Dataset
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
+from stationlens.sources.tables import with_row_id
 
 
 def daily_city_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -114,4 +115,4 @@ def approx_frequent_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_seasonal_means(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable preview of each nation's summer and winter midday mean from 500 readings."""
     data = Dataset(spark, folder)
-    return estimates.sampled_means(seasons.midday_readings(data.feed(), data.national_clock()))
+    return estimates.sampled_means(seasons.midday_readings(with_row_id(data.feed()), data.national_clock()))

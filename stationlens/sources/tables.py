@@ -1,6 +1,7 @@
 """The input tables and their schemas. Times are UTC, temperatures kelvin, coordinates degrees."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlens.sources.coordinate_files import anchor_entries, attribute_entries, parse_anchors, parse_attributes
 from stationlens.sources.text import read_lines
@@ -39,3 +40,10 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     if name == "zone_anchors":
         return anchor_entries(parse_anchors(read_lines(spark, path)))
     return reader.csv(path, header=True, escape='"', mode="FAILFAST")
+
+
+def with_row_id(table: DataFrame) -> DataFrame:
+    """Give the rows of a table that was just read a ``row_id`` by their place in its files, so that copies differ."""
+    if "row_index" not in table.select("_metadata.*").columns:
+        return table.withColumn("row_id", F.monotonically_increasing_id())
+    return table.withColumn("row_id", F.xxhash64(table.columns[0], "_metadata.file_name", "_metadata.row_index"))

@@ -4,12 +4,14 @@ import random
 from bisect import bisect_left, bisect_right
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from stationlens.operators import estimates
 from stationlens.plans import climate
 from stationlens.plans.sql import statement
-from tests.support import assert_rows, assert_table, frame, reading, rows, run_sql, select, write_tables
+from stationlens.sources.tables import with_row_id
+from tests.support import arrow_table, assert_rows, assert_table, frame, reading, rows, run_sql, select, write_tables
 
 
 def test_quantiles_are_within_their_rank_error(spark, awkward_tables):
@@ -68,11 +70,14 @@ def test_sampled_means_are_close_and_exact_for_small_groups(spark, awkward_table
         assert mean == pytest.approx(exact, abs=1e-6 + (0.25 * spread if n_sampled < key[-1] else 0))
 
 
-def test_copies_are_sampled_as_separate_rows_whatever_the_partitioning(spark):
+def test_copies_are_sampled_as_separate_rows_whatever_the_partitioning(spark, tmp_path):
     data = [("X", 2017, "summer", 0, 300.0)] * 10_000 + [("X", 2017, "summer", key, 270.0) for key in range(1, 20_001)]
-    midday = frame(spark, "nation string, year int, season string, reading_id bigint, temperature double", data)
+    columns = "nation string, year int, season string, reading_id bigint, temperature double"
+    pq.write_table(arrow_table(columns, data), tmp_path / "midday")
+    midday = with_row_id(spark.read.parquet(str(tmp_path / "midday")))
     first = rows(estimates.sampled_means(midday))
     assert first == rows(estimates.sampled_means(midday.repartition(7)))
+    assert first == rows(estimates.sampled_means(midday, margin=0.3))
     assert first[0][3:] == (30_000, 500, pytest.approx(280, abs=2))
 
 
