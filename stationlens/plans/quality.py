@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.operators import neighbours, quality, repairs
+from stationlens.operators.copied_series import copied_series
 from stationlens.plans.dataset import Dataset
 
 
@@ -35,7 +36,8 @@ def neighbour_temperature_check(spark: SparkSession, folder: str) -> DataFrame:
 def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How fully the description archive covers each city's months, to tell missing data from bad weather."""
     data = Dataset(spark, folder)
-    return quality.hour_coverage(data.description_files().readings(), data.clock())
+    clock = data.clock()
+    return quality.hour_coverage(data.description_files().placed_by(clock.cities).readings(), clock)
 
 
 def archive_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,5 +47,10 @@ def archive_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recover_temperature_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected archive cells that make sense as Celsius, with their decimal point back, or without their unit."""
+    """Rejected cells that make sense as Celsius, with a decimal point or without a unit, and if nearby days agree."""
     return repairs.propose_repairs(Dataset(spark, folder).temperature_files().checked_temperatures())
+
+
+def copied_series_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of archive cities whose temperatures of a month are the same, as when one gauge has two names."""
+    return copied_series(Dataset(spark, folder).temperature_files().temperatures())

@@ -78,7 +78,14 @@ def _temperature_lines() -> list[tuple]:
         for month, kelvin in ((1, 270.1), (5, 260), (6, 330.225), (10, 340))
         for hour in range(24)
     ]
+    gauge = [(at("2016-02-01", hours=hour), 270 + hour / 8) for hour in range(45)]
+    copies = [
+        f"{time},{kelvin},{kelvin}e0,{kelvin + (hour < 5)},{kelvin + 2 * (hour < 6)}" + f",{kelvin}" * 2 * (hour < 23)
+        for hour, (time, kelvin) in enumerate(gauge)
+    ]
     files = {
+        "copies.csv": ["t,Gauge,Same,Just similar,Not quite,Brief,Brief too", *copies, *copies[:9]],
+        "copied again.csv": ["t,Elsewhere", *[f"{time},{kelvin}" for time, kelvin in gauge]],
         "odd cells.csv": [
             header,
             *[f"2017-01-05 17:00:00,{cell},280,{cell},281,282" for cell in cells],

@@ -1,11 +1,25 @@
 """Every named query against its SQL statement."""
 
+import os
+
 import pytest
 
 from stationlens.plans import catalogue
 from stationlens.plans.sql import stated_queries, statement
 from tests.support import assert_table, run_sql, write_tables
 
+# Between them, these reach every branch for large tables. TEST_ALL_SIZES=1 takes all queries there, which is slow.
+LARGE_TABLE_QUERIES = [
+    "city_agglomerations",
+    "clear_sky_cities",
+    "copied_series_detection",
+    "enrich_observations",
+    "ingest_temperature_files",
+    "nearest_cities",
+    "seasonal_ranking",
+    "sigma_clipped_means",
+]
+
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(spark, awkward_tables, name):
@@ -14,12 +28,14 @@ def test_query_matches_its_statement(spark, awkward_tables, name):
     assert_table(catalogue()[name](spark, awkward_tables), expected)
 
 
-@pytest.mark.parametrize("name", ["clear_sky_cities", "seasonal_ranking", "enrich_observations"])
+@pytest.mark.parametrize("name", stated_queries() if os.environ.get("TEST_ALL_SIZES") else LARGE_TABLE_QUERIES)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_tables, beyond_limits, name):
     assert_table(catalogue()[name](spark, awkward_tables), run_sql(awkward_tables, statement(name)))
 
 
-@pytest.mark.parametrize("name", ["seasonal_ranking", "city_agglomerations", "stream_wide_file_ingest"])
+@pytest.mark.parametrize(
+    "name", ["seasonal_ranking", "city_agglomerations", "stream_wide_file_ingest", "ingest_description_files"]
+)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     tables = write_tables(tmp_path)
     assert_table(catalogue()[name](spark, tables), run_sql(tables, statement(name)))
