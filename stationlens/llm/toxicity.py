@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stationlens.llm.documents import doc_id, utf8_text
 from stationlens.llm.ordinal import SparseRows, fit_cumulative_link
 from stationlens.llm.words import NO_PUNCTUATION, Words, changes, list_array, mix, text_blocks
+from stationlens.sources.scratch import materialize
 
 _STEM_BYTES = 5
 # The punctuation and symbols of Latin-1, general punctuation, and that of East Asian scripts.
@@ -60,6 +61,7 @@ def fit_severity(
     highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = highest.orderBy(F.xxhash64("doc_id")).limit(sample_size)
     sample = documents.select(doc_id(), utf8_text()).join(F.broadcast(chosen), "doc_id")
+    sample = materialize(sample.hint("rebalance"))
     n_clean, n_toxic = sample.agg(F.count_if(F.col("grade") == 0), F.count_if(F.col("grade") > 0)).first()
     if not n_clean or not n_toxic:
         return SeverityModel(np.empty(0, np.int64), np.empty(0), (np.inf,))
