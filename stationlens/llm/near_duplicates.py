@@ -98,7 +98,8 @@ def near_duplicate_classes(
     members = materialize(bags.select("node", "first.key", load).join(neighbours, "node"))
     loads = members.groupBy("group").agg((F.sum("load") > tile_shingles).alias("crowded"))
     crowds = materialize(loads.where("crowded"))
-    members = materialize(texts.join(members.join(crowds, "group", "left").hint("shuffle_hash"), "key").drop("key"))
+    members = texts.join(members.join(crowds, "group", "left").hint("shuffle_hash"), "key")
+    members = materialize(members.dropDuplicates(["key"]).drop("key"))
 
     links = _verified(members.where("crowded IS NULL").groupBy("group"), similarity)
     if not crowds.isEmpty():

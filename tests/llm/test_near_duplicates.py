@@ -67,7 +67,8 @@ def test_signatures_estimate_weighted_jaccard_without_bias(first, second):
 def test_thresholds_weights_and_odd_rows(spark):
     words = prose(1, 104).split()
     texts = [words, words[:84], words[21:], ["la"] * 104, ["la"] * 90, ["la"] * 30, ["one", "two"], ["two", "one"]]
-    data = [*enumerate(map(" ".join, texts)), (99, prose(-1, 30_000)[100:]), *odd_rows()]
+    data = [*enumerate(map(" ".join, texts)), *odd_rows()]
+    data += [(99, prose(-1, 30_000)[100:]), (98, prose(-2, 71)), (97, prose(-3, 61)), (96, prose(-5, 56))]
     classes = assert_as_brute_force(near_duplicate_classes(documents(spark, data)), data)
     assert [classes[n] for n in range(8)] == [0, 0, 2, 3, 3, 5, 6, 7]
 
