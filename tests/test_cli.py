@@ -133,9 +133,9 @@ def test_a_stream_catches_up_and_its_tables_are_listed(spark, tmp_path, capsys):
     pq.write_table(arrow_table("readings", [reading("Alder", "2017-01-01", 281.0)]), inbox / "first.parquet")
     assert main(["stream", "latest-conditions", "--inbox", str(inbox), "--output", output]) == 0
     assert main(["outputs", output]) == 0
-    name, folder = capsys.readouterr().out.split()
-    assert name == "conditions"
-    assert_rows(spark.read.parquet(folder).select("city", "temperature"), [("Alder", 281.0)])
+    folders = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert list(folders) == ["conditions", "records"]
+    assert_rows(spark.read.parquet(folders["conditions"]).select("city", "temperature"), [("Alder", 281.0)])
 
 
 @pytest.mark.parametrize(
