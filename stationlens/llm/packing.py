@@ -51,38 +51,14 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
-    """Encode every text, add ``end_id``, and place it in a sequence. Only texts beyond ``capacity`` are cut.
+def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
+    """Encode every text, add ``end_id``, and cut those beyond ``capacity`` into pieces of that length and a rest.
 
     Returns, for every piece: ``doc_id``, ``piece``, ``start`` in its document, ``length``, ``ids`` as little-endian
-    uint32, ``sequence_id`` and ``offset`` in that sequence. An empty text is the end id alone. Repeated rows and rows
-    without an id are packed like any other. Pieces of equal length take their slots in the order they were read.
+    uint32, and its ``turn`` among the pieces of its length in its ``task``, so no common length has to be sorted. An
+    empty text is the end id alone. Repeated rows and rows without an id give pieces like any other.
     """
-    spark = documents.sparkSession
-    pieces = materialize(_pieces(documents, SharedTokenizer(spark, tokenizer_file, end_id), capacity))
-    counts = materialize(pieces.groupBy("length", "task").count())
-    plan = plan_slots(dict(counts.groupBy("length").sum("count").collect()), capacity)
-
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    ranked = Lookup(counts.select("length", "task", before.alias("before")), "length", "task").attach(pieces)
-    # A length splits at most two runs, and a sequence has under sqrt(2 * capacity) lengths. That bounds the plan.
-    slots = spark.createDataFrame(pa.table(list(np.array(plan, np.int64).reshape(-1, 6).T), list(Slots._fields)))
-    slot, each = F.col("before") + F.col("turn") - F.col("first_rank"), F.col("each")
-    placed = ranked.join(F.broadcast(slots), "length").where((slot >= 0) & (slot < F.col("n_sequences") * each))
-    sequence_id = (F.col("first_sequence") + F.call_function("div", slot, each)).alias("sequence_id")
-    offset = (F.col("first_offset") + slot % each * F.col("length")).alias("offset")
-    return placed.select("doc_id", "piece", "start", "length", "ids", sequence_id, offset)
-
-
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """A row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    ids = F.aggregate(in_order.ids, F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
-    return pieces.groupBy("sequence_id").agg(ids, in_order.doc_id.alias("doc_ids"), in_order.offset.alias("offsets"))
-
-
-def _pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity: int) -> DataFrame:
-    """The pieces, each with its ``turn`` among those of its length in its ``task``. No common length is ever sorted."""
+    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [0] * (capacity + 1)
@@ -104,4 +80,35 @@ def _pieces(documents: DataFrame, tokenizer: SharedTokenizer, capacity: int) ->
             })
 
     columns = "doc_id long, piece int, start long, length long, ids binary, task long, turn long"
-    return documents.select(doc_id(), utf8_text()).mapInArrow(cut, columns)
+    return materialize(documents.select(doc_id(), utf8_text()).mapInArrow(cut, columns))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Give all the pieces of :func:`cut_pieces` a ``sequence_id`` and an ``offset`` there, in place of their turn.
+
+    Pieces of equal length take their slots in the order they were read. Columns that were added to them are passed on.
+    """
+    spark = pieces.sparkSession
+    turns = (F.max("turn") + 1).alias("turns")
+    counts = materialize(pieces.groupBy("length", "task").agg(F.count("*").alias("count"), turns))
+    histogram = counts.groupBy("length").sum("count", "turns").collect()
+    if any(length > capacity or count != n_turns for length, count, n_turns in histogram):
+        raise ValueError(f"these are not the pieces of one cut to a capacity of {capacity}")
+    plan = plan_slots({length: count for length, count, _ in histogram}, capacity)
+
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    ranked = Lookup(counts.select("length", "task", before.alias("before")), "length", "task").attach(pieces)
+    # A length splits at most two runs, and a sequence has under sqrt(2 * capacity) lengths. That bounds the plan.
+    slots = spark.createDataFrame(pa.table(list(np.array(plan, np.int64).reshape(-1, 6).T), list(Slots._fields)))
+    slot, each = F.col("before") + F.col("turn") - F.col("first_rank"), F.col("each")
+    placed = ranked.join(F.broadcast(slots), "length").where((slot >= 0) & (slot < F.col("n_sequences") * each))
+    sequence_id = (F.col("first_sequence") + F.call_function("div", slot, each)).alias("sequence_id")
+    offset = (F.col("first_offset") + slot % each * F.col("length")).alias("offset")
+    return placed.select(*pieces.drop("task", "turn").columns, sequence_id, offset)
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """A row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` that an attention mask needs."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(in_order.ids, F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids")
+    return pieces.groupBy("sequence_id").agg(ids, in_order.doc_id.alias("doc_ids"), in_order.offset.alias("offsets"))

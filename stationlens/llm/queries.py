@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stationlens.llm.chunk_recipes import exact_duplicates
 from stationlens.llm.language_model import score_documents, train_language_model
 from stationlens.llm.near_duplicates import near_duplicate_classes
-from stationlens.llm.packing import pack_documents
+from stationlens.llm.packing import cut_pieces, pack_pieces
 from stationlens.llm.repeated_passages import remove_repeated_passages
 from stationlens.llm.source_mixing import cycled_weights, mix_sources
 from stationlens.llm.token_files import read_token_files, write_token_files
@@ -104,9 +104,9 @@ def training_mix(documents: DataFrame) -> DataFrame:
 
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces in sequences of 4096 tokens, with their token ids and a checksum of those."""
-    pieces = pack_documents(documents, _tokenizer("word_bpe_49k", tokenizer_dir), end_id=1, capacity=4096)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    pieces = cut_pieces(documents, _tokenizer("word_bpe_49k", tokenizer_dir), end_id=1, capacity=4096)
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=4096)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def _tokenizer(name: str, folder: str | None) -> str:

@@ -1,11 +1,12 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stationlens.llm.packing import assemble_sequences, pack_documents, plan_slots
+from stationlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_slots
 from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file
 
 
@@ -34,7 +35,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(plan_slots({length: 10**12 // length for length in range(1, 4097)}, 4096)) < 20_000
 
 
-def test_pieces_restore_the_documents_and_fill_sequences_without_gaps(spark):
+def test_pieces_restore_the_documents_and_fill_sequences_without_gaps(spark, either_size):
     data = [(n, prose(n, n % 60)) for n in range(300)] + [(300 + n, "same length") for n in range(200)] + odd_rows()
     tokenizer, capacity = Tokenizer.from_file(tokenizer_file("word_bpe_49k")), 128
     expected = Counter()
@@ -44,7 +45,7 @@ def test_pieces_restore_the_documents_and_fill_sequences_without_gaps(spark):
             part = ids[start : start + capacity]
             expected[doc_id, piece, start, len(part), part.tobytes()] += 1
 
-    pieces = pack_documents(documents(spark, data), tokenizer_file("word_bpe_49k"), end_id=1, capacity=capacity)
+    pieces = pack_pieces(cut_pieces(documents(spark, data), tokenizer_file("word_bpe_49k"), 1, capacity), capacity)
 
     result = pieces.orderBy("offset").collect()
     assert Counter((*row[:4], bytes(row.ids)) for row in result) == expected
@@ -58,4 +59,11 @@ def test_pieces_restore_the_documents_and_fill_sequences_without_gaps(spark):
 
 
 def test_empty_table(spark):
-    assert pack_documents(documents(spark, []), tokenizer_file("word_bpe_49k"), end_id=1).collect() == []
+    assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file("word_bpe_49k"), end_id=1)).collect() == []
+
+
+def test_pieces_that_would_miss_their_slots_are_refused(spark):
+    pieces = cut_pieces(documents(spark, [(1, prose(1, 40))]), tokenizer_file("word_bpe_49k"), end_id=1, capacity=8)
+    for wrong, capacity in ((pieces.where("piece > 0"), 8), (pieces.union(pieces), 8), (pieces, 7)):
+        with pytest.raises(ValueError, match="not the pieces of one cut"):
+            pack_pieces(wrong, capacity)
