@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+
+from stationlens.llm.__main__ import main
 from stationlens.llm.queries import URL_RULES, url_filter
 from stationlens.llm.url_filter import UrlVocabulary, judge_urls
 from tests.llm.corpus import documents, sample
@@ -49,3 +52,11 @@ def test_every_sample_page_is_judged(spark):
 
 def test_empty_table(spark):
     assert judge_urls(documents(spark, [], PAGES), URL_RULES).collect() == []
+
+
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    command = ["url_filter", "--tables", sample_folder("sf0.001"), "--save", str(tmp_path / "verdicts")]
+    main(command)
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(sample("pages"))
+    with pytest.raises(SystemExit):
+        main([*command, "--output", str(tmp_path)])
