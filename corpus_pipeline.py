@@ -5,6 +5,8 @@ return rows of their input with every column unchanged, whatever further columns
 empty, a null id or source is no reason to drop a row, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.llm import queries
@@ -13,6 +15,7 @@ from stationlens.llm.documents import keep_once
 from stationlens.llm.near_duplicates import near_duplicate_classes
 from stationlens.llm.source_mixing import mixed_documents
 from stationlens.llm.toxicity import without_toxic
+from stationlens.session import open_session
 from stationlens.sources.scratch import materialize
 
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--save", required=True, help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.tables).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
