@@ -31,9 +31,10 @@ def find_clear_sky_cities(
     lines, cities without a position and ``other_faults``. If ``strict``, any of those fails the job instead.
     """
     clock = LocalClock(geography.with_zone(geography.positions(attributes), anchors).select("city", "time_zone"))
-    entries = clock.annotate(descriptions.placed_by(clock.cities).entries(only=may_fall_in(rule.months)))
-    clear = (F.col("raw") == rule.condition) & falls_in(rule.months)
-    days, faults = sum_up_entries(entries, clear, ["city", "local_date"], [F.count("*").alias("n_clear")])
+    entries = descriptions.placed_by(clock.cities).entries(only=may_fall_in(rule.months))
+    entries = clock.annotate(entries.where((F.col("raw") == rule.condition) | F.col("reason").isNotNull()))
+    n_clear = F.count("*").alias("n_clear")
+    days, faults = sum_up_entries(entries, falls_in(rule.months), ["city", "local_date"], [n_clear])
     with Outputs(attributes.sparkSession, path) as outputs:
         quarantine(outputs, descriptions.header_faults(clock.cities), faults, *other_faults, strict=strict)
         store_clear_sky_report(outputs, clear_sky.qualifying_years(days, rule))

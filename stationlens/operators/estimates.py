@@ -25,14 +25,14 @@ def yearly_quantiles(readings: DataFrame, rank_error: float = 0.005) -> DataFram
 
 def coverage_sketches(readings: DataFrame, log2_registers: int = 15) -> DataFrame:
     """Per UTC month: the row count and HyperLogLog sketches of cities and city-hours, good to about 0.6 %."""
-    months = readings.where(has_city_and_time()).groupBy(
-        F.year("observed_at").alias("year"), F.month("observed_at").alias("month")
-    )
-    return months.agg(
+    branches = readings.where(has_city_and_time()).withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+    parts = branches.groupBy(F.year("observed_at").alias("year"), F.month("observed_at").alias("month"), "branch").agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg(F.xxhash64("city"), log2_registers).alias("cities"),
         F.hll_sketch_agg(F.xxhash64("city", hour_number("observed_at")), log2_registers).alias("city_hours"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("cities", "city_hours")]
+    return parts.groupBy("year", "month").agg(F.sum("n_rows").alias("n_rows"), *merged)
 
 
 def coverage_rollup(sketches: DataFrame) -> DataFrame:
