@@ -149,7 +149,8 @@ def _averaged_steps(texts: DataFrame, symbols: Symbols, masses: np.ndarray, weig
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.copy()
+        # An unpickled array has a copy of its dtype, and NumPy scatters quickly only into the built-in one.
+        own = shared.value.view(np.float32).copy()
         network = MaxEnt(symbols, masses, own)
         n_tokens = sum(network.learn(Words(block["text"].to_pylist(), LOWER_CASE)) for block in text_blocks(batches))
         if n_tokens:
