@@ -62,10 +62,10 @@ class WideFiles:
         in such a file: ``use_lookup`` is false.
         """
         names = F.col("names")
-        headers = computed_once(self._headers.rows, "names", F.sort_array(F.array_remove("cities", "")))
+        files = computed_once(self._headers.rows, "names", F.sort_array(F.array_remove("cities", "")))
         repeated = F.array_distinct(F.filter(names, lambda name, index: name == F.get(names, index + 1)))
         n_distinct = F.size(F.array_distinct(names))
-        return headers.select(
+        return files.select(
             "file_name",
             "cities",
             n_distinct.alias("n_distinct"),
