@@ -54,8 +54,8 @@ def fit_severity(
 
     The model is fitted on at most ``sample_size`` labelled documents, chosen by a hash of their ids, and on the
     ``n_terms`` terms that are most typical of the toxic ones. These two bound what is broadcast and collected. Null
-    ids and grades are ignored, and of several grades for one id the highest counts. Without both clean and toxic
-    examples the model finds everything clean.
+    ids and grades are ignored, and of several grades for one id the highest counts. If no term sets the toxic
+    examples apart, or one kind of example is missing, the model finds everything clean.
     """
     graded = labels.select(doc_id(), F.col("grade").cast("int")).where("doc_id IS NOT NULL AND grade >= 0")
     highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -63,11 +63,11 @@ def fit_severity(
     sample = documents.select(doc_id(), utf8_text()).join(F.broadcast(chosen), "doc_id")
     sample = materialize(sample.hint("rebalance"))
     n_clean, n_toxic = sample.agg(F.count_if(F.col("grade") == 0), F.count_if(F.col("grade") > 0)).first()
-    if not n_clean or not n_toxic:
+    typical = _typical_terms(sample, n_clean, n_toxic).take(n_terms) if n_clean and n_toxic else []
+    if not typical:
         return SeverityModel(np.empty(0, np.int64), np.empty(0), (np.inf,))
 
-    vocabulary = _typical_terms(sample, n_clean, n_toxic).limit(n_terms).toArrow().sort_by("term")
-    terms, purity = vocabulary["term"].to_numpy(), vocabulary["purity"].to_numpy()
+    terms, purity = map(np.array, zip(*sorted(typical)))
     features, grades = _collect_features(sample, terms)
     if grades.max() == 1:
         grades = _grade_flags(grades, features.times(purity >= 0.5))
