@@ -21,8 +21,8 @@ from stationlens.llm.words import Words, changes, mix, ranges, sliding, text_blo
 from stationlens.sources.scratch import materialize
 
 _LAST = 2**63 - 1
-# An anchor is spread over several shards once it has the words of this many.
-_CROWDED = 4
+# An anchor with the words of more than this many shards is spread over as many as it fills.
+_CROWDED = 2
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words: int = 40_000) -> DataFrame:
@@ -43,7 +43,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
     anchors = materialize(texts.mapInArrow(windows.anchors, "anchor long, order long, n_words int"))
     is_shared = (F.min("order") < F.max("order")).alias("shared")
     uses = anchors.groupBy("anchor").agg(F.sum("n_words").alias("load"), is_shared)
-    salts = F.ceil(F.col("load") / (_CROWDED * shard_words)).alias("salts")
+    shards_filled = F.ceil(F.col("load") / shard_words)
+    salts = F.when(shards_filled > _CROWDED, shards_filled).otherwise(1).alias("salts")
     shared = materialize(uses.where("shared").select("anchor", "load", salts))
     load, most_salts = shared.agg(F.sum("load"), F.max("salts")).first()
     router = _Router(windows, math.ceil((load or 1) / shard_words))
