@@ -24,8 +24,8 @@ def quarantine(outputs: Outputs, *faults: DataFrame, strict: bool = False) -> No
 
 def store_entries(outputs: Outputs, entries: DataFrame, columns: Sequence[str], strict: bool = False) -> None:
     """In one pass, store the entries with a ``reason`` as ``quarantine``, and the others as ``readings``."""
-    table = F.when(F.col("reason").isNull(), "readings").otherwise("quarantine")
-    outputs.replace_several(entries, table, {"readings": columns, "quarantine": FAULT_COLUMNS})
+    is_fault = F.col("reason").isNotNull().cast("int")
+    outputs.replace_several(entries, is_fault, {"readings": columns, "quarantine": FAULT_COLUMNS})
     if strict:
         _fail_on_first(outputs)
 

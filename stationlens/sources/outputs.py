@@ -116,18 +116,19 @@ class Outputs:
         """Make ``rows`` the whole table."""
         self._define(name, "parquet", rows.schema, self._write(name, rows, partition))
 
-    def replace_several(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
-        """Replace several tables in one pass: each row goes to the ``table`` it names, with that table's ``columns``.
+    def replace_several(self, rows: DataFrame, number: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Replace several ``tables``, each with its own columns, in one pass. A row's ``number`` picks one, from 0.
 
         The files of all lie under the first table's name.
         """
-        wanted = {column: [name for name in columns if column in columns[name]] for column in rows.columns}
-        kept = [F.when(table.isin(names), F.col(column)).alias(column) for column, names in wanted.items() if names]
-        folder = self._fresh_folder(next(iter(columns)))
-        rows.select(*kept, table.alias(_PARTITION)).write.partitionBy(_PARTITION).parquet(self._root / folder)
+        users = {name: [n for n, columns in enumerate(tables.values()) if name in columns] for name in rows.columns}
+        kept = [F.when(F.col(_PARTITION).isin(used), F.col(name)).alias(name) for name, used in users.items() if used]
+        folder = self._fresh_folder(next(iter(tables)))
+        numbered = rows.withColumn(_PARTITION, number).select(*kept, _PARTITION)
+        numbered.write.partitionBy(_PARTITION).parquet(self._root / folder)
         written = self._partitions_in(folder)
-        for name, chosen in columns.items():
-            self._define(name, "parquet", rows.select(*chosen).schema, {_WHOLE: written.get(name, [])})
+        for n, (name, columns) in enumerate(tables.items()):
+            self._define(name, "parquet", rows.select(*columns).schema, {_WHOLE: written.get(str(n), [])})
 
     def replace_text(self, name: str, lines: DataFrame, per: Sequence[str] = ()) -> None:
         """Make ``lines`` the whole report: one text file, or one for each value of the columns ``per``."""
