@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from stationlens.llm.documents import doc_id, utf8_text
 from stationlens.llm.maxent import END, N_COMMON_WORDS, N_SYMBOLS, MaxEnt, Symbols, untrained
 from stationlens.llm.words import LOWER_CASE, Words, list_array, places_in, text_blocks
+from stationlens.session import shuffle_tasks
 from stationlens.sources.scratch import materialize
 
 SMOOTHING = 0.1
 
 _COUNTING_BYTES = 4 << 20
-_TOKENS_PER_TRAINER = 5_000_000
+_TOKENS_PER_TRAINER = 3_000_000
 _WEIGHT_SLICES = 64
 
 
@@ -58,7 +59,7 @@ def train_language_model(documents: DataFrame, merges: int = 4, hash_bits: int =
 
     weights = untrained(hash_bits)
     # A trainer sends a whole set of weights, so it should have read enough to be worth that.
-    trainers = min(tokens.sum() // (merges * _TOKENS_PER_TRAINER) + 1, spark.sparkContext.defaultParallelism)
+    trainers = min(tokens.sum() // (merges * _TOKENS_PER_TRAINER) + 1, shuffle_tasks(spark))
     for share in range(merges):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == share).coalesce(int(trainers))
         weights = _averaged_steps(dealt, symbols, masses, weights)
@@ -149,8 +150,7 @@ def _averaged_steps(texts: DataFrame, symbols: Symbols, masses: np.ndarray, weig
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # An unpickled array has a copy of its dtype, and NumPy scatters quickly only into the built-in one.
-        own = shared.value.view(np.float32).copy()
+        own = shared.value.copy()
         network = MaxEnt(symbols, masses, own)
         n_tokens = sum(network.learn(Words(block["text"].to_pylist(), LOWER_CASE)) for block in text_blocks(batches))
         if n_tokens:

@@ -47,18 +47,23 @@ class Symbols:
 
 
 def untrained(hash_bits: int) -> np.ndarray:
-    """Weights by feature, choice and hash. One further plane per feature counts how often each hash has been met."""
+    """For each feature, a weight per choice and hash, and then how often each hash has been met."""
     return np.zeros((len(_FEATURES), _CHOICES + 1, 1 << hash_bits), np.float32)
 
 
 class MaxEnt:
-    """Scores and learns from blocks of texts. ``masses`` says how common each symbol is."""
+    """Scores and learns from blocks of texts. ``masses`` says how common each symbol is.
+
+    Nearly all time goes into gathering and scattering weights. Choices are therefore stored in pairs, and a pair moves
+    as one complex number, which halves the accesses.
+    """
 
     def __init__(self, symbols: Symbols, masses: np.ndarray, weights: np.ndarray) -> None:
-        self._symbols, self._weights = symbols, weights
+        self._symbols, self._met = symbols, weights[:, _CHOICES]
+        self._weights = [_paired(planes[:_CHOICES].reshape(_CHOICES // 2, -1)) for planes in weights]
         levels = [masses.reshape(_CHOICES**level, _CHOICES, -1).sum(2) for level in range(_LEVELS)]
         shares = np.concatenate([level / level.sum(1, keepdims=True) for level in levels])
-        self._priors = np.ascontiguousarray(np.log(shares).T, np.float32)
+        self._priors = _paired(np.log(shares).astype(np.float32)).T.copy()
         below = _CHOICES ** np.arange(_LEVELS - 1, -1, -1)[:, None]
         self._choices = np.arange(N_SYMBOLS) // below % _CHOICES
         self._classes = np.arange(N_SYMBOLS) // (below * _CHOICES) + offsets(list(map(len, levels)))[:-1, None]
@@ -72,8 +77,8 @@ class MaxEnt:
 
     def log_probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """``ln P(symbol | history)`` at some places of a sequence of symbols."""
-        factors = (odds[chosen] / odds.sum(0, dtype=float) for _, chosen, odds in self._softmaxes(symbols, places))
-        return np.concatenate([np.log(some.reshape(_LEVELS, -1).prod(0)) for some in factors])
+        factors = (odds.take(chosen) / totals for _, chosen, odds, totals in self._softmaxes(symbols, places))
+        return np.concatenate([np.log(some.reshape(_LEVELS, -1).prod(0, dtype=float)) for some in factors])
 
     def learn(self, words: Words) -> int:
         """Take a gradient step on each few thousand tokens, and return the number of tokens.
@@ -82,15 +87,16 @@ class MaxEnt:
         root of its uses so far, as in AdaGrad.
         """
         symbols, places = self._tokens(words)
-        for rows, chosen, odds in self._softmaxes(symbols, places):
-            errors = np.divide(odds, -odds.sum(0), out=odds)
-            errors[chosen] += 1
-            for (*weights, met), row in zip(self._weights, rows):
-                uses = np.bincount(row, minlength=len(met)).astype(np.float32)
+        for rows, chosen, odds, totals in self._softmaxes(symbols, places):
+            errors = np.multiply(odds, np.repeat(-1 / totals, 2), out=odds)
+            errors.ravel()[chosen] += 1
+            for weights, met, row in zip(self._weights, self._met, rows):
+                uses = np.zeros(len(met), np.float32)
+                np.add.at(uses, row, np.float32(1))
                 met += uses
-                steps = (1 / (uses + 2 * np.sqrt(met + 64))).take(row)
+                steps = np.repeat(1 / (uses.take(row) + 2 * np.sqrt(met.take(row) + 64)), 2)
                 for plane, error in zip(weights, errors):
-                    np.add.at(plane, row, error * steps)
+                    np.add.at(plane, row, _paired(error * steps))
         return len(places)
 
     def _tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +109,7 @@ class MaxEnt:
         return symbols, np.flatnonzero(is_token)
 
     def _softmaxes(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """Batches of tokens, with each softmax's rows of weights, its true choice and its unnormalised odds."""
+        """Batches of tokens, with each softmax's rows of weights, its true choice, its odds and their total."""
         for start in range(0, len(places), _TOKENS_AT_ONCE):
             some = places[start : start + _TOKENS_AT_ONCE]
             targets = symbols[some]
@@ -113,12 +119,18 @@ class MaxEnt:
                 context = np.ones(1, np.uint64)
                 for distance in distances:
                     context = chain(context, symbols[some - distance].view(np.uint64))
-                rows.append((context.view(np.int64) + strides & self._weights.shape[2] - 1).ravel())
-
-            logits = np.empty((_CHOICES, classes.size), np.float32)
-            for choice, logit in enumerate(logits):
-                self._priors[choice].take(classes.ravel(), out=logit, mode="wrap")
-                for plane, row in zip(self._weights[:, choice], rows):
-                    logit += plane.take(row, mode="wrap")
-            chosen = (self._choices.take(targets, axis=1).ravel(), np.arange(classes.size))
-            yield rows, chosen, np.exp(logits.clip(-80, 80, out=logits), out=logits)
+                rows.append((context.view(np.int64) + strides & self._met.shape[1] - 1).ravel())
+
+            logits = np.empty((_CHOICES // 2, 2 * classes.size), np.float32)
+            for pair, logit in enumerate(_paired(logits)):
+                self._priors[pair].take(classes.ravel(), out=logit, mode="wrap")
+                for weights, row in zip(self._weights, rows):
+                    logit += weights[pair].take(row, mode="wrap")
+            odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
+            choices, totals = self._choices.take(targets, axis=1).ravel(), odds.sum(0)
+            chosen = (choices >> 1) * len(totals) + np.arange(0, len(totals), 2) + (choices & 1)
+            yield rows, chosen, odds, totals[0::2] + totals[1::2]
+
+
+def _paired(numbers: np.ndarray) -> np.ndarray:
+    return numbers.view(np.complex64)
