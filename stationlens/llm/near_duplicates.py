@@ -94,6 +94,8 @@ def near_duplicate_classes(
     bags = signed.groupBy("bag", "size", "buckets").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
     bags = materialize(bags.withColumn("node", F.col("first.row")))
     neighbours = _neighbourhoods(bags.select("node", F.explode("buckets").alias("bucket"), F.lit(True).alias("leads")))
+
+    # Only nodes that have neighbours fetch their texts.
     load = F.greatest("size", F.lit(tile_shingles // _TILE_TEXTS)).alias("load")
     members = materialize(bags.select("node", "first.key", load).join(neighbours, "node"))
     loads = members.groupBy("group").agg((F.sum("load") > tile_shingles).alias("crowded"))
@@ -106,6 +108,7 @@ def near_duplicate_classes(
         crowd = members.where("crowded").select("node", "load", "text")
         links = links.union(_link_in_tiles(crowd, _by_rare_shingles(crowd, similarity), similarity, tile_shingles))
 
+    # Every row takes the class of its bag.
     rooted = bags.join(links, "node", "left").select("bag", "first", "copies", F.coalesce("root", "node").alias("root"))
     rooted = materialize(rooted)
     classes = rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))

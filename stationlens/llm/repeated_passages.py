@@ -40,6 +40,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
     windows = _Windows(window)
     texts = documents.select(doc_id(), F.coalesce(doc_id(), F.lit(_LAST)).alias("order"), utf8_text())
 
+    # Find the anchors that several documents share, and how many shards their stretches need.
     anchors = materialize(texts.mapInArrow(windows.anchors, "anchor long, order long, n_words int"))
     is_shared = (F.min("order") < F.max("order")).alias("shared")
     uses = anchors.groupBy("anchor").agg(F.sum("n_words").alias("load"), is_shared)
@@ -54,6 +55,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
         # Every join with the texts has the same key, so Spark shuffles them once for all.
         return texts.join(anchors.join(chosen, "anchor").groupBy("order").agg(listed).hint("shuffle_hash"), "order")
 
+    # Stream the documents to the shards, stretch by stretch.
     columns = "shard long, order long, text_hash long, start long, text binary"
     stretches = having(shared).withColumn("text_hash", F.xxhash64("text")).mapInArrow(router.stretches, columns)
     if (most_salts or 1) > 1:
@@ -61,6 +63,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
         crowded = having(shared.where("salts > 1")).mapInArrow(router.single_windows, columns)
         stretches = stretches.unionByName(_earliest_elsewhere(crowded), allowMissingColumns=True)
 
+    # Each shard confirms and compiles its passages and locates them. The matches then go back to their texts.
     columns = "order long, text_hash long, start long, end long"
     found = stretches.groupBy("shard").applyInArrow(lambda shard: windows.locate(shard), columns)
     spans = found.groupBy("order").agg(F.collect_list(F.struct("start", "end", "text_hash")).alias("spans"))
@@ -113,6 +116,7 @@ class _Windows:
             places = (shard[name].to_pylist() for name in ("order", "text_hash", "start"))
             bounds = words.bounds.tolist()
             for order, text_hash, start, first, end in zip(*places, bounds, bounds[1:]):
+                # A row without a start only shows who had a window first.
                 if start is not None:
                     for last, (owner, length) in automaton.iter(symbols[first:end]):
                         if owner < order:
