@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Nullable throughout, like a key that has been stored. A join that must cast its keys cannot pass on its shuffle.
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def doc_id() -> Column:
@@ -22,7 +24,7 @@ def utf8_text() -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even if their ids are null or equal. Only rows with the same id and text share a key."""
-    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("key")
+    return F.struct(doc_id(), F.xxhash64(text())).cast(KEY_TYPE).alias("key")
 
 
 def keep_once(documents: DataFrame, kept: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.llm.documents import WORD, row_key, text, unused_name
+from stationlens.llm.documents import KEY_TYPE, WORD, row_key, text, unused_name
 from stationlens.llm.running_totals import with_total_before
 from stationlens.operators.lookup import Lookup
 from stationlens.sources.scratch import materialize
@@ -59,8 +59,12 @@ def mix_sources(
 def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """Each row of ``documents``, with all its columns, as often as the result of :func:`mix_sources` takes it."""
     key, row = unused_name(), unused_name()
-    taken = mix.where("copies > 0").groupBy(F.struct("key", "source").alias(key)).agg(F.sum("copies").alias("copies"))
-    rows = documents.select(F.struct(row_key(), _source()).alias(key), F.struct("*").alias(row))
+
+    def with_source(of_row: Column) -> Column:
+        return F.struct(of_row, _source()).cast(f"struct<key: {KEY_TYPE}, source: string>").alias(key)
+
+    taken = mix.where("copies > 0").groupBy(with_source(F.col("key"))).agg(F.sum("copies").alias("copies"))
+    rows = documents.select(with_source(row_key()), F.struct("*").alias(row))
     # Repeated rows share a key, so one of them stands for the copies of all.
     chosen = rows.join(taken.hint("merge"), key).dropDuplicates([key])
     return chosen.select(row, F.explode(F.sequence(F.lit(1), "copies"))).select(f"{row}.*")

@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from stationlens.llm.queries import read_table
 from stationlens.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import arrow_table
+from tests.support import arrow_table, settings
 
 SCHEMA = "doc_id bigint, text string, source string"
 CLEAN = [(n, prose(n, 80), ("web", "books", None)[n % 3]) for n in range(60)]
@@ -46,3 +47,12 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, tables):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, tables, name, stage):
     assert stage(spark, documents(spark, [], SCHEMA), tables).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:4])
+def test_applying_decisions_shuffles_the_documents_once(spark, tables, name, stage):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = stage(spark, read_table(spark, tables, "documents"), tables)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    above_the_documents = plan[: plan.index("FileScan")]
+    assert above_the_documents.count("Exchange") == 1, plan
