@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.llm.documents import doc_id, utf8_text
-from stationlens.llm.words import Words, changes, mix, ranges, sliding, text_blocks
+from stationlens.llm.words import Words, chain, changes, mix, sliding, text_blocks
 from stationlens.sources.scratch import materialize
 
 _LAST = 2**63 - 1
+# These tell rows apart even if many have the same id, or none.
+_ROW = ["order", "text_hash"]
 # An anchor with the words of more than this many shards is spread over as many as it fills.
 _CROWDED = 2
 
@@ -38,10 +40,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
     if window < 2:
         raise ValueError("a window has at least two words")
     windows = _Windows(window)
-    texts = documents.select(doc_id(), F.coalesce(doc_id(), F.lit(_LAST)).alias("order"), utf8_text())
+    order = F.coalesce(doc_id(), F.lit(_LAST)).alias("order")
+    texts = documents.select(doc_id(), order, utf8_text()).withColumn("text_hash", F.xxhash64("text"))
 
     # Find the anchors that several documents share, and how many shards their stretches need.
-    anchors = materialize(texts.mapInArrow(windows.anchors, "anchor long, order long, n_words int"))
+    anchors = materialize(texts.mapInArrow(windows.anchors, "order long, text_hash long, anchor long, n_words int"))
     is_shared = (F.min("order") < F.max("order")).alias("shared")
     uses = anchors.groupBy("anchor").agg(F.sum("n_words").alias("load"), is_shared)
     shards_filled = F.ceil(F.col("load") / shard_words)
@@ -50,33 +53,32 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, shard_words
     load, most_salts = shared.agg(F.sum("load"), F.max("salts")).first()
     router = _Router(windows, math.ceil((load or 1) / shard_words))
 
-    def having(chosen: DataFrame) -> DataFrame:
-        listed = F.collect_list(F.struct("anchor", "salts")).alias("shared")
-        # Every join with the texts has the same key, so Spark shuffles them once for all.
-        return texts.join(anchors.join(chosen, "anchor").groupBy("order").agg(listed).hint("shuffle_hash"), "order")
+    # Stream the documents to the shards. Both joins with the texts have the same key, so Spark shuffles them once.
+    of_row = F.collect_set(F.struct("anchor", "salts")).alias("shared")
+    listed = anchors.join(shared, "anchor").groupBy(_ROW).agg(of_row)
+    columns = "order long, text_hash long, shard long, crowded boolean, start long, text binary"
+    shards = texts.join(listed.hint("shuffle_hash"), _ROW).mapInArrow(router.stretches, columns).groupBy("shard")
 
-    # Stream the documents to the shards, stretch by stretch.
-    columns = "shard long, order long, text_hash long, start long, text binary"
-    stretches = having(shared).withColumn("text_hash", F.xxhash64("text")).mapInArrow(router.stretches, columns)
-    if (most_salts or 1) > 1:
-        columns = "shard long, order long, text binary"
-        crowded = having(shared.where("salts > 1")).mapInArrow(router.single_windows, columns)
-        stretches = stretches.unionByName(_earliest_elsewhere(crowded), allowMissingColumns=True)
-
-    # Each shard confirms and compiles its passages and locates them. The matches then go back to their texts.
+    # Each shard confirms and compiles its passages and locates them.
     columns = "order long, text_hash long, start long, end long"
-    found = stretches.groupBy("shard").applyInArrow(lambda shard: windows.locate(shard), columns)
-    spans = found.groupBy("order").agg(F.collect_list(F.struct("start", "end", "text_hash")).alias("spans"))
-    marked = texts.join(spans.hint("shuffle_hash"), "order", "left").withColumn("text_hash", F.xxhash64("text"))
-    own_spans = F.sort_array(F.filter("spans", lambda span: span.text_hash == F.col("text_hash"))).alias("spans")
+    if (most_salts or 1) > 1:
+        seen = shards.applyInArrow(lambda shard: windows.first_uses(shard), "shard long, seen long, text binary")
+        found = shards.cogroup(_earliest_elsewhere(seen).groupBy("shard")).applyInArrow(
+            lambda shard, earlier: windows.locate(shard, earlier), columns
+        )
+    else:
+        found = shards.applyInArrow(lambda shard: windows.locate(shard), columns)
+
+    # The matches go back to their texts.
+    spans = found.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    marked = texts.join(spans.hint("shuffle_hash"), _ROW, "left").select("doc_id", "text", "spans")
     columns = "doc_id long, text binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
-    cleaned = marked.select("doc_id", "text", own_spans).mapInArrow(_cut_spans, columns)
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+    return marked.mapInArrow(_cut_spans, columns).withColumn("text", F.col("text").cast("string"))
 
 
-def _earliest_elsewhere(windows: DataFrame) -> DataFrame:
+def _earliest_elsewhere(seen: DataFrame) -> DataFrame:
     """A crowded anchor's shards each see only some of its stretches. Show them who had their windows first."""
-    seen = windows.groupBy("text", "shard").agg(F.min("order").alias("seen")).withColumn("digest", F.sha2("text", 256))
+    seen = seen.withColumn("digest", F.sha2("text", 256))
     earliest = seen.groupBy("digest").agg(F.min("seen").alias("order"))
     return seen.join(earliest, "digest").where("`order` < seen").select("shard", "order", "text")
 
@@ -97,12 +99,21 @@ class _Windows:
         for block in text_blocks(batches):
             words = Words(block["text"].to_pylist())
             anchors, firsts, n_windows = self.stretches(words)
-            order, n_words = block["order"].take(words.owners[firsts]), n_windows + self.width - 1
-            yield pa.record_batch({"anchor": anchors, "order": order, "n_words": n_words.astype(np.int32)})
+            rows = {name: block[name].take(words.owners[firsts]) for name in _ROW}
+            yield pa.record_batch(rows | {"anchor": anchors, "n_words": (n_windows + self.width - 1).astype(np.int32)})
+
+    def first_uses(self, shard: pa.Table) -> pa.Table:
+        """Each distinct window of the shard's crowded stretches, with the first document that it is ``seen`` in."""
+        shard = shard.filter(shard["crowded"]).sort_by("order")
+        words = Words(shard["text"].to_pylist())
+        starts = words.window_starts(self.width)
+        starts = starts[np.sort(np.unique(sliding(words.hashes(), self.width)[starts], return_index=True)[1])]
+        uses = shard.select(["shard", "order"]).take(words.owners[starts]).rename_columns({"order": "seen"})
+        return uses.append_column("text", pa.array(words.phrases(starts, starts + self.width), pa.binary()))
 
-    def locate(self, shard: pa.Table) -> pa.Table:
-        """Compile the shard's recurring passages, and find each occurrence that comes after its owner's."""
-        shard = shard.sort_by("order")
+    def locate(self, *parts: pa.Table) -> pa.Table:
+        """Compile a shard's recurring passages, and find each occurrence that comes after its owner's."""
+        shard = pa.concat_tables(parts, promote_options="default").sort_by("order")
         words = Words(shard["text"].to_pylist())
         # One symbol per distinct word: matches are exact, and an automaton has a state per word, not per letter.
         symbols = tuple(words.strings().dictionary_encode().indices.to_numpy().tolist())
@@ -150,35 +161,32 @@ class _Router:
     n_shards: int
 
     def stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words, shards, firsts, n_windows = self._route(block)
-            rows = words.owners[firsts]
-            yield pa.record_batch({
-                "shard": shards,
-                "order": block["order"].take(rows),
-                "text_hash": block["text_hash"].take(rows),
-                "start": firsts - words.bounds[rows],
+        for block in text_blocks(_each_row_once(batches)):
+            words = Words(block["text"].to_pylist())
+            anchors, firsts, n_windows = self.windows.stretches(words)
+            shared, salts = (field.to_numpy() for field in block["shared"].flatten().sort(by="anchor").flatten())
+            places = np.searchsorted(shared, anchors).clip(max=len(shared) - 1)
+            listed = shared[places] == anchors
+            anchors, firsts, n_windows, salts = (x[listed] for x in (anchors, firsts, n_windows, salts[places]))
+
+            owners = words.owners[firsts]
+            rows = {name: block[name].to_numpy()[owners] for name in _ROW}
+            draws = mix(chain(*(values.view(np.uint64) for values in rows.values()))).view(np.int64)
+            yield pa.record_batch(rows | {
+                "shard": (anchors % self.n_shards + draws % salts) % self.n_shards,
+                "crowded": salts > 1,
+                "start": firsts - words.bounds[owners],
                 "text": pa.array(words.phrases(firsts, firsts + n_windows + self.windows.width - 1), pa.binary()),
             })
 
-    def single_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words, shards, firsts, n_windows = self._route(block)
-            starts, shards = ranges(firsts, n_windows), np.repeat(shards, n_windows)
-            for some in np.array_split(np.arange(len(starts)), 1 + len(starts) // 50_000):
-                text = pa.array(words.phrases(starts[some], starts[some] + self.windows.width), pa.binary())
-                order = block["order"].take(words.owners[starts[some]])
-                yield pa.record_batch({"shard": shards[some], "order": order, "text": text})
-
-    def _route(self, block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        words = Words(block["text"].to_pylist())
-        anchors, firsts, n_windows = self.windows.stretches(words)
-        shared, salts = (field.to_numpy() for field in block["shared"].flatten().sort(by="anchor").flatten())
-        places = np.searchsorted(shared, anchors).clip(max=len(shared) - 1)
-        draws = mix(block["order"].to_numpy().view(np.uint64)).view(np.int64)[words.owners[firsts]]
-        shards = (anchors % self.n_shards + draws % salts[places]) % self.n_shards
-        listed = shared[places] == anchors
-        return words, shards[listed], firsts[listed], n_windows[listed]
+
+def _each_row_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """No salt can part repeated rows, so one of them is matched for all that the task has."""
+    seen = set()
+    for batch in batches:
+        places = {row: place for place, row in enumerate(zip(*(batch[name].to_pylist() for name in _ROW)))}
+        yield batch.take(pa.array([place for row, place in places.items() if row not in seen], pa.int64()))
+        seen.update(places)
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

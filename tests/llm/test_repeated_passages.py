@@ -54,6 +54,14 @@ def test_overlapping_repeats_and_crowded_anchors(spark, shard_words):
     assert_as_brute_force(spark, data, 7, shard_words=shard_words)
 
 
+@pytest.mark.parametrize("hot_id", [None, 5])
+def test_most_rows_have_the_same_id(spark, hot_id):
+    passage = prose(0, 20)
+    data = [(hot_id, f"{prose(n, n % 9)} {passage}") for n in range(1, 60)] + [(hot_id, f"{passage} again")] * 60
+    data += [(1, passage[:70]), (9, f"{passage} again")]
+    assert_as_brute_force(spark, data, 7, shard_words=40)
+
+
 @pytest.mark.parametrize("data", [[], [(1, "short"), (2, None)]])
 def test_nothing_to_compare(spark, data):
     assert_as_brute_force(spark, data, 50)
