@@ -39,6 +39,11 @@ class Similarity:
     bands: int = 32
     band_length: int = 5
 
+    @property
+    def overlap_share(self) -> float:
+        """The least overlap of two linked bags, as a share of the sum of their sizes."""
+        return self.threshold / (1 + self.threshold)
+
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 1 << 17):
             bags, steps = Bags(block["text"].to_pylist(), self.shingle_words), np.arange(len(block) + 1)
@@ -63,7 +68,7 @@ class Similarity:
         if "pivot" in tile.column_names:
             tile = tile.take(np.argsort(tile["node"].to_numpy() != tile["pivot"].to_numpy()))
         bags = Bags(tile["text"].to_pylist(), self.shingle_words)
-        needed = self.threshold / (1 + self.threshold) * bags.sizes
+        needed = self.overlap_share * bags.sizes
         linked = bags.overlaps() - needed >= needed[:, None] - _ROUNDING
         roots = np.full(len(tile), -1)
         for root in range(len(tile)):
@@ -93,7 +98,7 @@ def near_duplicate_classes(
     # Equal bags go on as one node, named after the row of their first document.
     bags = signed.groupBy("bag", "size", "buckets").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
     bags = materialize(bags.withColumn("node", F.col("first.row")))
-    neighbours = _neighbourhoods(bags.select("node", F.explode("buckets").alias("bucket"), F.lit(True).alias("leads")))
+    neighbours = _neighbourhoods(_stars(bags.select("node", F.explode("buckets").alias("bucket")), root=F.min("node")))
 
     # Only nodes that have neighbours fetch their texts.
     load = F.greatest("size", F.lit(tile_shingles // _TILE_TEXTS)).alias("load")
@@ -121,15 +126,19 @@ def near_duplicate_classes(
     )
 
 
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """The ``group`` of each ``node`` that shares a ``bucket`` with another. A bucket needs an entry that ``leads``.
+def _stars(entries: DataFrame, **summaries: Column) -> DataFrame:
+    """The entries that share a ``bucket``, beside its ``summaries``. A bucket must have a ``root`` among these.
 
-    A bucket becomes a star around one leader, so it costs as many edges as it has entries.
+    A bucket becomes a star around its root, so it costs as many edges as it has entries.
     """
-    leader = F.min(F.when(F.col("leads"), F.col("node"))).alias("root")
-    leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("n"))
-    leaders = materialize(leaders.where("n > 1 AND root IS NOT NULL").drop("n"))
-    return _components(entries.join(leaders, "bucket")).withColumnRenamed("root", "group")
+    named = (summary.alias(name) for name, summary in summaries.items())
+    buckets = entries.groupBy("bucket").agg(*named, F.count("*").alias("n"))
+    return entries.join(materialize(buckets.where("n > 1 AND root IS NOT NULL").drop("n")), "bucket")
+
+
+def _neighbourhoods(stars: DataFrame) -> DataFrame:
+    """The ``group`` of each ``node`` that shares a star with another."""
+    return _components(stars).withColumnRenamed("root", "group")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -144,17 +153,24 @@ def _by_rare_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Smaller neighbourhoods that lose no link (Xiao et al., WWW 2008), with each node's ``centrality``.
 
     Order all shingles by how many of these texts have them. The overlap of two bags lies at or after their rarest
-    common shingle, so enough of each bag must follow it. Texts that merely share boilerplate fail that test.
+    common shingle, so enough of each bag must follow it. Texts that merely share boilerplate fail that test, and so
+    do copies that are edited too much to match even the smallest text that has the shingle.
     """
     elements = materialize(crowd.mapInArrow(similarity.elements, "bucket long, node long, size long"))
     shared = elements.join(materialize(elements.groupBy("bucket").count().where("count > 1")), "bucket")
-    of_node, threshold = Window.partitionBy("node"), similarity.threshold
-    following = (F.row_number().over(of_node.orderBy(F.desc("count"), "bucket")) + _ROUNDING) / F.col("size")
-    centrality = F.sum("count").over(of_node) / F.col("size")
-    ranked = shared.select("bucket", "node", following.alias("following"), centrality.alias("centrality"))
-    entries = materialize(ranked.where(F.col("following") >= threshold))
-    # More must follow in the smaller bag of a similar pair.
-    groups = _neighbourhoods(entries.withColumn("leads", F.col("following") >= 2 * threshold / (1 + threshold)))
+    of_node, size = Window.partitionBy("node"), F.col("size")
+    following = F.row_number().over(of_node.orderBy(F.desc("count"), "bucket")).alias("following")
+    centrality = (F.sum("count").over(of_node) / size).alias("centrality")
+
+    def can_match(other_size: Column) -> Column:
+        return F.col("following") + _ROUNDING >= similarity.overlap_share * (size + other_size)
+
+    ranked = shared.select("bucket", "node", "size", following, centrality)
+    entries = materialize(ranked.where(can_match(similarity.threshold * size)))
+    # The smaller bag of a similar pair could also match one of its own size.
+    leads = can_match(size)
+    stars = _stars(entries, root=F.min(F.when(leads, F.col("node"))), smallest=F.min(F.when(leads, size)))
+    groups = _neighbourhoods(stars.where(can_match(F.col("smallest"))))
     return groups.join(entries.select("node", "centrality").distinct(), "node")
 
 

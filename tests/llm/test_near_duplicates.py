@@ -7,7 +7,7 @@ import pytest
 
 from stationlens.llm import queries
 from stationlens.llm.bag_minhash import Bags
-from stationlens.llm.near_duplicates import near_duplicate_classes
+from stationlens.llm.near_duplicates import Similarity, _by_rare_shingles, near_duplicate_classes
 from tests.llm.corpus import documents, odd_rows, prose, sample, words_of
 from tests.support import sample_folder
 
@@ -84,6 +84,24 @@ def test_crowded_neighbourhoods_lose_no_link(spark):
     assert_as_brute_force(near_duplicate_classes(documents(spark, data), tile_shingles=2000), data)
 
 
+def test_crowded_texts_of_many_lengths_link_right_at_the_threshold(spark):
+    words = prose(1, 300).split()
+    # In shingles: each of the first four is exactly 0.8 of the next, and the others just miss their neighbours.
+    texts = [" ".join(words[: n + 4]) for n in (64, 80, 100, 125, 51, 157, 197)]
+    texts += [f"{' '.join(words[:201])} {prose(n, n)}" for n in range(45, 55)]
+    data = list(enumerate(texts))
+    classes = assert_as_brute_force(near_duplicate_classes(documents(spark, data), tile_shingles=500), data)
+    assert [classes[n] for n in range(7)] == [0, 0, 0, 0, 4, 5, 6]
+
+
+def test_copies_that_are_edited_too_much_reach_no_tile(spark):
+    words = prose(1, 104).split()
+    n_edited = [2] * 10 + [15] * 40
+    data = [(n, f"{' '.join(words[:-edits])} {prose(100 + n, edits)}".encode()) for n, edits in enumerate(n_edited)]
+    groups = _by_rare_shingles(spark.createDataFrame(data, "node long, text binary"), Similarity())
+    assert sorted(row.node for row in groups.collect()) == list(range(10))
+
+
 def test_sample_documents(spark):
     data = [(row["doc_id"], row["text"]) for row in sample("documents")]
     assert_as_brute_force(queries.near_dedup(spark, sample_folder("sf0.001")), data)
