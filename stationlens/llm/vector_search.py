@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.llm.words import changes, ranges
+from stationlens.llm.words import ranges
 from stationlens.operators.numbering import first_rows
+from stationlens.sources.scratch import materialize
 
 _DIMENSION_BLOCKS = 4
 _QUERIES_AT_ONCE = 128
@@ -65,15 +66,15 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One whole vector per id. Repeats shrink before the shuffle, so no id can overfill its block."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     whole = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.withColumn("digest", F.xxhash64("vector"))
+    return materialize(first_rows(whole, ["vec_id"], [F.xxhash64("vector")]).drop("rank"))
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors."""
-    rows = rows.sort_by([("vec_id", "ascending"), ("digest", "ascending")])
-    rows = rows.filter(changes(rows["vec_id"].to_numpy()))
+    """The ids in ascending order, and their vectors."""
+    rows = rows.sort_by("vec_id")
     matrix = np.zeros((len(rows), width), np.int64)
     filled = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
     matrix[filled] = pc.list_flatten(rows["vector"]).to_numpy()

@@ -33,6 +33,13 @@ def test_odd_vectors(spark):
     assert sorted(map(tuple, top_inner_products(rows, rows, 9).collect())) == sorted(brute_force(usable, usable, 9))
 
 
+def test_one_vector_stands_for_a_common_id_on_both_sides(spark):
+    rows = table(spark, [(0, [1]), *[(7, [n]) for n in range(1, 3000)]])
+    results = [sorted(top_inner_products(rows, rows.repartition(n), 5, block_values=10).collect()) for n in (1, 5)]
+    score = results[0][0].score
+    assert results == [[(0, 1, 7, score), (7, 1, 0, score)]] * 2
+
+
 def test_quantizing_rounds_down_and_leaves_out_what_is_not_finite(spark):
     embeddings = [(1, [0.5, -0.001]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf])]
     result = quantize(spark.createDataFrame(embeddings, "vec_id long, embedding array<float>"))
