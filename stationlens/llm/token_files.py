@@ -34,6 +34,7 @@ from stationlens.session import shuffle_tasks
 _FOOTER = "<qQQQI4s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _MARK = b"EFT1"
+_RANGE_BYTES = 64
 _DOCUMENTS_AT_ONCE = 4096
 _IDS_AT_ONCE = 1 << 20
 
@@ -66,7 +67,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         yield pa.RecordBatch.from_pylist([entry])
 
     by_id = F.col("doc_id").asc_nulls_last()
-    ordered = documents.select(doc_id(), utf8_text()).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # The openings of the texts part the rows of a common id, yet keep the sample that finds the ranges small.
+    ranged = documents.select(doc_id(), utf8_text()).repartitionByRange(by_id, F.substring("text", 1, _RANGE_BYTES))
+    ordered = ranged.sortWithinPartitions(by_id, "text")
     files = ordered.mapInArrow(write, "part long, file string, n_documents long, n_tokens long")
     # This window sees one row per task.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")

@@ -71,6 +71,18 @@ def test_files_hold_every_row_in_order_of_id(spark, tmp_path):
         TokenFile(pa.memory_map(str(tmp_path / "part-000000-lost.tokens")))
 
 
+@pytest.mark.parametrize("hot_id", [None, 5])
+def test_rows_of_a_common_id_spread_over_the_files_in_order(spark, tmp_path, hot_id):
+    texts = sorted((f"{'aé世'[n % 3]} {prose(n % 50, 15)} {n}" for n in range(400)), key=str.encode)
+    with support.settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 4}):
+        rows = documents(spark, [(hot_id, text) for text in texts])
+        write_token_files(rows, str(tmp_path), tokenizer_file("byte_bpe_50k"), end_id=2)
+    assert len(list(tmp_path.glob("*.tokens"))) == 4
+    result, tokenizer = read_token_files(spark, str(tmp_path)), encoder_and_tokenizer("byte_bpe_50k")[1]
+    stored = [np.frombuffer(row.ids, "<u4").tolist() for row in result.orderBy("start").collect()]
+    assert stored == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+
+
 def test_another_kind_of_tokenizer_with_wide_ids(spark, tmp_path):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a b": 70_000}, "?"))
     tokenizer.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("/")
