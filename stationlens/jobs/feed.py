@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.operators import seasons
+from stationlens.operators.gathering import gather_for_writing
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.series import current_readings
@@ -19,14 +20,14 @@ def upsert_readings(batch: DataFrame, path: str, partition_days: int = 1) -> Out
     time go to ``quarantine``.
     """
     timed = F.col("observed_at").isNotNull()
+    partition = by_date("observed_at", partition_days)
+
+    def newest(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return current_readings(gather_for_writing(stored.unionByName(rows), partition, "station_id"))
+
     with Outputs(batch.sparkSession, path) as outputs:
         outputs.pin(partition_days=partition_days)
-        outputs.merge(
-            "readings",
-            batch.where(timed),
-            lambda stored, rows: current_readings(stored.unionByName(rows)),
-            by_date("observed_at", partition_days),
-        )
+        outputs.merge("readings", batch.where(timed), newest, partition)
         outputs.create("quarantine", batch.schema)
         outputs.append(
             "quarantine", batch.where(~timed).distinct().join(outputs.read("quarantine"), "reading_id", "left_anti")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stationlens.functions.clock import day_number
 from stationlens.functions.weather import has_valid_temperature
 from stationlens.models.step_search import STEP_COLUMNS, StepSearch
+from stationlens.operators.gathering import PART, gather
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.nearest import nearest_others
-from stationlens.operators.series import current_readings
+from stationlens.operators.series import current_readings, gather_blocks
 from stationlens.sources.scratch import checkpoint, materialize
 
 
@@ -33,7 +34,8 @@ def detect_breaks(readings: DataFrame, positions: DataFrame, k: int = 8, search:
     milder or harsher seasons raise no alarm. An unexamined station's ``reason`` is ``no_position``, ``too_short``, or
     ``few_neighbours`` if too few of the nearest ran at the same time.
     """
-    weeks = materialize(_weekly_anomalies(current_readings(readings).where(has_valid_temperature())))
+    series = current_readings(gather_blocks(readings.drop("city", "description"), "station_id"))
+    weeks = materialize(_weekly_anomalies(series.where(has_valid_temperature())))
     known = readings.select("station_id").distinct().join(_home_cities(readings, positions), "station_id", "left")
     known = checkpoint(known.join(weeks.groupBy("station_id").count(), "station_id", "left"))
     placed, lasting = F.col("lat").isNotNull(), F.zeroifnull("count") >= 2 * search.min_weeks
@@ -63,11 +65,14 @@ def remove_breaks(readings: DataFrame, breaks: DataFrame) -> DataFrame:
 
 def _weekly_anomalies(series: DataFrame) -> DataFrame:
     """Per station and week, how far each of the seven ``days`` lies from the station's mean for the same hours."""
-    hourly = series.groupBy("station_id", day_number("observed_at").alias("day"), F.hour("observed_at").alias("hour"))
-    usual = F.avg("mean").over(Window.partitionBy("station_id", "hour"))
-    anomalies = hourly.agg(F.avg("temperature").alias("mean")).withColumn("anomaly", F.col("mean") - usual)
+    time = day_number("observed_at").alias("day"), F.hour("observed_at").alias("hour")
+    hourly = series.groupBy("station_id", *time, PART).agg(F.avg("temperature").alias("mean")).drop(PART)
+    # The calendar bounds a station's hours, however many readings stand behind them.
+    usual = F.avg("mean").over(Window.partitionBy("station_id", "hour", PART))
+    anomalies = gather(hourly, "station_id").withColumn("anomaly", F.col("mean") - usual)
     days = [F.avg(F.when(F.pmod("day", F.lit(7)) == day, F.col("anomaly"))) for day in range(7)]
-    return anomalies.groupBy("station_id", F.floor(F.col("day") / 7).alias("week")).agg(F.array(*days).alias("days"))
+    weeks = anomalies.groupBy("station_id", F.floor(F.col("day") / 7).alias("week"), PART)
+    return weeks.agg(F.array(*days).alias("days")).drop(PART)
 
 
 def _home_cities(readings: DataFrame, positions: DataFrame) -> DataFrame:

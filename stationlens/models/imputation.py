@@ -1,14 +1,18 @@
 """Estimating a station's temperature from its readings before and after."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.functions.clock import period_number, seconds_between
 from stationlens.functions.weather import has_valid_temperature
 from stationlens.models.training import FIRST_TEST_YEAR
+from stationlens.operators.gathering import PART, gather
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.series import current_readings, with_neighbours
+from stationlens.operators.series import current_readings, gather_blocks, with_neighbours
 from stationlens.rules import VALID_KELVIN
+from stationlens.session import GROUP_ROWS, limit
 from stationlens.sources.scratch import materialize
 
 # The answer for a station that has no other valid reading at all: the standard atmosphere at sea level.
@@ -17,6 +21,8 @@ _DEFAULT_KELVIN = 288.15
 _IMPLAUSIBLE_KELVIN = 60
 # A learned bend is shrunk as if this many more readings had lain exactly on the line.
 _PRIOR_READINGS = 3
+# A station with more rows than this many in-memory groups is spread over several tasks.
+_GROUPS_PER_STATION = 5
 
 
 def estimate_temperatures(readings: DataFrame, year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -26,22 +32,13 @@ def estimate_temperatures(readings: DataFrame, year: int = FIRST_TEST_YEAR) -> D
     has at that hour, learned from the readings before ``year``. Those readings are themselves estimated from the
     alternate weeks only, so no estimate depends on the value that it stands in for.
     """
-    time = F.col("observed_at")
-    rows = materialize(_interpolated(readings, year))
-    fold = F.pmod(period_number(time, 7), F.lit(2))
-
-    def bend(lessons: Column) -> Column:
-        miss = F.when(lessons, F.col("miss"))
-        return F.zeroifnull(F.sum(miss)) / (F.count(miss) + _PRIOR_READINGS)
-
-    bends = rows.groupBy("station_id", "hour").agg(
-        bend(F.lit(True)).alias("all_weeks"), bend(fold == 0).alias("even_weeks"), bend(fold == 1).alias("odd_weeks")
-    )
-    learned = F.when(F.year(time) >= year, F.col("all_weeks")).when(fold == 0, F.col("odd_weeks"))
-    estimate = F.col("line") + learned.otherwise(F.col("even_weeks"))
-    bounded = F.least(F.greatest(estimate, F.lit(VALID_KELVIN[0])), F.lit(VALID_KELVIN[1]))
-    modelled = Lookup(bends, "station_id", "hour").attach(rows)
-    return modelled.select("station_id", time, "measured", bounded.alias("estimate"), "previous")
+    feed = readings.drop("city", "description").dropna(subset=["station_id", "observed_at"])
+    most = _GROUPS_PER_STATION * limit(readings.sparkSession, GROUP_ROWS)
+    long = Lookup(feed.groupBy("station_id").count().where(F.col("count") > most), "station_id")
+    if long.is_empty:
+        return materialize(_estimate_whole(feed, year))
+    whole = _estimate_whole(long.attach(feed, "left_anti"), year)
+    return materialize(whole.union(_estimate_in_blocks(long.attach(feed, "left_semi"), year)))
 
 
 def filled_series(estimates: DataFrame) -> DataFrame:
@@ -61,23 +58,64 @@ def estimate_scores(estimates: DataFrame, year: int = FIRST_TEST_YEAR) -> DataFr
     return scored.agg(F.count("*").alias("n"), model.alias("model_mae"), baseline.alias("baseline_mae"))
 
 
-def _interpolated(readings: DataFrame, year: int) -> DataFrame:
+def _estimate_whole(readings: DataFrame, year: int) -> DataFrame:
+    """Each station moves once, to the task that both learns and applies its bends."""
+    series = _measured(gather(readings, "station_id")).withColumn("known", _known())
+    order = Window.partitionBy("station_id", PART).orderBy("observed_at")
+    sides = {"previous": "lag(known) IGNORE NULLS", "next": "lead(known) IGNORE NULLS"}
+    rows = _interpolated(series.withColumns({name: F.expr(side).over(order) for name, side in sides.items()}), year)
+    same_hour = Window.partitionBy("station_id", "hour", PART)
+    return _estimated(rows.select("*", *_bends(lambda total: total.over(same_hour))), year)
+
+
+def _estimate_in_blocks(readings: DataFrame, year: int) -> DataFrame:
+    """The same estimates, with no more than a few days of a station in one window."""
+    series = _measured(gather_blocks(readings, "station_id")).drop(PART)
+    rows = materialize(_interpolated(with_neighbours(series, _known()), year))
+    bends = rows.groupBy("station_id", "hour").agg(*_bends(lambda total: total))
+    return _estimated(Lookup(bends, "station_id", "hour").attach(rows), year)
+
+
+def _measured(gathered: DataFrame) -> DataFrame:
+    measured = F.when(has_valid_temperature(), F.col("temperature")).alias("measured")
+    return current_readings(gathered).select("station_id", "observed_at", measured, PART)
+
+
+def _known() -> Column:
+    return F.when(F.col("measured").isNotNull(), F.struct("observed_at", "measured"))
+
+
+def _interpolated(linked: DataFrame, year: int) -> DataFrame:
     """Each reading's ``line``, and its ``miss`` where it and both neighbours lie in one week before ``year``."""
     time, measured, before, after = (F.col(name) for name in ("observed_at", "measured", "previous", "next"))
-    series = current_readings(readings).select(
-        "station_id", time, F.when(has_valid_temperature(), F.col("temperature")).alias("measured")
-    )
     start, end = before.observed_at, after.observed_at
     share = F.try_divide(seconds_between(start, time), seconds_between(start, end))
     line = _between(before.measured, after.measured, share)
     teaches = (F.year(end) < year) & (period_number(start, 7) == period_number(end, 7))
-    return with_neighbours(series, F.when(measured.isNotNull(), F.struct(time, measured))).select(
-        *series.columns,
-        F.hour(time).alias("hour"),
-        before.measured.alias("previous"),
-        line.alias("line"),
-        F.when(teaches, measured - line).alias("miss"),
-    )
+    added = {"hour": F.hour(time), "line": line, "miss": F.when(teaches, measured - line)}
+    return linked.withColumns(added).withColumn("previous", before.measured).drop("next")
+
+
+def _fold() -> Column:
+    return F.pmod(period_number("observed_at", 7), F.lit(2))
+
+
+def _bends(per_hour: Callable[[Column], Column]) -> list[Column]:
+    """What each set of weeks teaches. ``per_hour`` takes an aggregate over a station's hour of the day."""
+
+    def bend(lessons: Column) -> Column:
+        miss = F.when(lessons, F.col("miss"))
+        return F.zeroifnull(per_hour(F.sum(miss))) / (per_hour(F.count(miss)) + _PRIOR_READINGS)
+
+    weeks = {"all_weeks": F.lit(True), "even_weeks": _fold() == 0, "odd_weeks": _fold() == 1}
+    return [bend(lessons).alias(name) for name, lessons in weeks.items()]
+
+
+def _estimated(modelled: DataFrame, year: int) -> DataFrame:
+    learned = F.when(F.year("observed_at") >= year, F.col("all_weeks")).when(_fold() == 0, F.col("odd_weeks"))
+    estimate = F.col("line") + learned.otherwise(F.col("even_weeks"))
+    bounded = F.least(F.greatest(estimate, F.lit(VALID_KELVIN[0])), F.lit(VALID_KELVIN[1]))
+    return modelled.select("station_id", "observed_at", "measured", bounded.alias("estimate"), "previous")
 
 
 def _between(before: Column, after: Column, share: Column) -> Column:

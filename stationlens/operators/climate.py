@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlens.functions.clock import hour_number, hour_start, hours
+from stationlens.functions.clock import hour_number, hour_start, hours, period_number
 from stationlens.functions.weather import (
     comparable,
     has_city_and_time,
@@ -12,12 +12,16 @@ from stationlens.functions.weather import (
     is_midday,
     season,
 )
+from stationlens.operators.gathering import COPIES, PART, gather
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.series import current_readings, date_runs
+from stationlens.operators.series import BLOCK_DAYS, current_readings, date_runs, gather_blocks
 from stationlens.rules import FREEZING_KELVIN, SeasonRule
 from stationlens.sources.scratch import checkpoint
 
+# An archive has one series per city, not one per station, so its blocks can be long.
+_ARCHIVE_BLOCK_DAYS = 91
+
 
 def city_temperatures(readings: DataFrame) -> DataFrame:
     """The valid temperatures that have a city and a time."""
@@ -139,14 +143,22 @@ def trailing_day(readings: DataFrame) -> DataFrame:
 
     A sliding frame would rescan a whole day for every row. Here each time also appears 24 hours later, marked as
     ``carried``. Within a date, the frame is then the date's own rows so far plus the carried rows still to come:
-    two running aggregates over one city-day.
+    two running aggregates over one city-day. Readings move once, in blocks of days that also get the day before them.
     """
-    moments = city_temperatures(readings).groupBy("city", "observed_at").agg(*_partial_summary(F.col("temperature")))
-    carried, time = F.col("carried"), F.col("observed_at")
+    carried, time, value = F.col("carried"), F.col("observed_at"), F.col("temperature")
+    blocks = F.sequence(period_number(time, BLOCK_DAYS), period_number(time + hours(24), BLOCK_DAYS))
+    blocked = city_temperatures(readings).select("city", time, value, F.explode(blocks).alias("block"))
+    moments = gather(blocked, "city", "block").groupBy("city", time, "block", PART).agg(
+        F.sum(COPIES).alias("n"),
+        F.sum(value * F.col(COPIES)).alias("total"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
     doubled = moments.withColumn("carried", F.explode(F.lit([False, True])))
     shifted = doubled.withColumn("observed_at", F.when(carried, time + hours(24)).otherwise(time))
+    shifted = shifted.where(period_number(time, BLOCK_DAYS) == F.col("block"))
 
-    day = Window.partitionBy("date", "city")
+    day = Window.partitionBy("date", "city", PART)
     so_far = day.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     # Own rows sort first, which leaves out the carried row that is exactly 24 hours old.
     to_come = day.orderBy(time.desc(), carried).rowsBetween(Window.unboundedPreceding, 0)
@@ -203,10 +215,15 @@ def condition_transitions(readings: DataFrame) -> DataFrame:
 
 def temperature_by_condition(temperatures: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Each city's temperature under each description, counting every moment of a description once."""
-    moment = ["city", "observed_at"]
-    measured = temperatures.groupBy(*moment).agg(F.avg("temperature").alias("temperature"))
-    matched = descriptions.select(*moment, "description").distinct().join(measured, moment, "left")
-    return matched.groupBy("city", "description").agg(
+    moment, value = ["city", "observed_at"], F.col("temperature")
+    measured = temperatures.where(has_city_and_time() & value.isNotNull()).select(*moment, value)
+    both = measured.unionByName(descriptions.select(*moment, "description"), allowMissingColumns=True)
+    gathered = gather_blocks(both, "city", _ARCHIVE_BLOCK_DAYS)
+    entries = gathered.groupBy(*moment, PART, "description", value.isNull().alias("described")).agg(
+        (F.sum(value * F.col(COPIES)) / F.sum(COPIES)).alias("mean")
+    )
+    matched = entries.withColumn("temperature", F.max("mean").over(Window.partitionBy(*moment, PART)))
+    return matched.where("described").groupBy("city", "description").agg(
         F.count("*").alias("n_moments"), F.count("temperature").alias("n_matched"), *temperature_summary()
     )
 

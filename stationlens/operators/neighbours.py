@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlens.functions.clock import period_number
+from stationlens.functions.parsing import computed_once
 from stationlens.operators.climate import daily_means
+from stationlens.operators.gathering import PART, gather
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.nearest import NearestSearch, nearest_join, nearest_others
 from stationlens.operators.numbering import number_rows
@@ -14,22 +17,36 @@ from stationlens.sources.scratch import checkpoint, materialize
 _SAME_PLACE_DEGREES = 0.01
 # Further than any two places are apart.
 _DEGREES_PER_MONTH = 1e9
+# So many days of a city go to its neighbours as one row.
+_DAYS_PER_ROW = 56
 
 
 def neighbour_comparison(readings: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
     """Each city's daily mean beside the median of those of its ``k`` nearest reporting cities."""
-    days = materialize(Lookup(positions.select("city"), "city").attach(daily_means(readings), "left_semi"))
-    neighbours = nearest_others(checkpoint(positions.join(days.select("city").distinct(), "city")), "city", k)
-    wanted = Lookup(neighbours.select("city", "rank", "neighbour"), "city").attach(days, "left")
-    found = Lookup(days.toDF("neighbour", "utc_date", "other"), "neighbour", "utc_date").attach(wanted, "left")
+    days = gather(daily_means(readings).withColumn("block", period_number("utc_date", _DAYS_PER_ROW)), "city", "block")
+    listed = F.sort_array(F.collect_list(F.struct("utc_date", "t_mean"))).alias("days")
+    series = F.struct(F.col("days.utc_date").alias("dates"), F.col("days.t_mean").alias("means")).alias("own")
+    blocks = days.groupBy("city", "block", PART).agg(listed).select("city", "block", series)
+    # The calendar bounds a city's blocks, so no city is a hot key.
+    blocks = materialize(Lookup(positions.select("city"), "city").attach(blocks, "left_semi", F.lit(1)))
+    neighbours = nearest_others(checkpoint(positions.join(blocks.select("city").distinct(), "city")), "city", k)
+    wanted = Lookup(neighbours.select("city", "neighbour"), "city").attach(blocks.drop("own"), n_facts=F.lit(1))
+    found = Lookup(blocks.toDF("neighbour", "block", "other"), "neighbour", "block").attach(wanted)
 
-    # A column per rank keeps this a plain hash aggregation.
-    others = F.array(*[F.max(F.when(F.col("rank") == rank, F.col("other"))) for rank in range(1, k + 1)])
-    gathered = found.groupBy(*days.columns).agg(
-        F.count("other").cast("int").alias("n_neighbours"), F.sort_array(others, asc=False).alias("others")
+    both = blocks.unionByName(found.drop("neighbour"), allowMissingColumns=True).repartition("city", "block")
+    beside = both.groupBy("city", "block").agg(
+        F.first("own", ignorenulls=True).alias("own"), F.collect_list("other").alias("others")
     )
-    lower, upper = (F.get("others", ((F.col("n_neighbours") - step) / 2).cast("int")) for step in (0, 1))
-    return gathered.withColumn("neighbour_median", (lower + upper) / 2).drop("others")
+    daily = beside.select(
+        "city", "others", F.inline(F.arrays_zip("own.dates", "own.means")).alias("utc_date", "t_mean")
+    )
+    that_day = F.transform(
+        "others", lambda other: F.get(other.means, F.array_position(other.dates, F.col("utc_date")).cast("int") - 1)
+    )
+    compared = computed_once(daily, "means", F.sort_array(F.array_compact(that_day)))
+    lower, upper = (F.get("means", ((F.size("means") - step) / 2).cast("int")) for step in (0, 1))
+    median = ((lower + upper) / 2).alias("neighbour_median")
+    return compared.select("city", "utc_date", "t_mean", F.size("means").alias("n_neighbours"), median)
 
 
 def stand_in_means(readings: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:

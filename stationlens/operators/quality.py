@@ -7,9 +7,10 @@ from stationlens.functions.clock import hour_start, hours, second_number, second
 from stationlens.functions.weather import has_valid_temperature, is_later_than
 from stationlens.functions.zones import to_local
 from stationlens.operators.climate import city_temperatures
+from stationlens.operators.gathering import PART
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.series import constant_runs, current_readings, with_neighbours
+from stationlens.operators.series import constant_runs, current_readings, gather_blocks, with_neighbours
 from stationlens.sources.scratch import checkpoint, materialize
 
 
@@ -76,7 +77,8 @@ def reconcile(archive: DataFrame, feed: DataFrame) -> DataFrame:
         city_temperatures(readings).select("city", "observed_at", F.col("temperature").alias(name))
         for name, readings in (("archive", archive), ("feed", feed))
     ]
-    moments = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("city", "observed_at")
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    moments = gather_blocks(both, "city").groupBy("city", "observed_at", PART)
     compared = moments.agg(
         F.max("archive").isNotNull().alias("in_archive"),
         F.max("feed").isNotNull().alias("in_feed"),

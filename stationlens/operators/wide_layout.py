@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.clock import hour_number, hour_start
 from stationlens.operators.climate import city_temperatures
+from stationlens.operators.gathering import PART, gather
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import first_rows, number_rows
+from stationlens.operators.series import gather_blocks
 from stationlens.sources.scratch import materialize
 
 FILE_KEYS = ("nation", "month")
@@ -17,12 +19,19 @@ _HEADER_HOUR = -(2**31)
 
 
 def hourly_cells(readings: DataFrame, nations: DataFrame) -> DataFrame:
-    """Each city's first valid temperature of every hour. Names that a header cannot hold are left out."""
+    """Each city's first valid temperature of every hour. Names that a header cannot hold are left out.
+
+    A row lists some ``hours`` of a city's month and their ``temperatures``, so that joins do not repeat the names.
+    """
     writable = nations.select("city", "nation").dropna().where(F.col("city").rlike(r"\A[^,\r\n]+\z"))
-    hourly = city_temperatures(readings).withColumn("hour", hour_number("observed_at"))
-    firsts = first_rows(hourly, ["hour", "city"], ["observed_at", F.desc("reading_id")])
+    valid = city_temperatures(readings).select("city", "observed_at", "reading_id", "temperature")
+    hourly = gather_blocks(valid, "city").withColumn("hour", hour_number("observed_at"))
+    firsts = first_rows(hourly, ["hour", "city", PART], ["observed_at", F.desc("reading_id")])
     month = F.trunc(F.to_date("observed_at"), "month").alias("month")
-    return Lookup(writable, "city").attach(firsts).select("nation", month, "hour", "city", "temperature")
+    listed = firsts.groupBy("city", month, PART).agg(F.collect_list(F.struct("hour", "temperature")).alias("cells"))
+    runs = listed.selectExpr("city", "month", "cells.hour AS hours", "cells.temperature AS temperatures")
+    # The calendar bounds a city's rows, so no city is a hot key.
+    return Lookup(writable, "city").attach(runs, n_facts=F.lit(1))
 
 
 def wide_lines(cells: DataFrame) -> DataFrame:
@@ -34,17 +43,19 @@ def wide_lines(cells: DataFrame) -> DataFrame:
     cities = cells.select(*FILE_KEYS, "city").distinct()
     columns = Lookup(number_rows(cities, FILE_KEYS, [F.col("city")], "column"), *FILE_KEYS, "city")
 
-    names = columns.rows.withColumns({"hour": F.lit(_HEADER_HOUR), "text": F.col("city")})
-    values = columns.attach(cells).withColumn("text", F.col("temperature").cast("decimal(5, 2)").cast("string"))
-    fields = names.unionByName(values.drop("temperature"))
+    names = columns.rows.withColumn("hour", F.lit(_HEADER_HOUR)).withColumnRenamed("city", "text")
+    each_cell = F.inline(F.arrays_zip("hours", "temperatures")).alias("hour", "text")
+    values = columns.attach(cells, n_facts=F.lit(1)).select(*FILE_KEYS, "column", each_cell)
+    fields = names.unionByName(values.withColumn("text", F.col("text").cast("decimal(5, 2)").cast("string")))
 
     # A file has at most 745 hours, and their sorted list numbers its lines.
-    widths = fields.groupBy("hour", *FILE_KEYS).agg(F.max("column").alias("width"))
-    outlines = widths.groupBy(*FILE_KEYS).agg(
-        F.max("width").alias("width"), F.sort_array(F.collect_list("hour")).alias("hours")
-    )
+    times = cells.select(*FILE_KEYS, F.explode(F.array_prepend("hours", _HEADER_HOUR)).alias("hour")).distinct()
+    widths = columns.rows.groupBy(*FILE_KEYS).agg(F.max("column").alias("width"))
+    hours = times.groupBy(*FILE_KEYS).agg(F.sort_array(F.collect_list("hour")).alias("hours"))
     filled = F.sort_array(F.collect_list(F.struct("column", "text"))).alias("filled")
-    lines = Lookup(outlines, *FILE_KEYS).attach(fields.groupBy("hour", *FILE_KEYS).agg(filled))
+    by_line = gather(fields, *FILE_KEYS, F.floor(F.col("hour") / 24)).groupBy("hour", *FILE_KEYS, PART)
+    outlines = Lookup(hours.join(widths, list(FILE_KEYS)), *FILE_KEYS)
+    lines = outlines.attach(by_line.agg(filled), n_facts=F.col("width") * F.size("hours"))
     return lines.select(
         "nation",
         F.substring(F.col("month").cast("string"), 1, len("yyyy-MM")).alias("month"),

@@ -1,11 +1,12 @@
 """Streams that land raw deliveries in long tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stationlens.functions.weather import has_city_and_time, is_later_than
+from stationlens.operators.gathering import COPIES, PART, gather_for_writing
 from stationlens.sources.outputs import Outputs, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
 from stationlens.sources.text import number_lines
@@ -44,7 +45,11 @@ def land_feed(feed: DataFrame, path: str, late_hours: float = 48, partition_days
         for name in ROUTES:
             outputs.create(name, batch.schema)
         landed = landed_messages(outputs, partition_names(batch, partition))
-        new = batch.distinct().join(landed, "reading_id", "left_anti").persist()
+        known = landed.select("reading_id", "received_at", F.lit(True).alias("landed")).dropna(subset="reading_id")
+        both = gather_for_writing(batch.unionByName(known, allowMissingColumns=True), partition, "reading_id")
+        is_landed = F.max("landed").over(Window.partitionBy("reading_id", PART))
+        messages = both.drop(COPIES).distinct().withColumn("landed", is_landed)
+        new = messages.where(F.col("landed").isNull()).drop("landed").persist()
         try:
             for name in ROUTES:
                 outputs.append(name, new.where(route == name), partition)

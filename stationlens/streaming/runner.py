@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationlens.operators.partitioning import split_by_arrival, split_by_file
+from stationlens.session import LISTING_TASKS, with_setting
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
 from stationlens.sources.tables import SCHEMAS
@@ -63,8 +64,12 @@ def replay_feed(readings: DataFrame, job: StreamingJob, path: str, deliveries: i
 def replay_files(lines: DataFrame, job: StreamingJob, path: str, deliveries: int = 3) -> Outputs:
     """Run stored lines through a streaming job as whole text files, resuming the stream for each delivery."""
     spark = lines.sparkSession
-    inbox = new_folder(spark, "inbox")
-    for number, delivery in enumerate(split_by_file(lines, deliveries)):
-        write_lines(delivery, f"{inbox}/{number}", per=["file_name"])
-        catch_up(job(watch_text(spark, inbox), path))
+    inbox, text = new_folder(spark, "inbox"), None
+    with with_setting(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        for number, delivery in enumerate(split_by_file(lines, deliveries)):
+            write_lines(delivery, f"{inbox}/{number}", per=["file_name"])
+            # Defining the source lists the whole inbox, so one definition serves every start of the stream.
+            if text is None:
+                text = watch_text(spark, inbox)
+            catch_up(job(text, path))
     return Outputs(spark, path)
