@@ -89,3 +89,10 @@ def test_gathering_keeps_every_row_and_unites_each_key_whatever_was_counted(
 
 def test_history_shuffles_no_single_readings(work_of):
     assert work_of("observation_history_merge").shuffled_records < N_READINGS / 3
+
+
+def test_replayed_files_are_not_listed_by_a_task_each(spark, work_of, tmp_path_factory):
+    usual_tasks = max(spark.sparkContext.defaultParallelism, 16)
+    files = {f"{number}.csv": ["t,C0", "2017-03-01 00:00:00,fog"] for number in range(12 * usual_tasks)}
+    tables = write_tables(tmp_path_factory.mktemp("many-files"), description_lines=numbered(files))
+    assert work_of("stream_wide_file_ingest", tables).most_tasks <= 2 * usual_tasks
