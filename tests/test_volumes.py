@@ -96,3 +96,7 @@ def test_replayed_files_are_not_listed_by_a_task_each(spark, work_of, tmp_path_f
     files = {f"{number}.csv": ["t,C0", "2017-03-01 00:00:00,fog"] for number in range(12 * usual_tasks)}
     tables = write_tables(tmp_path_factory.mktemp("many-files"), description_lines=numbered(files))
     assert work_of("stream_wide_file_ingest", tables).most_tasks <= 2 * usual_tasks
+
+
+def test_imputation_shuffles_no_single_readings(work_of):
+    assert work_of("impute_temperatures").shuffled_records < N_READINGS / 10
