@@ -100,3 +100,8 @@ def test_replayed_files_are_not_listed_by_a_task_each(spark, work_of, tmp_path_f
 
 def test_imputation_shuffles_no_single_readings(work_of):
     assert work_of("impute_temperatures").shuffled_records < N_READINGS / 10
+
+
+def test_ingested_descriptions_are_not_sorted_by_table(work_of):
+    plans = work_of("ingest_description_files").plans
+    assert "WriteFiles" in plans and not re.findall(r"\bpart#\d+ ASC", plans)
