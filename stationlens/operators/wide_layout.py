@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.clock import hour_number, hour_start
 from stationlens.operators.climate import city_temperatures
-from stationlens.operators.gathering import PART, gather
+from stationlens.operators.gathering import PART, gather, gather_periods
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.numbering import first_rows, number_rows
-from stationlens.operators.series import gather_blocks
 from stationlens.sources.scratch import materialize
 
 FILE_KEYS = ("nation", "month")
@@ -21,14 +20,15 @@ _HEADER_HOUR = -(2**31)
 def hourly_cells(readings: DataFrame, nations: DataFrame) -> DataFrame:
     """Each city's first valid temperature of every hour. Names that a header cannot hold are left out.
 
-    A row lists some ``hours`` of a city's month and their ``temperatures``, so that joins do not repeat the names.
+    A row lists the ``hours`` of a city's month and their ``temperatures``, so that joins do not repeat the names.
     """
     writable = nations.select("city", "nation").dropna().where(F.col("city").rlike(r"\A[^,\r\n]+\z"))
     valid = city_temperatures(readings).select("city", "observed_at", "reading_id", "temperature")
-    hourly = gather_blocks(valid, "city").withColumn("hour", hour_number("observed_at"))
-    firsts = first_rows(hourly, ["hour", "city", PART], ["observed_at", F.desc("reading_id")])
     month = F.trunc(F.to_date("observed_at"), "month").alias("month")
-    listed = firsts.groupBy("city", month, PART).agg(F.collect_list(F.struct("hour", "temperature")).alias("cells"))
+    hourly = gather_periods(valid, F.unix_date(month), "city").withColumn("hour", hour_number("observed_at"))
+    firsts = first_rows(hourly, ["hour", "city", PART], ["observed_at", F.desc("reading_id")])
+    cells = F.sort_array(F.collect_list(F.struct("hour", "temperature"))).alias("cells")
+    listed = firsts.groupBy("city", month, PART).agg(cells)
     runs = listed.selectExpr("city", "month", "cells.hour AS hours", "cells.temperature AS temperatures")
     # The calendar bounds a city's rows, so no city is a hot key.
     return Lookup(writable, "city").attach(runs, n_facts=F.lit(1))
@@ -53,7 +53,8 @@ def wide_lines(cells: DataFrame) -> DataFrame:
     widths = columns.rows.groupBy(*FILE_KEYS).agg(F.max("column").alias("width"))
     hours = times.groupBy(*FILE_KEYS).agg(F.sort_array(F.collect_list("hour")).alias("hours"))
     filled = F.sort_array(F.collect_list(F.struct("column", "text"))).alias("filled")
-    by_line = gather(fields, *FILE_KEYS, F.floor(F.col("hour") / 24)).groupBy("hour", *FILE_KEYS, PART)
+    n_cells = cells.agg(F.sum(F.size("hours"))).first()[0] or 0
+    by_line = gather(fields, *FILE_KEYS, F.floor(F.col("hour") / 24), n_rows=n_cells).groupBy("hour", *FILE_KEYS, PART)
     outlines = Lookup(hours.join(widths, list(FILE_KEYS)), *FILE_KEYS)
     lines = outlines.attach(by_line.agg(filled), n_facts=F.col("width") * F.size("hours"))
     return lines.select(

@@ -105,3 +105,7 @@ def test_imputation_shuffles_no_single_readings(work_of):
 def test_ingested_descriptions_are_not_sorted_by_table(work_of):
     plans = work_of("ingest_description_files").plans
     assert "WriteFiles" in plans and not re.findall(r"\bpart#\d+ ASC", plans)
+
+
+def test_export_shuffles_no_single_cells(work_of):
+    assert work_of("export_wide_files").shuffled_records < N_READINGS / 3
