@@ -109,3 +109,7 @@ def test_ingested_descriptions_are_not_sorted_by_table(work_of):
 
 def test_export_shuffles_no_single_cells(work_of):
     assert work_of("export_wide_files").shuffled_records < N_READINGS / 3
+
+
+def test_matching_the_archives_shuffles_no_single_cells(work_of):
+    assert work_of("temperature_by_condition").shuffled_records < N_READINGS / 3
