@@ -12,7 +12,7 @@ from stationlens.functions.weather import (
     is_midday,
     season,
 )
-from stationlens.operators.gathering import COPIES, PART, gather
+from stationlens.operators.gathering import COPIES, PART, gather_periods
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.series import BLOCK_DAYS, current_readings, date_runs, gather_blocks
@@ -148,7 +148,7 @@ def trailing_day(readings: DataFrame) -> DataFrame:
     carried, time, value = F.col("carried"), F.col("observed_at"), F.col("temperature")
     blocks = F.sequence(period_number(time, BLOCK_DAYS), period_number(time + hours(24), BLOCK_DAYS))
     blocked = city_temperatures(readings).select("city", time, value, F.explode(blocks).alias("block"))
-    moments = gather(blocked, "city", "block").groupBy("city", time, "block", PART).agg(
+    moments = gather_periods(blocked, F.col("block"), "city").groupBy("city", time, "block", PART).agg(
         F.sum(COPIES).alias("n"),
         F.sum(value * F.col(COPIES)).alias("total"),
         F.min(value).alias("low"),

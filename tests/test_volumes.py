@@ -113,3 +113,7 @@ def test_export_shuffles_no_single_cells(work_of):
 
 def test_matching_the_archives_shuffles_no_single_cells(work_of):
     assert work_of("temperature_by_condition").shuffled_records < N_READINGS / 3
+
+
+def test_trailing_day_shuffles_no_single_readings(work_of):
+    assert work_of("rolling_temperature").shuffled_records < N_READINGS / 10
