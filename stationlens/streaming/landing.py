@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from stationlens.functions.clock import period_number
 from stationlens.functions.weather import has_city_and_time, is_later_than
-from stationlens.operators.gathering import COPIES, PART, gather_for_writing
+from stationlens.operators.gathering import COPIES, PART, gather_periods
 from stationlens.sources.outputs import Outputs, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
 from stationlens.sources.text import number_lines
@@ -37,7 +38,7 @@ def land_feed(feed: DataFrame, path: str, late_hours: float = 48, partition_days
     A copy can come any time later, so remembering ids as stream state would grow with the whole feed. But a copy
     repeats its first ``received_at``: a batch is checked only against the stored partitions of its own dates.
     """
-    partition = by_date("received_at", partition_days)
+    partition, period = by_date("received_at", partition_days), period_number("received_at", partition_days)
     usable = has_city_and_time() & (F.col("city") != "")
     route = F.when(~usable, "rejected").when(is_later_than(late_hours), "late").otherwise("accepted")
 
@@ -46,7 +47,7 @@ def land_feed(feed: DataFrame, path: str, late_hours: float = 48, partition_days
             outputs.create(name, batch.schema)
         landed = landed_messages(outputs, partition_names(batch, partition))
         known = landed.select("reading_id", "received_at", F.lit(True).alias("landed")).dropna(subset="reading_id")
-        both = gather_for_writing(batch.unionByName(known, allowMissingColumns=True), partition, "reading_id")
+        both = gather_periods(batch.unionByName(known, allowMissingColumns=True), period, "reading_id")
         is_landed = F.max("landed").over(Window.partitionBy("reading_id", PART))
         messages = both.drop(COPIES).distinct().withColumn("landed", is_landed)
         new = messages.where(F.col("landed").isNull()).drop("landed").persist()

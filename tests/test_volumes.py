@@ -117,3 +117,7 @@ def test_matching_the_archives_shuffles_no_single_cells(work_of):
 
 def test_trailing_day_shuffles_no_single_readings(work_of):
     assert work_of("rolling_temperature").shuffled_records < N_READINGS / 10
+
+
+def test_landing_shuffles_no_single_messages(work_of):
+    assert work_of("stream_dedup_readings").shuffled_records < N_READINGS / 10
