@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.operators import seasons
-from stationlens.operators.gathering import gather_for_writing
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.series import current_readings
+from stationlens.operators.series import current_readings, gather_blocks
 from stationlens.rules import SeasonRule
 from stationlens.sources.outputs import Outputs, by_city, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
@@ -23,7 +22,7 @@ def upsert_readings(batch: DataFrame, path: str, partition_days: int = 1) -> Out
     partition = by_date("observed_at", partition_days)
 
     def newest(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return current_readings(gather_for_writing(stored.unionByName(rows), partition, "station_id"))
+        return current_readings(gather_blocks(stored.unionByName(rows), "station_id", partition_days))
 
     with Outputs(batch.sparkSession, path) as outputs:
         outputs.pin(partition_days=partition_days)

@@ -99,13 +99,3 @@ def _sent(addressed: DataFrame, n_tasks: int) -> DataFrame:
     # Spark keeps track of the partitioning across a window function, but not across a scalar Python function.
     opened = moved.select(PART, unpack("parcel").over(Window.partitionBy(PART, "parcel")).alias("rows"))
     return opened.select(PART, F.inline("rows"))
-
-
-def gather_for_writing(rows: DataFrame, partition: Column, *keys: str) -> DataFrame:
-    """:func:`gather` by the ``partition`` of a stored table. A large one is split over many tasks by ``keys``."""
-    name = F.coalesce(partition.cast("string"), F.lit(""))
-    sizes = dict(rows.groupBy(name).count().collect())
-    # Several slices make up a task, which evens the tasks out.
-    slices = [math.ceil(2 * size / _ROWS_PER_TASK) for size in sizes.values()]
-    n_slices = F.map_from_arrays(F.lit(list(sizes)), F.lit(slices))[name] if sizes else F.lit(1)
-    return gather(rows, name, F.pmod(F.hash(*keys), n_slices), n_rows=sum(sizes.values()))

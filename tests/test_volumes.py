@@ -121,3 +121,7 @@ def test_trailing_day_shuffles_no_single_readings(work_of):
 
 def test_landing_shuffles_no_single_messages(work_of):
     assert work_of("stream_dedup_readings").shuffled_records < N_READINGS / 10
+
+
+def test_upsert_shuffles_no_single_readings(work_of):
+    assert work_of("readings_upsert").shuffled_records < N_READINGS / 10
