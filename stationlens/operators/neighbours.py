@@ -23,7 +23,8 @@ _DAYS_PER_ROW = 56
 
 def neighbour_comparison(readings: DataFrame, positions: DataFrame, k: int = 5) -> DataFrame:
     """Each city's daily mean beside the median of those of its ``k`` nearest reporting cities."""
-    days = gather(daily_means(readings).withColumn("block", period_number("utc_date", _DAYS_PER_ROW)), "city", "block")
+    means = daily_means(readings).withColumn("block", period_number("utc_date", _DAYS_PER_ROW))
+    days = gather(means, "city", "block", n_rows=readings.count())
     listed = F.sort_array(F.collect_list(F.struct("utc_date", "t_mean"))).alias("days")
     series = F.struct(F.col("days.utc_date").alias("dates"), F.col("days.t_mean").alias("means")).alias("own")
     blocks = days.groupBy("city", "block", PART).agg(listed).select("city", "block", series)

@@ -125,3 +125,8 @@ def test_landing_shuffles_no_single_messages(work_of):
 
 def test_upsert_shuffles_no_single_readings(work_of):
     assert work_of("readings_upsert").shuffled_records < N_READINGS / 10
+
+
+def test_days_are_not_shuffled_once_for_each_neighbour(work_of):
+    n_city_days = N_READINGS / 4
+    assert work_of("neighbour_temperature_check").shuffled_records < 1.5 * n_city_days
