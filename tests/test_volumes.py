@@ -130,3 +130,8 @@ def test_upsert_shuffles_no_single_readings(work_of):
 def test_days_are_not_shuffled_once_for_each_neighbour(work_of):
     n_city_days = N_READINGS / 4
     assert work_of("neighbour_temperature_check").shuffled_records < 1.5 * n_city_days
+
+
+def test_ingested_temperatures_are_not_sorted_by_table(work_of):
+    plans = work_of("ingest_temperature_files").plans
+    assert "WriteFiles" in plans and not re.findall(r"\bpart#\d+ ASC", plans)
