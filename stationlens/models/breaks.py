@@ -35,7 +35,7 @@ def detect_breaks(readings: DataFrame, positions: DataFrame, k: int = 8, search:
     ``few_neighbours`` if too few of the nearest ran at the same time.
     """
     series = current_readings(gather_blocks(readings.drop("city", "description"), "station_id"))
-    weeks = materialize(_weekly_anomalies(series.where(has_valid_temperature())))
+    weeks = materialize(_weekly_anomalies(series.where(has_valid_temperature()), readings.count()))
     known = readings.select("station_id").distinct().join(_home_cities(readings, positions), "station_id", "left")
     known = checkpoint(known.join(weeks.groupBy("station_id").count(), "station_id", "left"))
     placed, lasting = F.col("lat").isNotNull(), F.zeroifnull("count") >= 2 * search.min_weeks
@@ -63,13 +63,13 @@ def remove_breaks(readings: DataFrame, breaks: DataFrame) -> DataFrame:
     return with_steps.withColumn("temperature", F.col("temperature") + correction).select(*readings.columns)
 
 
-def _weekly_anomalies(series: DataFrame) -> DataFrame:
+def _weekly_anomalies(series: DataFrame, n_readings: int) -> DataFrame:
     """Per station and week, how far each of the seven ``days`` lies from the station's mean for the same hours."""
     time = day_number("observed_at").alias("day"), F.hour("observed_at").alias("hour")
     hourly = series.groupBy("station_id", *time, PART).agg(F.avg("temperature").alias("mean")).drop(PART)
     # The calendar bounds a station's hours, however many readings stand behind them.
     usual = F.avg("mean").over(Window.partitionBy("station_id", "hour", PART))
-    anomalies = gather(hourly, "station_id").withColumn("anomaly", F.col("mean") - usual)
+    anomalies = gather(hourly, "station_id", n_rows=n_readings).withColumn("anomaly", F.col("mean") - usual)
     days = [F.avg(F.when(F.pmod("day", F.lit(7)) == day, F.col("anomaly"))) for day in range(7)]
     weeks = anomalies.groupBy("station_id", F.floor(F.col("day") / 7).alias("week"), PART)
     return weeks.agg(F.array(*days).alias("days")).drop(PART)

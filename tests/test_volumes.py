@@ -135,3 +135,7 @@ def test_days_are_not_shuffled_once_for_each_neighbour(work_of):
 def test_ingested_temperatures_are_not_sorted_by_table(work_of):
     plans = work_of("ingest_temperature_files").plans
     assert "WriteFiles" in plans and not re.findall(r"\bpart#\d+ ASC", plans)
+
+
+def test_homogenized_ranking_shuffles_weeks_rather_than_readings(work_of):
+    assert work_of("homogenized_seasonal_ranking").shuffled_records < N_READINGS
