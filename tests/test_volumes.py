@@ -139,3 +139,7 @@ def test_ingested_temperatures_are_not_sorted_by_table(work_of):
 
 def test_homogenized_ranking_shuffles_weeks_rather_than_readings(work_of):
     assert work_of("homogenized_seasonal_ranking").shuffled_records < N_READINGS
+
+
+def test_break_detection_shuffles_weeks_rather_than_readings(work_of):
+    assert work_of("station_break_detection").shuffled_records < N_READINGS
