@@ -10,7 +10,7 @@ from stationlens.operators.climate import city_temperatures
 from stationlens.operators.gathering import PART
 from stationlens.operators.local_time import LocalClock
 from stationlens.operators.lookup import Lookup
-from stationlens.operators.series import constant_runs, current_readings, gather_blocks, with_neighbours
+from stationlens.operators.series import LONG_BLOCK_DAYS, constant_runs, current_readings, gather_blocks, with_neighbours
 from stationlens.sources.scratch import checkpoint, materialize
 
 
@@ -78,7 +78,7 @@ def reconcile(archive: DataFrame, feed: DataFrame) -> DataFrame:
         for name, readings in (("archive", archive), ("feed", feed))
     ]
     both = sides[0].unionByName(sides[1], allowMissingColumns=True)
-    moments = gather_blocks(both, "city").groupBy("city", "observed_at", PART)
+    moments = gather_blocks(both, "city", LONG_BLOCK_DAYS).groupBy("city", "observed_at", PART)
     compared = moments.agg(
         F.max("archive").isNotNull().alias("in_archive"),
         F.max("feed").isNotNull().alias("in_feed"),

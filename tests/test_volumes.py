@@ -143,3 +143,7 @@ def test_homogenized_ranking_shuffles_weeks_rather_than_readings(work_of):
 
 def test_break_detection_shuffles_weeks_rather_than_readings(work_of):
     assert work_of("station_break_detection").shuffled_records < N_READINGS
+
+
+def test_reconciliation_shuffles_no_single_readings(work_of):
+    assert work_of("archive_feed_reconciliation").shuffled_records < N_READINGS / 3
