@@ -24,6 +24,9 @@ class Folder:
         listed = self._system.listStatus(self._hadoop_path(self / name)) if self.has(name) else []
         return sorted(child.getPath().getName() for child in listed)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._hadoop_path(self.path))
+
     def discard_at_exit(self) -> None:
         """Have a scratch folder that this run made removed when the application ends."""
         self._system.deleteOnExit(self._hadoop_path(self.path))

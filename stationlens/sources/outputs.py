@@ -119,7 +119,13 @@ class Outputs:
         self._define(name, "parquet", rows.schema, self._write(name, rows, partition))
 
     def replace_several(self, rows: DataFrame, number: Column, tables: Mapping[str, Sequence[str]]) -> None:
-        """Replace several ``tables``, each with its own columns, in one pass. A row's ``number`` picks one, from 0.
+        """Like :meth:`append_several`, but the rows become the whole tables."""
+        for name, columns in tables.items():
+            self._define(name, "parquet", rows.select(*columns).schema, {})
+        self.append_several(rows, number, tables)
+
+    def append_several(self, rows: DataFrame, number: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Add to several ``tables``, each with its own columns, in one pass. A row's ``number`` picks one, from 0.
 
         The files of all lie under the first table's name.
         """
@@ -132,7 +138,8 @@ class Outputs:
             numbered.write.partitionBy(_PARTITION).parquet(self._root / folder)
         written = self._partitions_in(folder)
         for n, (name, columns) in enumerate(tables.items()):
-            self._define(name, "parquet", rows.select(*columns).schema, {_WHOLE: written.get(str(n), [])})
+            self.create(name, rows.select(*columns).schema)
+            self._stored(name).setdefault(_WHOLE, []).extend(written.get(str(n), []))
 
     def replace_text(self, name: str, lines: DataFrame, per: Sequence[str] = ()) -> None:
         """Make ``lines`` the whole report: one text file, or one for each value of the columns ``per``."""

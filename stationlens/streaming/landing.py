@@ -11,7 +11,7 @@ from stationlens.operators.gathering import COPIES, PART, gather_periods
 from stationlens.sources.outputs import Outputs, by_date, partition_names
 from stationlens.sources.scratch import checkpoint
 from stationlens.sources.text import number_lines
-from stationlens.sources.wide_files import WideFiles
+from stationlens.sources.wide_files import FAULT_COLUMNS, WideFiles
 from stationlens.streaming.runner import store_batches
 
 ROUTES = ("accepted", "late", "rejected")
@@ -21,14 +21,16 @@ _DESCRIPTIONS = "file_name string, line_no bigint, column_no int, city string, t
 
 def ingest_description_files(text: DataFrame, path: str) -> DataStreamWriter:
     """Append the ``readings`` of wide description files as they arrive, and ``quarantine`` their malformed lines."""
+    schema = StructType.fromDDL(_DESCRIPTIONS)
 
     def store(batch: DataFrame, outputs: Outputs) -> None:
-        files = WideFiles(number_lines(batch, land=checkpoint))
-        outputs.append("readings", files.descriptions().withColumnRenamed("observed_at", "ts_utc"))
-        outputs.append("quarantine", files.line_faults())
+        entries = WideFiles(number_lines(batch, land=checkpoint)).entries()
+        named = entries.withColumns({"ts_utc": F.col("observed_at"), "description": F.col("raw")})
+        is_fault = F.col("reason").isNotNull().cast("int")
+        outputs.append_several(named, is_fault, {"readings": schema.names, "quarantine": FAULT_COLUMNS})
 
     with Outputs(text.sparkSession, path) as start:
-        start.create("readings", StructType.fromDDL(_DESCRIPTIONS))
+        start.create("readings", schema)
     return store_batches(text, path, store)
 
 

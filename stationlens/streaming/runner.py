@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationlens.operators.partitioning import split_by_arrival, split_by_file
 from stationlens.session import LISTING_TASKS, with_setting
+from stationlens.sources.files import Folder
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import new_folder
 from stationlens.sources.tables import SCHEMAS
@@ -16,6 +18,11 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 BYTES_PER_BATCH = 64 << 30
 
+# Spark hands more than 32 subfolders to tasks, which then report the files below them but not each file's own folder.
+_TRAYS = 256
+# What opening a file counts for when tasks are filled. Spark's 4 MB makes a task of every few small files.
+_OPEN_COST_BYTES = 128 << 10
+
 
 def watch_feed(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The feed rows of the Parquet files that arrive in a folder."""
@@ -64,12 +71,17 @@ def replay_feed(readings: DataFrame, job: StreamingJob, path: str, deliveries: i
 def replay_files(lines: DataFrame, job: StreamingJob, path: str, deliveries: int = 3) -> Outputs:
     """Run stored lines through a streaming job as whole text files, resuming the stream for each delivery."""
     spark = lines.sparkSession
-    inbox, text = new_folder(spark, "inbox"), None
-    with with_setting(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    inbox = new_folder(spark, "inbox")
+    Folder(spark, inbox).create()
+    # Defining the source lists the whole inbox, so it is defined once, while that is empty.
+    text = watch_text(spark, inbox)
+    tray = F.hex(F.pmod(F.xxhash64("file_name"), F.lit(_TRAYS)))
+    with (
+        with_setting(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism),
+        with_setting(spark, "spark.sql.sources.ignoreDataLocality", "true"),
+        with_setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES),
+    ):
         for number, delivery in enumerate(split_by_file(lines, deliveries)):
-            write_lines(delivery, f"{inbox}/{number}", per=["file_name"])
-            # Defining the source lists the whole inbox, so one definition serves every start of the stream.
-            if text is None:
-                text = watch_text(spark, inbox)
+            write_lines(delivery.withColumn("tray", tray), f"{inbox}/{number}", per=["tray", "file_name"])
             catch_up(job(text, path))
     return Outputs(spark, path)

@@ -11,8 +11,11 @@ from pyspark.errors import StreamingQueryException
 from stationlens.operators.lookup import Lookup
 from stationlens.rules import ClearSkyRule, SeasonRule
 from stationlens.sources.outputs import Outputs
+from stationlens.sources.scratch import shared_folder
+from stationlens.sources.wide_files import WideFiles
 from stationlens.streaming import landing, monitors, runner
-from tests.support import arrow_table, assert_rows, at, clock, frame, reading
+from tests.support import arrow_table, assert_rows, at, clock, frame, numbered, reading, rows
+from tests.test_passes import task_metrics
 
 NOON = "2017-07-01 12:00:00"
 
@@ -129,3 +132,26 @@ def test_each_arriving_file_is_taken_once_with_its_own_header(spark, tmp_path):
     outputs = Outputs(spark, output)
     assert_rows(outputs.read("readings").select("city", "description"), [("A", "fog"), ("B", "rain")])
     assert_rows(outputs.read("quarantine"), [(f"file:{inbox / 'one.csv'}", 3, 0, "bad_time", "noon,fog")])
+
+
+def test_listing_replayed_files_reports_little_about_each(spark, tmp_path):
+    n_files, batches = 900, []
+    lines = frame(spark, "description_lines", numbered({f"{number}.csv": ["t,A"] for number in range(n_files)}))
+    job = partial(runner.store_batches, store=lambda batch, _: batches.append(batch.count()))
+    with task_metrics(spark, tmp_path) as tasks:
+        runner.replay_files(lines, job, str(tmp_path / "out"))
+
+    assert len(batches) == 3 and sum(batches) == n_files
+    # Every other task here feeds or reads a shuffle.
+    listings = [task for task in tasks if not task["Shuffle Write Metrics"]["Shuffle Records Written"]]
+    listings = [task for task in listings if not task["Shuffle Read Metrics"]["Total Records Read"]]
+    assert 0 < sum(task["Result Size"] for task in listings) / n_files < 1500 + 6 * len(shared_folder(spark))
+
+
+def test_every_batch_adds_both_its_readings_and_its_malformed_lines(spark, tmp_path):
+    # The malformed lines are made up for the test.
+    text = ["t,A,,B", f"{NOON},fog,x,", "t,A,,B", "", f"{NOON},rain", "noon,a,b,c", f"{NOON},,x,mist,more"]
+    lines = frame(spark, "description_lines", numbered({f"{end}.csv": text[:end] for end in range(1, 8)}))
+    outputs, files = runner.replay_files(lines, landing.ingest_description_files, str(tmp_path)), WideFiles(lines)
+    assert_rows(outputs.read("readings"), rows(files.descriptions()))
+    assert_rows(outputs.read("quarantine"), rows(files.line_faults()))
