@@ -12,7 +12,7 @@ from stationlens.operators.gathering import PART, gather
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.series import current_readings, gather_blocks, with_neighbours
 from stationlens.rules import VALID_KELVIN
-from stationlens.session import GROUP_ROWS, limit
+from stationlens.session import GROUP_ROWS, compact_series, limit
 from stationlens.sources.scratch import materialize
 
 # The answer for a station that has no other valid reading at all: the standard atmosphere at sea level.
@@ -35,10 +35,11 @@ def estimate_temperatures(readings: DataFrame, year: int = FIRST_TEST_YEAR) -> D
     feed = readings.drop("city", "description").dropna(subset=["station_id", "observed_at"])
     most = _GROUPS_PER_STATION * limit(readings.sparkSession, GROUP_ROWS)
     long = Lookup(feed.groupBy("station_id").count().where(F.col("count") > most), "station_id")
-    if long.is_empty:
-        return materialize(_estimate_whole(feed, year))
-    whole = _estimate_whole(long.attach(feed, "left_anti"), year)
-    return materialize(whole.union(_estimate_in_blocks(long.attach(feed, "left_semi"), year)))
+    with compact_series(readings.sparkSession):
+        if long.is_empty:
+            return materialize(_estimate_whole(feed, year))
+        whole = _estimate_whole(long.attach(feed, "left_anti"), year)
+        return materialize(whole.union(_estimate_in_blocks(long.attach(feed, "left_semi"), year)))
 
 
 def filled_series(estimates: DataFrame) -> DataFrame:
@@ -59,13 +60,14 @@ def estimate_scores(estimates: DataFrame, year: int = FIRST_TEST_YEAR) -> DataFr
 
 
 def _estimate_whole(readings: DataFrame, year: int) -> DataFrame:
-    """Each station moves once, to the task that both learns and applies its bends."""
+    """Each station moves once, to the task that both learns and applies its bends, and leaves it in order of time."""
     series = _measured(gather(readings, "station_id")).withColumn("known", _known())
     order = Window.partitionBy("station_id", PART).orderBy("observed_at")
     sides = {"previous": "lag(known) IGNORE NULLS", "next": "lead(known) IGNORE NULLS"}
     rows = _interpolated(series.withColumns({name: F.expr(side).over(order) for name, side in sides.items()}), year)
     same_hour = Window.partitionBy("station_id", "hour", PART)
-    return _estimated(rows.select("*", *_bends(lambda total: total.over(same_hour))), year)
+    estimates = _estimated(rows.select("*", *_bends(lambda total: total.over(same_hour))), year)
+    return estimates.sortWithinPartitions("station_id", "observed_at")
 
 
 def _estimate_in_blocks(readings: DataFrame, year: int) -> DataFrame:

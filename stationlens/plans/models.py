@@ -8,6 +8,7 @@ from stationlens.operators import geography, seasons
 from stationlens.operators.local_time import LocalClock
 from stationlens.plans.dataset import Dataset
 from stationlens.rules import SeasonRule
+from stationlens.session import compact_series
 from stationlens.sources.outputs import Outputs
 from stationlens.sources.scratch import checkpoint, new_folder
 
@@ -56,7 +57,7 @@ def impute_temperatures(spark: SparkSession, folder: str, output: str | None = N
     """An estimate beside every station's measured temperatures; also stores the series with its gaps filled."""
     output = output or new_folder(spark, "imputation")
     estimates = imputation.estimate_temperatures(Dataset(spark, folder).feed())
-    with Outputs(spark, output) as outputs:
+    with Outputs(spark, output) as outputs, compact_series(spark):
         outputs.replace("series", imputation.filled_series(estimates))
     report_scores(imputation.estimate_scores(estimates), output)
     return estimates.drop("previous")

@@ -53,6 +53,17 @@ def with_setting(spark: SparkSession, setting: str, value: int | str) -> Iterato
             spark.conf.set(setting, before)
 
 
+@contextmanager
+def compact_series(spark: SparkSession, time: str = "observed_at") -> Iterator[None]:
+    """Within a block, Parquet stores the column ``time`` as steps, which take next to no space in an ordered series."""
+    with (
+        with_setting(spark, "parquet.writer.version", "PARQUET_2_0"),
+        with_setting(spark, f"parquet.enable.dictionary#{time}", "false"),
+        with_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
+    ):
+        yield
+
+
 def open_session(name: str) -> SparkSession:
     """A session with defaults that suit these jobs. Whatever ``spark-submit`` was told takes precedence."""
     # A SparkConf sees the submitted settings only once Python has connected to the JVM.

@@ -5,12 +5,13 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stationlens.operators.gathering import COPIES, PART
 from stationlens.operators.series import gather_blocks
-from stationlens.plans import catalogue
+from stationlens.plans import catalogue, models
 from stationlens.plans.dataset import Dataset
 from stationlens.plans.sql import stated_queries, statement
 from stationlens.session import GROUP_ROWS
@@ -102,6 +103,15 @@ def test_imputation_shuffles_no_single_readings(work_of):
     assert work_of("impute_temperatures").shuffled_records < N_READINGS / 10
 
 
+def test_the_filled_series_spends_next_to_nothing_on_its_times(spark, network, tmp_path):
+    models.impute_temperatures(spark, network, str(tmp_path))
+    files = [pq.read_metadata(file).to_dict() for file in tmp_path.glob("series/*/*.parquet")]
+    columns = [column for file in files for group in file["row_groups"] for column in group["columns"]]
+    times = [column for column in columns if column["path_in_schema"] == "observed_at"]
+    assert sum(column["num_values"] for column in times) == N_READINGS
+    assert sum(column["total_compressed_size"] for column in times) < N_READINGS / 10
+
+
 def test_ingested_descriptions_are_not_sorted_by_table(work_of):
     plans = work_of("ingest_description_files").plans
     assert "WriteFiles" in plans and not re.findall(r"\bpart#\d+ ASC", plans)
