@@ -6,18 +6,23 @@ its neighbours at once, whereas a shift of one neighbour shows in one pair only
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationlens.functions.clock import day_number
 from stationlens.functions.weather import has_valid_temperature
-from stationlens.models.step_search import STEP_COLUMNS, StepSearch
+from stationlens.models.step_search import EXAMINED, StepSearch
 from stationlens.operators.gathering import PART, gather
 from stationlens.operators.lookup import Lookup
 from stationlens.operators.nearest import nearest_others
+from stationlens.operators.numbering import number_rows
 from stationlens.operators.series import current_readings, gather_blocks
 from stationlens.sources.scratch import checkpoint, materialize
 
+# So many stations that lie near each other are searched as one group, and share the series of their neighbours.
+_STATIONS_PER_REGION = 256
+
 
 class Findings(NamedTuple):
     """A station that is in neither table was examined and has no break."""
@@ -40,16 +45,13 @@ def detect_breaks(readings: DataFrame, positions: DataFrame, k: int = 8, search:
     known = checkpoint(known.join(weeks.groupBy("station_id").count(), "station_id", "left"))
     placed, lasting = F.col("lat").isNotNull(), F.zeroifnull("count") >= 2 * search.min_weeks
     stations = known.where(placed & lasting)
-    differences = materialize(_weekly_differences(weeks, nearest_others(stations, "station_id", k)))
+    examined = materialize(_examine(weeks, stations, k, search))
 
-    # A station's group has at most k rows per calendar week.
-    steps = differences.groupBy("station_id").applyInArrow(lambda station: search.find(station), STEP_COLUMNS)
+    steps = examined.select("station_id", F.inline("steps"))
     break_date = F.date_from_unix_date(F.col("week") * 7).alias("break_date")
     named = steps.join(stations, "station_id")
     breaks = named.select("station_id", "city", break_date, "shift", "score", "n_neighbours")
 
-    pairs = differences.groupBy("station_id", "neighbour").count().where(lasting)
-    examined = pairs.groupBy("station_id").count().where(F.col("count") >= search.min_neighbours)
     reason = F.when(~placed, "no_position").when(~lasting, "too_short").otherwise("few_neighbours").alias("reason")
     return Findings(breaks, known.join(examined, "station_id", "left_anti").select("station_id", "city", reason))
 
@@ -82,10 +84,24 @@ def _home_cities(readings: DataFrame, positions: DataFrame) -> DataFrame:
     return named.groupBy("station_id").agg(home.alias("home")).select("station_id", "home.*")
 
 
-def _weekly_differences(weeks: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each station's mean ``difference`` from each neighbour, over the days of a week on which both reported."""
-    pairs = Lookup(neighbours.select("station_id", "neighbour"), "station_id").attach(weeks)
-    beside = Lookup(weeks.toDF("neighbour", "week", "other_days"), "neighbour", "week").attach(pairs)
-    gaps = [F.col("days")[day] - F.col("other_days")[day] for day in range(7)]
-    mean_gap = F.try_divide(sum(F.zeroifnull(gap) for gap in gaps), sum(gap.isNotNull().cast("int") for gap in gaps))
-    return beside.select("station_id", "neighbour", "week", mean_gap.alias("difference")).dropna()
+def _z_order() -> Column:
+    """A position's place on a curve that keeps near ones together, however densely they lie."""
+    axes = (F.floor(F.pmod(name, F.lit(360.0)) / 360 * 2**24) for name in ("lat", "lon"))
+    # Reading binary digits in base four moves them apart, which leaves room for those of the other axis.
+    row, column = (F.conv(F.bin(axis), 4, 10).cast("long") for axis in axes)
+    return 2 * row + column
+
+
+def _examine(weeks: DataFrame, stations: DataFrame, k: int, search: StepSearch) -> DataFrame:
+    """Search the stations region by region. A series goes once to each region that needs it, not to each neighbour."""
+    cells = stations.select("station_id", _z_order().alias("cell"))
+    places = number_rows(cells, [], [F.col("cell"), F.col("station_id")], "place")
+    regions = places.select("station_id", F.ceil(F.col("place") / _STATIONS_PER_REGION).alias("region"))
+    nearest = nearest_others(stations, "station_id", k).groupBy("station_id")
+    circles = checkpoint(nearest.agg(F.collect_list("neighbour").alias("neighbours")).join(regions, "station_id"))
+    member = F.explode(F.array_append("neighbours", F.col("station_id"))).alias("station_id")
+    members = circles.select(F.col("region").alias("wanted_by"), member).distinct()
+    # The calendar bounds a station's weeks, and a region needs at most k + 1 series for each of its stations.
+    sent = Lookup(members, "station_id").attach(weeks, n_facts=F.lit(1))
+    both = sent.groupBy("wanted_by").cogroup(circles.groupBy("region"))
+    return both.applyInArrow(lambda series, region: search.examine(series, region), from_arrow_schema(EXAMINED))

@@ -1,4 +1,4 @@
-"""The in-task part of break detection: fitting steps to one station's weekly differences from its neighbours."""
+"""The in-task part of break detection: fitting steps to each station's weekly differences from its neighbours."""
 
 import sys
 from dataclasses import dataclass
@@ -12,7 +12,8 @@ from stationlens.functions.clock import DAYS_PER_YEAR
 # Tasks receive this module's code with their function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STEP_COLUMNS = "station_id long, week long, shift double, score double, n_neighbours long"
+_STEP = pa.struct({"week": pa.int64(), "shift": pa.float64(), "score": pa.float64(), "n_neighbours": pa.int64()})
+EXAMINED = pa.schema({"station_id": pa.int64(), "steps": pa.list_(_STEP)})
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,22 @@ class StepSearch:
     min_score: float = 5.0
     min_kelvin: float = 1.0
 
+    def examine(self, weeks: pa.Table, stations: pa.Table) -> pa.Table:
+        """The ``steps`` of those ``stations`` that ran long enough beside enough of their ``neighbours``."""
+        series, examined = _series_by_station(weeks), []
+        for station, neighbours in zip(stations["station_id"].to_pylist(), stations["neighbours"].to_pylist()):
+            shared, differences = zip(*[_weekly_differences(series[station], series[other]) for other in neighbours])
+            lengths = np.array([len(some) for some in shared])
+            if (lengths >= 2 * self.min_weeks).sum() >= max(self.min_neighbours, 1):
+                pairs = {
+                    "station_id": np.repeat(station, lengths.sum()),
+                    "neighbour": np.repeat(neighbours, lengths),
+                    "week": np.concatenate(shared),
+                    "difference": np.concatenate(differences),
+                }
+                examined.append({"station_id": station, "steps": self.find(pa.table(pairs)).to_pylist()})
+        return pa.Table.from_pylist(examined, EXAMINED)
+
     def find(self, station: pa.Table) -> pa.Table:
         """Add the best step to the fit for as long as one counts, then measure each with the others in place."""
         weeks, column = np.unique(station["week"].to_numpy(), return_inverse=True)
@@ -78,5 +95,23 @@ class StepSearch:
         return excess / leverage, excess / np.sqrt(leverage * variance)
 
 
+def _series_by_station(weeks: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Each station's week numbers, and a row of seven days for each. A day without readings is NaN."""
+    ordered = weeks.sort_by("station_id")
+    stations, starts = np.unique(ordered["station_id"].to_numpy(), return_index=True)
+    days = ordered["days"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 7)
+    series = zip(np.split(ordered["week"].to_numpy(), starts[1:]), np.split(days, starts[1:]))
+    return dict(zip(stations.tolist(), series))
+
+
+def _weekly_differences(own: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The weeks with days on which both stations reported, and the mean difference over those days."""
+    (own_weeks, own_days), (other_weeks, other_days) = own, other
+    weeks, here, there = np.intersect1d(own_weeks, other_weeks, assume_unique=True, return_indices=True)
+    gaps = own_days[here] - other_days[there]
+    shared = np.isfinite(gaps).any(axis=1)
+    return weeks[shared], np.nanmean(gaps[shared], axis=1)
+
+
 def _from_here_on(values: np.ndarray) -> np.ndarray:
     return np.cumsum(values[:, ::-1], axis=1)[:, ::-1]

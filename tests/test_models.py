@@ -9,8 +9,10 @@ import pytest
 
 from stationlens.models import breaks, forecasts, imputation, nations
 from stationlens.plans import models, seasons
+from stationlens.session import BROADCAST_BYTES
 from stationlens.sources.outputs import Outputs
-from tests.support import assert_rows, at, clock, frame, reading, rows, sample_folder, select, write_tables
+from tests.support import assert_rows, at, clock, frame, reading, rows, sample_folder, select, settings, write_tables
+from tests.test_passes import task_metrics
 
 POSITIONS = "city string, lat double, lon double"
 
@@ -198,6 +200,24 @@ def test_planted_shifts_are_found_and_blamed_on_the_right_station(spark):
     assert_rows(found.unexamined, [(90, None, "no_position"), (91, "C0", "too_short"), (92, "C9", "few_neighbours")])
 
 
+def test_weeks_move_once_per_region_and_its_borders_change_no_break(spark, tmp_path, monkeypatch):
+    chance, n_stations, n_weeks = random.Random(4), 12, 100
+    feed = [
+        reading(f"C{n}", at("2016-01-01", weeks=week), chance.gauss(280, 0.3) + 3 * (n == 5 and week > 40), station=n)
+        for week in range(n_weeks)
+        for n in range(n_stations)
+    ]
+    positions = frame(spark, POSITIONS, [(f"C{n}", n % 3 - 1.0, n // 3 - 2.0) for n in range(n_stations)])
+    with task_metrics(spark, tmp_path) as tasks:
+        together = rows(breaks.detect_breaks(frame(spark, "readings", feed), positions).breaks)
+    assert [row[0] for row in together] == [5]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 3 * n_stations * n_weeks
+
+    monkeypatch.setattr(breaks, "_STATIONS_PER_REGION", 2)
+    with settings(spark, {BROADCAST_BYTES: 0}):
+        assert_rows(breaks.detect_breaks(frame(spark, "readings", feed), positions).breaks, together)
+
+
 def test_a_moved_sensor_does_not_win_the_homogenized_ranking(spark, tmp_path):
     def tables(name: str, shift: float) -> str:
         chance = random.Random(6)
